@@ -37,7 +37,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
 
 
