@@ -1,68 +1,11 @@
-"""The outline of an HTML page, and selectors over it.
+"""Selectors over a page's outline.
 
-Nesting cannot be followed with Spark's own functions, so one Arrow UDF lists a page's headings,
-tables, rows and cells in document order. The descendants of an element are adjacent in those
-lists, which makes every search a native ``slice`` or ``filter``.
-
-Markup is read leniently: names ignore case, comments and scripts hold no elements, an end tag
-closes everything opened since its start tag, and what stays open ends with the page.
+The descendants of an element are adjacent in the outline's lists, so every search, however deeply
+the page nests, is a native ``slice`` or ``filter``.
 """
 
-import re
-from collections.abc import Callable
-from functools import cache
-from html import unescape
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-_CELL_RANGE = [("first_cell", pa.int32()), ("end_cell", pa.int32())]
-_ROW_RANGE = [("first_row", pa.int32()), ("end_row", pa.int32())]
-_OUTLINE = pa.struct(
-    [
-        ("headings", pa.list_(pa.string())),
-        ("tables", pa.list_(pa.struct([("id", pa.string()), ("classes", pa.string()), *_ROW_RANGE, *_CELL_RANGE]))),
-        ("rows", pa.list_(pa.struct([("table_no", pa.int32()), *_CELL_RANGE]))),
-        ("cells", pa.list_(pa.struct([("text", pa.string()), ("classes", pa.string())]))),
-    ]
-)
-
-_MARKUP = re.compile(
-    r"""(<(?:
-        !--.*?(?:-->|\Z)
-      | (?i:script[\s>].*?(?:</script\s*>|\Z)|style[\s>].*?(?:</style\s*>|\Z))
-      | [a-zA-Z/!?][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>?
-    ))""",
-    re.DOTALL | re.VERBOSE,
-)
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-
-# Elements that have no content and so never stay open.
-_VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-
-def page_outline(html: Column, heading_tag: str = "h3") -> Column:
-    """The ``headings``, ``tables``, ``rows`` and ``cells`` of a page; null for null.
-
-    A cell is a ``td``. Texts include all descendants, with entities decoded and both ends stripped.
-    """
-
-    def outline_pages(pages: pa.Array) -> pa.Array:
-        read_tag = cache(_read_tag)
-        distinct = pages.dictionary_encode()
-        outlines = (_outline(page.as_py(), heading_tag, read_tag) for page in distinct.dictionary)
-        return pa.array(outlines, _OUTLINE, size=len(distinct.dictionary)).take(distinct.indices)
-
-    # The flag only stops Catalyst from copying the call into filters, which would parse pages twice.
-    return F.arrow_udf(outline_pages, from_arrow_type(_OUTLINE)).asNondeterministic()(html)
-
-
-def has_class(element: Column, token: str) -> Column:
-    """Whether ``token`` is one of the classes of a table or cell."""
-    return element["classes"].contains(f" {token} ")
 
 
 def table_with_id(page: Column, table_id: str) -> Column:
@@ -71,8 +14,8 @@ def table_with_id(page: Column, table_id: str) -> Column:
 
 
 def tables_with_class(page: Column, token: str) -> Column:
-    """All tables of that class."""
-    return F.filter(page["tables"], lambda table: has_class(table, token))
+    """The tables that have ``token`` among their classes."""
+    return F.filter(page["tables"], lambda table: _has_token(table["classes"], token))
 
 
 def rows_of(page: Column, table: Column) -> Column:
@@ -80,80 +23,31 @@ def rows_of(page: Column, table: Column) -> Column:
     return F.slice(page["rows"], table["first_row"] + 1, table["end_row"] - table["first_row"])
 
 
+def is_row_within(page: Column, row_no: Column, table_id: str) -> Column:
+    """Whether the page's row number ``row_no`` lies, at any depth, in a table with that id."""
+    return F.exists(
+        page["tables"],
+        lambda table: (row_no >= table["first_row"]) & (row_no < table["end_row"]) & table["id"].eqNullSafe(table_id),
+    )
+
+
 def cell_count(element: Column) -> Column:
     """The number of cells in a table or row, nested ones included."""
     return element["end_cell"] - element["first_cell"]
 
 
-def cells_of(page: Column, element: Column) -> Column:
-    """The cells of a table or row, nested ones included."""
-    return F.slice(page["cells"], element["first_cell"] + 1, cell_count(element))
+def cells_of(page: Column, element: Column, token: str | None = None) -> Column:
+    """The cell texts of a table or row, nested ones included; with ``token``, only of that class."""
+    cells = F.slice(page["cells"], element["first_cell"] + 1, cell_count(element))
+    if token is None:
+        return cells
+    return F.filter(cells, lambda _, at: _has_token(F.get(page["cell_classes"], element["first_cell"] + at), token))
 
 
 def cell_text(page: Column, row: Column, position: int) -> Column:
     """The text at a zero-based position of a row that is known to be long enough."""
-    return F.get(page["cells"], row["first_cell"] + position)["text"]
-
-
-def is_row_within(page: Column, row_no: Column, table_id: str) -> Column:
-    """Whether the page's row number ``row_no`` lies, at any depth, in a table with that id."""
-    return F.exists(
-        page["tables"],
-        lambda table: (row_no >= table["first_row"]) & (row_no < table["end_row"]) & table["id"].eqNullSafe(table_id),
-    )
+    return F.get(page["cells"], row["first_cell"] + position)
 
 
-def _read_tag(markup: str) -> tuple:
-    """Name, whether it opens, whether it closes, id and space-delimited classes of a tag."""
-    tag = _TAG_NAME.match(markup)
-    if not tag or not markup.endswith(">") or (name := tag[2].lower()) in _VOID_ELEMENTS | {"script", "style"}:
-        return None, False, False, None, None
-    values = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(markup, tag.end())}
-    classes = " ".join(["", *values.get("class", "").split(), ""])
-    return name, not tag[1], bool(tag[1]) or markup.endswith("/>"), values.get("id"), classes
-
-
-def _outline(html: str, heading_tag: str, read_tag: Callable[[str], tuple]) -> tuple:
-    pieces = _MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
-    tags = [*map(read_tag, pieces[1::2]), ("#page", False, True, None, None)]
-    headings, tables, rows, cells = [], [], [], []
-    open_names, open_starts, table_no = ["#page"], [None], None
-
-    # An element takes its place in its list when it opens, and is filled in when it closes.
-    for at, (name, opens, closes, element_id, classes) in enumerate(tags, 1):
-        if opens:
-            start = None
-            if name == "td":
-                start = len(cells), at, classes
-                cells.append(None)
-            elif name == "tr":
-                start = len(rows), len(cells)
-                rows.append(None)
-            elif name == "table":
-                start = table_no, element_id, classes, len(rows), len(cells)
-                table_no = len(tables)
-                tables.append(None)
-            elif name == heading_tag:
-                start = len(headings), at
-                headings.append(None)
-            open_names.append(name)
-            open_starts.append(start)
-        if closes and (open_names[-1] == name or name in open_names):
-            closed = None
-            while closed != name:
-                closed, start = open_names.pop(), open_starts.pop()
-                if closed == "td":
-                    cell_no, first_text, classes = start
-                    cells[cell_no] = "".join(texts[first_text:at]).strip(), classes
-                elif closed == "tr":
-                    row_no, first_cell = start
-                    rows[row_no] = table_no, first_cell, len(cells)
-                elif closed == "table":
-                    outer_no, element_id, classes, first_row, first_cell = start
-                    tables[table_no] = element_id, classes, first_row, len(rows), first_cell, len(cells)
-                    table_no = outer_no
-                elif closed == heading_tag:
-                    heading_no, first_text = start
-                    headings[heading_no] = "".join(texts[first_text:at]).strip()
-    return headings, tables, rows, cells
+def _has_token(classes: Column, token: str) -> Column:
+    return classes.contains(f" {token} ")

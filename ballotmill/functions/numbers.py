@@ -4,28 +4,41 @@ Votes are stored as they were loaded, and consumers differ in how much dirt they
 these expressions raises on bad input, whether or not the session is in ANSI mode.
 """
 
+import string
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from ballotmill.functions.text import blank_to_zero, delete_text, remove_nbsp
 
 _DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))? *\z"
+_COUNT_DIGITS = 9
 _BIGINT_DIGITS = 19
 
 
+def is_digits(text: Column, max_digits: int) -> Column:
+    """Whether the text is one to ``max_digits`` ASCII digits; several times cheaper than a pattern."""
+    return F.octet_length(text).between(1, max_digits) & (F.ltrim(text, F.lit(string.digits)) == "")
+
+
+def to_natural(text: Column, max_digits: int) -> Column:
+    """The value of one to ``max_digits`` ASCII digits; otherwise null."""
+    return F.when(is_digits(text, max_digits), text.cast("bigint"))
+
+
 def to_count(text: Column) -> Column:
     """One to nine digits once spaces and no-break spaces are deleted; otherwise null."""
-    return _count_of(_without_separators(text))
+    return to_natural(_without_separators(text), _COUNT_DIGITS)
 
 
 def to_count_or_zero(text: Column) -> Column:
     """Like ``to_count``, except that a blank is 0, as it is on the result pages."""
-    return _count_of(blank_to_zero(_without_separators(text)))
+    return to_natural(blank_to_zero(_without_separators(text)), _COUNT_DIGITS)
 
 
 def to_int_strict(text: Column) -> Column:
     """What a SQL database casts to a 32-bit integer: sign, digits, padding; otherwise null."""
-    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
+    return F.when(is_digits(text, _COUNT_DIGITS) | text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
 
 
 def fails_strict(text: Column) -> Column:
@@ -44,8 +57,7 @@ def to_int_lenient(text: Column) -> Column:
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     n_whole = F.length(digits) - F.length(fraction) + shift
     truncated = F.concat(sign, F.rpad(digits, n_whole.cast("int"), "0")).try_cast("bigint")
-    plain = text.rlike(r"\A[0-9]{1,18}\z")
-    return F.coalesce(F.when(plain, text.cast("bigint")).when(n_whole.between(1, _BIGINT_DIGITS), truncated), F.lit(0))
+    return F.coalesce(to_natural(text, _COUNT_DIGITS), F.when(n_whole.between(1, _BIGINT_DIGITS), truncated), F.lit(0))
 
 
 def to_hundredths(percentage: Column) -> Column:
@@ -65,7 +77,3 @@ def share_within(value: str, *group: str) -> Column:
 
 def _without_separators(text: Column) -> Column:
     return remove_nbsp(delete_text(text, " "))
-
-
-def _count_of(digits: Column) -> Column:
-    return F.when(digits.rlike(r"\A[0-9]{1,9}\z"), digits.cast("bigint"))

@@ -2,7 +2,7 @@
 
 from ballotmill.plans.analytics import areas, estimates, movement, precincts, seats, support, winners
 from ballotmill.plans.models import anomalies, prediction, projection, similarity, structure, transitions
-from ballotmill.plans.quality import figures, keys, reconciliation
+from ballotmill.plans.quality import figures, keys, page_audits, reconciliation
 from ballotmill.plans.reporting import dashboard, regional, unified_view, warehouse
 from ballotmill.plans.scraping import chain, crawl, links, loading, municipalities, names, regions, versions
 from ballotmill.streaming import fetch_log, pages, results
@@ -28,6 +28,7 @@ JOBS = {
         loading.load_scraped_results,
         loading.load_scraped_summaries,
         chain.pages_to_region_export,
+        crawl.link_page_lookup,
         crawl.refetch_queue,
         crawl.crawl_coverage,
         versions.page_store_compaction,
@@ -54,6 +55,8 @@ JOBS = {
         figures.vote_text_conversion,
         figures.turnout_validation,
         figures.turnout_outliers,
+        page_audits.page_totals_audit,
+        page_audits.page_heading_audit,
         reconciliation.valid_votes_reconciliation,
         reconciliation.page_database_reconciliation,
         reconciliation.report_route_differences,

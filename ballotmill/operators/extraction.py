@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import TURNOUT_COLUMNS
 from ballotmill.functions import markup
+from ballotmill.functions.outline import page_outline
 from ballotmill.functions.text import blank_to_zero, delete_text, remove_nbsp
 
 # Marks by which the parts of a result page are recognised.
 TURNOUT_TABLE_ID = "ps311_t1"
 RESULT_TABLE_CLASS = "table"
 NUMBER_CELL_CLASS = "cislo"
-REGION_LABEL = "Kraj: "
+HEADING_LABELS = {"kraj_nazev": "Kraj: ", "okres_nazev": "Okres: ", "obec_nazev": "Obec: "}
 
 HEADER_ROWS = 2
 PARTY_COLUMNS = ("strana_cislo", "party_name", "hlasy", "procenta")
@@ -26,21 +27,20 @@ EXTRACTORS = ("turnout", "parties")
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with its outline, ``page``."""
-    return pages.withColumn("page", markup.page_outline(F.col("html"))).drop("html")
+    return pages.withColumn("page", page_outline(F.col("html"))).drop("html")
 
 
-def extract_municipality_pages(pages: DataFrame) -> DataFrame:
+def extract_municipality_pages(pages: DataFrame, scan_all_tables: bool = False) -> DataFrame:
     """Replace ``html`` with what a municipality page says.
 
     ``numbers`` holds the texts of the turnout table's number cells, null without that table.
-    ``parties`` holds name, votes and percentage of every long enough row outside it. Unused
-    columns are pruned by Spark and cost nothing.
+    ``parties`` holds name, votes and percentage of every long enough row outside it, or with
+    ``scan_all_tables`` inside it too. Spark does not compute a column that goes unused.
     """
     page = F.col("page")
-    turnout_cells = markup.cells_of(page, F.col("turnout_table"))
-    party_rows = F.filter(
-        page["rows"], lambda row, row_no: is_party_row(row) & ~markup.is_row_within(page, row_no, TURNOUT_TABLE_ID)
-    )
+
+    def lists_party(row: Column, row_no: Column) -> Column:
+        return is_party_row(row) & (F.lit(scan_all_tables) | ~markup.is_row_within(page, row_no, TURNOUT_TABLE_ID))
 
     def party(row: Column) -> Column:
         _, name, votes, percentage = _party_cells(page, row)
@@ -55,8 +55,8 @@ def extract_municipality_pages(pages: DataFrame) -> DataFrame:
             {
                 "has_page": page.isNotNull(),
                 "headings": page["headings"],
-                "numbers": F.filter(turnout_cells, is_number_cell)["text"],
-                "parties": F.transform(party_rows, party),
+                "numbers": markup.cells_of(page, F.col("turnout_table"), NUMBER_CELL_CLASS),
+                "parties": F.transform(F.filter(page["rows"], lists_party), party),
             }
         )
         .drop("page", "turnout_table")
@@ -80,7 +80,7 @@ def extract_region_pages(pages: DataFrame) -> DataFrame:
     after the first, its party rows with their ``row_no``. Numbers lose their thousands separators.
     """
     page, turnout_table = F.col("page"), F.col("turnout_table")
-    numbers = F.transform(markup.cells_of(page, F.col("turnout_row"))["text"], remove_nbsp)
+    numbers = F.transform(markup.cells_of(page, F.col("turnout_row")), remove_nbsp)
     party_tables = F.filter(markup.tables_with_class(page, RESULT_TABLE_CLASS), lambda _, table_no: table_no > 0)
 
     def party(row: Column, row_no: Column) -> Column:
@@ -141,7 +141,7 @@ def turnout_cells(names: Iterable[str]) -> list[Column]:
 
 def region_name() -> Column:
     """The region that an extracted page names in its first heading, or null."""
-    return delete_text(F.get("headings", 0), REGION_LABEL)
+    return delete_text(F.get("headings", 0), HEADING_LABELS["kraj_nazev"])
 
 
 def is_party_row(row: Column) -> Column:
@@ -149,10 +149,5 @@ def is_party_row(row: Column) -> Column:
     return markup.cell_count(row) >= len(PARTY_COLUMNS)
 
 
-def is_number_cell(cell: Column) -> Column:
-    """Whether a cell of an outline is marked as holding a number."""
-    return markup.has_class(cell, NUMBER_CELL_CLASS)
-
-
 def _party_cells(page: Column, row: Column) -> list[Column]:
     return [markup.cell_text(page, row, position) for position in range(len(PARTY_COLUMNS))]

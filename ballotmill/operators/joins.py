@@ -1,7 +1,7 @@
 """Joins that match null keys or withstand hot ones.
 
-Dimension tables get no broadcast hint anywhere in the library: Spark broadcasts a side whose size
-is under its threshold and shuffles otherwise. Hints are kept for tables bounded by construction.
+Throughout the library, a broadcast hint goes only on a table that was counted or is bounded by
+construction. One that grows with the municipalities is left to Spark's own size threshold.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 10_000
+MAX_SHORT_LIST_ROWS = 50_000
+
+
+def broadcast_if_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) -> DataFrame:
+    """Mark a list such as the parties, and what is derived from it, for broadcast if it is short.
+
+    Its few keys are all hot, and Spark cannot tell the size of a database table in advance. A long
+    list is shuffled, with adaptive execution splitting its hot keys.
+    """
+    return F.broadcast(rows) if rows.select().limit(max_rows + 1).count() <= max_rows else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY, YEARS
 from ballotmill.functions.numbers import to_count
-from ballotmill.operators.joins import count_copies
+from ballotmill.operators.joins import broadcast_if_short, count_copies
 from ballotmill.operators.votes import VOTE_COUNT_SQL
 from ballotmill.sources.tables import (
     RESULTS_SQL,
@@ -56,13 +56,14 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*MUNICIPALITY, "strana_id")
         .agg(F.count("*").alias("n_rows"), F.sum(to_count(F.col("hlasy"))).alias("hlasy"))
     )
+    regions = count_copies(broadcast_if_short(read_regions(spark, source)).select("kraj_id"), "n_regions")
     places = (
         read_summaries(spark, source)
-        .join(count_copies(read_regions(spark, source).select("kraj_id"), "n_regions"), "kraj_id", "left")
+        .join(regions, "kraj_id", "left")
         .groupBy(*MUNICIPALITY)
         .agg(F.sum(F.zeroifnull("n_regions")).alias("n_places"))
     )
-    parties = count_copies(read_parties(spark, source).select("strana_id"), "n_parties")
+    parties = count_copies(broadcast_if_short(read_parties(spark, source)).select("strana_id"), "n_parties")
     n_matches = F.zeroifnull(F.col("n_places") * F.col("n_parties"))
     outcome = (
         F.when(F.isnull("obec_id") | F.isnull("strana_id"), "null_key")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, MUNICIPALITY
 from ballotmill.functions.numbers import to_count
+from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.operators.places import party_names
 from ballotmill.operators.votes import COUNTED_ROWS_SQL, counted_rows, municipality_votes
 from ballotmill.plans.reporting.regional import REPORTS_OF_ALL_REGIONS_SQL, region_report_votes
@@ -69,7 +70,7 @@ def page_database_reconciliation(spark: SparkSession, source: Source) -> DataFra
     )
     stored = (
         municipality_votes(read_results(spark, source))
-        .join(party_names(read_parties(spark, source)).dropna(), "strana_id")
+        .join(party_names(broadcast_if_short(read_parties(spark, source))).dropna(), "strana_id")
         .select(*MUNICIPALITY, "party_name", F.col("hlasy").alias("stored_hlasy"))
     )
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, MUNICIPALITY
 from ballotmill.functions.numbers import to_int_lenient
-from ballotmill.operators.joins import count_copies, join_null_safe, join_skewed
+from ballotmill.operators.joins import broadcast_if_short, count_copies, join_null_safe, join_skewed
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.ranking import top_overall
 from ballotmill.sources.folders import output_folder
@@ -99,7 +99,7 @@ def enriched_results(spark: SparkSession, source: Source) -> DataFrame:
     results = read_results(spark, source).select(*MUNICIPALITY, "okrsek", "strana_id", "hlasy")
     places = with_region_names(read_summaries(spark, source), read_regions(spark, source))
     placed = join_skewed(results, places, MUNICIPALITY, results.columns, "left")
-    named = join_null_safe(placed, read_parties(spark, source), ["strana_id"], "left")
+    named = join_null_safe(placed, broadcast_if_short(read_parties(spark, source)), ["strana_id"], "left")
     return named.select(*results.columns, "party_name", "obec_nazev", "kraj_id", "kraj_nazev")
 
 
@@ -121,7 +121,8 @@ def region_report_votes(spark: SparkSession, source: Source, region: str, member
 def with_region_names(summaries: DataFrame, regions: DataFrame) -> DataFrame:
     """Each summary row's place with an upper-case region code, once per matching region row."""
     places = summaries.select(*MUNICIPALITY, "obec_nazev", F.upper("kraj_id").alias("kraj_id"))
-    return join_null_safe(places, regions.withColumn("kraj_id", F.upper("kraj_id")), ["kraj_id"], "left")
+    names = broadcast_if_short(regions).withColumn("kraj_id", F.upper("kraj_id"))
+    return join_null_safe(places, names, ["kraj_id"], "left")
 
 
 def _in_region(places: DataFrame, region: str) -> DataFrame:
@@ -136,7 +137,7 @@ def _lenient_sums(spark: SparkSession, source: Source) -> DataFrame:
 def _by_party_name(spark: SparkSession, source: Source, sums: DataFrame) -> DataFrame:
     """Name the parties of ``sums``, and weigh each sum by the dimension rows that it joins."""
     places = with_region_names(read_summaries(spark, source), read_regions(spark, source))
-    parties = count_copies(read_parties(spark, source).dropna(subset="party_name"), "n_parties")
+    parties = count_copies(broadcast_if_short(read_parties(spark, source)).dropna(subset="party_name"), "n_parties")
     weighted = F.col("hlasy") * F.col("n_parties") * F.coalesce("n_places", F.lit(1))
     placed = sums.join(count_copies(places.select(*MUNICIPALITY), "n_places"), list(MUNICIPALITY), "left")
     return (

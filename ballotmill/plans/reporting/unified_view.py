@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY
 from ballotmill.functions.numbers import fails_strict, to_int_strict
-from ballotmill.operators.joins import count_copies
+from ballotmill.operators.joins import broadcast_if_short, count_copies
 from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import CSV, overwrite, quarantine, replace_partitions
@@ -108,6 +108,7 @@ def unify(results: DataFrame, summaries: DataFrame, parties: DataFrame, regions:
     Results are summed and dimensions reduced to distinct rows before they meet. The joins then have
     no hot key, and their output needs no second aggregation.
     """
+    parties, regions = broadcast_if_short(parties), broadcast_if_short(regions)
     sums = results.groupBy(*MUNICIPALITY, "strana_id").agg(F.sum("hlasy").alias("hlasy"))
     places = count_copies(summaries.select(*MUNICIPALITY, "obec_nazev", "kraj_id"), "n_summaries").join(
         count_copies(regions, "n_regions"), "kraj_id"

@@ -6,12 +6,31 @@ from pyspark.sql import functions as F
 from ballotmill.functions.numbers import to_count
 from ballotmill.functions.text import remove_white_space
 from ballotmill.operators.extraction import turnout_cell
-from ballotmill.operators.fetches import YEARLY_LINKS_SQL, attempts_per_url, yearly_links
+from ballotmill.operators.fetches import (
+    FETCH_ORDER,
+    USABLE_FETCHES_SQL,
+    YEARLY_LINKS_SQL,
+    attach_pages,
+    attempts_per_url,
+    is_usable,
+    yearly_links,
+)
+from ballotmill.operators.ranking import last_per_key
 from ballotmill.plans.scraping.municipalities import read_current_pages
 from ballotmill.sources.link_lists import read_links
 from ballotmill.sources.tables import Source, read_table
 
 
+def link_page_lookup(spark: SparkSession, source: Source) -> DataFrame:
+    """Name the fetch that stands for each link and election, so that any figure can be traced to it.
+
+    The fetch's columns are null for a link without a usable one.
+    """
+    fetches = read_table(spark, source, "municipality_pages").where(is_usable())
+    latest = last_per_key(fetches.withColumn("n_bytes", F.octet_length("html")).drop("html"), ["url"], FETCH_ORDER)
+    return attach_pages(yearly_links(read_links(spark, source)), latest, "left")
+
+
 def refetch_queue(spark: SparkSession, source: Source) -> DataFrame:
     """List the linked urls that still have to be fetched, with their attempts so far.
 
@@ -52,6 +71,14 @@ def crawl_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+LINK_PAGE_LOOKUP_SQL = f"""
+SELECT * FROM ({YEARLY_LINKS_SQL})
+LEFT JOIN (
+    SELECT url, fetch_id, fetched_at, status, strlen(html) AS n_bytes FROM ({USABLE_FETCHES_SQL})
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+) USING (url)
+"""
+
 CRAWL_COVERAGE_SQL = f"""
 SELECT year, kraj_id,
        count(DISTINCT url) AS n_urls,

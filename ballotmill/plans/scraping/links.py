@@ -1,7 +1,6 @@
 """The list of municipality pages: reading deliveries, merging them and deriving each year's list."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from ballotmill.elections import YEARS
 from ballotmill.operators.fetches import yearly_links
 from ballotmill.operators.joins import join_skewed
-from ballotmill.session import run_together
+from ballotmill.operators.reuse import materialize
 from ballotmill.sources import schemas
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.link_lists import (
@@ -21,7 +20,7 @@ from ballotmill.sources.link_lists import (
 )
 from ballotmill.sources.merge_table import MergeTable
 from ballotmill.sources.sinks import quarantine
-from ballotmill.sources.tables import Source, read_table
+from ballotmill.sources.tables import Source, read_table, stack
 
 _DELIVERY_ORDER = ("delivered_at", "file_name", "record_no")
 _STORED_LINKS = f"{schemas.LINKS}, delivered_at timestamp, file_name string, record_no int, was_listed boolean"
@@ -51,7 +50,7 @@ def link_csv_read(spark: SparkSession, source: Source, *, out: str | None = None
     Files that lack a column and records that are too long go to ``rejected_link_records``.
     """
     records = delivered_records(read_table(spark, source, "link_files"))
-    _quarantine_records(records, output_folder(spark, out, "link_csv_read"))
+    quarantine(_rejected(records), f"{output_folder(spark, out, 'link_csv_read')}/rejected_link_records")
     return records.where(F.isnull("reason")).select("file_name", *LINK_HEADERS)
 
 
@@ -60,20 +59,20 @@ def link_list_upsert(spark: SparkSession, source: Source, *, out: str | None = N
 
     A municipality's newest valid record replaces all of its rows. ``action`` compares with the list
     that the copy started from: ``kept``, ``updated`` or ``inserted``. Deliveries may be applied in
-    any order, over several runs with the same ``out``, or twice.
+    any order, over several runs with the same ``out``, or twice. Records without a url or a
+    numeric id are added to ``invalid_link_records``.
     """
     folder = output_folder(spark, out, "link_list_upsert")
     table = MergeTable(spark, f"{folder}/link_list", _STORED_LINKS, _newest_links)
     records = with_numeric_ids(delivered_records(read_table(spark, source, "link_files")))
     unusable = F.when(F.isnull("url"), "no_url").when(F.isnull("obec_id"), "bad_obec_id")
-    records = records.withColumn("reason", F.coalesce("reason", unusable))
-
-    def merge_deliveries() -> None:
-        if table.next_batch_id() == 0:
-            table.merge(read_links(spark, source).withColumn("was_listed", F.lit(True)))
-        table.merge(records.where(F.isnull("reason")).withColumn("was_listed", F.lit(False)))
-
-    run_together(spark, merge_deliveries, partial(_quarantine_records, records, folder))
+    records = materialize(records.withColumn("reason", F.coalesce("reason", unusable)))
+    batch = records.where(F.isnull("reason")).withColumn("was_listed", F.lit(False))
+    batch_id = table.next_batch_id()
+    if batch_id == 0:
+        batch = stack([read_links(spark, source).withColumn("was_listed", F.lit(True)), batch])
+    quarantine(_rejected(records), f"{folder}/invalid_link_records/batch={batch_id}")
+    table.merge(batch, batch_id)
     action = F.when(F.isnull("file_name"), "kept").when(F.col("was_listed"), "updated").otherwise("inserted")
     return table.read().select(*LINK_HEADERS, "file_name", action.alias("action"))
 
@@ -96,6 +95,5 @@ def _newest_links(rows: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def _quarantine_records(records: DataFrame, folder: str) -> None:
-    rejected = records.where(F.col("reason").isNotNull()).select("file_name", "record_no", "record", "reason")
-    quarantine(rejected, f"{folder}/rejected_link_records")
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.dropna(subset="reason").select("file_name", "record_no", "record", "reason")

@@ -9,10 +9,11 @@ from ballotmill.elections import MUNICIPALITY, MUNICIPALITY_TURNOUT_COLUMNS, PLA
 from ballotmill.functions.numbers import to_count
 from ballotmill.operators import extraction
 from ballotmill.operators.fetches import attach_pages, yearly_links
+from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.operators.places import party_ids
 from ballotmill.operators.ranking import first_per_key
 from ballotmill.operators.reuse import materialize
-from ballotmill.plans.scraping.municipalities import read_current_pages
+from ballotmill.plans.scraping.municipalities import linked_pages, read_current_pages
 from ballotmill.session import run_together
 from ballotmill.sources import schemas
 from ballotmill.sources.folders import output_folder
@@ -72,7 +73,7 @@ def load_results(links: DataFrame, pages: DataFrame, parties: DataFrame, folder:
     linked = materialize(linked_party_rows(links, pages))
     records = (
         linked.select(*MUNICIPALITY, "url", F.inline("parties"))
-        .join(party_ids(parties), "party_name", "left")
+        .join(party_ids(broadcast_if_short(parties)), "party_name", "left")
         .withColumn("votes", to_count(F.col("hlasy")))
         .withColumn("reason", F.when(F.isnull("strana_id"), "unknown_party").when(F.isnull("votes"), "unreadable_votes"))
     )
@@ -89,7 +90,7 @@ def load_results(links: DataFrame, pages: DataFrame, parties: DataFrame, folder:
 def load_summaries(links: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
     """Write the summary table, the region table and their quarantine from extracted ``pages``."""
     first_links = first_per_key(links.dropna(subset=["obec_id", "url"]), ["obec_id"], ["url", *PLACE_COLUMNS])
-    linked = materialize(attach_pages(yearly_links(first_links), pages.select("url", "has_page", "numbers"), "left"))
+    linked = linked_pages(yearly_links(first_links), pages, "numbers")
     texts = linked.where(extraction.has_turnout()).select(
         "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS), "url"
     )

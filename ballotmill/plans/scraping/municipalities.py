@@ -22,9 +22,10 @@ from ballotmill.sources.tables import Source, read_table
 LINKED_PLACE = ("year", "kraj_id", "okres_id", "obec_id")
 
 
-def read_current_pages(spark: SparkSession, source: Source) -> DataFrame:
+def read_current_pages(spark: SparkSession, source: Source, scan_all_tables: bool = False) -> DataFrame:
     """What the latest usable fetch of each municipality url says."""
-    return extraction.extract_municipality_pages(current_pages(read_table(spark, source, "municipality_pages")))
+    pages = current_pages(read_table(spark, source, "municipality_pages"))
+    return extraction.extract_municipality_pages(pages, scan_all_tables)
 
 
 def municipality_scrape_turnout(
@@ -41,7 +42,8 @@ def municipality_scrape_turnout(
     them. Pages that give no row are listed in ``skipped_pages/turnout``. Only the outputs of
     ``years`` are replaced.
     """
-    linked = _linked_pages(spark, source, links_csv, years, "numbers")
+    links = yearly_links(read_links(spark, source, links_csv), years)
+    linked = linked_pages(links, read_current_pages(spark, source), "numbers")
     turnout = linked.where(extraction.has_turnout()).select(
         "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS)
     )
@@ -54,6 +56,7 @@ def municipality_scrape_party_results(
     *,
     links_csv: str | None = None,
     years: Sequence[int] = YEARS,
+    scan_all_tables: bool = False,
     out: str | None = None,
 ) -> DataFrame:
     """Write the party rows of every link and election as CSV under ``strany``, with gaps filled.
@@ -61,9 +64,11 @@ def municipality_scrape_party_results(
     Pages list only the parties that stood there. Each link, even one without a page, gets a zero
     row marked ``is_filled`` for every party name that its year has and its municipality lacks.
     Pages that give no row are listed in ``skipped_pages/parties``. Only the outputs of ``years``
-    are replaced.
+    are replaced. ``scan_all_tables`` takes the turnout row for a party too, as a plain scan of the
+    page would; it is for reproducing files that were made that way.
     """
-    linked = _linked_pages(spark, source, links_csv, years, "parties")
+    links = yearly_links(read_links(spark, source, links_csv), years)
+    linked = linked_pages(links, read_current_pages(spark, source, scan_all_tables), "parties")
     observed = linked.select("year", *PLACE_COLUMNS, F.inline("parties"), F.lit(False).alias("is_filled"))
     filled = missing_pairs(linked.select("year", *PLACE_COLUMNS), observed, LINKED_PLACE, "party_name").withColumns(
         {"hlasy": F.lit("0"), "procenta": F.lit("0"), "is_filled": F.lit(True)}
@@ -113,28 +118,25 @@ def page_table_rows(spark: SparkSession, source: Source) -> DataFrame:
     numbered from 0 in document order; a row belongs to its innermost table. Header rows, having no
     cells, give no record.
     """
-    page = F.col("page")
-
-    def record(row, row_no):
-        cells = markup.cells_of(page, row)
-        return F.struct(
-            row_no.alias("row_no"),
-            row["table_no"].alias("table_no"),
+    page, row = F.col("page"), F.col("row")
+    return (
+        extraction.with_outline(current_pages(read_table(spark, source, "municipality_pages")))
+        .select("url", page, F.posexplode(page["rows"]).alias("row_no", "row"))
+        .where(markup.cell_count(row) > 0)
+        .select(
+            "url",
+            "row_no",
+            "row.table_no",
             F.get(page["tables"], row["table_no"])["id"].alias("table_id"),
-            cells["text"].alias("cells"),
-            F.size(F.filter(cells, extraction.is_number_cell)).alias("n_number_cells"),
+            markup.cells_of(page, row).alias("cells"),
+            F.size(markup.cells_of(page, row, extraction.NUMBER_CELL_CLASS)).alias("n_number_cells"),
         )
-
-    pages = extraction.with_outline(current_pages(read_table(spark, source, "municipality_pages")))
-    return pages.select("url", F.inline(F.transform(page["rows"], record))).where(F.size("cells") > 0)
+    )
 
 
-def _linked_pages(
-    spark: SparkSession, source: Source, links_csv: str | None, years: Sequence[int], content: str
-) -> DataFrame:
-    """Yearly links with the ``content`` column of their pages, which are read once for all outputs."""
-    links = yearly_links(read_links(spark, source, links_csv), years)
-    return materialize(attach_pages(links, read_current_pages(spark, source).select("url", "has_page", content), "left"))
+def linked_pages(links: DataFrame, pages: DataFrame, content: str) -> DataFrame:
+    """Every link with the ``content`` column of its page, if any, read once for all outputs."""
+    return materialize(attach_pages(links, pages.select("url", "has_page", content), "left"))
 
 
 def _publish(

@@ -7,6 +7,7 @@ from ballotmill.functions import markup
 from ballotmill.functions.text import fold_name
 from ballotmill.operators import extraction
 from ballotmill.operators.fetches import current_pages, yearly_links
+from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.plans.scraping.municipalities import read_current_pages
 from ballotmill.sources.link_lists import read_links
 from ballotmill.sources.tables import Source, read_parties, read_table
@@ -58,7 +59,7 @@ def match_names(names: DataFrame, parties: DataFrame, max_distance: int) -> Data
     A name is compared only with parties whose length is within ``max_distance`` of its own, which
     loses no match because each edit changes the length by at most one.
     """
-    known = parties.dropna().select("strana_id", fold_name(F.col("party_name")).alias("known"))
+    known = broadcast_if_short(parties).dropna().select("strana_id", fold_name(F.col("party_name")).alias("known"))
     lengths = F.sequence(F.length("known") - max_distance, F.length("known") + max_distance)
     folded = names.withColumn("folded", fold_name(F.col("scraped_name"))).withColumn("length", F.length("folded"))
     candidates = folded.join(known.withColumn("length", F.explode(lengths)), "length", "left").withColumn(

@@ -64,7 +64,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url, connections=3)
+        # Derby holds text of any length as CLOB, which it cannot compare, so Spark does the filtering.
+        yield Database(url, {"pushDownPredicate": "false"}, connections=1)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.functions.delimited import csv_fields, csv_records
+from ballotmill.functions.numbers import to_natural
 from ballotmill.sources.sinks import CSV, replace_partitions
 from ballotmill.sources.tables import Source, read_table
 
@@ -23,6 +24,8 @@ LINK_HEADERS = {
 # Field values that stand for a missing one.
 MISSING_VALUES = ("", "NA", "N/A", "null")
 
+_ID_DIGITS = 18
+
 
 def read_links(spark: SparkSession, source: Source, links_csv: str | None = None) -> DataFrame:
     """The link list: the CSV at ``links_csv``, read by header name, or else the source's table."""
@@ -42,12 +45,7 @@ def write_yearly_links(yearly_links: DataFrame, path: str, years: Iterable[int])
 
 def with_numeric_ids(links: DataFrame) -> DataFrame:
     """Type the district and municipality ids; one that is not a plain number becomes null."""
-    return links.withColumns(
-        {
-            name: F.when(F.col(name).rlike(r"\A[0-9]{1,18}\z"), F.col(name).cast("bigint"))
-            for name in ("okres_id", "obec_id")
-        }
-    )
+    return links.withColumns({name: to_natural(F.col(name), _ID_DIGITS) for name in ("okres_id", "obec_id")})
 
 
 def delivered_records(files: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from ballotmill.sources.folders import SharedPath
 
+MAX_CHANGES = 8
+
 _BATCH_FOLDER = re.compile(r"(\d{10})-(snapshot|changes)")
 
 
@@ -29,7 +31,7 @@ class MergeTable:
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    max_changes: int = 8
+    max_changes: int = MAX_CHANGES
 
     def next_batch_id(self) -> int:
         """The number after that of the last merged batch; 0 for a new table."""

@@ -46,7 +46,7 @@ def stream_fetch_health(
             F.sum(F.zeroifnull("n_bytes")).alias("n_bytes"),
         )
     )
-    table = PublishedTable(spark, path, _WINDOWS, ["window_start"])
+    table = PublishedTable(spark, path, _WINDOWS, ["window_start"], max_changes=0)
     run_stream(windows, path, table.upsert, "update")
     return table.read()
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ballotmill.operators.joins import join_null_safe
 from ballotmill.operators.ranking import last_per_key
-from ballotmill.sources.merge_table import MergeTable
+from ballotmill.sources.merge_table import MAX_CHANGES, MergeTable
 from ballotmill.sources.schemas import schema_of
 from ballotmill.sources.tables import table_path
 
@@ -76,13 +76,17 @@ class AppendedTable:
 class PublishedTable:
     """A stored table with one row per key, to which a batch writes only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = MAX_CHANGES):
         self.path = path
         newest = partial(last_per_key, keys=keys, order=["batch_id"])
-        self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest)
+        self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest, max_changes)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current ones of their keys."""
+        if batch_id < self._table.next_batch_id():
+            # The replayed batch is stored already, but a stateful stream must still run it to save its state.
+            rows.write.save(format="noop", mode="append")
+            return
         changed = join_null_safe(rows, self.read(), rows.columns, "left_anti") if batch_id else rows
         self._table.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 

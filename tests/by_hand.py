@@ -367,6 +367,24 @@ class Expected(Tables):
                     stored[year, row.obec_id, names[row.strana_id]] += count(row.hlasy) or 0
         return [(*key, on_pages[key], stored[key]) for key in {*on_pages, *stored} if on_pages[key] != stored[key]]
 
+    def page_totals_audit(self):
+        for url, fetch in self.current.items():
+            cells, votes = number_cells(fetch.html), [count(text) for _, text, _ in party_rows(fetch.html)]
+            total, valid = sum(filter(None, votes)), count(cells[7]) if len(cells) >= 9 else None
+            if valid not in (None, total):
+                yield url, fetch.fetch_id, len(votes), votes.count(None), total, valid, total - valid
+
+    def page_heading_audit(self):
+        rows = set()
+        for year, link, url in self.yearly:
+            for level in ("Kraj", "Okres", "Obec"):
+                column = f"{level.lower()}_nazev"
+                listed, headings = getattr(link, column), tree(self.html(url)).texts("h3")
+                shown = [text.partition(": ")[2] for text in headings if text.startswith(f"{level}: ")]
+                if shown and listed is not None and shown[0].split() != listed.split():
+                    rows.add((year, link.obec_id, url, column, listed, shown[0]))
+        return rows
+
     def stream_turnout_extraction(self):
         for fetch in filter(is_usable, self.fetches("municipality_pages")):
             if len(cells := number_cells(fetch.html)) >= 9:

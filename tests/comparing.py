@@ -1,5 +1,6 @@
 """Comparing tables as multisets of rows."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -19,6 +20,17 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def csv_rows(folder: Path, header: list[str]) -> list[list[str]]:
+    """The records of a CSV output as another program reads them, file after file."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with open(path, encoding="utf-8", newline="") as file:
+            first, *records = csv.reader(file)
+        assert first == header
+        rows += records
+    return rows
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples, in an order that depends on their values alone."""
     if isinstance(table, DataFrame):
