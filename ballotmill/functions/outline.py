@@ -9,6 +9,7 @@ closes everything opened since its start tag, and what stays open ends with the
 """
 
 import re
+from collections import Counter
 from functools import cache
 from html import unescape
 from typing import NamedTuple
@@ -71,28 +72,36 @@ def page_outline(html: Column, heading_tag: str = "h3") -> Column:
 def _outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
     # A piece is a tag and the text after it; the empty tag in front gives the first text one too.
     pieces = pc.split_pattern(pc.binary_join_element_wise("!>", _unhide(pages.fill_null("")), ""), "<")
-    distinct = pieces.values.dictionary_encode()
+    page_starts, distinct = pieces.offsets.to_numpy()[:-1], pieces.values.dictionary_encode()
     markups, texts = zip(*map(_split_piece, distinct.dictionary.to_pylist()))
+
     codes: dict[_Tag, int] = {}
     tag_codes = np.array([codes.setdefault(tag, len(codes)) for tag in map(cache(_read_tag), markups)], np.int32)
+    sequences = np.split(tag_codes[distinct.indices.to_numpy()], page_starts[1:])
+    *structure, cells, headings = _layouts(sequences, list(codes), heading_tag).flatten()
+
+    piece_texts = pa.DictionaryArray.from_arrays(distinct.indices, pa.array(texts))
+    filled = [_texts_of(spans, page_starts, piece_texts) for spans in (cells, headings)]
+    return pa.StructArray.from_arrays([*structure, *filled], type=_OUTLINE, mask=pages.is_null())
+
 
-    starts, tags = pieces.offsets.to_numpy(), list(codes)
-    sequences = np.split(tag_codes[distinct.indices.to_numpy()], starts[1:-1])
+def _layouts(sequences: list[np.ndarray], tags: list[_Tag], heading_tag: str) -> pa.StructArray:
+    """The layout of each page, given as positions in ``tags``. Equal sequences are nested only once."""
     templates = pa.array([sequence.tobytes() for sequence in sequences]).dictionary_encode()
-    nested = (
+    layouts = (
         _nest([tags[code] for code in np.frombuffer(template, np.int32)], heading_tag)
         for template in templates.dictionary.to_pylist()
     )
-    *structure, cells, headings = pa.array(nested, _LAYOUT).take(templates.indices).flatten()
+    return pa.concat_arrays([pa.array([layout], _LAYOUT) for layout in layouts]).take(templates.indices)
 
-    def texts_of(spans: pa.ListArray) -> pa.ListArray:
-        first, end = (bound.to_numpy() for bound in spans.values.flatten())
-        bounds = np.append(0, np.cumsum(end - first))
-        inside = np.repeat(starts[spans.value_parent_indices()] + first - bounds[:-1], end - first) + np.arange(bounds[-1])
-        parts = pa.ListArray.from_arrays(bounds, pa.array(texts).take(distinct.indices.take(inside)))
-        return pa.ListArray.from_arrays(spans.offsets, pc.utf8_trim_whitespace(pc.binary_join(parts, "")))
 
-    return pa.StructArray.from_arrays([*structure, texts_of(cells), texts_of(headings)], type=_OUTLINE, mask=pages.is_null())
+def _texts_of(spans: pa.ListArray, page_starts: np.ndarray, piece_texts: pa.DictionaryArray) -> pa.ListArray:
+    """Per page, the joined and stripped text of each span of its pieces."""
+    first, end = (bound.to_numpy() + page_starts[spans.value_parent_indices()] for bound in spans.values.flatten())
+    offsets = np.append(0, np.cumsum(end - first))
+    inside = np.repeat(first - offsets[:-1], end - first) + np.arange(offsets[-1])
+    parts = pa.ListArray.from_arrays(offsets, piece_texts.take(inside).dictionary_decode())
+    return pa.ListArray.from_arrays(spans.offsets, pc.utf8_trim_whitespace(pc.binary_join(parts, "")))
 
 
 def _unhide(pages: pa.Array) -> pa.Array:
@@ -128,18 +137,20 @@ def _nest(tags: list[_Tag], heading_tag: str) -> tuple:
     """Match start and end tags, and note for each listed element how far the page had come at both."""
     tables, rows, cells, headings = [], [], [], []
     listed = {"table": tables, "tr": rows, "td": cells, heading_tag: headings}
-    open_names, open_elements = ["#page"], [{"table_no": None}]
+    open_names, open_elements, n_open = ["#page"], [{"table_no": None}], Counter(["#page"])
     for at, (name, opens, closes, element_id, classes) in enumerate([*tags, _Tag("#page", closes=True)]):
         if opens:
             open_names.append(name)
+            n_open[name] += 1
         if opens and name in listed:
             table_no = len(tables) if name == "table" else open_elements[-1]["table_no"]
             start = {"first_piece": at, "first_row": len(rows), "first_cell": len(cells)}
             open_elements.append({"id": element_id, "classes": classes, "table_no": table_no, **start})
             listed[name].append(open_elements[-1])
-        if closes and (open_names[-1] == name or name in open_names):
-            closed = None
-            while closed != name:
-                if (closed := open_names.pop()) in listed:
-                    open_elements.pop().update(end_piece=at, end_row=len(rows), end_cell=len(cells))
+        closed = None
+        while closes and closed != name and n_open[name]:
+            closed = open_names.pop()
+            n_open[closed] -= 1
+            if closed in listed:
+                open_elements.pop().update(end_piece=at, end_row=len(rows), end_cell=len(cells))
     return tables, rows, [cell["classes"] for cell in cells], cells, headings

@@ -16,12 +16,16 @@ def vector_sum(vector: Column) -> Column:
 def as_shares(vector: Column) -> Column:
     """A vector made non-negative and scaled to add up to 1; even shares if nothing is positive."""
     clipped = F.transform(vector, lambda element: F.greatest(element, F.lit(0.0)))
-    return F.aggregate(
-        clipped,
-        F.lit(0.0),
-        lambda total, element: total + element,
-        lambda total: F.transform(clipped, lambda element: F.coalesce(F.try_divide(element, total), 1 / F.size(vector))),
-    )
+
+    def scaled(total: Column) -> Column:
+        return F.transform(clipped, lambda element: F.coalesce(F.try_divide(element, total), 1 / F.size(vector)))
+
+    return F.aggregate(clipped, F.lit(0.0), lambda total, element: total + element, scaled)
+
+
+def position_of_largest(vector: Column) -> Column:
+    """The zero-based position of a vector's largest element; the first if several tie."""
+    return F.array_position(vector, F.array_max(vector)).cast("int") - 1
 
 
 def id_array(ids: Iterable[int]) -> Column:

@@ -3,7 +3,7 @@
 from ballotmill.plans.analytics import areas, estimates, movement, precincts, seats, support, winners
 from ballotmill.plans.models import anomalies, prediction, projection, similarity, structure, transitions
 from ballotmill.plans.quality import figures, keys, page_audits, reconciliation
-from ballotmill.plans.reporting import dashboard, regional, unified_view, warehouse
+from ballotmill.plans.reporting import dashboard, regional, transfer, unified_view, warehouse
 from ballotmill.plans.scraping import chain, crawl, links, loading, municipalities, names, regions, versions
 from ballotmill.streaming import fetch_log, pages, results
 
@@ -49,7 +49,7 @@ JOBS = {
         warehouse.yearly_results_union,
         warehouse.precinct_results_upsert,
         warehouse.municipality_history,
-        warehouse.database_table_transfer,
+        transfer.database_table_transfer,
         keys.dimension_key_audit,
         keys.join_loss_audit,
         figures.vote_text_conversion,

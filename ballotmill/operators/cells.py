@@ -70,12 +70,14 @@ class Cells:
 
 def _cogroup(visitors: DataFrame, hosts: DataFrame, work: Callable, schema: StructType) -> DataFrame:
     dealt, copied = salt_hot_keys(visitors, hosts, ["cell"], ["id"], _VISITORS_PER_TASK)
-    return dealt.groupBy("cell", SALT).cogroup(copied.toDF(*copied.columns).groupBy("cell", SALT)).applyInArrow(work, schema)
+    # Both sides may stem from one table, whose columns a cogroup cannot tell apart unless renamed.
+    copied = copied.toDF(*copied.columns)
+    return dealt.groupBy("cell", SALT).cogroup(copied.groupBy("cell", SALT)).applyInArrow(work, schema)
 
 
 def _choose_pivots(residents: DataFrame, crowded: DataFrame, capacity: int, seed: int) -> DataFrame:
     """Per crowded cell, pivots fitted to a sample of it, each with the name of its ``child`` cell."""
-    wanted = crowded.withColumn("n_pivots", F.least(F.ceil(F.col("count") / (capacity * _TARGET_FILL)), F.lit(_MAX_PIVOTS)))
+    n_pivots = F.least(F.ceil(F.col("count") / (capacity * _TARGET_FILL)), F.lit(_MAX_PIVOTS))
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("count")) < F.col("n_pivots") * _SAMPLE_PER_PIVOT
 
     def fit(sample: pa.Table) -> pa.Table:
@@ -85,7 +87,7 @@ def _choose_pivots(residents: DataFrame, crowded: DataFrame, capacity: int, seed
         children = [f"{cell}/{number}" for number in range(len(pivots))]
         return pa.table({"cell": [cell] * len(pivots), "child": children, "vector": to_vectors(pivots)})
 
-    samples = join_skewed(residents, wanted, ["cell"], ["id"]).where(is_drawn)
+    samples = join_skewed(residents, crowded.withColumn("n_pivots", n_pivots), ["cell"], ["id"]).where(is_drawn)
     return samples.groupBy("cell").applyInArrow(fit, "cell string, child string, vector array<double>")
 
 

@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     """
     edges, contractions = _simplified(edges), []
     while edges.count() > max_edges_in_task:
-        around = edges.select(F.explode(F.array("a", "b")).alias("id"), "a", "b").withColumn("other", F.explode(F.array("a", "b")))
+        either_end = F.explode(F.array("a", "b"))
+        around = edges.withColumn("id", either_end).withColumn("other", either_end)
         priority = F.xxhash64(F.lit(len(contractions)), "other")
         contractions.append(materialize(around.groupBy("id").agg(F.min_by("other", priority).alias("leader"))))
         edges = _simplified(relabel(relabel(edges, "a", contractions[-1]), "b", contractions[-1]))

@@ -6,7 +6,7 @@ place already has travels with it as one value, which is no longer than the year
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.operators.joins import join_few_keys, join_skewed
@@ -22,6 +22,11 @@ def party_sets(observed: DataFrame, keys: Sequence[str], party: str) -> DataFram
     return observed.groupBy(*keys).agg(F.sort_array(F.collect_set(party)).alias("parties"))
 
 
+def party_tally() -> Column:
+    """An aggregate over one row per party: the map from each non-null ``strana_id`` to its ``hlasy``."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("strana_id").isNotNull(), F.struct("strana_id", "hlasy"))))
+
+
 def missing_pairs(places: DataFrame, observed: DataFrame, keys: Sequence[str], party: str) -> DataFrame:
     """Each row of ``places`` with each party that is observed in its year but not under its ``keys``."""
     known = join_skewed(places, party_sets(observed, keys, party), keys, places.columns, "left")
@@ -35,8 +40,7 @@ def complete_votes(sums: DataFrame, parties: DataFrame, keys: Sequence[str]) ->
     ``sums`` has at most one row per key and ``strana_id``. A row whose ``strana_id`` is null only
     announces its key.
     """
-    entry = F.when(F.col("strana_id").isNotNull(), F.struct("strana_id", "hlasy"))
-    tallies = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("tally"))
+    tallies = sums.groupBy(*keys).agg(party_tally().alias("tally"))
     votes = F.try_element_at("tally", F.col("strana_id"))
     return join_few_keys(tallies, parties, ["year"], keys).select(
         *keys, "strana_id", F.coalesce(votes, F.lit(0)).alias("hlasy"), votes.isNull().alias("is_filled")

@@ -44,9 +44,7 @@ def extract_municipality_pages(pages: DataFrame, scan_all_tables: bool = False)
 
     def party(row: Column) -> Column:
         _, name, votes, percentage = _party_cells(page, row)
-        return F.struct(
-            name.alias("party_name"), blank_to_zero(votes).alias("hlasy"), blank_to_zero(percentage).alias("procenta")
-        )
+        return F.struct(name.alias("party_name"), votes.alias("hlasy"), percentage.alias("procenta"))
 
     return (
         with_outline(pages)
@@ -63,6 +61,11 @@ def extract_municipality_pages(pages: DataFrame, scan_all_tables: bool = False)
     )
 
 
+def with_blanks_as_zero(party_rows: DataFrame) -> DataFrame:
+    """Write ``"0"`` where a municipality page left votes or percentage empty."""
+    return party_rows.withColumns({name: blank_to_zero(F.col(name)) for name in ("hlasy", "procenta")})
+
+
 def municipality_reject_reasons() -> dict[str, Column]:
     """Per extractor, why an extracted or absent municipality page gives no rows; null if it does."""
     no_page = F.when(~F.col("has_page").eqNullSafe(True), "fetch_failed")

@@ -21,7 +21,7 @@ def broadcast_if_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) ->
     Its few keys are all hot, and Spark cannot tell the size of a database table in advance. A long
     list is shuffled, with adaptive execution splitting its hot keys.
     """
-    return F.broadcast(rows) if rows.select().limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

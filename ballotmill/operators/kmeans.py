@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.functions.vectors import squared_distances, to_matrix, to_vectors
+from ballotmill.functions.vectors import id_array, squared_distances, to_matrix
 from ballotmill.operators.moments import sum_arrays
 from ballotmill.operators.ranking import top_per_group
+from ballotmill.operators.reuse import materialize
 
 _SAMPLES = 8
 _SAMPLE_SIZE = 1000
@@ -23,32 +24,46 @@ _STARTS_PER_SAMPLE = 3
 _MAX_ITERATIONS = 100
 
 
-def fit_centres(points: DataFrame, k: int, seed: int, tolerance: float = 0.005) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster non-empty ``points`` (``id``, ``vector``) into at most ``k`` clusters.
+class Cluster(NamedTuple):
+    """The number of a cluster's members and their mean vector."""
+
+    size: int
+    mean: np.ndarray
+
+
+class _Step(NamedTuple):
+    """After one iteration: the clusters' means, the summed squared distance, and the part that moved."""
+
+    means: np.ndarray
+    error: float
+    moved: float
 
-    Returns the centres by which ``nearest_centre`` assigns the points, and the mean of each cluster.
-    At most ``tolerance`` of the points are nearer to the mean of another cluster than their own.
-    """
-    starts = _fit_samples(points, k, seed)
-    steps = _lloyd_pass(points, [(centres, centres) for centres in starts])
-    centres, (means, _, _) = min(zip(starts, steps), key=lambda start: start[1].error)
-    for _ in range(_MAX_ITERATIONS):
-        (step,) = _lloyd_pass(points, [(centres, means)])
-        if step.moved <= tolerance:
-            break
-        centres, means = means, step.means
-    return centres, means
 
+def k_means(points: DataFrame, k: int, seed: int, tolerance: float = 0.005) -> tuple[DataFrame, list[Cluster]]:
+    """Divide materialised ``points`` (``id``, ``vector``) into at most ``k`` clusters.
 
-def nearest_centre(vector: Column, centres: np.ndarray, means: np.ndarray) -> Column:
-    """The number of the nearest ``centre``, and the ``distance`` to that cluster's mean."""
+    Returns each ``id`` with its ``cluster`` and its ``distance`` to that cluster's mean, and the
+    clusters, which are numbered in the order of their smallest ids. Iteration stops when at most
+    ``tolerance`` of the points are nearer to another cluster's mean.
+    """
+    starts = _fit_samples(points, k, seed)
+    if not starts:
+        return points.select("id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")), []
+    centres, means = _iterate_best(points, starts, tolerance)
 
     def assign(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         nearest = squared_distances(matrix, centres).argmin(axis=1)
-        return pa.StructArray.from_arrays([nearest, np.linalg.norm(matrix - means[nearest], axis=1)], ["centre", "distance"])
+        distance = np.linalg.norm(matrix - means[nearest], axis=1)
+        return pa.StructArray.from_arrays([nearest, distance], ["centre", "distance"])
 
-    return F.arrow_udf(assign, "centre bigint, distance double")(vector)
+    nearest = F.arrow_udf(assign, "centre bigint, distance double")("vector")
+    assigned = materialize(points.withColumn("nearest", nearest).select("id", "nearest.*"))
+    used = assigned.groupBy("centre").agg(F.min("id").alias("first_id"), F.count("*").alias("size")).collect()
+    used.sort(key=lambda cluster: cluster.first_id)
+    number = F.array_position(id_array(cluster.centre for cluster in used), F.col("centre")).cast("int") - 1
+    members = assigned.select("id", number.alias("cluster"), "distance")
+    return members, [Cluster(cluster.size, means[cluster.centre]) for cluster in used]
 
 
 def refine(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
@@ -62,10 +77,17 @@ def refine(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterat
     return centres
 
 
-class _Step(NamedTuple):
-    means: np.ndarray
-    error: float
-    moved: float
+def _iterate_best(points: DataFrame, starts: list[np.ndarray], tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres by which the points are finally assigned, and the means of the clusters that gives."""
+    first_steps = _lloyd_pass(points, [(start, start) for start in starts])
+    best = np.argmin([step.error for step in first_steps])
+    centres, means = starts[best], first_steps[best].means
+    for _ in range(_MAX_ITERATIONS):
+        (step,) = _lloyd_pass(points, [(centres, means)])
+        if step.moved <= tolerance:
+            break
+        centres, means = means, step.means
+    return centres, means
 
 
 def _fit_samples(points: DataFrame, k: int, seed: int) -> list[np.ndarray]:

@@ -76,7 +76,8 @@ def sum_arrays(
             for label, values in summarise(batch):
                 sums[label] = sums.get(label, 0.0) + values.ravel()
         for label, values in sums.items():
-            yield pa.record_batch({"label": np.full(len(values), int(label)), "entry": np.arange(len(values)), "value": values})
+            columns = [np.full(len(values), int(label)), np.arange(len(values)), values]
+            yield pa.record_batch(columns, ["label", "entry", "value"])
 
     partial_sums = rows.mapInArrow(add_up, "label bigint, entry bigint, value double")
     totals = partial_sums.groupBy("label", "entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")

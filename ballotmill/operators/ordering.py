@@ -25,14 +25,14 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 class Ordered:
     """A window function, stated in the parts that let it run range by range."""
 
+    # Its value over the rows of one range.
     within: Callable[[WindowSpec], Column]
-    """Its value over the rows of one range."""
+    # An aggregate of one range's rows, given their sort key.
     summary: Callable[[Column], Column]
-    """An aggregate of one range's rows, given their sort key."""
+    # What a range carries over from the summaries of the group's ranges.
     across: Callable[[Column, WindowSpec], Column]
-    """What a range carries over from the summaries of the group's ranges."""
+    # The result, from the value within the range and the carried one, which may be null.
     combine: Callable[[Column, Column], Column]
-    """The result, from the value within the range and the carried one, which may be null."""
 
 
 def position() -> Ordered:
@@ -82,25 +82,10 @@ def with_ordered(rows: DataFrame, group: Sequence[str], order: Sequence[str | Co
     one range. Range borders come from a sample, so they are fixed by a checkpoint before use.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id()))
-    ranges = Window.partitionBy(*group).orderBy(_RANGE)
-    carried = (
-        ranged.groupBy(_RANGE, *group)
-        .agg(*(column.summary(F.struct(*order)).alias(name) for name, column in columns.items()))
-        .select(
-            _RANGE,
-            *group,
-            F.struct([column.across(F.col(name), ranges).alias(name) for name, column in columns.items()]).alias("_carried"),
-            F.count("*").over(ranges.rowsBetween(*_ALL)).alias("_n_ranges"),
-        )
-        .where(F.col("_n_ranges") > 1)
-    )
-    # Only the first and last group of a range can cross its borders: at most two rows per range.
-    joined = join_null_safe(ranged, F.broadcast(carried), [_RANGE, *group], "left")
+    joined = join_null_safe(ranged, F.broadcast(_carried(ranged, group, order, columns)), [_RANGE, *group], "left")
     inside = Window.partitionBy(_RANGE, *group).orderBy(*order)
-    return joined.select(
-        *rows.columns,
-        *(column.combine(column.within(inside), F.col("_carried")[name]).alias(name) for name, column in columns.items()),
-    )
+    values = {name: column.combine(column.within(inside), F.col("_carried")[name]) for name, column in columns.items()}
+    return joined.withColumns(values).select(*rows.columns, *columns)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, row_id: str, *aggregates: Column) -> DataFrame:
@@ -114,6 +99,25 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, row_id: str
     return ranked.groupBy(*group).agg(F.avg(F.when(is_middle, F.col(value))).alias("median"), *aggregates)
 
 
+def _carried(
+    ranged: DataFrame, group: Sequence[str], order: Sequence[str | Column], columns: dict[str, Ordered]
+) -> DataFrame:
+    """What each range needs from the others, for the groups that span several.
+
+    Only the first and the last group of a range can, so this has at most two rows per range.
+    """
+    ranges = Window.partitionBy(*group).orderBy(_RANGE)
+    summaries = [column.summary(F.struct(*order)).alias(name) for name, column in columns.items()]
+    carried = F.struct([column.across(F.col(name), ranges).alias(name) for name, column in columns.items()])
+    return (
+        ranged.groupBy(_RANGE, *group)
+        .agg(*summaries)
+        .withColumns({"_carried": carried, "_n_ranges": F.count("*").over(ranges.rowsBetween(*_ALL))})
+        .where(F.col("_n_ranges") > 1)
+        .select(_RANGE, *group, "_carried")
+    )
+
+
 def _running(value: Column, extreme: Callable, of_two: Callable) -> Ordered:
     return Ordered(
         within=lambda rows: extreme(value).over(rows.rowsBetween(*_SO_FAR)),

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from ballotmill.operators.votes import counted_rows
 
+Ballots = Mapping[int, list[int]]
+
 # Models hold a party-by-party matrix, so they are for ballots of ordinary length.
 MAX_YEARLY_PARTIES = 1000
 
 _HALF_RELIABLE_VOTES = 100
 
 
-def ballots(results: DataFrame) -> Mapping[int, list[int]]:
+def ballots(results: DataFrame) -> Ballots:
     """Per year, the sorted ids of the parties that won votes; empty for any other year."""
     standing = counted_rows(results).where(F.col("hlasy") > 0).select("year", "strana_id").distinct()
     rows = standing.orderBy("year", "strana_id").take(MAX_YEARLY_PARTIES + 1)
@@ -37,14 +39,18 @@ def tallies(results: DataFrame, year: int, keys: Sequence[str], parties: Sequenc
     )
 
 
+def tallied_shares() -> Column:
+    """The ``votes`` of a tally as shares of its ``total``."""
+    return F.transform("votes", lambda votes: votes / F.col("total"))
+
+
 def profiles(results: DataFrame, year: int, keys: Sequence[str], parties: Sequence[int]) -> DataFrame:
     """Like ``tallies``, with ``shares`` in place of votes."""
-    shares = F.transform("votes", lambda votes: votes / F.col("total"))
-    return tallies(results, year, keys, parties).select(*keys, "total", shares.alias("shares"))
+    return tallies(results, year, keys, parties).select(*keys, "total", tallied_shares().alias("shares"))
 
 
 def profiles_by_year(
-    results: DataFrame, years: Sequence[int], keys: Sequence[str], parties: Mapping[int, list[int]], how: str
+    results: DataFrame, years: Sequence[int], keys: Sequence[str], parties: Ballots, how: str
 ) -> DataFrame:
     """``total_<year>`` and ``shares_<year>`` side by side: the first year joined ``how`` to the others.
 
@@ -58,12 +64,12 @@ def profiles_by_year(
     return first
 
 
-def history_features(years: Sequence[int], parties: Mapping[int, list[int]]) -> Column:
+def history_features(years: Sequence[int], parties: Ballots) -> Column:
     """The shares of ``years`` as one vector. A year without votes gives zeros and raises a flag."""
     parts = []
     for year in years:
-        shares = F.col(f"shares_{year}")
-        parts += [F.coalesce(shares, F.array_repeat(F.lit(0.0), len(parties[year]))), F.array(shares.isNull().cast("double"))]
+        shares, zeros = F.col(f"shares_{year}"), F.array_repeat(F.lit(0.0), len(parties[year]))
+        parts += [F.coalesce(shares, zeros), F.array(shares.isNull().cast("double"))]
     return F.concat(*parts)
 
 

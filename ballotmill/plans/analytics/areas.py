@@ -36,13 +36,14 @@ def party_trend_by_year(spark: SparkSession, source: Source) -> DataFrame:
     A party that stood in a region once has a row there for every year, with 0 where it had no votes.
     """
     votes = region_votes(read_results(spark, source), read_summaries(spark, source))
-    every_year = F.array([F.struct(F.lit(year).alias("year"), F.zeroifnull(f"hlasy_{year}").alias("hlasy")) for year in YEARS])
+    every_year = [F.struct(F.lit(year).alias("year"), F.zeroifnull(f"hlasy_{year}").alias("hlasy")) for year in YEARS]
     change = F.col("hlasy") - F.lag("hlasy").over(Window.partitionBy("kraj_id", "strana_id").orderBy("year"))
     return (
         side_by_side(votes, ["kraj_id", "strana_id"])
-        .select("kraj_id", "strana_id", F.inline(every_year))
+        .select("kraj_id", "strana_id", F.inline(F.array(every_year)))
         .withColumn("hlasy_change", change)
-        .select("kraj_id", "strana_id", "year", "hlasy", share_within("hlasy", "year", "kraj_id").alias("share"), "hlasy_change")
+        .withColumn("share", share_within("hlasy", "year", "kraj_id"))
+        .select("kraj_id", "strana_id", "year", "hlasy", "share", "hlasy_change")
     )
 
 

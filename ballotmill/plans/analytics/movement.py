@@ -3,7 +3,7 @@
 The elections are laid side by side first, so comparing two of them needs no join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import SUCCESSIVE_YEARS, YEARS
@@ -42,7 +42,7 @@ def volatility_and_fragmentation(spark: SparkSession, source: Source) -> DataFra
     """
     year_before = {later: earlier for earlier, later in SUCCESSIVE_YEARS}
 
-    def measures(year: int):
+    def measures(year: int) -> Column:
         share = F.col(f"share_{year}")
         before = F.col(f"share_{year_before[year]}") if year in year_before else F.lit(None)
         return F.struct(
@@ -79,7 +79,8 @@ SEMI JOIN (SELECT year, obec_id FROM earlier INTERSECT SELECT year, obec_id FROM
 
 VOLATILITY_AND_FRAGMENTATION_SQL = f"""
 SELECT * FROM (
-    SELECT year, obec_id, (count(*) FILTER (hlasy > 0))::INTEGER AS n_parties, 1 / sum(share * share) AS effective_parties
+    SELECT year, obec_id, (count(*) FILTER (hlasy > 0))::INTEGER AS n_parties,
+           1 / sum(share * share) AS effective_parties
     FROM ({MUNICIPALITY_SHARES_SQL}) GROUP BY ALL
 )
 LEFT JOIN (SELECT year, obec_id, sum(abs(swing)) / 2 AS volatility FROM ({PARTY_SWING_SQL}) GROUP BY ALL)

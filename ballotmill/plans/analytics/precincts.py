@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY, PRECINCT, TIMED_YEARS
 from ballotmill.functions.numbers import share_within
-from ballotmill.operators.densify import complete_votes, parties_of_year
-from ballotmill.operators.joins import join_skewed
+from ballotmill.operators.densify import complete_votes, parties_of_year, party_tally
+from ballotmill.operators.joins import SALT, salt_hot_keys
 from ballotmill.operators.reuse import materialize
-from ballotmill.operators.votes import COUNTED_ROWS_SQL, precinct_votes, sum_votes
+from ballotmill.operators.votes import COUNTED_ROWS_SQL, counted_rows, in_precincts, municipality_votes, sum_votes
 from ballotmill.sources.tables import Source, read_results
 
 
@@ -18,26 +18,31 @@ def precinct_deviation(spark: SparkSession, source: Source) -> DataFrame:
     ``deviation`` is the part of the precinct's votes, from 0 to 1, that would have to change party
     for the two to agree. A municipality's only precinct has nothing to differ from and no row.
     """
-    votes = precinct_votes(read_results(spark, source)).where(F.col("hlasy") > 0)
-    municipal = (
-        votes.groupBy(*MUNICIPALITY, "strana_id")
-        .agg(F.sum("hlasy").alias("party_total"))
-        .withColumn("municipal_total", F.sum("party_total").over(Window.partitionBy(*MUNICIPALITY)))
+    results = in_precincts(read_results(spark, source))
+    municipalities = (
+        municipality_votes(results)
+        .groupBy(*MUNICIPALITY)
+        .agg(party_tally().alias("tally"), F.sum("hlasy").alias("municipal_total"))
     )
+    rows, copies = salt_hot_keys(counted_rows(results), municipalities, MUNICIPALITY, ["okrsek"])
+
+    # A precinct has one salt, so with the salt in its key it stays where the join has put it.
+    precinct = [*PRECINCT, SALT]
     compared = (
-        join_skewed(votes, municipal, [*MUNICIPALITY, "strana_id"], ["okrsek"])
-        .withColumn("own_total", F.sum("hlasy").over(Window.partitionBy(*PRECINCT)))
-        .withColumn("rest_hlasy", F.col("municipal_total") - F.col("own_total"))
+        rows.where(F.col("hlasy") > 0)
+        .groupBy(*precinct, "strana_id")
+        .agg(F.sum("hlasy").alias("here"))
+        .join(copies, [*MUNICIPALITY, SALT])
+        .withColumn("elsewhere", F.element_at("tally", F.col("strana_id")) - F.col("here"))
+        .withColumn("hlasy", F.sum("here").over(Window.partitionBy(precinct)))
+        .withColumn("rest_hlasy", F.col("municipal_total") - F.col("hlasy"))
         .where(F.col("rest_hlasy") > 0)
     )
     # Gains and losses balance, so half of all differences is the sum of the gains alone. Only a
     # party with votes in the precinct can gain there.
-    gain = F.col("hlasy") / F.col("own_total") - (F.col("party_total") - F.col("hlasy")) / F.col("rest_hlasy")
-    return compared.groupBy(*PRECINCT).agg(
-        F.max("own_total").alias("hlasy"),
-        F.max("rest_hlasy").alias("rest_hlasy"),
-        F.least(F.sum(F.greatest(gain, F.lit(0.0))), F.lit(1.0)).alias("deviation"),
-    )
+    gain = F.greatest(F.col("here") / F.col("hlasy") - F.col("elsewhere") / F.col("rest_hlasy"), F.lit(0.0))
+    deviation = F.least(F.sum(gain), F.lit(1.0))
+    return compared.groupBy(*precinct, "hlasy", "rest_hlasy").agg(deviation.alias("deviation")).drop(SALT)
 
 
 def count_progress(spark: SparkSession, source: Source, *, period_minutes: int = 10) -> DataFrame:

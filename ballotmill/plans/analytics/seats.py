@@ -23,9 +23,10 @@ def seat_allocation(spark: SparkSession, source: Source, *, seats: int = 200, th
         .withColumn("qualifies", 100 * national >= threshold_percent * everyone)
         .where(F.col("qualifies") & F.col("kraj_id").isNotNull() & (F.col("hlasy") > 0))
     )
-    regions = qualified.groupBy("year", "kraj_id").agg(F.sum("hlasy").alias("hlasy"), F.lit(seats).alias("at_stake"))
-    region_seats = highest_averages(regions, ["year"], "kraj_id").select("year", "kraj_id", F.col("seats").alias("at_stake"))
-    return highest_averages(qualified.join(region_seats, ["year", "kraj_id"]), ["year", "kraj_id"], "strana_id")
+    region = ["year", "kraj_id"]
+    regions = qualified.groupBy(region).agg(F.sum("hlasy").alias("hlasy"), F.lit(seats).alias("at_stake"))
+    region_seats = highest_averages(regions, ["year"], "kraj_id").select(*region, F.col("seats").alias("at_stake"))
+    return highest_averages(qualified.join(region_seats, region), region, "strana_id")
 
 
 def highest_averages(bids: DataFrame, contest: Sequence[str], bidder: str) -> DataFrame:
@@ -57,8 +58,8 @@ WITH qualified AS (
     QUALIFY row_number() OVER (PARTITION BY year ORDER BY hlasy / divisor DESC, kraj_id) <= 200
 ), party_wins AS (
     SELECT year, kraj_id, strana_id, hlasy
-    FROM qualified JOIN (SELECT year, kraj_id, count(*) AS at_stake FROM region_wins GROUP BY ALL) USING (year, kraj_id),
-         divisors
+    FROM qualified
+    JOIN (SELECT year, kraj_id, count(*) AS at_stake FROM region_wins GROUP BY ALL) USING (year, kraj_id), divisors
     QUALIFY row_number() OVER (PARTITION BY year, kraj_id ORDER BY hlasy / divisor DESC, strana_id) <= at_stake
 )
 SELECT *, count(*)::INTEGER AS seats FROM party_wins GROUP BY ALL

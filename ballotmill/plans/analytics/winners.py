@@ -65,7 +65,8 @@ MUNICIPALITY_WINNERS_SQL = f"""
 SELECT year, obec_id, ids[1] AS winner_id, votes[1] AS winner_hlasy, ids[2] AS runner_up_id,
        votes[1] - coalesce(votes[2], 0) AS margin, list_sum(votes)::BIGINT AS total_hlasy
 FROM (
-    SELECT year, obec_id, list(strana_id ORDER BY hlasy DESC, strana_id) AS ids, list(hlasy ORDER BY hlasy DESC) AS votes
+    SELECT year, obec_id, list(strana_id ORDER BY hlasy DESC, strana_id) AS ids,
+           list(hlasy ORDER BY hlasy DESC) AS votes
     FROM ({MUNICIPALITY_VOTES_SQL}) WHERE hlasy > 0 GROUP BY ALL
 )
 """

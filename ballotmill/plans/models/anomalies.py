@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, YEARS
-from ballotmill.functions.vectors import as_shares, id_array, vector_sum
+from ballotmill.functions.vectors import as_shares, id_array, position_of_largest, vector_sum
 from ballotmill.operators.joins import join_skewed
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.places import municipality_places
 from ballotmill.operators.profiles import (
+    Ballots,
     ballots,
     history_features,
     profiles_by_year,
     reliability,
     size_feature,
+    tallied_shares,
     tallies,
 )
 from ballotmill.operators.regression import held_out_predictions
@@ -37,34 +39,40 @@ def precinct_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     results = in_precincts(read_results(spark, source))
     parties = ballots(results)
-    latest = parties[LATEST_YEAR]
     districts = municipality_places(read_summaries(spark, source, [LATEST_YEAR])).select("obec_id", "okres_id")
+    misfits = materialize(_misfits(_with_expected_shares(results, districts, parties), parties[LATEST_YEAR]))
+    scored = misfits.withColumn("score", F.zeroifnull(F.try_divide("misfit", _usual_misfit(misfits)))).drop("misfit")
+    return with_ordered(scored, [], [-F.col("score"), *_PRECINCT], position=position())
+
+
+def _with_expected_shares(results: DataFrame, districts: DataFrame, parties: Ballots) -> DataFrame:
+    """Each precinct's ``total``, its observed shares as ``targets``, and the ``expected`` ones."""
+    latest, earlier_years, total = parties[LATEST_YEAR], YEARS[:-1], F.col("total")
     precincts = _with_neighbours(materialize(tallies(results, LATEST_YEAR, _PRECINCT, latest)), districts, len(latest))
-    total = F.col("total")
-    examples = precincts.join(profiles_by_year(results, YEARS[:-1], _PRECINCT, parties, "full"), _PRECINCT, "left").select(
-        *_PRECINCT,
-        total,
-        F.concat(history_features(YEARS[:-1], parties), "neighbours", F.array(size_feature(total))).alias("features"),
-        F.transform("votes", lambda votes: votes / total).alias("targets"),
+    history = profiles_by_year(results, earlier_years, _PRECINCT, parties, "full")
+    features = F.concat(history_features(earlier_years, parties), "neighbours", F.array(size_feature(total)))
+    examples = precincts.join(history, _PRECINCT, "left").select(
+        *_PRECINCT, total, features.alias("features"), tallied_shares().alias("targets")
     )
     predicted = held_out_predictions(materialize(examples), _PRECINCT, len(latest), reliability(total))
+    return predicted.withColumn("expected", as_shares(F.col("prediction")))
 
+
+def _misfits(precincts: DataFrame, parties: list[int]) -> DataFrame:
+    """Each precinct's whole ``misfit``, and the party that adds most to it."""
     gaps = F.zip_with("targets", "expected", lambda observed, expected: (F.sqrt(observed) - F.sqrt(expected)) ** 2)
-    misfits = materialize(
-        predicted.withColumn("expected", as_shares(F.col("prediction")))
-        .withColumn("gaps", gaps)
-        .withColumn("party_no", F.array_position("gaps", F.array_max("gaps")).cast("int") - 1)
+    return (
+        precincts.withColumn("gaps", gaps)
+        .withColumn("party_no", position_of_largest(F.col("gaps")))
         .select(
             *_PRECINCT,
-            total.alias("hlasy"),
-            F.get(id_array(latest), "party_no").alias("strana_id"),
+            F.col("total").alias("hlasy"),
+            F.get(id_array(parties), "party_no").alias("strana_id"),
             F.get("targets", "party_no").alias("observed_share"),
             F.get("expected", "party_no").alias("expected_share"),
             vector_sum(F.col("gaps")).alias("misfit"),
         )
     )
-    scored = misfits.withColumn("score", F.zeroifnull(F.try_divide("misfit", _usual_misfit(misfits)))).drop("misfit")
-    return with_ordered(scored, [], [-F.col("score"), *_PRECINCT], position=position())
 
 
 def _with_neighbours(precincts: DataFrame, districts: DataFrame, n_parties: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, PREVIOUS_YEAR, YEARS
-from ballotmill.functions.vectors import as_shares, id_array
+from ballotmill.functions.vectors import as_shares, id_array, position_of_largest
 from ballotmill.operators.places import municipality_turnout
 from ballotmill.operators.profiles import ballots, history_features, profiles_by_year, reliability, size_feature
 from ballotmill.operators.regression import LinearModel, held_out_predictions
@@ -68,11 +68,10 @@ def winner_prediction(spark: SparkSession, source: Source, *, out: str | None =
     ``winner_prediction_accuracy`` gets the accuracy, beside that of always naming the commonest winner.
     """
     parties, rows = _predict_shares(spark, source, _leader_and_confidence)
-    winner = F.array_position("targets", F.array_max("targets")) - 1
     predictions = materialize(
         rows.dropna(subset="targets").select(
             "obec_id",
-            F.get(parties, winner.cast("int")).alias("winner_id"),
+            F.get(parties, position_of_largest(F.col("targets"))).alias("winner_id"),
             F.get(parties, F.get("prediction", 0).cast("int")).alias("predicted_id"),
             F.get("prediction", 1).alias("confidence"),
         )
@@ -138,7 +137,8 @@ def _predict_shares(
         reliability(F.least(total, f"total_{LATEST_YEAR}")).alias("weight"),
     )
     latest = parties[LATEST_YEAR]
-    return id_array(latest), held_out_predictions(materialize(examples), ["obec_id"], len(latest), F.col("weight"), output)
+    predicted = held_out_predictions(materialize(examples), ["obec_id"], len(latest), F.col("weight"), output)
+    return id_array(latest), predicted
 
 
 def _leader_and_confidence(model: LinearModel, features: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, PREVIOUS_YEAR
@@ -35,7 +35,8 @@ def count_night_projection(spark: SparkSession, source: Source, *, until: dateti
         .withColumns({"early_share": share_within("early", "year"), "final_share": share_within("final", "year")})
         .where(F.col("early") > 0)
         .join(small_table(spark, projected, "strana_id bigint, projected double"), "strana_id", "left")
-        .select("strana_id", "early_share", "final_share", F.coalesce("projected", "early_share").alias("projected_share"))
+        .withColumn("projected_share", F.coalesce("projected", "early_share"))
+        .select("strana_id", "early_share", "final_share", "projected_share")
     )
 
 
@@ -48,8 +49,7 @@ def _project_shares(known: DataFrame) -> list[tuple[int, float]]:
     # A total far from the previous one means a partial or doubled report, which teaches little.
     trust = F.least(before, so_far) * (F.least(before, so_far) / F.greatest(before, so_far)) ** 2
     roles = F.array(
-        F.struct(F.lit(_REPORTED).alias("role"), F.concat(shares_before, shares_now).alias("vector"), trust.alias("weight")),
-        F.struct(F.lit(_EVERYWHERE).alias("role"), shares_before.alias("vector"), before.cast("double").alias("weight")),
+        _role(_REPORTED, F.concat(shares_before, shares_now), trust), _role(_EVERYWHERE, shares_before, before)
     )
     precincts = profiles_by_year(known, [PREVIOUS_YEAR, LATEST_YEAR], ["obec_id", "okrsek"], parties, "left")
     spreads = moments_by(precincts.select(F.inline(roles)).dropna(), F.col("role"), F.col("vector"), F.col("weight"))
@@ -57,3 +57,7 @@ def _project_shares(known: DataFrame) -> list[tuple[int, float]]:
         return []
     shares = fit_ridge(spreads[_REPORTED], len(parties[LATEST_YEAR])).predict(spreads[_EVERYWHERE].mean).clip(min=0)
     return list(zip(parties[LATEST_YEAR], shares / shares.sum()))
+
+
+def _role(role: int, vector: Column, weight: Column) -> Column:
+    return F.struct(F.lit(role).alias("role"), vector.alias("vector"), weight.cast("double").alias("weight"))

@@ -1,5 +1,7 @@
 """The structure of the vote: types of municipalities, main axes and parties that go together."""
 
+import math
+from collections.abc import Iterator
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, YEARS
 from ballotmill.functions.vectors import to_matrix, to_vectors
-from ballotmill.operators.kmeans import fit_centres, nearest_centre
+from ballotmill.operators.kmeans import k_means
 from ballotmill.operators.moments import Moments, moments, moments_by
 from ballotmill.operators.profiles import ballots, profiles, profiles_by_year
 from ballotmill.operators.reuse import materialize
@@ -21,6 +23,12 @@ from ballotmill.sources.tables import Source, read_results, small_table
 # A variance this small, next to the values' own size, is only the rounding error of its sums.
 _NO_VARIANCE = 1e-13
 
+_CLUSTER_PROFILES = "cluster int, n_municipalities bigint, strana_id bigint, mean_share double"
+_COMPONENT_WEIGHTS = "axis int, strana_id bigint, weight double, variance_share double"
+_CORRELATIONS = (
+    "year_a int, strana_id_a bigint, year_b int, strana_id_b bigint, n_municipalities bigint, correlation double"
+)
+
 
 def municipality_clusters(
     spark: SparkSession,
@@ -36,24 +44,17 @@ def municipality_clusters(
     Clusters are numbered in the order of their smallest member, and ``distance`` is to the own
     cluster's mean. Each cluster's size and mean shares are written to ``cluster_profiles``.
     """
+    path = f"{output_folder(spark, out, 'municipality_clusters')}/cluster_profiles"
     parties, shares = _profiles(spark, source, year)
-    members, described = small_table(spark, [], "obec_id bigint, cluster int, distance double"), []
-    if parties:
-        points = shares.select(F.col("obec_id").alias("id"), F.col("shares").alias("vector"))
-        centres, means = fit_centres(points, n_clusters, seed)
-        nearest = nearest_centre(F.col("shares"), centres, means).alias("nearest")
-        assigned = materialize(shares.select("obec_id", nearest).select("obec_id", "nearest.*"))
-        clusters = assigned.groupBy("centre").agg(F.min("obec_id").alias("first_id"), F.count("*").alias("size")).collect()
-        numbers = [None] * len(centres)
-        for number, cluster in enumerate(sorted(clusters, key=lambda cluster: cluster.first_id)):
-            numbers[cluster.centre] = number
-            described += [(number, cluster.size, *share) for share in zip(parties, means[cluster.centre])]
-        members = assigned.select("obec_id", F.get(F.lit(numbers), F.col("centre").cast("int")).alias("cluster"), "distance")
-    overwrite(
-        small_table(spark, described, "cluster int, n_municipalities bigint, strana_id bigint, mean_share double"),
-        f"{output_folder(spark, out, 'municipality_clusters')}/cluster_profiles",
-    )
-    return members
+    points = shares.select(F.col("obec_id").alias("id"), F.col("shares").alias("vector"))
+    members, clusters = k_means(points, n_clusters, seed)
+    described = [
+        (number, cluster.size, party, share)
+        for number, cluster in enumerate(clusters)
+        for party, share in zip(parties, cluster.mean)
+    ]
+    overwrite(small_table(spark, described, _CLUSTER_PROFILES), path)
+    return members.withColumnRenamed("id", "obec_id")
 
 
 def vote_profile_components(
@@ -64,6 +65,7 @@ def vote_profile_components(
     Shares are centred but not scaled. Each axis's party weights and its share of the variance are
     written to ``component_weights``.
     """
+    path = f"{output_folder(spark, out, 'vote_profile_components')}/component_weights"
     parties, shares = _profiles(spark, source, year)
     mean, axes, variance_shares = principal_axes(moments(shares, F.col("shares")), n_axes)
     weights = [
@@ -71,10 +73,7 @@ def vote_profile_components(
         for number in range(n_axes)
         for party, weight in zip(parties, axes[:, number])
     ]
-    overwrite(
-        small_table(spark, weights, "axis int, strana_id bigint, weight double, variance_share double"),
-        f"{output_folder(spark, out, 'vote_profile_components')}/component_weights",
-    )
+    overwrite(small_table(spark, weights, _COMPONENT_WEIGHTS), path)
 
     def project(vectors: pa.Array) -> pa.Array:
         return to_vectors((to_matrix(vectors) - mean) @ axes)
@@ -114,13 +113,9 @@ def party_share_correlation(spark: SparkSession, source: Source) -> DataFrame:
 
     rows = []
     for number, (year_a, year_b) in enumerate(year_pairs):
-        spread = spreads.get(number)
-        count, correlations = (spread.count, _correlations(spread)) if spread else (0, None)
-        for (a, party_a), (b, party_b) in product(enumerate(parties[year_a]), enumerate(parties[year_b], len(parties[year_a]))):
-            if (year_a, party_a) < (year_b, party_b):
-                rows.append((year_a, party_a, year_b, party_b, count, correlations and correlations[a][b]))
-    series = "year_a int, strana_id_a bigint, year_b int, strana_id_b bigint"
-    return small_table(spark, rows, f"{series}, n_municipalities bigint, correlation double")
+        first, second = ([(year, party) for party in parties[year]] for year in (year_a, year_b))
+        rows += _correlations(first, second, spreads.get(number))
+    return small_table(spark, rows, _CORRELATIONS)
 
 
 def _profiles(spark: SparkSession, source: Source, year: int) -> tuple[list[int], DataFrame]:
@@ -129,10 +124,18 @@ def _profiles(spark: SparkSession, source: Source, year: int) -> tuple[list[int]
     return parties, materialize(profiles(results, year, ["obec_id"], parties))
 
 
-def _correlations(spread: Moments) -> list[list[float | None]]:
-    variances = spread.covariance.diagonal()
-    deviations = np.ma.sqrt(np.ma.masked_where(variances <= _NO_VARIANCE * spread.mean_products.diagonal(), variances))
-    return (spread.covariance / np.ma.outer(deviations, deviations)).clip(-1, 1).tolist()
+def _correlations(first: list[tuple], second: list[tuple], spread: Moments | None) -> Iterator[tuple]:
+    """A row for each ordered pair of series, from the moments of ``first`` and ``second`` side by side."""
+    if spread:
+        covariance, variances = spread.covariance, spread.covariance.diagonal()
+        varies = variances > _NO_VARIANCE * spread.mean_products.diagonal()
+    for (a, series_a), (b, series_b) in product(enumerate(first), enumerate(second, len(first))):
+        if series_a >= series_b:
+            continue
+        correlation = None
+        if spread and varies[a] and varies[b]:
+            correlation = max(-1.0, min(1.0, covariance[a, b] / math.sqrt(variances[a] * variances[b])))
+        yield *series_a, *series_b, spread.count if spread else 0, correlation
 
 
 PARTY_SHARE_CORRELATION_SQL = f"""

@@ -90,7 +90,8 @@ FROM ({RESULTS_SQL}) GROUP BY year, hlasy
 
 TURNOUT_VALIDATION_SQL = f"""
 WITH figures AS (
-    SELECT *, TRY_CAST(replace(regexp_extract(ucast_pct, '^[0-9]{{1,3}},[0-9][0-9]$'), ',', '') AS HUGEINT) AS hundredths
+    SELECT *,
+        TRY_CAST(replace(regexp_extract(ucast_pct, '^[0-9]{{1,3}},[0-9][0-9]$'), ',', '') AS HUGEINT) AS hundredths
     FROM ({SUMMARIES_SQL})
 ), checks AS (
     SELECT year, obec_id, unnest([

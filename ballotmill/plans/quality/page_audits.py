@@ -1,9 +1,9 @@
 """Pages that extract without error and are wrong all the same."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmill.functions.numbers import to_count
+from ballotmill.functions.numbers import to_count, to_count_or_zero
 from ballotmill.functions.text import squeeze_white_space
 from ballotmill.operators import extraction
 from ballotmill.operators.fetches import attach_pages, yearly_links
@@ -18,7 +18,7 @@ def page_totals_audit(spark: SparkSession, source: Source) -> DataFrame:
     A page that broke off still gives party rows, and zero-filling then hides the lost ones; here it
     shows as a negative ``difference``. ``n_unreadable`` party rows had votes that are no number.
     """
-    votes = F.transform("parties.hlasy", to_count)
+    votes = F.transform("parties.hlasy", to_count_or_zero)
     return (
         read_current_pages(spark, source)
         .where(extraction.has_turnout())
@@ -44,7 +44,7 @@ def page_heading_audit(spark: SparkSession, source: Source) -> DataFrame:
     a name that either side lacks is not compared.
     """
 
-    def names(column: str, label: str):
+    def names(column: str, label: str) -> Column:
         heading = F.get(F.filter("headings", lambda text: text.startswith(label)), 0)
         return F.struct(
             F.lit(column).alias("column_name"),

@@ -13,25 +13,11 @@ from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.operators.places import party_names
 from ballotmill.operators.votes import COUNTED_ROWS_SQL, counted_rows, municipality_votes
 from ballotmill.plans.reporting.regional import REPORTS_OF_ALL_REGIONS_SQL, region_report_votes
-from ballotmill.plans.reporting.unified_view import (
-    EXPORT_REGION,
-    REGION_EXPORT_SQL,
-    integer_results,
-    region_rows,
-    unify,
-)
+from ballotmill.plans.reporting.unified_view import EXPORT_REGION, REGION_EXPORT_SQL, region_rows, view_rows
 from ballotmill.plans.scraping.loading import linked_party_rows
 from ballotmill.plans.scraping.municipalities import read_current_pages
 from ballotmill.sources.link_lists import read_links
-from ballotmill.sources.tables import (
-    SUMMARIES_SQL,
-    Source,
-    read_parties,
-    read_regions,
-    read_results,
-    read_summaries,
-    stack,
-)
+from ballotmill.sources.tables import SUMMARIES_SQL, Source, read_parties, read_results, read_summaries, stack
 
 
 def valid_votes_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,13 +77,7 @@ def report_route_differences(spark: SparkSession, source: Source, *, region: str
     votes. ``difference`` is ``report_only``, ``view_only`` or ``votes_differ``.
     """
     report = region_report_votes(spark, source, region, LATEST_YEAR).withColumnRenamed("hlasy", "report_hlasy")
-    view = unify(
-        integer_results(read_results(spark, source)),
-        read_summaries(spark, source),
-        read_parties(spark, source),
-        read_regions(spark, source),
-    )
-    exported = region_rows(view, region).select(
+    exported = region_rows(view_rows(spark, source), region).select(
         F.col("year").cast("int"), F.col("obec_id").cast("bigint"), "party_name", F.col("hlasy").alias("view_hlasy")
     )
     difference = (
@@ -120,7 +100,8 @@ SELECT year, obec_id, hlasy, platne_hlasy, hlasy - platne_hlasy AS difference,
             WHEN hlasy = platne_hlasy THEN 'match' ELSE 'differs' END AS status
 FROM (SELECT year, obec_id, sum(hlasy)::BIGINT AS hlasy FROM ({COUNTED_ROWS_SQL}) GROUP BY ALL)
 FULL JOIN (
-    SELECT year, obec_id, max(platne_hlasy) AS platne_hlasy FROM ({SUMMARIES_SQL}) WHERE obec_id IS NOT NULL GROUP BY ALL
+    SELECT year, obec_id, max(platne_hlasy) AS platne_hlasy
+    FROM ({SUMMARIES_SQL}) WHERE obec_id IS NOT NULL GROUP BY ALL
 ) USING (year, obec_id)
 """
 

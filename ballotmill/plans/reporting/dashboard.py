@@ -27,6 +27,7 @@ from ballotmill.sources.tables import (
     read_regions,
     read_results,
     read_summaries,
+    small_table,
     stack,
 )
 
@@ -49,7 +50,7 @@ def dashboard_star_export(spark: SparkSession, source: Source, *, out: str | Non
     votes = placed_votes(read_results(spark, source), summaries).select(*MUNICIPALITY, "strana_id", "kraj_id", "hlasy")
     facts = overwrite(votes, f"{folder}/fact_votes", partition_by=["year"])
 
-    unknown_region = spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("kraj_id"))
+    unknown_region = small_table(spark, [(None,)], "kraj_id string")
     dimensions = {
         "dim_municipality": municipality_places(stack([summaries, facts.select(*MUNICIPALITY).distinct()])),
         "dim_party": party_names(stack([read_parties(spark, source), facts.select("strana_id").distinct()])),

@@ -96,10 +96,11 @@ def all_regions_export(
     )
 
 
-def integer_results(results: DataFrame) -> DataFrame:
-    """The result rows whose votes are an integer or null, with ``hlasy`` as a number."""
+def view_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of the view over a source's tables, without the results whose votes are no integer."""
     votes = F.col("hlasy")
-    return results.where(~fails_strict(votes)).withColumn("hlasy", to_int_strict(votes))
+    results = read_results(spark, source).where(~fails_strict(votes)).withColumn("hlasy", to_int_strict(votes))
+    return unify(results, read_summaries(spark, source), read_parties(spark, source), read_regions(spark, source))
 
 
 def unify(results: DataFrame, summaries: DataFrame, parties: DataFrame, regions: DataFrame) -> DataFrame:
@@ -126,13 +127,6 @@ def unify(results: DataFrame, summaries: DataFrame, parties: DataFrame, regions:
     )
 
 
-def define_view(results: DataFrame, summaries: DataFrame, parties: DataFrame, regions: DataFrame) -> DataFrame:
-    """Create or replace the session's view over these tables and return its rows."""
-    rows = unify(results, summaries, parties, regions)
-    rows.createOrReplaceTempView(VIEW_NAME)
-    return rows
-
-
 def region_rows(view: DataFrame, region: str) -> DataFrame:
     """One region's rows with a positive sum."""
     return view.where((F.col("kraj_id") == region) & (F.col("hlasy") > 0))
@@ -147,13 +141,11 @@ def _from_view(
     spark: SparkSession, source: Source, fail_on_bad_votes: bool, folder: str, publish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Define the view over the source and ``publish`` from it while bad votes are set aside."""
-    results = read_results(spark, source)
-    bad_rows = results.where(fails_strict(F.col("hlasy")))
+    bad_rows = read_results(spark, source).where(fails_strict(F.col("hlasy")))
     if fail_on_bad_votes and (example := bad_rows.first()):
         raise BadVotesError(f"hlasy is no integer in {example.asDict()}")
-    view = define_view(
-        integer_results(results), read_summaries(spark, source), read_parties(spark, source), read_regions(spark, source)
-    )
+    view = view_rows(spark, source)
+    view.createOrReplaceTempView(VIEW_NAME)
     published, _ = run_together(
         spark,
         partial(publish, view),

@@ -1,7 +1,6 @@
-"""Keeping the result tables: folding the years together, applying corrections, moving to a database."""
+"""Keeping the result tables: folding the years together, applying corrections and tracking places."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,24 +9,10 @@ from pyspark.sql import functions as F
 from ballotmill.elections import LATEST_YEAR, TIMED_YEARS, YEARS
 from ballotmill.operators.corrections import invalid_reports, precinct_table, valid_reports
 from ballotmill.operators.places import PLACES_SQL, municipality_places
-from ballotmill.operators.reuse import materialize
 from ballotmill.session import run_together
-from ballotmill.sources.database import Database, embedded_database
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import quarantine, replace_partitions
-from ballotmill.sources.tables import (
-    DATABASE_TABLES,
-    RESULTS_SQL,
-    Source,
-    read_as_stored,
-    read_results,
-    read_summaries,
-    stack,
-)
-
-
-class TransferError(RuntimeError):
-    """A table read back from the database differs from the one that was written."""
+from ballotmill.sources.tables import RESULTS_SQL, Source, read_results, read_summaries, stack
 
 
 def yearly_results_union(
@@ -80,57 +65,6 @@ def municipality_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def database_table_transfer(spark: SparkSession, source: Source, *, database: Database | None = None) -> DataFrame:
-    """Copy the eight result tables into a database, read them back and prove that nothing changed.
-
-    Tables of the same names are replaced. A table whose types, row count or row checksum differ
-    afterwards raises ``TransferError``. Returns rows, nulls and distinct values per column as read
-    back. Without ``database``, the run is a trial against an embedded one, in a local session only.
-    """
-    with nullcontext(database) if database else embedded_database(spark) as target:
-        copies = run_together(spark, *(partial(_transfer, spark, source, target, table) for table in DATABASE_TABLES))
-    return column_profiles(dict(zip(DATABASE_TABLES, copies)))
-
-
-def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
-    """``n_rows``, ``n_nulls`` and exact ``n_distinct`` of every column, in one pass over each table."""
-    spark = next(iter(tables.values())).sparkSession
-    values, names = [], []
-    for table, rows in tables.items():
-        texts = rows.select([rows[name].cast("string").alias(name.lower()) for name in rows.columns])
-        unpivoted = texts.unpivot([], None, "column_name", "value")
-        values.append(unpivoted.select(F.lit(table).alias("table_name"), "*", F.lit(1).alias("n")))
-        names += [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name")) for name in texts.columns]
-
-    # One weightless row per column keeps the columns of an empty table in the result.
-    every_column = spark.range(1, numPartitions=1).select(F.inline(F.array(names)), F.lit(0).alias("n"))
-    frequencies = stack([*values, every_column]).groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n"))
-    return frequencies.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.isnull("value"), F.col("n"))).alias("n_nulls"),
-        F.count("value").alias("n_distinct"),
-    )
-
-
-def _transfer(spark: SparkSession, source: Source, target: Database, table: str) -> DataFrame:
-    """Write one table and return its verified copy, which is read from the database only once."""
-    if isinstance(source, Database) and source.url == target.url:
-        raise ValueError("a database cannot be copied onto itself")
-    original = read_as_stored(spark, source, table)
-    target.write(original, table)
-    copy = materialize(target.read(spark, table))
-    if copy.dtypes != original.dtypes or _checksum(copy) != _checksum(original):
-        raise TransferError(f"{table} changed on its way through the database")
-    return copy
-
-
-def _checksum(rows: DataFrame) -> tuple:
-    """Row count and a sum of row hashes, which does not depend on the order of the rows."""
-    # A hash skips nulls, so the flags say in which columns they stood.
-    row_hash = F.xxhash64(*rows.columns, *(rows[name].isNull() for name in rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
-
-
 YEARLY_RESULTS_UNION_SQL = f"SELECT year, obec_id, okrsek, strana_id, hlasy, procenta, reported_at FROM ({RESULTS_SQL})"
 
 MUNICIPALITY_HISTORY_SQL = f"""
@@ -144,13 +78,3 @@ WITH marked AS (
 SELECT obec_id, first_year, max(year) AS last_year, obec_nazev, okres_id, kraj_id, max(year) = 2021 AS is_current
 FROM runs GROUP BY ALL
 """
-
-COLUMN_PROFILES_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, lower(column_name) AS column_name, unnest(profile)
-    FROM (SELECT {{'n_rows': count(*), 'n_nulls': count(*) - count(COLUMNS(*)), 'n_distinct': count(DISTINCT COLUMNS(*))}}
-          FROM {table})
-    UNPIVOT (profile FOR column_name IN (COLUMNS(*)))
-    """
-    for table in DATABASE_TABLES
-)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.elections import YEARS
 from ballotmill.operators.fetches import yearly_links
-from ballotmill.plans.reporting.unified_view import EXPORT_REGION, define_view, export_region
+from ballotmill.plans.reporting.unified_view import EXPORT_REGION, VIEW_NAME, export_region, unify
 from ballotmill.plans.scraping.loading import load_results, load_summaries, read_loaded_tables
 from ballotmill.plans.scraping.municipalities import page_rejects, read_current_pages
 from ballotmill.session import run_together
@@ -38,8 +38,7 @@ def pages_to_region_export(
     """
     folder = output_folder(spark, out, "pages_to_region_export")
     links, parties = read_links(spark, source, links_csv), read_parties(spark, source)
-    inputs = [links_csv or table_path(source, "links"), *(table_path(source, name) for name in ("municipality_pages", "parties"))]
-    stage = _Stages(spark, f"{folder}/_finished", _fingerprint(spark, inputs)).once
+    stage = _Stages(spark, f"{folder}/_finished", _fingerprint(spark, source, links_csv)).once
 
     extracted, pages_path = read_current_pages(spark, source).drop("headings"), f"{folder}/extracted_pages"
     run_together(
@@ -54,8 +53,9 @@ def pages_to_region_export(
         stage("summaries", load_summaries, links, pages, folder),
         stage("rejects", quarantine, page_rejects(yearly_links(links), pages), f"{folder}/quarantine/pages"),
     )
-    results, summaries = read_loaded_tables(spark, folder)
-    return export_region(define_view(results, summaries, parties, read_regions(spark, source)), region, folder)
+    view = unify(*read_loaded_tables(spark, folder), parties, read_regions(spark, source))
+    view.createOrReplaceTempView(VIEW_NAME)
+    return export_region(view, region, folder)
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,8 @@ class _Stages:
         marker.write_text(self.fingerprint)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    signatures = [(str(path), SharedPath(spark, str(path)).signature()) for path in paths]
+def _fingerprint(spark: SparkSession, source: str, links_csv: str | None) -> str:
+    """A digest that changes when any input of the stages is replaced or extended."""
+    pages, parties, links = (table_path(source, name) for name in ("municipality_pages", "parties", "links"))
+    signatures = [(path, SharedPath(spark, path).signature()) for path in (pages, parties, links_csv or links)]
     return hashlib.sha256(repr(signatures).encode()).hexdigest()

@@ -91,7 +91,8 @@ def _newest_links(rows: DataFrame) -> DataFrame:
         .where("is_replaced")
         .select("obec_id", "newest.*", "was_listed")
     )
-    kept = join_skewed(rows.where(~is_delivered), winners.select("obec_id"), ["obec_id"], list(LINK_HEADERS), "left_anti")
+    originals = rows.where(~is_delivered)
+    kept = join_skewed(originals, winners.select("obec_id"), ["obec_id"], list(LINK_HEADERS), "left_anti")
     return kept.unionByName(winners)
 
 

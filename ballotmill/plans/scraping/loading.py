@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY, MUNICIPALITY_TURNOUT_COLUMNS, PLACE_COLUMNS, TURNOUT_COUNTS
-from ballotmill.functions.numbers import to_count
+from ballotmill.functions.numbers import to_count, to_count_or_zero
 from ballotmill.operators import extraction
 from ballotmill.operators.fetches import attach_pages, yearly_links
 from ballotmill.operators.joins import broadcast_if_short
@@ -71,11 +71,12 @@ def linked_party_rows(links: DataFrame, pages: DataFrame) -> DataFrame:
 def load_results(links: DataFrame, pages: DataFrame, parties: DataFrame, folder: str) -> DataFrame:
     """Write the results table and its quarantine from extracted ``pages``."""
     linked = materialize(linked_party_rows(links, pages))
+    reason = F.when(F.isnull("strana_id"), "unknown_party").when(F.isnull("votes"), "unreadable_votes")
     records = (
         linked.select(*MUNICIPALITY, "url", F.inline("parties"))
         .join(party_ids(broadcast_if_short(parties)), "party_name", "left")
-        .withColumn("votes", to_count(F.col("hlasy")))
-        .withColumn("reason", F.when(F.isnull("strana_id"), "unknown_party").when(F.isnull("votes"), "unreadable_votes"))
+        .withColumn("votes", to_count_or_zero(F.col("hlasy")))
+        .withColumn("reason", reason)
     )
     results = records.where(F.isnull("reason")).groupBy(*MUNICIPALITY, "strana_id").agg(F.sum("votes").alias("hlasy"))
     rejects = records.where(F.col("reason").isNotNull()).select(*MUNICIPALITY, "url", "party_name", "hlasy", "reason")

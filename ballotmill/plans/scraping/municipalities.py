@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY_TURNOUT_COLUMNS, PLACE_COLUMNS, YEARS
@@ -47,7 +47,8 @@ def municipality_scrape_turnout(
     turnout = linked.where(extraction.has_turnout()).select(
         "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS)
     )
-    return _publish(turnout, linked, "turnout", output_folder(spark, out, "municipality_scrape_turnout"), "volby", years)
+    folder = output_folder(spark, out, "municipality_scrape_turnout")
+    return _publish(turnout, linked, "turnout", folder, "volby", years)
 
 
 def municipality_scrape_party_results(
@@ -74,7 +75,8 @@ def municipality_scrape_party_results(
         {"hlasy": F.lit("0"), "procenta": F.lit("0"), "is_filled": F.lit(True)}
     )
     folder = output_folder(spark, out, "municipality_scrape_party_results")
-    return _publish(observed.unionByName(filled), linked, "parties", folder, "strany", years)
+    rows = extraction.with_blanks_as_zero(observed).unionByName(filled)
+    return _publish(rows, linked, "parties", folder, "strany", years)
 
 
 def municipality_page_rejects(spark: SparkSession, source: Source, *, out: str | None = None) -> DataFrame:
@@ -118,20 +120,19 @@ def page_table_rows(spark: SparkSession, source: Source) -> DataFrame:
     numbered from 0 in document order; a row belongs to its innermost table. Header rows, having no
     cells, give no record.
     """
-    page, row = F.col("page"), F.col("row")
-    return (
-        extraction.with_outline(current_pages(read_table(spark, source, "municipality_pages")))
-        .select("url", page, F.posexplode(page["rows"]).alias("row_no", "row"))
-        .where(markup.cell_count(row) > 0)
-        .select(
-            "url",
-            "row_no",
-            "row.table_no",
+    page = F.col("page")
+
+    def record(row: Column, row_no: Column) -> Column:
+        return F.struct(
+            row_no.alias("row_no"),
+            row["table_no"].alias("table_no"),
             F.get(page["tables"], row["table_no"])["id"].alias("table_id"),
             markup.cells_of(page, row).alias("cells"),
             F.size(markup.cells_of(page, row, extraction.NUMBER_CELL_CLASS)).alias("n_number_cells"),
         )
-    )
+
+    pages = extraction.with_outline(current_pages(read_table(spark, source, "municipality_pages")))
+    return pages.select("url", F.inline(F.transform(page["rows"], record))).where(F.size("cells") > 0)
 
 
 def linked_pages(links: DataFrame, pages: DataFrame, content: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Party names as the pages spell them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.functions import markup
@@ -21,7 +21,7 @@ def scraped_party_names(spark: SparkSession, source: Source) -> DataFrame:
     """
     page = F.col("page")
 
-    def mention(row, row_no):
+    def mention(row: Column, row_no: Column) -> Column:
         return F.struct(
             F.when(extraction.is_party_row(row), markup.cell_text(page, row, 1)).alias("party_name"),
             markup.is_row_within(page, row_no, extraction.TURNOUT_TABLE_ID).alias("is_turnout"),
@@ -66,4 +66,5 @@ def match_names(names: DataFrame, parties: DataFrame, max_distance: int) -> Data
         "distance", F.levenshtein("folded", "known", max_distance)
     )
     best = F.min(F.when(F.col("distance") >= 0, F.struct("distance", "strana_id")))
-    return candidates.groupBy(names.columns).agg(best.alias("best")).select(*names.columns, "best.strana_id", "best.distance")
+    matched = candidates.groupBy(names.columns).agg(best.alias("best"))
+    return matched.select(*names.columns, "best.strana_id", "best.distance")

@@ -95,10 +95,11 @@ def region_count_history(spark: SparkSession, source: Source) -> DataFrame:
     was served from a cache and ``is_stale``. Pages with unreadable figures are left out.
     """
     figures = ["okrsky_celkem", "okrsky_zpr", "platne_hlasy"]
+    counts = [to_count(extraction.turnout_cell(name)).alias(name) for name in figures]
     polls = (
         _every_region_page(spark, source)
         .where(extraction.has_turnout())
-        .select("fetch_id", "url", "fetched_at", *(to_count(extraction.turnout_cell(name)).alias(name) for name in figures))
+        .select("fetch_id", "url", "fetched_at", *counts)
         .dropna(subset=figures)
         .distinct()
     )

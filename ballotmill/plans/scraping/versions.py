@@ -46,14 +46,15 @@ def page_store_compaction(spark: SparkSession, source: Source, *, out: str | Non
 def page_revision_changes(spark: SparkSession, source: Source) -> DataFrame:
     """List the parties whose votes differ between successive usable fetches of a url.
 
-    A party that appears or vanishes has null on one side. Only the pages on either side of a change
-    in the HTML are parsed, each of them once.
+    A side is null where the party is absent or has only blank or unreadable votes. Only the pages on
+    either side of a change in the HTML are parsed, each of them once.
     """
     fetches = read_table(spark, source, "municipality_pages").where(is_usable())
     revisions = _first_fetches_of_versions(fetches, old_id=ordering.previous(F.col("fetch_id"))).dropna(subset="old_id")
 
     # A page is the new side of at most one revision and the old side of at most one.
-    sides = revisions.select("url", F.col("fetch_id").alias("revision"), F.explode(F.array("old_id", "fetch_id")).alias("fetch_id"))
+    either_side = F.explode(F.array("old_id", "fetch_id"))
+    sides = revisions.select("url", F.col("fetch_id").alias("revision"), either_side.alias("fetch_id"))
     needed = sides.groupBy("fetch_id").agg(F.collect_list(F.struct("url", "revision")).alias("revisions"))
     records = (
         extract_municipality_pages(needed.join(_html_by_fetch(fetches), "fetch_id"))

@@ -25,6 +25,7 @@ LINK_HEADERS = {
 MISSING_VALUES = ("", "NA", "N/A", "null")
 
 _ID_DIGITS = 18
+_RECORDS_PER_BLOCK = 1000
 
 
 def read_links(spark: SparkSession, source: Source, links_csv: str | None = None) -> DataFrame:
@@ -55,24 +56,27 @@ def delivered_records(files: DataFrame) -> DataFrame:
     ``too_many_fields``. A file that is empty or lacks a column gives one marked row, its header.
     """
     records, header = F.col("records"), F.col("header")
-    complete = F.size(F.array_except(F.lit(list(LINK_HEADERS.values())), header)) == 0
-    positions = F.struct([F.array_position(header, title).cast("int").alias(name) for name, title in LINK_HEADERS.items()])
+    is_complete = F.size(F.array_except(F.lit(list(LINK_HEADERS.values())), header)) == 0
+    positions = [F.array_position(header, title).cast("int").alias(name) for name, title in LINK_HEADERS.items()]
     checked = (
         files.withColumn("records", csv_records(F.col("content")))
         .withColumn("header", csv_fields(F.get(records, 0)))
         .withColumns(
             {
-                "reason": F.when(header.isNull(), "empty_file").when(~complete, "missing_columns"),
-                "positions": positions,
+                "reason": F.when(header.isNull(), "empty_file").when(~is_complete, "missing_columns"),
+                "positions": F.struct(positions),
                 "n_columns": F.size(header),
             }
         )
     )
-    is_header = F.coalesce("record_no", F.lit(0)) == 0
+    # Splitting fields is most of the work, so a long file's records are dealt to several tasks for it.
+    # As the output of a generator, the fields are not split again by filters pushed ahead of that.
+    is_header = F.zeroifnull("record_no") == 0
     split = (
         checked.select("*", F.posexplode_outer(records).alias("record_no", "record"))
-        .where(is_header == F.col("reason").isNotNull())
-        .withColumn("fields", csv_fields(F.col("record")))
+        .where(F.when(F.isnull("reason"), ~is_header).otherwise(is_header))
+        .repartition("file_name", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
+        .withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
     )
     return split.select(
         "file_name",

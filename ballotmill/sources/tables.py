@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a model's parameters, in one partition."""
+    """A few rows that do not grow with the data, such as a model's parameters, in one partition."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
     return spark.createDataFrame(table).coalesce(1)

@@ -68,16 +68,12 @@ def stream_fetch_recovery(
     attempts = MergeTable(spark, f"{folder}/fetch_attempts", _ATTEMPTS, lambda rows: rows.distinct())
     earliest = partial(first_per_key, keys=["fetch_id"], order=["recovered_at", "recovered_fetch_id"])
     recoveries = MergeTable(spark, f"{folder}/fetch_recoveries", _RECOVERIES, earliest)
-    period = F.floor(F.unix_seconds("fetched_at") / within_seconds)
 
     # A failure at the edge of the revisited periods may miss its success. That does no harm, as
     # the table keeps the earliest recovery that any batch has found.
     def store(batch: DataFrame, batch_id: int) -> None:
         attempts.merge(batch, batch_id)
-        nearby = batch.select("url", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
-        revisited = attempts.read(
-            lambda rows: join_skewed(rows.withColumn("period", period), nearby, nearby.columns, ["fetch_id"], "left_semi")
-        )
+        revisited = attempts.read(partial(_near, batch, within_seconds) if batch_id else None)
         recoveries.merge(first_recoveries(revisited, within_seconds), batch_id)
 
     run_stream(read_stream(spark, source, "municipality_pages", files_per_batch).drop("html"), recoveries.path, store)
@@ -102,6 +98,14 @@ def first_recoveries(attempts: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
+def _near(batch: DataFrame, seconds: int, attempts: DataFrame) -> DataFrame:
+    """The attempts that share a url with one in ``batch`` and lie in its period or an adjacent one."""
+    period = F.floor(F.unix_seconds("fetched_at") / seconds)
+    wanted = batch.select("url", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
+    placed = attempts.withColumn("period", period)
+    return join_skewed(placed, wanted, wanted.columns, ["fetch_id"], "left_semi").drop("period")
+
+
 def _microseconds_until(later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros("fetched_at")
 

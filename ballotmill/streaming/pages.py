@@ -65,4 +65,4 @@ def stream_current_party_results(
 
     run_stream(read_stream(spark, source, "municipality_pages", files_per_batch).where(is_usable()), path, store)
     rows = table.read().select("url", "fetch_id", F.posexplode("parties").alias("row_no", "party"))
-    return rows.select("url", "row_no", "fetch_id", "party.*")
+    return extraction.with_blanks_as_zero(rows.select("url", "row_no", "fetch_id", "party.*"))

@@ -69,7 +69,8 @@ def stream_corrected_totals(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         touched = _merge_and_revisit(precincts, batch, batch_id, key)
-        totals.upsert(touched.groupBy(key).agg(F.sum("hlasy").alias("hlasy"), F.count("*").alias("n_precincts")), batch_id)
+        sums = touched.groupBy(key).agg(F.sum("hlasy").alias("hlasy"), F.count("*").alias("n_precincts"))
+        totals.upsert(sums, batch_id)
 
     run_stream(valid_reports(read_stream(spark, source, f"party_results_{year}", files_per_batch)), totals.path, store)
     return totals.read()
@@ -124,6 +125,8 @@ def _first_reports(reports: DataFrame) -> DataFrame:
 def _merge_and_revisit(precincts: MergeTable, batch: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
     """Merge a batch and return the current precinct rows under every value of ``keys`` that it has."""
     precincts.merge(batch, batch_id)
+    if batch_id == 0:
+        return precincts.read()
     touched = batch.select(keys).distinct()
     return precincts.read(lambda rows: join_skewed(rows, touched, keys, ["okrsek"], "left_semi"))
 

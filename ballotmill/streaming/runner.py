@@ -76,7 +76,9 @@ class AppendedTable:
 class PublishedTable:
     """A stored table with one row per key, to which a batch writes only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = MAX_CHANGES):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = MAX_CHANGES
+    ):
         self.path = path
         newest = partial(last_per_key, keys=keys, order=["batch_id"])
         self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest, max_changes)

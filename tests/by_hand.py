@@ -19,6 +19,7 @@ from ballotmill.elections import PLACE_COLUMNS
 from ballotmill.sources.link_lists import LINK_HEADERS
 
 PATHS = {2013: "ps2013", 2017: "ps2017nss", 2021: "ps2021"}
+REGION_REASONS = ["fetch_failed", "no_heading", "no_table", "too_few_cells"]
 
 
 class Element:
@@ -84,9 +85,9 @@ def number_cells(html):
     return turnout_table(html).texts(token="cislo") if turnout_table(html) else []
 
 
-def party_rows(html):
+def party_rows(html, blank="0"):
     rows = [row.texts() for row in tree(html).all("tr") if not in_turnout_table(row)]
-    return [(cells[1], cells[2] or "0", cells[3] or "0") for cells in rows if len(cells) >= 4]
+    return [(cells[1], cells[2] or blank, cells[3] or blank) for cells in rows if len(cells) >= 4]
 
 
 def heading(html):
@@ -249,7 +250,7 @@ class Expected(Tables):
                 ("parties", tables, tables and tables[0]),
             ):
                 passed = [is_ok(fetch), heading(html) is not None, has_table, has_cells]
-                failed = [r for r, ok in zip(["fetch_failed", "no_heading", "no_table", "too_few_cells"], passed) if not ok]
+                failed = [reason for reason, ok in zip(REGION_REASONS, passed) if not ok]
                 yield from ((fetch.fetch_id, fetch.url, extractor, reason) for reason in failed[:1])
 
     def region_count_history(self):
@@ -344,7 +345,7 @@ class Expected(Tables):
     def page_revision_changes(self):
         def sums(fetch):
             totals = Counter()
-            for name, votes, _ in party_rows(fetch.html):
+            for name, votes, _ in party_rows(fetch.html, blank=""):
                 if count(votes) is not None:
                     totals[name] += count(votes)
             return totals

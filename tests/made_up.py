@@ -50,7 +50,7 @@ def write_source(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def page(*party_tables, turnout=TURNOUT, heading="<h3> Kraj: Alfa </h3>") -> str:
+def page(*party_tables, turnout=TURNOUT, heading="<h3> Kraj: Alfa </h3><h3>Obec: Lhota</h3>") -> str:
     """A result page with one table for each list of party rows."""
 
     def row(cells, attributes=""):
@@ -95,7 +95,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def link():
         obec_id = draw.choice(ids)
         url = pick(*[url_of(obec_id)] * 6, url_of(ids[4]), url_of(obec_id) + " ", f"archive/{obec_id}")
-        return pick(*codes[:5]), pick("Alfa"), pick(1, 2), pick("Okres"), pick(obec_id), pick(*names), url
+        return pick(*codes[:5]), pick("Alfa", "Alfa ", "Beta"), pick(1, 2), pick("Okres"), pick(obec_id), pick(*names), url
 
     def party_rows():
         spellings = [*party_names, "<a href='#'>Modří</a>", " MODRI\n", "Zlut&iacute;", "Strana  zelenych lup", "-", ""]
@@ -107,7 +107,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     def damaged_page():
         counted = draw.choice(["4", "4", "2", "3", "-", "1\t", " 0 1"])
-        html = page(party_rows(), party_rows(), turnout=(TURNOUT[0], counted, *TURNOUT[2:])[: draw.choice([8, *[9] * 7])])
+        html = page(
+            party_rows(), party_rows(), turnout=(TURNOUT[0], counted, *TURNOUT[2:])[: draw.choice([8, *[9] * 7])]
+        )
         decoy = page([["0", "Decoy", "1", "1"]])
         damages = [
             lambda: html.replace("h3", "h2"),
@@ -141,7 +143,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
             values = dict(zip(LINK_HEADERS, link()), note="x\r\ny")
             values[draw.choice(columns)] = draw.choice(["NA", "N/A", "null", "na", " 7", "007", "x7", "1" * 19, "77"])
             fields = [values[name] for name in columns]
-            writer.writerows(draw.choice([[fields], [fields], [fields, fields], [fields[:5]], [[*fields, ""]], [[], fields]]))
+            writer.writerows(
+                draw.choice([[fields], [fields], [fields, fields], [fields[:5]], [[*fields, ""]], [[], fields]])
+            )
         return f"links_{number}.csv", at(draw.randrange(3)), draw.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()
 
     urls = [url_of(obec_id, year) for obec_id in ids[4:] + ids[:3] for year in YEARS] + ["archive/9", "unlinked"]
@@ -152,7 +156,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "region_pages": fetches([REGION_URL_TEMPLATE.format(n) for n in (*range(1, 15), 0, 16, "01")], 80),
         **{f"party_results_{year}": [result() for _ in range(260)] + [result()] * 3 for year in YEARS},
         **{f"election_summary_{year}": [summary() for _ in range(45)] + [summary()] * 2 for year in YEARS},
-        "parties": [*enumerate(party_names, 1), (1, "Modří"), (2, "Žlutí nově"), (6, None), (7, "Modří"), (None, "Jiní")],
+        "parties": [
+            *enumerate(party_names, 1),
+            (1, "Modří"),
+            (2, "Žlutí nově"),
+            (6, None),
+            (7, "Modří"),
+            (None, "Jiní"),
+        ],
         "kraj_summary": [("CZ0201", "Alfa"), ("CZ0201", "Alfa"), ("CZ0201", None), ("cz0311", "Beta"), ("CZ0311", "")]
         + [(None, "Nikde"), ("CZ0400", None), ("CZ0201 ", "Mezera")],
     }

@@ -18,6 +18,12 @@ from ballotmill.functions.urls import fill_template, url_for_year
 from ballotmill.functions.vectors import as_shares
 from tests import by_hand
 
+TABLE_TAGS = ["<table>", "<TABLE id=a class='x  table'>", '<table title="a>b<td>" ID="&#97;">', "</table>"]
+CELL_TAGS = ["<td>", "<td\nclass = cislo>", '<td class="r cislo">', "<td class=Cislo>", "<td/>", "</td>"]
+OTHER_TAGS = ["<tr>", "</TR >", "<th>", "</th>", "<h3>", "</h3>", "<b>", "</b>", "<br>", "</p>", "<!DOCTYPE html>"]
+HIDING_PLACES = ["<a href='?a=<tr>'>", "<!-- <td> -->", "<script>if (a<b) '<td>'</script>", "<STYLE>td>b{}</style >"]
+TEXTS = ["x", " ", "1 < 2 ", "a>b", "&nbsp;", "&lt;td&gt;"]
+
 
 def evaluate(spark, expression, values, kind="string"):
     rows = spark.createDataFrame(list(enumerate(values)), f"n int, value {kind}").coalesce(1)
@@ -112,24 +118,20 @@ def test_a_very_long_csv_field_is_read_whole(spark):
     assert evaluate(spark, lambda file: F.transform(csv_records(file), csv_fields), [content]) == [[["x", value]]]
 
 
-@given(
-    many_texts_of(
-        *["<table>", "<TABLE id=a class='x  table'>", '<table title="a>b<td>" ID="&#97;">', "</table>", "<tr>", "</TR >"],
-        *["<td>", "<td\nclass = cislo>", '<td class="r cislo">', "<td class=Cislo>", "<td/>", "</td>", "<th>", "</th>"],
-        *["<h3>", "</h3>", "<b>", "</b>", "<br>", "</p>", "<a href='?a=<tr>'>", "<!-- <td> -->", "<!DOCTYPE html>"],
-        *["<script>if (a<b) '<td>'</script>", "<STYLE>td>b{}</style >", "x", " ", "1 < 2 ", "a>b", "&nbsp;", "&lt;td&gt;"],
-    )
-)
+@given(many_texts_of(*TABLE_TAGS, *CELL_TAGS, *OTHER_TAGS, *HIDING_PLACES, *TEXTS))
 def test_outline_agrees_with_a_full_tree(spark, pages):
     def described(page):
         tables = F.transform(
             page["tables"],
-            lambda table: F.struct(table["id"], F.size(markup.rows_of(page, table)), markup.cells_of(page, table, "cislo")),
+            lambda table: F.struct(
+                table["id"], F.size(markup.rows_of(page, table)), markup.cells_of(page, table, "cislo")
+            ),
         )
         rows = F.transform(page["rows"], lambda row: F.struct(row["table_no"], markup.cells_of(page, row)))
         return F.struct(page["headings"], tables, rows, F.size(markup.tables_with_class(page, "table")))
 
-    for html, outline in zip(pages, evaluate(spark, lambda html: F.transform(F.array(page_outline(html)), described)[0], pages)):
+    outlines = evaluate(spark, lambda html: F.transform(F.array(page_outline(html)), described)[0], pages)
+    for html, outline in zip(pages, outlines):
         root = by_hand.tree(html)
         tables = root.all("table")
         assert outline == (

@@ -57,7 +57,8 @@ def with_changed_column(folder, target, table, column, change) -> str:
 def test_party_reach_is_within_a_few_percent(spark, large_sample):
     exact = run_sql(
         large_sample,
-        f"""SELECT strana_id, year, count(DISTINCT obec_id), count(DISTINCT (obec_id, okrsek)) FILTER (okrsek IS NOT NULL)
+        f"""SELECT strana_id, year, count(DISTINCT obec_id),
+            count(DISTINCT (obec_id, okrsek)) FILTER (okrsek IS NOT NULL)
         FROM ({COUNTED_ROWS_SQL}) WHERE hlasy > 0 GROUP BY strana_id, ROLLUP (year) ORDER BY 1, 2 NULLS FIRST""",
     ).to_pandas()
     reach = estimates.approx_party_reach(spark, large_sample).orderBy("strana_id", "year").toArrow().to_pandas()
@@ -95,7 +96,9 @@ def test_similar_municipalities_keep_their_recall_when_split_into_cells(spark, l
     shares = shares_by(large_sample, 2021)
     true = distances(shares, shares)
     fifth = np.sort(true, axis=1)[:, 5]
-    points = spark.createDataFrame(pa.table({"id": shares.index, "cell": ["all"] * len(shares), "vector": list(shares.values)}))
+    points = spark.createDataFrame(
+        pa.table({"id": shares.index, "cell": ["all"] * len(shares), "vector": list(shares.values)})
+    )
     for peers in (
         similarity.approx_similar_municipalities(spark, large_sample),
         nearest_neighbours(points, 5, similarity.APPROXIMATE_REACH, capacity=128),
@@ -149,7 +152,9 @@ def test_constant_shares_have_no_axis_and_no_correlation(spark, tmp_path):
     results = [(n, 1, party, str(votes)) for n in (1, 2, 3) for party, votes in [(1, n), (2, 4 - n), (3, 3)]]
     source = made_up.write_source(tmp_path, party_results_2021=results)
     step = math.sqrt(2) / 7
-    assert_same_rows(structure.vote_profile_components(spark, source), [(n, (n - 2) * step, 0.0, 0.0) for n in (1, 2, 3)])
+    assert_same_rows(
+        structure.vote_profile_components(spark, source), [(n, (n - 2) * step, 0.0, 0.0) for n in (1, 2, 3)]
+    )
     assert_same_rows(
         structure.party_share_correlation(spark, source).select("strana_id_a", "strana_id_b", "correlation"),
         [(1, 2, -1.0), (1, 3, None), (2, 3, None)],
@@ -181,7 +186,9 @@ def test_transitions_recover_known_fractions(spark, tmp_path):
 
 def test_turnout_prediction_beats_both_baselines(spark, sample, tmp_path):
     rows = by_id(prediction.turnout_prediction(spark, sample, out=str(tmp_path)))
-    turnout = run_sql(sample, MUNICIPALITY_TURNOUT_SQL).to_pandas().pivot(index="obec_id", columns="year", values="turnout")
+    turnout = run_sql(sample, MUNICIPALITY_TURNOUT_SQL).to_pandas().pivot(
+        index="obec_id", columns="year", values="turnout"
+    )
     np.testing.assert_allclose(rows[["turnout_2017", "turnout_2021"]], turnout[[2017, 2021]].dropna())
     guesses = rows.predicted, rows.turnout_2017, rows.turnout_2021.mean()
     model, *baselines = errors = [(rows.turnout_2021 - guess).abs().mean() for guess in guesses]
@@ -223,7 +230,9 @@ def test_a_prediction_ignores_its_own_outcome(spark, sample, tmp_path, job, tabl
     before = by_id(JOBS[job](spark, sample))
     own = [before.index[0]]
     changed = with_changed_column(
-        sample, tmp_path, table, column, lambda rows: pc.if_else(pc.is_in(rows["obec_id"], pa.array(own)), value, rows[column])
+        sample, tmp_path, table, column, lambda rows: pc.if_else(
+            pc.is_in(rows["obec_id"], pa.array(own)), value, rows[column]
+        )
     )
     after = by_id(JOBS[job](spark, changed))
     assert not after.loc[own, outcome].equals(before.loc[own, outcome])
@@ -236,12 +245,16 @@ def test_projection_corrects_the_early_shares_without_seeing_later_rows(spark, l
 
     shares, rows = run(large_sample), counted(large_sample).query("year == 2021").dropna(subset="okrsek")
     for column, part in [("final_share", rows), ("early_share", rows[rows.reported_at <= projection.EARLY_UNTIL])]:
-        np.testing.assert_allclose(shares[column], (part.groupby("strana_id").hlasy.sum() / part.hlasy.sum())[shares.strana_id])
+        np.testing.assert_allclose(
+            shares[column], (part.groupby("strana_id").hlasy.sum() / part.hlasy.sum())[shares.strana_id]
+        )
     projected, early = ((shares[name] - shares.final_share).abs().sum() for name in ("projected_share", "early_share"))
     assert projected <= 0.25 * early and shares.projected_share.sum() == pytest.approx(1)
 
     def scramble_later_rows(table):
-        return pc.if_else(pc.less_equal(table["reported_at"], projection.EARLY_UNTIL).fill_null(False), table["hlasy"], "3")
+        return pc.if_else(
+            pc.less_equal(table["reported_at"], projection.EARLY_UNTIL).fill_null(False), table["hlasy"], "3"
+        )
 
     scrambled = run(with_changed_column(large_sample, tmp_path, "party_results_2021", "hlasy", scramble_later_rows))
     np.testing.assert_allclose(scrambled.projected_share, shares.projected_share, atol=1e-9)

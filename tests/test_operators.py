@@ -103,7 +103,8 @@ def test_missing_pairs_follow_each_years_parties_and_every_link(spark):
 
 def test_no_cell_stays_over_capacity(spark):
     vectors = np.random.default_rng(3).exponential(size=(800, 2)) ** 3
-    sizes = Cells.build(as_points(spark, vectors, ["all"] * 800), capacity=40).residents.groupBy("cell").count().collect()
+    cells = Cells.build(as_points(spark, vectors, ["all"] * 800), capacity=40)
+    sizes = cells.residents.groupBy("cell").count().collect()
     assert max(size for _, size in sizes) <= 40 and sum(size for _, size in sizes) == 800
 
 
@@ -129,6 +130,9 @@ def test_chains_are_exact_however_groups_are_split(spark, capacity):
 
 @pytest.mark.parametrize("max_edges_in_task", [60, 10_000])
 def test_components_of_a_long_chain_a_star_and_pairs(spark, max_edges_in_task):
-    edges = [(n, n + 1) for n in range(200)] + [(350, n) for n in range(300, 400)] + [(501, 500), (500, 501), (600, 600)]
+    edges = [(n, n + 1) for n in range(200)] + [(350, n) for n in range(300, 400)]
+    edges += [(501, 500), (500, 501), (600, 600)]
     expected = [(n, 0) for n in range(201)] + [(n, 300) for n in range(300, 400)] + [(500, 500), (501, 500)]
-    assert_same_rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), max_edges_in_task), expected)
+    assert_same_rows(
+        connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), max_edges_in_task), expected
+    )

@@ -34,7 +34,13 @@ def test_a_query_for_one_year_of_the_view_reads_only_that_years_results(spark, a
 
 
 @pytest.mark.parametrize(
-    "job", ["page_table_rows", "scraped_party_names", "refetch_queue", "page_database_reconciliation", "page_totals_audit"]
+    "job", [
+        "page_table_rows",
+        "scraped_party_names",
+        "refetch_queue",
+        "page_database_reconciliation",
+        "page_totals_audit",
+    ]
 )
 def test_only_the_latest_page_of_a_url_is_parsed_and_only_once(spark, awkward, job):
     _, below_parsing = plan_of(JOBS[job](spark, awkward)).split("ArrowEvalPython [outline_pages")

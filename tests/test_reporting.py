@@ -43,7 +43,9 @@ def test_the_view_can_be_queried_by_name_and_replaces_an_earlier_one(spark, awkw
             ("2021", "10", "Žlutí", 20),
         ],
     )
-    assert_same_rows(spark.read.parquet(str(tmp_path / "bad_votes")).select("year", "obec_id", "hlasy"), [(2021, 99, "6,5")])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "bad_votes")).select("year", "obec_id", "hlasy"), [(2021, 99, "6,5")]
+    )
 
 
 def test_an_export_overwrites_the_one_before(spark, case, tmp_path):
@@ -55,7 +57,9 @@ def test_an_export_overwrites_the_one_before(spark, case, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [unified_view.votes_summary, unified_view.region_export, unified_view.all_regions_export])
+@pytest.mark.parametrize(
+    "job", [unified_view.votes_summary, unified_view.region_export, unified_view.all_regions_export]
+)
 def test_failing_on_bad_votes_writes_nothing(spark, case, tmp_path, job):
     with pytest.raises(unified_view.BadVotesError, match="6,5"):
         job(spark, case, fail_on_bad_votes=True, out=str(tmp_path))
@@ -77,7 +81,11 @@ def test_the_report_takes_the_code_in_any_case_and_members_of_one_year(spark, ca
         [(10, "Modří", 15, 2013), (11, "Modří", 5, 2017), (10, "Žlutí", 20, 2021), (11, "Šedí", 8, 2021)],
     )
     assert_same_rows(
-        regional.regional_top_parties(spark, case, region="cz0201"), [(1, "Modří", 20), (2, "Žlutí", 20), (3, "Šedí", 8)]
+        regional.regional_top_parties(spark, case, region="cz0201"), [
+            (1, "Modří", 20),
+            (2, "Žlutí", 20),
+            (3, "Šedí", 8),
+        ]
     )
     assert_same_rows(
         regional.regional_top_parties(spark, case, region="CZ0201", membership_year=2013, limit=1), [(1, "Žlutí", 27)]

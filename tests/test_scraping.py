@@ -20,7 +20,11 @@ CASE = {
         (2, url_of(10, 2021), at(0), 203, page([["1", "Modří", "7", "1"]], turnout=["-", *TURNOUT[1:]])),
         (3, url_of(11), at(0), 404, PAGE),
     ],
-    "region_pages": [(1, "r/1", at(0), 200, PAGE), (2, "r/2", at(0), 203, PAGE), (3, "r/3", at(0), 200, page(heading=""))],
+    "region_pages": [
+        (1, "r/1", at(0), 200, PAGE),
+        (2, "r/2", at(0), 203, PAGE),
+        (3, "r/3", at(0), 200, page(heading="")),
+    ],
     "parties": [(1, "Modří"), (2, "Žlutí")],
     "kraj_summary": [("CZ0201", "Alfa")],
 }
@@ -38,7 +42,9 @@ def stored(spark, tmp_path):
 
 def test_region_files_and_skipped_regions(spark, case, tmp_path, stored):
     options = dict(url_template="r/{}", first_region=1, last_region=4, out=str(tmp_path))
-    turnout, parties = (job(spark, case, **options) for job in (regions.region_scrape_turnout, regions.region_scrape_party_results))
+    turnout, parties = (
+        job(spark, case, **options) for job in (regions.region_scrape_turnout, regions.region_scrape_party_results)
+    )
     assert csv_rows(tmp_path / "general_info", turnout.columns) == [
         ["1", "Alfa", "4", "4", "100,00", "2500", "1600", "64,00", "1598", "1590", "99,50"]
     ]
@@ -54,12 +60,18 @@ def test_region_files_and_skipped_regions(spark, case, tmp_path, stored):
 def test_an_exported_link_list_serves_as_input(spark, sample, tmp_path):
     from_table = links.yearly_link_export(spark, sample, out=str(tmp_path))
     assert len(csv_rows(tmp_path / "odkazy/year=2013", HEADER.split(","))) * 3 == from_table.count()
-    assert_same_rows(links.yearly_link_export(spark, "unused", links_csv=str(tmp_path / "odkazy/year=2017")), from_table)
+    assert_same_rows(
+        links.yearly_link_export(spark, "unused", links_csv=str(tmp_path / "odkazy/year=2017")), from_table
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [links.yearly_link_export, municipalities.municipality_scrape_turnout, municipalities.municipality_scrape_party_results],
+    [
+        links.yearly_link_export,
+        municipalities.municipality_scrape_turnout,
+        municipalities.municipality_scrape_party_results,
+    ],
 )
 def test_rerunning_one_year_touches_no_other(spark, case, tmp_path, job):
     job(spark, case, out=str(tmp_path))
@@ -70,7 +82,9 @@ def test_rerunning_one_year_touches_no_other(spark, case, tmp_path, job):
 
 
 def test_a_scan_of_all_tables_takes_the_turnout_row_for_a_party(spark, case, tmp_path, stored):
-    rows = municipalities.municipality_scrape_party_results(spark, case, years=[2017], scan_all_tables=True, out=str(tmp_path))
+    rows = municipalities.municipality_scrape_party_results(
+        spark, case, years=[2017], scan_all_tables=True, out=str(tmp_path)
+    )
     false_party = rows.where("party_name = '4'").select("obec_id", "hlasy", "procenta", "is_filled")
     assert_same_rows(false_party, [(10, "100,00", "2\xa0500", False), (11, "0", "0", True)])
     assert_same_rows(stored("skipped_pages/parties", "url", "reason"), [(url_of(11), "fetch_failed")])
@@ -106,7 +120,12 @@ def test_the_chain_resumes_after_a_stop_and_starts_over_for_new_inputs(spark, tm
         patch.setattr(chain, "load_summaries", stop)
         run()
     finished = set(out.rglob("part-*"))
-    assert {path.relative_to(out).parts[0] for path in finished} == {"odkazy", "extracted_pages", "results", "quarantine"}
+    assert {path.relative_to(out).parts[0] for path in finished} == {
+        "odkazy",
+        "extracted_pages",
+        "results",
+        "quarantine",
+    }
     assert_same_rows(run(), [("2017", 1200), ("2021", 7)])
     assert finished < set(out.rglob("part-*")) and spark.table("votes_summary").count() == 3
 
@@ -125,7 +144,9 @@ def test_link_deliveries_merge_alike_in_any_order_or_twice(spark, tmp_path, stor
         for n in order:
             merged = links.link_list_upsert(spark, sources[n], out=str(tmp_path / name))
         kept = [(obec_id, "old", "kept") for obec_id in (11, 11, None)]
-        assert_same_rows(merged.select("obec_id", "url", "action"), [(10, "first", "updated"), (12, "third", "inserted"), *kept])
+        assert_same_rows(
+            merged.select("obec_id", "url", "action"), [(10, "first", "updated"), (12, "third", "inserted"), *kept]
+        )
         rejected = stored(f"{name}/invalid_link_records", "record_no", "reason").distinct()
         assert_same_rows(rejected, [(3, "bad_obec_id"), (4, "no_url"), (5, "too_many_fields")])
 
@@ -139,8 +160,19 @@ def test_unusable_link_files_are_quarantined(spark, tmp_path, stored):
 
 def test_the_version_store_keeps_the_html_of_every_change(spark, tmp_path, stored):
     fetches = [(n, "u", at(n), 500 if html == "!" else 200, html) for n, html in enumerate("a!abba")]
-    versions.page_store_compaction(spark, made_up.write_source(tmp_path, municipality_pages=fetches * 2), out=str(tmp_path))
-    assert_same_rows(stored("page_versions", "version_no", "html", "n_fetches"), [(1, "a", 2), (2, "b", 2), (3, "a", 1)])
+    versions.page_store_compaction(
+        spark, made_up.write_source(tmp_path, municipality_pages=fetches * 2), out=str(tmp_path)
+    )
+    assert_same_rows(
+        stored("page_versions", "version_no", "html", "n_fetches"), [(1, "a", 2), (2, "b", 2), (3, "a", 1)]
+    )
+
+
+def test_a_blank_is_no_figure_when_revisions_are_compared(spark, tmp_path):
+    pages = [page([["1", "Modří", votes, ""]]) for votes in ("", "-", "0", "0 ", "")]
+    source = made_up.write_source(tmp_path, municipality_pages=[(n, "u", at(n), 200, h) for n, h in enumerate(pages)])
+    changes = versions.page_revision_changes(spark, source).select("fetch_id", "old_hlasy", "new_hlasy")
+    assert_same_rows(changes, [(2, None, 0), (4, 0, None)])
 
 
 def test_name_matching_counts_edits_in_code_points(spark):
@@ -152,4 +184,6 @@ def test_name_matching_counts_edits_in_code_points(spark):
         max_distance=3,
     )
     nearest = [min((by_hand.edit_distance(by_hand.folded(name), party), n) for n, party in known) for name in scraped]
-    assert_same_rows(matched, [(name, n, d) if d <= 3 else (name, None, None) for name, (d, n) in zip(scraped, nearest)])
+    assert_same_rows(
+        matched, [(name, n, d) if d <= 3 else (name, None, None) for name, (d, n) in zip(scraped, nearest)]
+    )

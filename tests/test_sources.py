@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ballotmill.operators.ranking import last_per_key
-from ballotmill.plans.reporting import regional, unified_view, warehouse
+from ballotmill.plans.reporting import regional, transfer, unified_view
 from ballotmill.sources.database import Database, embedded_database
 from ballotmill.sources.folders import output_folder, shared_folder
 from ballotmill.sources.link_lists import read_links
@@ -22,7 +22,7 @@ from ballotmill.sources.sinks import CSV, PARQUET, overwrite, replace_partitions
 from ballotmill.sources.tables import read_parties, read_results
 from tests.comparing import assert_same_rows, csv_rows, run_sql
 
-FIELD_PARTS = ["a", "ř", "𝔸", " ", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\r", "\t", "#", "'", "NA", "null", "\xa0"]
+FIELD_PARTS = [*"ař𝔸 ,#'\\\n\r\t\xa0", '"', '""', '\\"', "\r\n", "NA", "null"]
 
 
 @given(st.randoms(use_true_random=True))
@@ -39,7 +39,9 @@ def test_csv_reads_back_unchanged_here_and_elsewhere(spark, tmp_path, draw):
 @pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=lambda file_format: file_format.name)
 def test_replacing_partitions_empties_those_without_rows_and_keeps_the_rest(spark, tmp_path, file_format):
     def write(rows, values):
-        return replace_partitions(spark.createDataFrame(rows, "key string, n int"), str(tmp_path), "key", values, file_format)
+        return replace_partitions(
+            spark.createDataFrame(rows, "key string, n int"), str(tmp_path), "key", values, file_format
+        )
 
     write([("a", 1), ("b", 2), ("../c d", 3)], ["a", "b", "../c d"])
     assert_same_rows(write([("b", 20), ("a", 10)], ["b", "../c d"]), [("a", 1), ("b", 20)])
@@ -48,12 +50,8 @@ def test_replacing_partitions_empties_those_without_rows_and_keeps_the_rest(spar
 
 def test_link_csv_is_read_by_header_name(spark, tmp_path):
     with open(tmp_path / "links.csv", "w", encoding="utf-8-sig", newline="") as file:
-        csv.writer(file).writerows(
-            [
-                ["ps311_Obec_Link", "Poznámka", "Obec_Název", "Obec_ID", "Okres_Název", "Okres_ID", "Kraj_Název", "Kraj_ID"],
-                ["u ", "x", 'Ves, "Dolní"\nZá\\hoří\\', "5000000001", "NA", "x1", "", "cz0201"],
-            ]
-        )
+        file.write("ps311_Obec_Link,Poznámka,Obec_Název,Obec_ID,Okres_Název,Okres_ID,Kraj_Název,Kraj_ID\r\n")
+        csv.writer(file).writerow(["u ", "x", 'Ves, "Dolní"\nZá\\hoří\\', "5000000001", "NA", "x1", "", "cz0201"])
     links = read_links(spark, "unused", str(tmp_path / "links.csv"))
     assert_same_rows(links, [("cz0201", None, None, None, 5_000_000_001, 'Ves, "Dolní"\nZá\\hoří\\', "u ")])
 
@@ -65,7 +63,9 @@ def test_the_party_name_may_have_its_czech_header(spark, tmp_path):
 
 def test_merge_table_skips_replays_ignores_unfinished_batches_and_compacts(spark, tmp_path):
     schema = "key int, version int"
-    table = MergeTable(spark, str(tmp_path), schema, partial(last_per_key, keys=["key"], order=["version"]), max_changes=1)
+    table = MergeTable(
+        spark, str(tmp_path), schema, partial(last_per_key, keys=["key"], order=["version"]), max_changes=1
+    )
     assert table.read().isEmpty()
     table.merge(spark.createDataFrame([(1, 1), (1, 2), (2, 5)], schema))
     table.merge(spark.createDataFrame([(1, 3), (2, 4)], schema))
@@ -88,26 +88,28 @@ def test_reports_run_from_a_database_that_was_loaded_twice_in_parallel(spark, aw
     with embedded_database(spark) as embedded:
         database = replace(embedded, connections=3)
         for _ in range(2):
-            profiles = warehouse.database_table_transfer(spark, awkward, database=database)
-        assert_same_rows(profiles, run_sql(awkward, warehouse.COLUMN_PROFILES_SQL))
+            profiles = transfer.database_table_transfer(spark, awkward, database=database)
+        assert_same_rows(profiles, run_sql(awkward, transfer.COLUMN_PROFILES_SQL))
         assert database.read(spark, "party_results_2021").select(F.spark_partition_id()).distinct().count() == 3
         assert_same_rows(regional.regional_report(spark, database), run_sql(awkward, regional.REGIONAL_REPORT_SQL))
         assert_same_rows(unified_view.region_export(spark, database), run_sql(awkward, unified_view.REGION_EXPORT_SQL))
         with pytest.raises(ValueError, match="onto itself"):
-            warehouse.database_table_transfer(spark, database, database=database)
+            transfer.database_table_transfer(spark, database, database=database)
 
 
 def test_a_database_may_hold_ids_as_text_and_votes_as_numbers(spark):
     with embedded_database(spark) as database:
-        database.write(spark.createDataFrame([("10", 1, 12)], "OBEC_ID string, strana_id int, hlasy int"), "party_results_2013")
+        database.write(
+            spark.createDataFrame([("10", 1, 12)], "OBEC_ID string, strana_id int, hlasy int"), "party_results_2013"
+        )
         assert_same_rows(read_results(spark, database, [2013]), [(2013, 10, None, 1, "12", None, None)])
 
 
 def test_a_transfer_that_changes_rows_fails(spark, awkward, monkeypatch):
     write = Database.write
     monkeypatch.setattr(Database, "write", lambda database, rows, table: write(database, rows.replace("", None), table))
-    with pytest.raises(warehouse.TransferError):
-        warehouse.database_table_transfer(spark, awkward)
+    with pytest.raises(transfer.TransferError):
+        transfer.database_table_transfer(spark, awkward)
 
 
 def test_a_database_does_not_show_its_login():

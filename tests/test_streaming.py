@@ -94,7 +94,12 @@ def test_a_newer_page_without_rows_removes_the_earlier_ones_for_good(spark, tmp_
 
 
 def test_recovery_is_strictly_later_and_at_most_an_hour(spark, tmp_path):
-    successes = [(1, "same", at(30), 200), (2, "limit", at(90), 304), (3, "over", at(90.001), 200), (5, "tie", at(31), 200)]
+    successes = [
+        (1, "same", at(30), 200),
+        (2, "limit", at(90), 304),
+        (3, "over", at(90.001), 200),
+        (5, "tie", at(31), 200),
+    ]
     deliver(tmp_path, "municipality_pages", successes)
     deliver(tmp_path, "municipality_pages", [(10 + n, url, at(30), 503) for n, url, *_ in successes])
     deliver(tmp_path, "municipality_pages", [(4, "tie", at(31), 200)])
@@ -103,7 +108,8 @@ def test_recovery_is_strictly_later_and_at_most_an_hour(spark, tmp_path):
 
 
 def test_only_changed_totals_are_written(spark, tmp_path):
-    reports, out = [(10, 1, 1, "5", None, at(0)), (10, 2, 1, "7", None, at(0)), (11, 1, 1, "9", None, at(0))], tmp_path / "out"
+    reports = [(10, 1, 1, "5", None, at(0)), (10, 2, 1, "7", None, at(0)), (11, 1, 1, "9", None, at(0))]
+    out = tmp_path / "out"
     deliver(tmp_path, "party_results_2021", reports)
     stream_corrected_totals(spark, str(tmp_path), out=str(out))
     deliver(tmp_path, "party_results_2021", [*reports, (10, 1, 1, "3", None, at(1))])
