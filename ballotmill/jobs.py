@@ -4,7 +4,17 @@ from ballotmill.plans.analytics import areas, estimates, movement, precincts, se
 from ballotmill.plans.models import anomalies, prediction, projection, similarity, structure, transitions
 from ballotmill.plans.quality import figures, keys, page_audits, reconciliation
 from ballotmill.plans.reporting import dashboard, regional, transfer, unified_view, warehouse
-from ballotmill.plans.scraping import chain, crawl, links, loading, municipalities, names, regions, versions
+from ballotmill.plans.scraping import (
+    chain,
+    crawl,
+    links,
+    loading,
+    municipalities,
+    names,
+    regions,
+    result_tables,
+    versions,
+)
 from ballotmill.streaming import fetch_log, pages, results
 
 JOBS = {
@@ -28,6 +38,7 @@ JOBS = {
         loading.load_scraped_results,
         loading.load_scraped_summaries,
         chain.pages_to_region_export,
+        result_tables.pages_to_result_tables,
         crawl.link_page_lookup,
         crawl.refetch_queue,
         crawl.crawl_coverage,

@@ -60,10 +60,11 @@ class Cells:
     def meet(self, visitors: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to bounded blocks of sent visitors, each with its cell's residents."""
         columns = StructType.fromDDL(schema)
-        nothing = to_arrow_schema(columns).empty_table()
 
         def where_both_are(block: pa.Table, residents: pa.Table) -> pa.Table:
-            return work(block, residents) if len(block) and len(residents) else nothing
+            if len(block) and len(residents):
+                return work(block, residents)
+            return to_arrow_schema(columns, prefers_large_types=block["cell"].type == pa.large_string()).empty_table()
 
         return _cogroup(visitors, self.residents, where_both_are, columns)
 
@@ -84,8 +85,8 @@ def _choose_pivots(residents: DataFrame, crowded: DataFrame, capacity: int, seed
         cell, vectors = sample["cell"][0].as_py(), np.unique(to_matrix(sample["vector"]), axis=0)
         start = np.random.default_rng(seed).permutation(vectors)[: sample["n_pivots"][0].as_py()]
         pivots = refine(vectors, np.ones(len(vectors)), start, _PIVOT_ITERATIONS)
-        children = [f"{cell}/{number}" for number in range(len(pivots))]
-        return pa.table({"cell": [cell] * len(pivots), "child": children, "vector": to_vectors(pivots)})
+        children = pa.array([f"{cell}/{number}" for number in range(len(pivots))], sample["cell"].type)
+        return pa.table({"cell": sample["cell"][: len(pivots)], "child": children, "vector": to_vectors(pivots)})
 
     samples = join_skewed(residents, crowded.withColumn("n_pivots", n_pivots), ["cell"], ["id"]).where(is_drawn)
     return samples.groupBy("cell").applyInArrow(fit, "cell string, child string, vector array<double>")

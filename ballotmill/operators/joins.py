@@ -6,11 +6,12 @@ construction. One that grows with the municipalities is left to Spark's own size
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
+SALTS_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 MAX_SHORT_LIST_ROWS = 50_000
 
@@ -35,19 +36,24 @@ def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
-    rows_per_salt: int = ROWS_PER_SALT,
+    spread_by: Sequence[str | Column],
+    group_size: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both sides so that no key and salt has much over ``rows_per_salt`` rows.
+    """Add a ``SALT`` column to both sides that splits the hot keys of ``rows``.
 
-    The rows of a hot key are dealt to its salts by a hash of ``spread_by``, which a retried task
-    repeats exactly, and its partners are copied to each salt. Other keys have the one salt 0. Only
-    the ``MAX_HOT_KEYS`` heaviest keys are salted: that bounds the broadcast, and any further key
-    holds too small a part of the rows to matter.
+    The rows of a hot key are dealt to its salts by a hash of ``spread_by``, and its partners are
+    copied to each salt; other keys have the one salt 0. A key gets enough salts to cover the shuffle
+    partitions evenly or, with ``group_size``, enough to leave about that many rows under each.
+
+    Only the ``MAX_HOT_KEYS`` heaviest keys are salted. That bounds the broadcast, and any further
+    key, which is joined as it is, holds too small a part of the rows to matter.
     """
+    wanted = F.ceil(F.count("*") / (group_size or ROWS_PER_SALT))
+    if group_size is None:
+        wanted = F.least(wanted, F.lit(SALTS_PER_PARTITION * _shuffle_partitions(rows)))
     hot = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+        .agg(wanted.alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -62,7 +68,7 @@ def join_skewed(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A null-safe inner, left, semi or anti join in which some keys may hold most of ``rows``."""
-    dealt, copied = salt_hot_keys(rows, partners, keys, spread_by)
+    dealt, copied = salt_hot_keys(rows, partners, keys, _telling_copies_apart(spread_by))
     return join_null_safe(dealt, copied, [*keys, SALT], how).drop(SALT)
 
 
@@ -71,8 +77,8 @@ def join_few_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spr
 
     The list is copied once per shuffle partition, so the work spreads even if it is not broadcast.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(n_salts)))
+    n_salts = _shuffle_partitions(rows)
+    dealt = rows.withColumn(SALT, F.pmod(F.hash(*_telling_copies_apart(spread_by)), F.lit(n_salts)))
     copied = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return dealt.join(copied, [*keys, SALT]).drop(SALT)
 
@@ -84,3 +90,15 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     to be joined.
     """
     return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+
+
+def _telling_copies_apart(columns: Sequence[str]) -> list[str | Column]:
+    """What to hash so that a mass of exact copies spreads too: the columns and the row's partition.
+
+    Unlike a random number or a row counter, the partition is the same when a lost task runs again.
+    """
+    return [*columns, F.spark_partition_id()]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

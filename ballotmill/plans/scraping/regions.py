@@ -118,8 +118,8 @@ def _current_region_pages(spark: SparkSession, source: Source, url_template: str
     regions = spark.range(first, last + 1, numPartitions=1).select(
         number.cast("string").alias("kraj_id"), fill_template(url_template, number).alias("url")
     )
-    fetches = read_table(spark, source, "region_pages").where(is_plain_success()).join(regions, "url", "left_semi")
-    pages = extraction.extract_region_pages(current_pages(fetches))
+    fetches = read_table(spark, source, "region_pages").where(is_plain_success())
+    pages = extraction.extract_region_pages(current_pages(fetches.join(F.broadcast(regions), "url", "left_semi")))
     return materialize(regions.join(pages, "url", "left").withColumn("kraj_nazev", extraction.region_name()))
 
 

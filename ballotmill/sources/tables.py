@@ -37,11 +37,15 @@ def read_as_stored(spark: SparkSession, source: Source, table: str) -> DataFrame
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A table in its declared schema. Columns are matched by name, and an absent one is null."""
-    if not isinstance(source, Database):
-        return spark.read.schema(schema_of(table)).parquet(table_path(source, table))
-    stored = source.read(spark, table)
-    present = {name.lower() for name in stored.columns}
-    return stored.select(
+    if isinstance(source, Database):
+        return as_declared(source.read(spark, table), table)
+    return spark.read.schema(schema_of(table)).parquet(table_path(source, table))
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` cast to the declared columns of ``table``, with null for those they lack."""
+    present = {name.lower() for name in rows.columns}
+    return rows.select(
         [
             (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
             for field in StructType.fromDDL(schema_of(table))

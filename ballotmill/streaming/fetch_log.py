@@ -64,10 +64,10 @@ def stream_fetch_recovery(
     A failure that was not repaired ``within_seconds`` has nulls. A success may arrive before its
     failure, so all attempts are kept, without their HTML, and a batch revisits those near its own.
     """
-    folder = output_folder(spark, out, "stream_fetch_recovery")
-    attempts = MergeTable(spark, f"{folder}/fetch_attempts", _ATTEMPTS, lambda rows: rows.distinct())
+    path = f"{output_folder(spark, out, 'stream_fetch_recovery')}/fetch_recoveries"
+    attempts = MergeTable(spark, f"{path}/attempts", _ATTEMPTS, lambda rows: rows.distinct())
     earliest = partial(first_per_key, keys=["fetch_id"], order=["recovered_at", "recovered_fetch_id"])
-    recoveries = MergeTable(spark, f"{folder}/fetch_recoveries", _RECOVERIES, earliest)
+    recoveries = MergeTable(spark, path, _RECOVERIES, earliest)
 
     # A failure at the edge of the revisited periods may miss its success. That does no harm, as
     # the table keeps the earliest recovery that any batch has found.
@@ -76,7 +76,7 @@ def stream_fetch_recovery(
         revisited = attempts.read(partial(_near, batch, within_seconds) if batch_id else None)
         recoveries.merge(first_recoveries(revisited, within_seconds), batch_id)
 
-    run_stream(read_stream(spark, source, "municipality_pages", files_per_batch).drop("html"), recoveries.path, store)
+    run_stream(read_stream(spark, source, "municipality_pages", files_per_batch).drop("html"), path, store)
     wait = quotient(_microseconds_until(F.col("recovered_at")), F.lit(_MICROSECONDS))
     return recoveries.read().select("fetch_id", "url", "status", "recovered_fetch_id", wait.alias("wait_seconds"))
 

@@ -36,7 +36,7 @@ def stream_region_party_totals(
 
     Repeats and corrections add up. A batch is summed per municipality before it meets the summary.
     """
-    path = f"{output_folder(spark, out, 'stream_region_party_totals')}/region_party_totals"
+    path = f"{output_folder(spark, out, 'stream_region_party_totals')}/region_party_totals/{year}"
     totals = MergeTable(spark, path, _REGION_TOTALS, lambda rows: _add_up(rows, "kraj_id"), max_changes=0)
     regions = municipality_places(read_summaries(spark, source, [year]))
 
@@ -62,17 +62,17 @@ def stream_corrected_totals(
 
     Only a precinct's latest valid report counts. A batch sums again just the totals that it touches.
     """
-    folder = output_folder(spark, out, "stream_corrected_totals")
+    path = f"{output_folder(spark, out, 'stream_corrected_totals')}/corrected_totals/{year}"
     key = ["obec_id", "strana_id"]
-    precincts = precinct_table(spark, f"{folder}/current_reports")
-    totals = PublishedTable(spark, f"{folder}/corrected_totals", _MUNICIPALITY_TOTALS, key)
+    precincts = precinct_table(spark, f"{path}/current_reports")
+    totals = PublishedTable(spark, path, _MUNICIPALITY_TOTALS, key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         touched = _merge_and_revisit(precincts, batch, batch_id, key)
         sums = touched.groupBy(key).agg(F.sum("hlasy").alias("hlasy"), F.count("*").alias("n_precincts"))
         totals.upsert(sums, batch_id)
 
-    run_stream(valid_reports(read_stream(spark, source, f"party_results_{year}", files_per_batch)), totals.path, store)
+    run_stream(valid_reports(read_stream(spark, source, f"party_results_{year}", files_per_batch)), path, store)
     return totals.read()
 
 
@@ -89,9 +89,9 @@ def stream_municipality_completion(
     ``completed_at`` is when as many precincts had first reported as the summary lists, whatever
     their votes. It can move earlier when a delayed report arrives.
     """
-    folder = output_folder(spark, out, "stream_municipality_completion")
-    precincts = MergeTable(spark, f"{folder}/first_reports", _FIRST_REPORTS, _first_reports)
-    completion = PublishedTable(spark, f"{folder}/municipality_completion", _COMPLETION, ["obec_id"])
+    path = f"{output_folder(spark, out, 'stream_municipality_completion')}/municipality_completion/{year}"
+    precincts = MergeTable(spark, f"{path}/first_reports", _FIRST_REPORTS, _first_reports)
+    completion = PublishedTable(spark, path, _COMPLETION, ["obec_id"])
     listed = read_summaries(spark, source, [year]).where(F.col("okrsky_celkem") > 0)
     expected = listed.groupBy("obec_id").agg(F.max("okrsky_celkem").alias("n_expected"))
 
@@ -106,7 +106,7 @@ def stream_municipality_completion(
         completion.upsert(states, batch_id)
 
     reports = read_stream(spark, source, f"party_results_{year}", files_per_batch)
-    run_stream(reports.select("obec_id", "okrsek", "reported_at").dropna(), completion.path, store)
+    run_stream(reports.select("obec_id", "okrsek", "reported_at").dropna(), path, store)
     return completion.read()
 
 

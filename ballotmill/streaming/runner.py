@@ -79,7 +79,6 @@ class PublishedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = MAX_CHANGES
     ):
-        self.path = path
         newest = partial(last_per_key, keys=keys, order=["batch_id"])
         self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest, max_changes)
 

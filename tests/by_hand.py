@@ -331,6 +331,14 @@ class Expected(Tables):
                     sums[str(year), str(obec_id), party, name, "CZ0201", region, members[year, obec_id]] += votes
         return [(*key, votes, year) for (year, *key), votes in sums.items() if votes > 0]
 
+    def pages_to_result_tables(self):
+        totals = Counter()
+        for *_, html in self.municipality_pages():
+            for name, votes, _ in party_rows(html):
+                if count(votes) is not None:
+                    totals[name] += count(votes)
+        return [(party, name, totals[name]) for party, name in enumerate(sorted(totals), 1)]
+
     def refetch_queue(self):
         for url in {url for *_, url in self.yearly}:
             attempts = self.attempts.get(url)

@@ -95,7 +95,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def link():
         obec_id = draw.choice(ids)
         url = pick(*[url_of(obec_id)] * 6, url_of(ids[4]), url_of(obec_id) + " ", f"archive/{obec_id}")
-        return pick(*codes[:5]), pick("Alfa", "Alfa ", "Beta"), pick(1, 2), pick("Okres"), pick(obec_id), pick(*names), url
+        return pick(*codes[:5]), pick(
+            "Alfa", "Alfa ", "Beta"
+        ), pick(1, 2), pick("Okres"), pick(obec_id), pick(*names), url
 
     def party_rows():
         spellings = [*party_names, "<a href='#'>Modří</a>", " MODRI\n", "Zlut&iacute;", "Strana  zelenych lup", "-", ""]

@@ -11,7 +11,7 @@ from ballotmill.operators import ordering
 from ballotmill.operators.cells import Cells
 from ballotmill.operators.components import connected_components
 from ballotmill.operators.densify import missing_pairs
-from ballotmill.operators.joins import SALT, join_few_keys, join_null_safe, salt_hot_keys
+from ballotmill.operators.joins import SALT, join_few_keys, join_null_safe, join_skewed, salt_hot_keys
 from ballotmill.operators.neighbours import chains_within, nearest_neighbours
 from tests.comparing import assert_same_rows
 
@@ -76,13 +76,20 @@ def test_exact_medians_equal_the_built_in(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_evens_out_keys_and_keeps_the_join(spark, skewed, how):
     partners = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("z", 5)], "key string, label int")
-    dealt, copied = salt_hot_keys(skewed, partners, ["key"], ["id"], rows_per_salt=50)
+    dealt, copied = salt_hot_keys(skewed, partners, ["key"], ["id"], group_size=50)
     assert dealt.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 100
     assert_same_rows(
         join_null_safe(dealt, copied, ["key", SALT], how).drop(SALT), join_null_safe(skewed, partners, ["key"], how)
     )
 
 
+def test_a_mass_of_exact_copies_is_joined_in_many_tasks(spark):
+    copies = spark.range(400_000, numPartitions=40).select((F.col("id") < 0).alias("key"))
+    joined = join_skewed(copies, spark.createDataFrame([(False, "x")], ["key", "label"]), ["key"], ["key"])
+    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 150_000
+
+
 def test_join_on_few_keys_equals_a_plain_join(spark, skewed):
     partners = spark.createDataFrame([(0, "x"), (0, "y"), (3, "z")], "time int, label string")
     assert_same_rows(join_few_keys(skewed, partners, ["time"], ["id"]), skewed.join(partners, "time"))

@@ -1,32 +1,56 @@
 """Every job with an exact result, against its SQL statement or its plain-Python version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ballotmill.jobs import JOBS
 from tests import made_up
 from tests.by_hand import WORKED_OUT, expected_rows
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.statements import STATEMENTS
 
 
+@pytest.fixture(scope="module")
+def folders(sample, awkward, tmp_path_factory):
+    return {"sample": sample, "awkward": awkward, "empty": made_up.write_source(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    """Results for this module's selected tests. Small jobs mostly wait, so several run at a time."""
+
+    def run(job, tables):
+        return JOBS[job](spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    started = {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield lambda job, tables: started[job, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, source, job):
-    result, expected = JOBS[job](spark, source), run_sql(source, STATEMENTS[job])
+def test_job_agrees_with_its_sql(result_of, folders, job, tables):
+    result, expected = result_of(job, tables), run_sql(folders[tables], STATEMENTS[job])
     assert len(expected) > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", WORKED_OUT)
-def test_job_agrees_with_plain_python(spark, source, job):
-    expected = expected_rows(job, source)
+def test_job_agrees_with_plain_python(result_of, folders, job, tables):
+    expected = expected_rows(job, folders[tables])
     assert expected
-    assert_same_rows(JOBS[job](spark, source), expected)
+    assert_same_rows(result_of(job, tables), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables(spark, tmp_path, job):
-    rows = JOBS[job](spark, made_up.write_source(tmp_path)).collect()
+def test_job_runs_on_empty_tables(result_of, job, tables):
+    rows = rows_of(result_of(job, tables))
     if job == "database_table_transfer":
         assert {row[2:] for row in rows} == {(0, 0, 0)}
     else:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from ballotmill.plans.scraping import chain, links, loading, municipalities, names, regions, versions
+from ballotmill.plans.reporting.regional import regional_report
+from ballotmill.plans.scraping import chain, links, loading, municipalities, names, regions, result_tables, versions
 from ballotmill.sources.link_lists import LINK_HEADERS
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, csv_rows, rows_of
@@ -133,6 +134,14 @@ def test_the_chain_resumes_after_a_stop_and_starts_over_for_new_inputs(spark, tm
     assert_same_rows(run(), [("2021", 7)])
 
 
+def test_tables_built_from_pages_are_a_source_for_the_reports(spark, case, tmp_path):
+    result_tables.pages_to_result_tables(spark, case, out=str(tmp_path))
+    assert_same_rows(
+        regional_report(spark, str(tmp_path), region="cz0201"),
+        [(10, "Modří", 1200, 2017), (10, 'Šedí, "noví"', 390, 2017), (10, "Modří", 7, 2021)],
+    )
+
+
 def test_link_deliveries_merge_alike_in_any_order_or_twice(spark, tmp_path, stored):
     listed = [(None, None, None, None, obec_id, None, "old") for obec_id in (10, 10, 11, 11, None)]
     deliveries = [

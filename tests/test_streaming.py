@@ -114,4 +114,4 @@ def test_only_changed_totals_are_written(spark, tmp_path):
     stream_corrected_totals(spark, str(tmp_path), out=str(out))
     deliver(tmp_path, "party_results_2021", [*reports, (10, 1, 1, "3", None, at(1))])
     assert_same_rows(stream_corrected_totals(spark, str(tmp_path), out=str(out)), [(10, 1, 10, 2), (11, 1, 9, 1)])
-    assert_same_rows(pq.read_table(out / "corrected_totals/0000000001-changes"), [(10, 1, 10, 2, 1)])
+    assert_same_rows(pq.read_table(out / "corrected_totals/2021/0000000001-changes"), [(10, 1, 10, 2, 1)])
