@@ -28,7 +28,8 @@ def to_natural(text: Column, max_digits: int) -> Column:
 
 def to_count(text: Column) -> Column:
     """One to nine digits once spaces and no-break spaces are deleted; otherwise null."""
-    return to_natural(_without_separators(text), _COUNT_DIGITS)
+    # Nearly all texts are plain digits and never reach the second reading.
+    return F.coalesce(to_natural(text, _COUNT_DIGITS), to_natural(_without_separators(text), _COUNT_DIGITS))
 
 
 def to_count_or_zero(text: Column) -> Column:

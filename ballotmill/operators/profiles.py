@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.operators.votes import counted_rows
+from ballotmill.operators.votes import sum_votes, with_vote_counts
 
 Ballots = Mapping[int, list[int]]
 
@@ -18,7 +18,7 @@ _HALF_RELIABLE_VOTES = 100
 
 def ballots(results: DataFrame) -> Ballots:
     """Per year, the sorted ids of the parties that won votes; empty for any other year."""
-    standing = counted_rows(results).where(F.col("hlasy") > 0).select("year", "strana_id").distinct()
+    standing = sum_votes(results, ["year"]).where(F.col("hlasy") > 0).select("year", "strana_id")
     rows = standing.orderBy("year", "strana_id").take(MAX_YEARLY_PARTIES + 1)
     if len(rows) > MAX_YEARLY_PARTIES:
         raise ValueError(f"the results name over {MAX_YEARLY_PARTIES} parties; check that strana_id is a party id")
@@ -32,10 +32,12 @@ def tallies(results: DataFrame, year: int, keys: Sequence[str], parties: Sequenc
     """Per key with any votes that year: their ``total``, and ``votes`` in the order of ``parties``."""
     sums = ", ".join(f"sum(if(strana_id = {int(party)}L, hlasy, 0))" for party in parties)
     return (
-        counted_rows(results)
-        .where((F.col("year") == year) & (F.col("hlasy") > 0))
+        with_vote_counts(results)
+        .where(F.col("year") == year)
+        .withColumn("hlasy", F.zeroifnull("hlasy"))
         .groupBy(*keys)
         .agg(F.sum("hlasy").alias("total"), F.expr(f"array({sums})").cast("array<double>").alias("votes"))
+        .where(F.col("total") > 0)
     )
 
 

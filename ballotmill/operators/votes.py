@@ -16,15 +16,23 @@ from ballotmill.operators.places import PLACES_SQL, municipality_places
 from ballotmill.sources.tables import RESULTS_SQL
 
 
+def with_vote_counts(results: DataFrame) -> DataFrame:
+    """The rows with a municipality and a party, with ``hlasy`` as a number or null if it does not count.
+
+    Sums skip the nulls, and so read each text once where a filter on the rows would read it twice.
+    """
+    keyed = results.where(F.col("obec_id").isNotNull() & F.col("strana_id").isNotNull())
+    return keyed.withColumn("hlasy", to_count(F.col("hlasy")))
+
+
 def counted_rows(results: DataFrame) -> DataFrame:
     """The result rows that count, with ``hlasy`` as a number."""
-    return _with_counts(results).where(F.col("hlasy").isNotNull())
+    return with_vote_counts(results).where(F.col("hlasy").isNotNull())
 
 
 def sum_votes(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``hlasy`` per key and party that has counted rows."""
-    # Dropping null sums afterwards reads each text once; a filter on the rows would read it twice.
-    sums = _with_counts(results).groupBy(*keys, "strana_id").agg(F.sum("hlasy").alias("hlasy"))
+    sums = with_vote_counts(results).groupBy(*keys, "strana_id").agg(F.sum("hlasy").alias("hlasy"))
     return sums.where(F.col("hlasy").isNotNull())
 
 
@@ -60,11 +68,6 @@ def side_by_side(votes: DataFrame, keys: Sequence[str], years: Iterable[int] = Y
     )
 
 
-def _with_counts(results: DataFrame) -> DataFrame:
-    keyed = results.where(F.col("obec_id").isNotNull() & F.col("strana_id").isNotNull())
-    return keyed.withColumn("hlasy", to_count(F.col("hlasy")))
-
-
 VOTE_COUNT_SQL = """
 TRY_CAST(regexp_extract(replace(replace(hlasy, ' ', ''), chr(160), ''), '^[0-9]{1,9}$') AS BIGINT)
 """

@@ -36,7 +36,7 @@ def municipality_scrape_turnout(
     years: Sequence[int] = YEARS,
     out: str | None = None,
 ) -> DataFrame:
-    """Write the turnout row of every link and election as CSV under ``volby``, one folder per year.
+    """Write the turnout row of every link and election as CSV under ``ucast``, one folder per year.
 
     The link list is the source's table, or the CSV at ``links_csv``. Figures stay as the page shows
     them. Pages that give no row are listed in ``skipped_pages/turnout``. Only the outputs of
@@ -48,7 +48,7 @@ def municipality_scrape_turnout(
         "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS)
     )
     folder = output_folder(spark, out, "municipality_scrape_turnout")
-    return _publish(turnout, linked, "turnout", folder, "volby", years)
+    return _publish(turnout, linked, "turnout", folder, "ucast", years)
 
 
 def municipality_scrape_party_results(
