@@ -16,13 +16,18 @@ MAX_HOT_KEYS = 10_000
 MAX_SHORT_LIST_ROWS = 50_000
 
 
+def is_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) -> bool:
+    """Whether there are few enough rows to broadcast. No task reads further than that number."""
+    return rows.offset(max_rows).isEmpty()
+
+
 def broadcast_if_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) -> DataFrame:
     """Mark a list such as the parties, and what is derived from it, for broadcast if it is short.
 
     Its few keys are all hot, and Spark cannot tell the size of a database table in advance. A long
     list is shuffled, with adaptive execution splitting its hot keys.
     """
-    return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows
+    return F.broadcast(rows) if is_short(rows, max_rows) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,6 +77,18 @@ def join_skewed(
     return join_null_safe(dealt, copied, [*keys, SALT], how).drop(SALT)
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_skewed``, but ``rows`` are not shuffled at all if ``lookup`` turns out to be short.
+
+    ``lookup`` is counted first, so it should be materialised or cheap to read.
+    """
+    if is_short(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_skewed(rows, lookup, keys, spread_by, how)
+
+
 def join_few_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner join with a short list on keys that are all hot, such as the year.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, MUNICIPALITY
 from ballotmill.functions.numbers import to_int_lenient
-from ballotmill.operators.joins import broadcast_if_short, count_copies, join_null_safe, join_skewed
+from ballotmill.operators.joins import broadcast_if_short, count_copies, join_lookup, join_null_safe
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.ranking import top_overall
 from ballotmill.sources.folders import output_folder
@@ -98,7 +98,7 @@ def enriched_results(spark: SparkSession, source: Source) -> DataFrame:
     """Attach party, municipality and region names to every result row, keeping unmatched rows."""
     results = read_results(spark, source).select(*MUNICIPALITY, "okrsek", "strana_id", "hlasy")
     places = with_region_names(read_summaries(spark, source), read_regions(spark, source))
-    placed = join_skewed(results, places, MUNICIPALITY, results.columns, "left")
+    placed = join_lookup(results, places, MUNICIPALITY, results.columns, "left")
     named = join_null_safe(placed, broadcast_if_short(read_parties(spark, source)), ["strana_id"], "left")
     return named.select(*results.columns, "party_name", "obec_nazev", "kraj_id", "kraj_nazev")
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ballotmill.functions.numbers import quotient
 from ballotmill.operators.fetches import has_failed
-from ballotmill.operators.joins import join_skewed
+from ballotmill.operators.joins import join_lookup
 from ballotmill.operators.ordering import running_min, with_ordered
 from ballotmill.operators.ranking import first_per_key
+from ballotmill.operators.reuse import materialize
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.merge_table import MergeTable
 from ballotmill.streaming.runner import PublishedTable, once_per_fetch, read_stream, run_stream
@@ -103,7 +104,7 @@ def _near(batch: DataFrame, seconds: int, attempts: DataFrame) -> DataFrame:
     period = F.floor(F.unix_seconds("fetched_at") / seconds)
     wanted = batch.select("url", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
     placed = attempts.withColumn("period", period)
-    return join_skewed(placed, wanted, wanted.columns, ["fetch_id"], "left_semi").drop("period")
+    return join_lookup(placed, materialize(wanted), wanted.columns, ["fetch_id"], "left_semi").drop("period")
 
 
 def _microseconds_until(later: Column) -> Column:

@@ -4,19 +4,28 @@ What has to be remembered between batches lies in Parquet tables rather than in
 municipality, which would put all of the capital's precincts into one value in one task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR
-from ballotmill.operators.corrections import CURRENT_REPORTS_SQL, precinct_table, valid_reports
-from ballotmill.operators.joins import join_skewed
+from ballotmill.operators.corrections import (
+    CURRENT_REPORTS_SQL,
+    REPORT_KEY,
+    current_reports,
+    precinct_table,
+    valid_reports,
+)
+from ballotmill.operators.joins import join_lookup, join_skewed
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.places import PLACES_SQL, municipality_places
+from ballotmill.operators.reuse import materialize
 from ballotmill.operators.votes import COUNTED_ROWS_SQL, counted_rows
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.merge_table import MergeTable
 from ballotmill.sources.tables import read_summaries
-from ballotmill.streaming.runner import PublishedTable, read_stream, run_stream
+from ballotmill.streaming.runner import PublishedTable, having_keys_of, read_stream, run_stream
 
 _REGION_TOTALS = "kraj_id string, strana_id bigint, hlasy bigint, n_rows bigint, last_reported_at timestamp"
 _MUNICIPALITY_TOTALS = "obec_id bigint, strana_id bigint, hlasy bigint, n_precincts bigint"
@@ -60,17 +69,23 @@ def stream_corrected_totals(
 ) -> DataFrame:
     """Keep ``corrected_totals`` at each municipality's votes per party, with corrections replacing.
 
-    Only a precinct's latest valid report counts. A batch sums again just the totals that it touches.
+    Only a precinct's latest valid report counts. A batch moves each total by the difference between
+    its reports and those they replace, so a city's other precincts are not summed again.
     """
     path = f"{output_folder(spark, out, 'stream_corrected_totals')}/corrected_totals/{year}"
-    key = ["obec_id", "strana_id"]
     precincts = precinct_table(spark, f"{path}/current_reports")
-    totals = PublishedTable(spark, path, _MUNICIPALITY_TOTALS, key)
+    totals = MergeTable(spark, path, _MUNICIPALITY_TOTALS, _net_totals)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_and_revisit(precincts, batch, batch_id, key)
-        sums = touched.groupBy(key).agg(F.sum("hlasy").alias("hlasy"), F.count("*").alias("n_precincts"))
-        totals.upsert(sums, batch_id)
+        if batch_id == 0:
+            # The first batch is the whole backlog, and has nothing to replace.
+            precincts.merge(batch, batch_id)
+            totals.merge(precincts.read().withColumn("n_precincts", F.lit(1)), batch_id)
+            return
+        # The totals go first: until they are stored, a replayed batch must still find the old reports.
+        arrived = materialize(current_reports(batch))
+        totals.merge(_differences(arrived, precincts.read(having_keys_of(arrived, REPORT_KEY))), batch_id)
+        precincts.merge(arrived, batch_id)
 
     run_stream(valid_reports(read_stream(spark, source, f"party_results_{year}", files_per_batch)), path, store)
     return totals.read()
@@ -96,7 +111,8 @@ def stream_municipality_completion(
     expected = listed.groupBy("obec_id").agg(F.max("okrsky_celkem").alias("n_expected"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_and_revisit(precincts, batch, batch_id, ["obec_id"])
+        precincts.merge(batch, batch_id)
+        touched = precincts.read(partial(_in_municipalities_of, batch) if batch_id else None)
         awaited = join_skewed(touched, expected, ["obec_id"], ["okrsek"], "left")
         in_turn = with_ordered(awaited, ["obec_id"], ["reported_at", "okrsek"], turn=position())
         states = in_turn.groupBy("obec_id", "n_expected").agg(
@@ -118,17 +134,32 @@ def _add_up(rows: DataFrame, place: str) -> DataFrame:
     )
 
 
+def _differences(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each arrived report adds to its municipality's votes and precincts."""
+    report = F.struct("reported_at", "hlasy")
+    return arrived.join(stored.select(*REPORT_KEY, report.alias("old")), list(REPORT_KEY), "left").select(
+        "obec_id",
+        "strana_id",
+        (F.greatest(report, "old")["hlasy"] - F.zeroifnull("old.hlasy")).alias("hlasy"),
+        F.isnull("old").cast("bigint").alias("n_precincts"),
+    )
+
+
+def _net_totals(rows: DataFrame) -> DataFrame:
+    """Totals and their differences added up. A total has a precinct, so only idle differences drop out."""
+    return (
+        rows.groupBy("obec_id", "strana_id")
+        .agg(F.sum("hlasy").alias("hlasy"), F.sum("n_precincts").alias("n_precincts"))
+        .where((F.col("hlasy") != 0) | (F.col("n_precincts") != 0))
+    )
+
+
 def _first_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("obec_id", "okrsek").agg(F.min("reported_at").alias("reported_at"))
 
 
-def _merge_and_revisit(precincts: MergeTable, batch: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
-    """Merge a batch and return the current precinct rows under every value of ``keys`` that it has."""
-    precincts.merge(batch, batch_id)
-    if batch_id == 0:
-        return precincts.read()
-    touched = batch.select(keys).distinct()
-    return precincts.read(lambda rows: join_skewed(rows, touched, keys, ["okrsek"], "left_semi"))
+def _in_municipalities_of(batch: DataFrame, precincts: DataFrame) -> DataFrame:
+    return join_lookup(precincts, materialize(batch.select("obec_id").distinct()), ["obec_id"], ["okrsek"], "left_semi")
 
 
 REGION_PARTY_TOTALS_SQL = f"""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ballotmill.operators.joins import join_null_safe
+from ballotmill.operators.joins import broadcast_if_short, join_null_safe
 from ballotmill.operators.ranking import last_per_key
+from ballotmill.operators.reuse import materialize
 from ballotmill.sources.merge_table import MAX_CHANGES, MergeTable
 from ballotmill.sources.schemas import schema_of
 from ballotmill.sources.tables import table_path
@@ -56,6 +57,11 @@ def once_per_fetch(fetches: DataFrame) -> DataFrame:
     return fetches.mapInArrow(thin_out, fetches.schema).dropDuplicates(["fetch_id"])
 
 
+def having_keys_of(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for a stored table with unique ``keys``, which a short batch applies without a shuffle."""
+    return lambda stored: stored.join(broadcast_if_short(batch.select(*keys)), list(keys), "left_semi")
+
+
 @dataclass(frozen=True)
 class AppendedTable:
     """A stored table with one folder per batch, so that a replayed batch replaces its own rows."""
@@ -79,17 +85,18 @@ class PublishedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = MAX_CHANGES
     ):
+        self._keys = keys
         newest = partial(last_per_key, keys=keys, order=["batch_id"])
         self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest, max_changes)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current ones of their keys."""
-        if batch_id < self._table.next_batch_id():
-            # The replayed batch is stored already, but a stateful stream must still run it to save its state.
-            rows.write.save(format="noop", mode="append")
-            return
-        changed = join_null_safe(rows, self.read(), rows.columns, "left_anti") if batch_id else rows
-        self._table.merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        # This also runs a replayed batch that is stored already, which a stateful stream needs to save its state.
+        rows = materialize(rows)
+        if batch_id:
+            stored = self._table.read(having_keys_of(rows, self._keys))
+            rows = join_null_safe(rows, stored, rows.columns, "left_anti")
+        self._table.merge(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""

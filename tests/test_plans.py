@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from ballotmill.jobs import JOBS
-from ballotmill.operators.joins import broadcast_if_short
+from ballotmill.operators import joins
 from ballotmill.plans.reporting.unified_view import region_rows, votes_summary
 from tests.by_hand import expected_rows
 from tests.comparing import assert_same_rows, run_sql
@@ -53,7 +53,7 @@ def test_rows_are_not_shuffled_by_party_or_region_to_meet_a_short_list(spark, aw
 
 
 def test_a_long_list_is_not_broadcast(spark):
-    plans = [plan_of(spark.range(9).join(broadcast_if_short(spark.range(n), max_rows=5), "id")) for n in (5, 6)]
+    plans = [plan_of(spark.range(9).join(joins.broadcast_if_short(spark.range(n), max_rows=5), "id")) for n in (5, 6)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
@@ -80,7 +80,9 @@ def test_a_top_list_is_trimmed_before_the_shuffle(spark, awkward):
         "turnout_rollup",
     ],
 )
-def test_results_hold_when_groups_span_partitions(spark, awkward, job):
+def test_results_hold_when_groups_span_partitions_and_keys_are_salted(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(joins, "is_short", lambda *_: False)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     result = JOBS[job](spark, awkward)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan_of(result))
     assert_same_rows(result, run_sql(awkward, STATEMENTS[job]) if job in STATEMENTS else expected_rows(job, awkward))

@@ -11,7 +11,7 @@ from ballotmill.jobs import JOBS
 from ballotmill.sources.merge_table import MergeTable
 from ballotmill.streaming.fetch_log import stream_fetch_recovery
 from ballotmill.streaming.pages import stream_current_party_results, stream_turnout_extraction
-from ballotmill.streaming.results import stream_corrected_totals
+from ballotmill.streaming.results import stream_corrected_totals, stream_municipality_completion
 from ballotmill.streaming.runner import AppendedTable
 from tests import made_up
 from tests.by_hand import expected_rows
@@ -54,13 +54,17 @@ def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, mo
     def run():
         return JOBS[job](spark, str(tmp_path), files_per_batch=1, out=str(tmp_path / "out"))
 
+    def run_until_the_first_write():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+            patch.setattr(MergeTable, "merge", then_stop(MergeTable.merge))
+            patch.setattr(AppendedTable, "append", then_stop(AppendedTable.append))
+            run()
+
     deliver(tmp_path, table, rows[0::3])
+    run_until_the_first_write()
     run()
     deliver(tmp_path, table, rows[1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(MergeTable, "merge", then_stop(MergeTable.merge))
-        patch.setattr(AppendedTable, "append", then_stop(AppendedTable.append))
-        run()
+    run_until_the_first_write()
     deliver(tmp_path, table, [])
     deliver(tmp_path, table, rows[2::3])
 
@@ -107,11 +111,24 @@ def test_recovery_is_strictly_later_and_at_most_an_hour(spark, tmp_path):
     assert_same_rows(pairs, [("same", None, None), ("limit", 2, 3600), ("over", None, None), ("tie", 4, 60)])
 
 
-def test_only_changed_totals_are_written(spark, tmp_path):
+def test_only_the_differences_in_totals_are_written(spark, tmp_path):
     reports = [(10, 1, 1, "5", None, at(0)), (10, 2, 1, "7", None, at(0)), (11, 1, 1, "9", None, at(0))]
     out = tmp_path / "out"
     deliver(tmp_path, "party_results_2021", reports)
     stream_corrected_totals(spark, str(tmp_path), out=str(out))
     deliver(tmp_path, "party_results_2021", [*reports, (10, 1, 1, "3", None, at(1))])
     assert_same_rows(stream_corrected_totals(spark, str(tmp_path), out=str(out)), [(10, 1, 10, 2), (11, 1, 9, 1)])
-    assert_same_rows(pq.read_table(out / "corrected_totals/2021/0000000001-changes"), [(10, 1, 10, 2, 1)])
+    assert_same_rows(pq.read_table(out / "corrected_totals/2021/0000000001-changes"), [(10, 1, -2, 0)])
+
+
+def test_completion_is_published_only_when_it_changes(spark, tmp_path):
+    reports = [(10, 1, 1, "5", None, at(0)), (10, 2, 1, "7", None, at(9)), (11, 1, 1, "9", None, at(0))]
+    out = tmp_path / "out"
+    deliver(tmp_path, "election_summary_2021", [dict(obec_id=10, okrsky_celkem=2)])
+    deliver(tmp_path, "party_results_2021", reports)
+    stream_municipality_completion(spark, str(tmp_path), out=str(out))
+    deliver(tmp_path, "party_results_2021", [*reports, (10, 2, None, None, None, at(4))])
+    states = stream_municipality_completion(spark, str(tmp_path), out=str(out))
+    assert_same_rows(states, [(10, 2, 2, at(4)), (11, 1, None, None)])
+    changes = spark.read.parquet(str(out / "municipality_completion/2021/0000000001-changes"))
+    assert_same_rows(changes, [(10, 2, 2, at(4), 1)])
