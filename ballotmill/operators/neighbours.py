@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from ballotmill.functions.vectors import squared_distances, to_matrix
 from ballotmill.operators.cells import CELL_CAPACITY, Cells
 from ballotmill.operators.components import connected_components, merge_labels, relabel
-from ballotmill.operators.ranking import top_per_group
+from ballotmill.operators.joins import join_skewed
+from ballotmill.operators.ranking import last_per_key, top_per_group
 from ballotmill.operators.reuse import materialize
 
 DECIMALS = 9
 
 # Wide enough to cover rounding to DECIMALS and the error of a distance taken from a matrix product.
 _MARGIN = 1e-7
-_UNLIMITED_REACH = 1e100
+_NO_RADIUS = 1e100
+_FIRST_REACH = 0.05
 _BLOCK_ENTRIES = 1 << 18
 _PEERS = "id bigint, cell string, peer_id bigint, distance double, rounded double"
 
@@ -42,31 +44,55 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, capacity:
 
     # Of equal vectors, only the k + 1 smallest ids can be anyone's neighbours.
     cells = Cells.build(top_per_group(points, ["cell", "vector"], ["id"], k + 1), capacity)
-    found = cells.meet(cells.send(points.withColumn("reach", F.lit(None).cast("double"))), search, _PEERS)
+    at_home = points.withColumns({"radius": F.lit(_NO_RADIUS), "reach": F.lit(None).cast("double")})
+    found = cells.meet(cells.send(at_home), search, _PEERS)
     if cells.levels:
         found = materialize(found)
-        radius = F.when(F.count("*") == k, F.max("distance") * reach + _MARGIN)
-        searched = found.groupBy("id").agg(radius.alias("reach"), F.min("cell").alias("home"))
-        travellers = materialize(points.join(searched, "id", "left").fillna({"reach": _UNLIMITED_REACH}))
-        away = cells.send(travellers).where(~F.col("cell").eqNullSafe(F.col("home")))
-        found = found.unionByName(cells.meet(away.select(points.columns), search, _PEERS))
+        radius = F.when(F.count("*") == k, F.max("distance") + _MARGIN)
+        searched = found.groupBy("id").agg(radius.alias("radius"), F.min("cell").alias("home"))
+        travellers = points.join(searched, "id", "left").fillna({"radius": _NO_RADIUS})
+        sent = cells.send(materialize(travellers.withColumn("reach", F.col("radius") * reach)))
+        away = sent.where(~F.col("cell").eqNullSafe(F.col("home"))).drop("home", "reach")
+        found = found.unionByName(cells.meet(away, search, _PEERS))
     return top_per_group(found, ["id"], ["rounded", "peer_id"], k).select("id", "position", "peer_id", "distance")
 
 
 def chains_within(points: DataFrame, radius: float, capacity: int = CELL_CAPACITY) -> DataFrame:
-    """``id`` and ``component``: the smallest id reachable in steps of at most ``radius`` in a group."""
+    """``id`` and ``component``: the smallest id reachable in steps of at most ``radius`` in a group.
+
+    In a large group nearly all points form one component, and the few that lie close to a border are
+    enough to join it up. After that only the points outside it search their whole radius. The result
+    is exact, since a link between two components has an end outside the largest.
+    """
     limit = radius + 0.5 * 10**-DECIMALS
     points = points.select("id", "cell", "vector")
     cells = Cells.build(points.groupBy("cell", "vector").agg(F.min("id").alias("id")), capacity)
-    visitors = cells.send(points.withColumn("reach", F.lit(limit + _MARGIN)))
-    local = cells.meet(visitors, partial(_components_in_cell, limit), "id bigint, label bigint")
 
-    # A point that got different labels in different tasks joins those labels together.
-    labelled = materialize(local.withColumn("component", F.min("label").over(Window.partitionBy("id"))))
+    def search(visitors: DataFrame, reach: float) -> DataFrame:
+        sent = cells.send(visitors.withColumn("reach", F.lit(reach + _MARGIN)))
+        return cells.meet(sent, partial(_components_in_cell, limit), "id bigint, label bigint")
+
+    components = _unite_labels(search(points, limit * _FIRST_REACH))
+    if cells.levels:
+        components = materialize(components)
+        outsiders = materialize(_outside_the_largest(points.join(components, "id")))
+        components = _unite_labels(search(outsiders, limit).union(components))
+    return components
+
+
+def _unite_labels(labels: DataFrame) -> DataFrame:
+    """One ``component`` per id. A point that has several labels joins those labels together."""
+    labelled = materialize(labels.withColumn("component", F.min("label").over(Window.partitionBy("id"))))
     merged = connected_components(labelled.select(F.col("label").alias("a"), F.col("component").alias("b")))
     return relabel(labelled.select("id", "component").distinct(), "component", merged)
 
 
+def _outside_the_largest(members: DataFrame) -> DataFrame:
+    """The points that are not in their group's largest component."""
+    largest = last_per_key(members.groupBy("cell", "component").count(), ["cell"], ["count", "component"])
+    return join_skewed(members, largest.select("component"), ["component"], ["id"], "left_anti").drop("component")
+
+
 def _distance_blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The squared distances in blocks that fit the processor's cache, each with its first row's number."""
     step = max(64, _BLOCK_ENTRIES // len(others))
@@ -75,31 +101,41 @@ def _distance_blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[i
 
 
 def _nearest_in_cell(k: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Each visitor's up to ``k`` nearest residents within its radius, decided by exact distances."""
     ids, peer_ids = visitors["id"].to_numpy(), residents["id"].to_numpy()
     points, peers = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
+    pairs = np.hstack(list(_shortlists(points, visitors["radius"].to_numpy(), peers, k + 1)))
+    point, peer = pairs[:, ids[pairs[0]] != peer_ids[pairs[1]]]
 
-    # Shortlist by the fast distances, with room for the point itself, then decide by exact ones.
-    last, shortlists = min(k, len(peers) - 1), []
-    for start, squared in _distance_blocks(points, peers):
-        bound = np.sqrt(np.partition(squared, last, axis=1)[:, last].clip(min=0)) + _MARGIN
-        row, peer = np.divmod(np.flatnonzero(squared <= np.square(bound)[:, None]), len(peers))
-        shortlists.append([row + start, peer])
-    shortlist = np.hstack(shortlists)
-    row, peer = shortlist[:, ids[shortlist[0]] != peer_ids[shortlist[1]]]
+    distance = np.linalg.norm(points[point] - peers[peer], axis=1)
+    rounded = distance.round(DECIMALS)
+    place_in_list = np.arange(len(point)) - np.searchsorted(point, point)
+    best = np.lexsort([peer_ids[peer], rounded, point])[place_in_list < k]
+    columns = [ids[point], visitors["cell"].take(point), peer_ids[peer], distance, rounded]
+    return pa.table(columns, ["id", "cell", "peer_id", "distance", "rounded"]).take(best)
 
-    distance = np.linalg.norm(points[row] - peers[peer], axis=1)
-    order = np.lexsort([peer_ids[peer], distance.round(DECIMALS), row])
-    best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-    columns = [ids[row[best]], visitors["cell"].take(row[best]), peer_ids[peer[best]], distance[best]]
-    return pa.table([*columns, distance[best].round(DECIMALS)], ["id", "cell", "peer_id", "distance", "rounded"])
+
+def _shortlists(points: np.ndarray, radii: np.ndarray, peers: np.ndarray, size: int) -> Iterator[list[np.ndarray]]:
+    """Positions of each point and the peers that may be among its ``size`` nearest within its radius."""
+    for start, squared in _distance_blocks(points, peers):
+        is_near = squared <= np.square(radii[start : start + len(squared), None])
+        if (has_more := np.count_nonzero(is_near, axis=1) > size).any():
+            crowded = squared[has_more]
+            farthest = np.sqrt(np.partition(crowded, size - 1, axis=1)[:, size - 1 : size].clip(min=0))
+            is_near[has_more] = crowded <= np.square(farthest + _MARGIN)
+        point, peer = np.divmod(np.flatnonzero(is_near), len(peers))
+        yield [start + point, peer]
 
 
 def _components_in_cell(limit: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Label each visitor, and each resident linked to one, with the smallest id connected to it here."""
     ids, nodes = np.unique(np.append(visitors["id"].to_numpy(), residents["id"].to_numpy()), return_inverse=True)
-    labels, is_linked = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
+    visiting, resident = np.split(nodes, [len(visitors)])
+    labels = np.arange(len(ids))
     for start, squared in _distance_blocks(to_matrix(visitors["vector"]), to_matrix(residents["vector"])):
-        visitor, resident = np.divmod(np.flatnonzero(squared < max(limit, _MARGIN) ** 2), len(residents))
-        a, b = nodes[start + visitor], nodes[len(visitors) + resident]
-        labels = merge_labels(labels, a, b)
-        is_linked[a] = is_linked[b] = True
-    return pa.table({"id": ids[is_linked], "label": ids[labels[is_linked]]})
+        block = visiting[start : start + len(squared)]
+        is_new_link = (squared < max(limit, _MARGIN) ** 2) & (labels[block, None] != labels[resident])
+        a, b = np.divmod(np.flatnonzero(is_new_link), len(resident))
+        labels = merge_labels(labels, block[a], resident[b])
+    is_reached = np.isin(labels, labels[visiting])
+    return pa.table({"id": ids[is_reached], "label": ids[labels[is_reached]]})
