@@ -1,9 +1,11 @@
 """Readers and writers. All names and texts are made up."""
 
 import csv
+import tempfile
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -84,6 +86,20 @@ def test_outputs_default_to_new_folders_in_the_shared_one(spark):
     assert first != second and first.parent == second.parent == Path(shared_folder(spark))
 
 
+@pytest.mark.parametrize("master", ["local", "local[4,2]", "local-cluster[2,1,1024]", "yarn"])
+def test_only_a_single_process_falls_back_to_a_temporary_folder(tmp_path, monkeypatch, master):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    unset = Mock()
+    unset.conf.get.return_value = unset.sparkContext.getCheckpointDir.return_value = None
+    unset.sparkContext.master = master
+    if master in ("local", "local[4,2]"):
+        folder = shared_folder(unset)
+        unset.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(unset)
+
+
 def test_reports_run_from_a_database_that_was_loaded_twice_in_parallel(spark, awkward):
     with embedded_database(spark) as embedded:
         database = replace(embedded, connections=3)
