@@ -16,6 +16,13 @@ from ballotmill.sources.database import Database
 from ballotmill.sources.tables import Source
 
 _DATABASE_FILE = "a .json file with a database's JDBC 'url' and, if needed, 'properties' and 'connections'"
+_OPTION_HELP = {
+    "database": _DATABASE_FILE,
+    "files_per_batch": "how many new files make one batch; default: all",
+    "links_csv": "a CSV link list to use instead of the source's table",
+    "out": "the folder for the job's outputs; default: a new one under spark.checkpoint.dir",
+    "regions": "the region codes to export; default: all",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,14 +67,12 @@ def _option(keyword: inspect.Parameter) -> dict:
     kind = keyword.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
+    described = {"help": _OPTION_HELP.get(keyword.name, "default: %(default)s")}
     if kind is bool:
         return {"action": "store_true"}
-    if kind is Database:
-        return {"type": _database, "help": _DATABASE_FILE}
-    described = {} if keyword.default is None else {"help": "default: %(default)s"}
     if get_origin(kind) is Sequence:
         return {"type": get_args(kind)[0], "nargs": "+", **described}
-    return {"type": _instant if kind is datetime else kind, **described}
+    return {"type": {Database: _database, datetime: _instant}.get(kind, kind), **described}
 
 
 def _source(location: str) -> Source:

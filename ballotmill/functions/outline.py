@@ -37,9 +37,13 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # Markup in which a "<" does not start a tag, and a quick test for pages that may have some.
 _HIDING_MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)|(script|style)[\s>].*?(?:</\1\s*>|\Z)"""
-    rf"""|(?!(?:[^<>"']++|(?<==)"[^"<]*+"|(?<==)'[^'<]*+')*+>)({_TAG_BODY}))""",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
+    rf"""<(?:
+        !--.*?(?:-->|\Z)                                          # a comment
+      | (script|style)[\s>].*?(?:</\1\s*>|\Z)                     # an element of raw text
+      | (?!(?:[^<>"']++|(?<==)"[^"<]*+"|(?<==)'[^'<]*+')*+>)      # not an ordinary tag,
+        ({_TAG_BODY})                                             # but one that may hold a bracket
+    )""",
+    re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
 _MAY_HIDE = r"""(?i)<!--|<script|<style|<[^>]*<|=\s*"[^"]*[<>]|=\s*'[^']*[<>]"""
 
@@ -116,11 +120,20 @@ def _unhide(pages: pa.Array) -> pa.Array:
 
 
 def _split_piece(piece: str) -> tuple[str, str]:
+    """The inside of a piece's tag, and its text. A "<" that starts no tag is text; a cut-off tag is nothing."""
     tag = _PIECE.match(piece)
     if not tag:
-        return "", unescape("<" + piece)
+        return "", _decode("<" + piece)
     is_cut_off = tag.end(1) == len(piece)
-    return "" if is_cut_off else tag[1], unescape(piece[tag.end() :])
+    return "" if is_cut_off else tag[1], _decode(piece[tag.end() :])
+
+
+def _decode(text: str) -> str:
+    """Decode entities. A numeric one with thousands of digits, which Python refuses, must not stop a job."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
 
 
 def _read_tag(markup: str) -> _Tag:
@@ -128,7 +141,7 @@ def _read_tag(markup: str) -> _Tag:
     if not tag or (name := tag[2].lower()) in _VOID_ELEMENTS:
         return _Tag()
     attributes = _ATTRIBUTE.findall(markup, tag.end()) if name in ("table", "td") else []
-    values = {key.lower(): unescape("".join(value)) for key, *value in attributes}
+    values = {key.lower(): _decode("".join(value)) for key, *value in attributes}
     classes = " ".join(["", *values.get("class", "").split(), ""])
     return _Tag(name, not tag[1], bool(tag[1]) or markup.endswith("/"), values.get("id"), classes)
 

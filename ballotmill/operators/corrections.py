@@ -36,7 +36,7 @@ def precinct_table(spark: SparkSession, path: str) -> MergeTable:
 
 CURRENT_REPORTS_SQL = f"""
 SELECT year, obec_id, okrsek, strana_id, hlasy, reported_at
-FROM ({COUNTED_ROWS_SQL}) WHERE okrsek IS NOT NULL AND year IN (2017, 2021)
+FROM ({COUNTED_ROWS_SQL}) WHERE okrsek IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY year, obec_id, okrsek, strana_id ORDER BY reported_at DESC NULLS LAST, hlasy DESC
 ) = 1

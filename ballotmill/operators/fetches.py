@@ -49,7 +49,7 @@ def attach_pages(links: DataFrame, pages: DataFrame, how: str = "inner") -> Data
 
 def attempts_per_url(fetches: DataFrame) -> DataFrame:
     """Per url: ``n_attempts``, whether any ``has_page``, and the time and status of the last."""
-    attempts = fetches.select("url", *FETCH_ORDER, "status", is_usable().alias("has_page")).distinct()
+    attempts = fetches.groupBy("url", *FETCH_ORDER, "status").agg(F.bool_or(is_usable()).alias("has_page"))
     return attempts.groupBy("url").agg(
         F.count("*").alias("n_attempts"),
         F.bool_or("has_page").alias("has_page"),

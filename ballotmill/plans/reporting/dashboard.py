@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY
 from ballotmill.operators.densify import complete_votes, parties_of_year
+from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.operators.places import PARTY_NAMES_SQL, municipality_places, party_names, region_names
 from ballotmill.operators.votes import (
     MUNICIPALITY_VOTES_SQL,
@@ -50,21 +51,14 @@ def dashboard_star_export(spark: SparkSession, source: Source, *, out: str | Non
     votes = placed_votes(read_results(spark, source), summaries).select(*MUNICIPALITY, "strana_id", "kraj_id", "hlasy")
     facts = overwrite(votes, f"{folder}/fact_votes", partition_by=["year"])
 
-    unknown_region = small_table(spark, [(None,)], "kraj_id string")
-    dimensions = {
-        "dim_municipality": municipality_places(stack([summaries, facts.select(*MUNICIPALITY).distinct()])),
-        "dim_party": party_names(stack([read_parties(spark, source), facts.select("strana_id").distinct()])),
-        "dim_region": stack(
-            [region_names(stack([read_regions(spark, source), facts.select("kraj_id").distinct()])), unknown_region]
-        ),
-    }
+    dimensions = _dimensions(facts, summaries, read_parties(spark, source), read_regions(spark, source))
     writes = [partial(overwrite, rows, f"{folder}/{name}") for name, rows in dimensions.items()]
     stored = dict(zip(dimensions, run_together(spark, *writes)))
     validate_star(facts, stored)
 
     for name, keys in DIMENSION_KEYS.items():
         labels = [column for column in stored[name].columns if column not in facts.columns]
-        facts = facts.join(stored[name].select(*keys, *labels), keys, "left")
+        facts = facts.join(broadcast_if_short(stored[name]).select(*keys, *labels), keys, "left")
     return facts.select(*MUNICIPALITY, "strana_id", "hlasy", "party_name", "obec_nazev", "kraj_id", "kraj_nazev")
 
 
@@ -97,6 +91,18 @@ def votes_wide_by_year(spark: SparkSession, source: Source) -> DataFrame:
     return side_by_side(counted_rows(read_results(spark, source)), ["obec_id", "strana_id"])
 
 
+def _dimensions(facts: DataFrame, summaries: DataFrame, parties: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+    def with_fact_keys(rows: DataFrame, dimension: str) -> DataFrame:
+        return stack([rows, facts.select(DIMENSION_KEYS[dimension]).distinct()])
+
+    unknown_region = small_table(facts.sparkSession, [(None,)], "kraj_id string")
+    return {
+        "dim_municipality": municipality_places(with_fact_keys(summaries, "dim_municipality")),
+        "dim_party": party_names(with_fact_keys(parties, "dim_party")),
+        "dim_region": stack([region_names(with_fact_keys(regions, "dim_region")), unknown_region]),
+    }
+
+
 STAR_JOIN_SQL = f"""
 SELECT year, obec_id, strana_id, hlasy, party_name, obec_nazev, kraj_id, kraj_nazev
 FROM ({PLACED_VOTES_SQL})

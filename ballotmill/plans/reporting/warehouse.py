@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, TIMED_YEARS, YEARS
-from ballotmill.operators.corrections import invalid_reports, precinct_table, valid_reports
+from ballotmill.operators.corrections import CURRENT_REPORTS_SQL, invalid_reports, precinct_table, valid_reports
 from ballotmill.operators.places import PLACES_SQL, municipality_places
 from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
@@ -67,6 +67,8 @@ def municipality_history(spark: SparkSession, source: Source) -> DataFrame:
 
 YEARLY_RESULTS_UNION_SQL = f"SELECT year, obec_id, okrsek, strana_id, hlasy, procenta, reported_at FROM ({RESULTS_SQL})"
 
+PRECINCT_RESULTS_SQL = f"SELECT * FROM ({CURRENT_REPORTS_SQL}) WHERE year IN (2017, 2021)"
+
 MUNICIPALITY_HISTORY_SQL = f"""
 WITH marked AS (
     SELECT *, (year - 4, obec_nazev, okres_id, kraj_id) IS DISTINCT FROM

@@ -38,19 +38,20 @@ def refetch_queue(spark: SparkSession, source: Source) -> DataFrame:
     latest page has fewer precincts counted than there are.
     """
     precincts, counted = (to_count(remove_white_space(turnout_cell(name))) for name in ("okrsky_celkem", "okrsky_zpr"))
-    progress = read_current_pages(spark, source).select("url", (counted < precincts).alias("is_unfinished"))
+    pages = read_current_pages(spark, source).select("url", "has_page", (counted < precincts).alias("is_unfinished"))
+    attempts = attempts_per_url(read_table(spark, source, "municipality_pages"))
     reason = (
         F.when(F.isnull("n_attempts"), "never_fetched")
-        .when(~F.col("has_page"), "failed")
+        .when(F.isnull("has_page"), "failed")
         .when(F.col("is_unfinished"), "count_unfinished")
     )
     return (
         yearly_links(read_links(spark, source))
         .select("url")
         .distinct()
-        .join(attempts_per_url(read_table(spark, source, "municipality_pages")), "url", "left")
-        .join(progress, "url", "left")
-        .select("url", reason.alias("reason"), F.coalesce("n_attempts", F.lit(0)).alias("n_attempts"), "last_status")
+        .join(attempts.select("url", "n_attempts", "last_status"), "url", "left")
+        .join(pages, "url", "left")
+        .select("url", reason.alias("reason"), F.zeroifnull("n_attempts").alias("n_attempts"), "last_status")
         .where(F.col("reason").isNotNull())
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import YEARS
-from ballotmill.operators.fetches import yearly_links
+from ballotmill.operators.fetches import YEARLY_LINKS_SQL, yearly_links
 from ballotmill.operators.joins import join_skewed
 from ballotmill.operators.reuse import materialize
 from ballotmill.sources import schemas
@@ -98,3 +98,8 @@ def _newest_links(rows: DataFrame) -> DataFrame:
 
 def _rejected(records: DataFrame) -> DataFrame:
     return records.dropna(subset="reason").select("file_name", "record_no", "record", "reason")
+
+
+YEARLY_LINK_EXPORT_SQL = f"""
+SELECT year, kraj_id, kraj_nazev, okres_id, okres_nazev, obec_id, obec_nazev, url FROM ({YEARLY_LINKS_SQL})
+"""

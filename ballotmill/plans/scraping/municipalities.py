@@ -22,9 +22,13 @@ from ballotmill.sources.tables import Source, read_table
 LINKED_PLACE = ("year", "kraj_id", "okres_id", "obec_id")
 
 
-def read_current_pages(spark: SparkSession, source: Source, scan_all_tables: bool = False) -> DataFrame:
-    """What the latest usable fetch of each municipality url says."""
+def read_current_pages(
+    spark: SparkSession, source: Source, links: DataFrame | None = None, scan_all_tables: bool = False
+) -> DataFrame:
+    """What the latest usable fetch of each municipality url says. With ``links``, only theirs are parsed."""
     pages = current_pages(read_table(spark, source, "municipality_pages"))
+    if links is not None:
+        pages = pages.join(links.select("url").distinct(), "url", "left_semi")
     return extraction.extract_municipality_pages(pages, scan_all_tables)
 
 
@@ -43,7 +47,7 @@ def municipality_scrape_turnout(
     ``years`` are replaced.
     """
     links = yearly_links(read_links(spark, source, links_csv), years)
-    linked = linked_pages(links, read_current_pages(spark, source), "numbers")
+    linked = linked_pages(links, read_current_pages(spark, source, links), "numbers")
     turnout = linked.where(extraction.has_turnout()).select(
         "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS)
     )
@@ -69,7 +73,7 @@ def municipality_scrape_party_results(
     page would; it is for reproducing files that were made that way.
     """
     links = yearly_links(read_links(spark, source, links_csv), years)
-    linked = linked_pages(links, read_current_pages(spark, source, scan_all_tables), "parties")
+    linked = linked_pages(links, read_current_pages(spark, source, links, scan_all_tables), "parties")
     observed = linked.select("year", *PLACE_COLUMNS, F.inline("parties"), F.lit(False).alias("is_filled"))
     filled = missing_pairs(linked.select("year", *PLACE_COLUMNS), observed, LINKED_PLACE, "party_name").withColumns(
         {"hlasy": F.lit("0"), "procenta": F.lit("0"), "is_filled": F.lit(True)}

@@ -13,10 +13,10 @@ from ballotmill.operators.reuse import materialize
 from ballotmill.plans.scraping.loading import linked_party_rows, load_results, load_summaries
 from ballotmill.plans.scraping.municipalities import read_current_pages
 from ballotmill.session import run_together
-from ballotmill.sources.folders import output_folder
+from ballotmill.sources.folders import SharedPath, output_folder
 from ballotmill.sources.link_lists import read_links
 from ballotmill.sources.sinks import overwrite
-from ballotmill.sources.tables import Source, as_declared, table_path
+from ballotmill.sources.tables import DATABASE_TABLES, Source, as_declared, table_path
 
 
 def pages_to_result_tables(
@@ -24,11 +24,14 @@ def pages_to_result_tables(
 ) -> DataFrame:
     """Write the eight result tables from the link list and the pages, with no party list to go by.
 
-    ``out`` then serves as the source of any report, or of ``database_table_transfer``. Party ids
-    number the distinct names in sorted order, so a misspelling is a party of its own. Pages have no
-    precincts, so ``okrsek`` is null. Returns the parties with their votes over all elections.
+    ``out``, which must not hold such tables yet, then serves as the source of any report or of
+    ``database_table_transfer``. Party ids number the distinct names in sorted order, so a misspelling
+    is a party of its own. Pages have no precincts, so ``okrsek`` is null. Returns the parties with
+    their votes over all elections.
     """
     folder = output_folder(spark, out, "pages_to_result_tables")
+    if any(SharedPath(spark, table_path(folder, table)).exists() for table in DATABASE_TABLES):
+        raise FileExistsError(f"{folder} already holds result tables; choose a new folder")
     links = read_links(spark, source, links_csv)
     pages = materialize(read_current_pages(spark, source).select("url", "has_page", "numbers", "parties"))
 

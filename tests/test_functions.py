@@ -147,6 +147,11 @@ def test_a_page_that_breaks_off_keeps_what_came_before(spark):
     assert evaluate(spark, lambda html: page_outline(html)["cells"], pages) == [["12"]] * 4 + [[], None]
 
 
+def test_an_impossible_entity_stays_as_it_is(spark):
+    entity = f"&#{'9' * 5000};"
+    assert evaluate(spark, lambda html: page_outline(html)["cells"], [f"<td>{entity}"]) == [[entity]]
+
+
 def test_any_tag_can_be_the_heading(spark):
     page = "<h3>b</h3><H1> a <i>&amp;</i> c</H1>"
     assert evaluate(spark, lambda html: page_outline(html, "h1")["headings"], [page]) == [["a & c"]]

@@ -57,6 +57,10 @@ def test_a_long_list_is_not_broadcast(spark):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_the_refetch_queue_reads_the_html_once(spark, awkward):
+    assert len(re.findall("ReadSchema.*html", plan_of(JOBS["refetch_queue"](spark, awkward), "formatted"))) == 1
+
+
 def test_a_top_list_is_trimmed_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS["party_strongholds"](spark, awkward)))
 

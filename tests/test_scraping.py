@@ -135,6 +135,8 @@ def test_the_chain_resumes_after_a_stop_and_starts_over_for_new_inputs(spark, tm
 
 
 def test_tables_built_from_pages_are_a_source_for_the_reports(spark, case, tmp_path):
+    with pytest.raises(FileExistsError):
+        result_tables.pages_to_result_tables(spark, case, out=case)
     result_tables.pages_to_result_tables(spark, case, out=str(tmp_path))
     assert_same_rows(
         regional_report(spark, str(tmp_path), region="cz0201"),

@@ -128,6 +128,17 @@ def test_a_transfer_that_changes_rows_fails(spark, awkward, monkeypatch):
         transfer.database_table_transfer(spark, awkward)
 
 
+def test_a_transfer_recovers_from_rows_that_a_retried_task_doubled(spark, awkward, monkeypatch):
+    write, doubled_once = Database.write, {"parties"}
+
+    def write_with_a_retry(database, rows, table):
+        write(database, rows.union(rows) if table in doubled_once else rows, table)
+        doubled_once.discard(table)
+
+    monkeypatch.setattr(Database, "write", write_with_a_retry)
+    assert_same_rows(transfer.database_table_transfer(spark, awkward), run_sql(awkward, transfer.COLUMN_PROFILES_SQL))
+
+
 def test_a_database_does_not_show_its_login():
     # The password is made up for this test.
     assert "hunter" not in repr(Database("jdbc:postgresql://db.example/x?password=hunter", {"password": "hunter"}))
