@@ -1,7 +1,7 @@
 """Joins that match null keys or withstand hot ones.
 
 Throughout the library, a broadcast hint goes only on a table that was counted or is bounded by
-construction. One that grows with the municipalities is left to Spark's own size threshold.
+construction. Any other is left to Spark's own size threshold.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ MAX_SHORT_LIST_ROWS = 50_000
 
 
 def is_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) -> bool:
-    """Whether there are few enough rows to broadcast. No task reads further than that number."""
-    return rows.offset(max_rows).isEmpty()
+    """Whether there are few enough rows to broadcast. Reading stops at the first partitions that have more."""
+    return not rows.select().offset(max_rows).take(1)
 
 
 def broadcast_if_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) -> DataFrame:

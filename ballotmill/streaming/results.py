@@ -78,7 +78,7 @@ def stream_corrected_totals(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            # The first batch is the whole backlog, and has nothing to replace.
+            # The first batch is usually the largest, and has nothing to replace.
             precincts.merge(batch, batch_id)
             totals.merge(precincts.read().withColumn("n_precincts", F.lit(1)), batch_id)
             return
