@@ -78,13 +78,18 @@ def join_skewed(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_SHORT_LIST_ROWS,
 ) -> DataFrame:
     """Like ``join_skewed``, but ``rows`` are not shuffled at all if ``lookup`` turns out to be short.
 
     ``lookup`` is counted first, so it should be materialised or cheap to read.
     """
-    if is_short(lookup):
+    if is_short(lookup, max_rows):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     return join_skewed(rows, lookup, keys, spread_by, how)
 

@@ -65,6 +65,11 @@ def running_min(value: Column) -> Ordered:
     return _running(value, F.min, F.least)
 
 
+def running_sum(value: Column) -> Ordered:
+    """The sum of a non-null ``value`` up to and including the row."""
+    return _running(value, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
+
+
 def previous(value: Column) -> Ordered:
     """``value`` in the row before; null for a group's first row."""
     return _adjacent(value, F.lag, F.max_by)

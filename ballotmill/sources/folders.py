@@ -3,7 +3,8 @@
 import logging
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,18 @@ def output_folder(spark: SparkSession, out: str | None, job: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, which is removed again when the ``with`` block ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    made = SharedPath(spark, folder)
+    made._files.mkdirs(made._path)
+    try:
+        yield folder
+    finally:
+        made._files.delete(made._path, True)
+
+
 class SharedPath:
     """A path on any file system that Spark can write to, for the little that jobs ask of it directly."""
 
