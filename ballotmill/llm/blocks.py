@@ -11,12 +11,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 21
 ROW_BYTES = 64
 MEMO_BYTES = 1 << 27
 MEMO_ENTRY_BYTES = 140
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a block at a time, unless the session sets a size of its own.
+
+    The default of 64 MB is held several times over outside the heap, where executors have least room.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 9 // 10)
+
 
 def blocks[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], column: str | None = None) -> Iterator[T]:
     """Cut arrays, or record batches by their ``column``, into about ``BLOCK_BYTES``. No value is split."""

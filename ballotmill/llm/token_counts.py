@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import Memo, Words, after, blocks, flat_bytes, is_among, totals
+from ballotmill.llm.blocks import Memo, Words, after, blocks, flat_bytes, is_among, totals, use_small_batches
 from ballotmill.llm.texts import WHITESPACE, text_or_empty
 
 CONTINUATION_MARK = "##"
@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     0; repeated rows and null ids are counted like any other. Nothing is shuffled, and only the automaton,
     whose size follows the vocabulary, is broadcast.
     """
+    use_small_batches(docs.sparkSession)
     automaton = docs.sparkSession.sparkContext.broadcast(PieceAutomaton(vocabulary))
 
     @F.arrow_udf("n_words bigint, n_tokens bigint, n_unknown bigint")
