@@ -5,10 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotmill.llm.decontamination import flag_contaminated
+from ballotmill.llm.jaccard_join import similar_groups
+from ballotmill.llm.language_id import identify_languages, train_language_model
 from ballotmill.llm.line_dedup import drop_common_lines
 from ballotmill.llm.mixing import plan_mix
+from ballotmill.llm.quality import judge_quality
 from ballotmill.llm.token_counts import count_tokens, read_vocabulary
 from ballotmill.llm.token_files import token_index, write_tokens
+from ballotmill.llm.toxicity import score_toxicity, train_toxicity_model
 from ballotmill.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.tables import read_as_stored, small_table
@@ -50,18 +55,49 @@ def publish_tokens(docs: DataFrame, out: str | None = None, tokenizer_dir: str |
     return token_index(docs.sparkSession, folder)
 
 
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles."""
+    return similar_groups(read_as_stored(spark, source, "documents"), n=3, threshold=0.9)
+
+
+def language_id(spark: SparkSession, source: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of every one."""
+    docs, held_out = read_as_stored(spark, source, "documents"), _in_fold(4, 2)
+    found = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def url_filter(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block the url of each page."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_as_stored(spark, source, "pages"), rules)
 
 
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Reject the documents that are short, repetitive, or outliers of their language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_as_stored(spark, source, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, word for word or edited."""
+    return flag_contaminated(read_as_stored(spark, source, "documents"), read_as_stored(spark, source, "benchmark"))
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Reweigh the sources at the corpus's own size, and give the words taken from each document."""
     mix = plan_mix(read_as_stored(spark, source, "documents"), SOURCE_WEIGHTS)
     return mix.documents.select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    docs, held_out = read_as_stored(spark, source, "documents"), _in_fold(3, 1)
+    model = train_toxicity_model(docs, read_as_stored(spark, source, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -96,3 +132,24 @@ SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'all
 FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+TEXT_STATISTICS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
+    FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+),
+repeated AS (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(len(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
