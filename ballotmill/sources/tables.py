@@ -1,16 +1,19 @@
 """The input tables, from a folder of Parquet tables or from a database."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache, partial, reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ballotmill.elections import YEARS
+from ballotmill.session import run_together
 from ballotmill.sources.database import Database
+from ballotmill.sources.folders import SharedPath
 from ballotmill.sources.schemas import schema_of
 
 Source = str | Database
@@ -32,24 +35,26 @@ def read_as_stored(spark: SparkSession, source: Source, table: str) -> DataFrame
     """A table with whatever columns and types it has."""
     if isinstance(source, Database):
         return source.read(spark, table)
-    return spark.read.parquet(table_path(source, table))
+    return spark.read.schema(stored_schema(spark, source, table)).parquet(table_path(source, table))
+
+
+def stored_schema(spark: SparkSession, folder: str, table: str) -> StructType:
+    """The columns in a table's files. Finding them takes a Spark job, so they are remembered until the files change."""
+    path = SharedPath(spark, table_path(folder, table))
+    return _inferred_schema(spark, folder, table, path.exists() and path.signature())
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """A table in its declared schema. Columns are matched by name, and an absent one is null."""
-    if isinstance(source, Database):
-        return as_declared(source.read(spark, table), table)
-    return spark.read.schema(schema_of(table)).parquet(table_path(source, table))
+    """A table in its declared schema, whatever types it is stored in. An absent column is null."""
+    return as_declared(read_as_stored(spark, source, table), table)
 
 
 def as_declared(rows: DataFrame, table: str) -> DataFrame:
     """``rows`` cast to the declared columns of ``table``, with null for those they lack."""
     present = {name.lower() for name in rows.columns}
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(schema_of(table))
-        ]
+    declared = (column.replace("`", "").split() for column in schema_of(table).split(", "))
+    return rows.selectExpr(
+        *(f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in declared)
     )
 
 
@@ -87,10 +92,21 @@ def read_regions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _read_yearly(spark: SparkSession, source: Source, family: str, years: Iterable[int]) -> DataFrame:
-    return stack(
-        read_table(spark, source, f"{family}_{year}").select(F.lit(year).alias("year"), "*")
-        for year in sorted(set(years))
-    )
+    def read(year: int) -> DataFrame:
+        return read_table(spark, source, f"{family}_{year}").selectExpr(f"{year:d} AS year", "*")
+
+    return stack(run_together(spark, *(partial(read, year) for year in sorted(set(years)))))
+
+
+@lru_cache(maxsize=256)
+def _inferred_schema(spark: SparkSession, folder: str, table: str, signature: object) -> StructType:
+    try:
+        return spark.read.parquet(table_path(folder, table)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder is there, but no file has been delivered yet.
+        return StructType.fromDDL(schema_of(table))
 
 
 def _yearly_sql(family: str) -> str:
