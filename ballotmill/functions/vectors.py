@@ -44,13 +44,3 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as vectors."""
     n_rows, length = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * length, matrix.ravel())
-
-
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between two blocks of vectors, by one matrix product."""
-    # Moving the origin among the vectors keeps small distances from drowning in rounding errors.
-    origin = others[0]
-    points, others = points - origin, others - origin
-    left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
-    right = np.column_stack([-2 * others, np.ones(len(others)), np.square(others).sum(axis=1)])
-    return left @ right.T

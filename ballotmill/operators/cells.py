@@ -1,6 +1,6 @@
 """Dividing vectors into cells of bounded size, so that near ones can meet in a task.
 
-Points have an ``id``, a ``vector`` and a ``cell``, which starts as the name of their group. A cell
+Points have an ``id``, a sparse ``vector`` and a ``cell``, which starts as the name of their group. A cell
 over capacity is split among pivots, each point going to the nearest, until none is. A search sends
 a visitor only to the cells whose border lies within its ``reach``; no other can hold a point that
 near. A group that fits its first cell is never split or copied.
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ballotmill.functions.vectors import squared_distances, to_matrix, to_vectors
+from ballotmill.functions.sparse import SPARSE_TYPE, Sparse
 from ballotmill.operators.joins import SALT, join_skewed, salt_hot_keys
-from ballotmill.operators.kmeans import refine
 from ballotmill.operators.reuse import materialize
 
 CELL_CAPACITY = 8192
@@ -81,18 +80,22 @@ def _choose_pivots(residents: DataFrame, crowded: DataFrame, capacity: int, seed
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("count")) < F.col("n_pivots") * _SAMPLE_PER_PIVOT
 
     def fit(sample: pa.Table) -> pa.Table:
-        cell, vectors = sample["cell"][0].as_py(), np.unique(to_matrix(sample["vector"]), axis=0)
-        start = np.random.default_rng(seed).permutation(vectors)[: sample["n_pivots"][0].as_py()]
-        pivots = refine(vectors, np.ones(len(vectors)), start, _PIVOT_ITERATIONS)
+        cell, vectors = sample["cell"][0].as_py(), Sparse.of(sample.sort_by("id")["vector"])
+        pivots = vectors.take(np.random.default_rng(seed).permutation(len(vectors))[: sample["n_pivots"][0].as_py()])
+        for _ in range(_PIVOT_ITERATIONS):
+            pivots = vectors.means(vectors.squared_distances(pivots).argmin(axis=1))
         children = [f"{cell}/{number}" for number in range(len(pivots))]
-        return pa.table({"cell": [cell] * len(pivots), "child": children, "vector": to_vectors(pivots)})
+        return pa.table({"cell": [cell] * len(pivots), "child": children, "vector": pivots.to_arrow()})
 
     samples = join_skewed(residents, crowded.withColumn("n_pivots", n_pivots), ["cell"], ["id"]).where(is_drawn)
-    return samples.groupBy("cell").applyInArrow(fit, "cell string, child string, vector array<double>")
+    distinct = samples.groupBy("cell", "n_pivots", "vector").agg(F.min("id").alias("id"))
+    return distinct.groupBy("cell").applyInArrow(fit, f"cell string, child string, vector {SPARSE_TYPE}")
 
 
 def _descend(visitors: DataFrame, pivots: DataFrame) -> DataFrame:
-    return _cogroup(visitors, pivots, _route, visitors.schema.toNullable())
+    schema = visitors.schema.toNullable()
+    columns = to_arrow_schema(schema)
+    return _cogroup(visitors, pivots, lambda block, hosts: _route(block, hosts).cast(columns), schema)
 
 
 def _route(visitors: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -100,12 +103,12 @@ def _route(visitors: pa.Table, pivots: pa.Table) -> pa.Table:
     if not len(visitors) or not len(pivots):
         return visitors
     pivots = pivots.sort_by("child")
-    centres = to_matrix(pivots["vector"])
-    distances = squared_distances(to_matrix(visitors["vector"]), centres)
+    centres = Sparse.of(pivots["vector"])
+    distances = Sparse.of(visitors["vector"]).squared_distances(centres)
     nearest = distances.argmin(axis=1)
 
     # The border between the nearest pivot n and a pivot p lies (|x-p|² - |x-n|²) / 2|p-n| away.
-    gaps = np.linalg.norm(centres[:, None] - centres, axis=2)[nearest]
+    gaps = np.sqrt(centres.squared_distances(centres) + _ROUNDING_SLACK)[nearest]
     excess = distances - distances.min(axis=1, keepdims=True)
     is_visited = excess <= 2 * gaps * visitors["reach"].to_numpy()[:, None] + _ROUNDING_SLACK
     is_visited[np.arange(len(nearest)), nearest] = True

@@ -1,151 +1,94 @@
-"""K-means clustering with many starts and few passes over the data.
+"""K-means clustering of sparse vectors.
 
-A single start often ends in a poor optimum, and every iteration over a large table is a full scan.
-So the starts run side by side in tasks, each on a bounded sample of its own (Bradley and Fayyad,
-1998). One pass scores them all on the whole table, and only the best is iterated there.
+MLlib finds a start on dense features of fixed length, seeded from all rows by k-means‖. Lloyd's iteration on the
+sparse vectors themselves then finishes, with the means in a table, so that their keys may be any number. Where the
+features lose nothing, that takes one pass.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ballotmill.functions.vectors import id_array, squared_distances, to_matrix
-from ballotmill.operators.moments import sum_arrays
-from ballotmill.operators.ranking import top_per_group
+from ballotmill.functions.vectors import id_array
+from ballotmill.operators.joins import join_lookup
 from ballotmill.operators.reuse import materialize
+from ballotmill.session import run_together
 
-_SAMPLES = 8
-_SAMPLE_SIZE = 1000
-_STARTS_PER_SAMPLE = 3
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 1000
 
+# Squared distances that differ by less than this are equal but for rounding.
+_ROUNDING = 1e-15
 
-class Cluster(NamedTuple):
-    """The number of a cluster's members and their mean vector."""
 
-    size: int
-    mean: np.ndarray
+def k_means(
+    points: DataFrame, k: int, seed: int, n_starts: int = 4, tolerance: float = 0.005
+) -> tuple[DataFrame, DataFrame]:
+    """Divide materialised ``points`` (``id``, ``vector``, ``features``) into ``k`` clusters, if as many differ.
 
-
-class _Step(NamedTuple):
-    """After one iteration: the clusters' means, the summed squared distance, and the part that moved."""
-
-    means: np.ndarray
-    error: float
-    moved: float
-
-
-def k_means(points: DataFrame, k: int, seed: int, tolerance: float = 0.005) -> tuple[DataFrame, list[Cluster]]:
-    """Divide materialised ``points`` (``id``, ``vector``) into at most ``k`` clusters.
-
-    Returns each ``id`` with its ``cluster`` and its ``distance`` to that cluster's mean, and the
-    clusters, which are numbered in the order of their smallest ids. Iteration stops when at most
-    ``tolerance`` of the points are nearer to another cluster's mean.
+    Returns each ``id`` with its ``cluster`` and its ``distance`` to that cluster's mean, and the means as
+    ``cluster``, ``size``, ``key`` and ``value``. Clusters are numbered in the order of their smallest ids.
+    Iteration ends when at most ``tolerance`` of the points are nearer to another cluster's mean.
     """
-    starts = _fit_samples(points, k, seed)
-    if not starts:
-        return points.select("id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")), []
-    centres, means = _iterate_best(points, starts, tolerance)
-
-    def assign(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        nearest = squared_distances(matrix, centres).argmin(axis=1)
-        distance = np.linalg.norm(matrix - means[nearest], axis=1)
-        return pa.StructArray.from_arrays([nearest, distance], ["centre", "distance"])
-
-    nearest = F.arrow_udf(assign, "centre bigint, distance double")("vector")
-    assigned = materialize(points.withColumn("nearest", nearest).select("id", "nearest.*"))
-    used = assigned.groupBy("centre").agg(F.min("id").alias("first_id"), F.count("*").alias("size")).collect()
-    used.sort(key=lambda cluster: cluster.first_id)
-    number = F.array_position(id_array(cluster.centre for cluster in used), F.col("centre")).cast("int") - 1
-    members = assigned.select("id", number.alias("cluster"), "distance")
-    return members, [Cluster(cluster.size, means[cluster.centre]) for cluster in used]
-
-
-def refine(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
-    """Move ``centres`` by Lloyd's iteration over a sample that one task holds."""
-    for _ in range(iterations):
-        members = np.eye(len(centres))[squared_distances(vectors, centres).argmin(axis=1)].T * weights
-        moved = _means(members @ vectors, members.sum(axis=1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _iterate_best(points: DataFrame, starts: list[np.ndarray], tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The centres by which the points are finally assigned, and the means of the clusters that gives."""
-    first_steps = _lloyd_pass(points, [(start, start) for start in starts])
-    best = np.argmin([step.error for step in first_steps])
-    centres, means = starts[best], first_steps[best].means
+    members = _best_start(points, k, seed, n_starts)
     for _ in range(_MAX_ITERATIONS):
-        (step,) = _lloyd_pass(points, [(centres, means)])
-        if step.moved <= tolerance:
-            break
-        centres, means = means, step.means
-    return centres, means
-
-
-def _fit_samples(points: DataFrame, k: int, seed: int) -> list[np.ndarray]:
-    """Converged centres of each start.
-
-    Samples are drawn from distinct vectors, weighted by their copies, so that a mass of equal points
-    cannot crowd the others out (priority sampling; Duffield, Lund and Thorup, 2007).
-    """
-    lot = (F.xxhash64(F.lit(seed), "sample", "id") / 2.0**64 + 0.5) / F.col("copies")
-    draws = (
-        points.groupBy("vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(_SAMPLES))))
-        .withColumn("lot", lot)
-    )
-
-    def fit(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("position")
-        vectors, random = to_matrix(sample["vector"]), np.random.default_rng([abs(seed), sample["sample"][0].as_py()])
-        least_weight = 1 / sample["lot"][-1].as_py() if len(sample) == _SAMPLE_SIZE else 1.0
-        weights = sample["copies"].to_numpy().clip(min=least_weight)
-        starts = (_spread_out(vectors, weights, k, random) for _ in range(_STARTS_PER_SAMPLE))
-        return pa.table({"centres": [refine(vectors, weights, start, _MAX_ITERATIONS).tolist() for start in starts]})
-
-    samples = top_per_group(draws, ["sample"], ["lot", "id"], _SAMPLE_SIZE)
-    fitted = samples.groupBy("sample").applyInArrow(fit, "centres array<array<double>>")
-    return [np.array(centres) for (centres,) in sorted(fitted.collect())]
-
-
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct vectors, drawn by the k-means++ rule."""
-    chosen, gaps = [], np.ones(len(vectors))
-    while len(chosen) < k and gaps.any():
-        chosen.append(random.choice(vectors, p=gaps * weights / (gaps @ weights)))
-        gaps = np.min([np.square(vectors - centre).sum(axis=1) for centre in chosen], axis=0)
-    return np.array(chosen)
-
-
-def _lloyd_pass(points: DataFrame, candidates: list[tuple[np.ndarray, np.ndarray]]) -> list[_Step]:
-    """For each pair of earlier and current centres, one iteration over the whole table."""
-
-    def cluster_sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        vectors = to_matrix(batch["vector"])
-        for number, (earlier, current) in enumerate(candidates):
-            distances = squared_distances(vectors, current)
-            nearest = distances.argmin(axis=1)
-            before = nearest if earlier is current else squared_distances(vectors, earlier).argmin(axis=1)
-            measures = np.column_stack([np.ones(len(vectors)), distances.min(axis=1), nearest != before, vectors])
-            yield number, np.eye(len(current))[nearest].T @ measures
-
-    sums, steps = sum_arrays(points.select("vector"), cluster_sums), []
-    for number, (_, current) in enumerate(candidates):
-        clusters = sums[number].reshape(len(current), -1)
-        sizes, errors, moved = clusters[:, :3].T
-        steps.append(_Step(_means(clusters[:, 3:], sizes, current), errors.sum(), moved.sum() / sizes.sum()))
-    return steps
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each cluster's mean; an empty one keeps its centre."""
-    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        members = _renumbered(members)
+        means = materialize(_means(members))
+        clusters = means.groupBy("cluster").agg(F.count("*"), F.sum(F.col("value") ** 2)).orderBy("cluster").collect()
+        measured = materialize(members.join(_squared_distances(members, means, clusters), "id"))
+
+        own, least = F.get("squares", "cluster"), F.array_min("squares")
+        is_misplaced = own > least + _ROUNDING
+        farthest = F.max(F.when(own > _ROUNDING, F.struct(own, "id")))["id"]
+        moved, outlier = measured.agg(F.zeroifnull(F.avg(is_misplaced.cast("int"))), farthest).first()
+        chosen = F.when(is_misplaced, F.array_position("squares", least) - 1).otherwise(F.col("cluster"))
+        if len(clusters) < k and outlier is not None:
+            chosen = F.when(F.col("id") == outlier, len(clusters)).otherwise(chosen)
+        elif moved <= tolerance:
+            return measured.select("id", "cluster", F.sqrt(own).alias("distance")), _with_zeros(means, len(clusters))
+        members = measured.select("id", "vector", chosen.alias("cluster"))
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _best_start(points: DataFrame, k: int, seed: int, n_starts: int) -> DataFrame:
+    if k == 1 or points.isEmpty():
+        return points.select("id", "vector", F.lit(0).alias("cluster"))
+    dense = points.withColumn("features", array_to_vector("features"))
+    seeds = range(seed * n_starts, (seed + 1) * n_starts)
+    starts = [KMeans(k=k, seed=own_seed, maxIter=100, predictionCol="cluster") for own_seed in seeds]
+    fitted = run_together(points.sparkSession, *(partial(start.fit, dense) for start in starts))
+    return min(fitted, key=lambda model: model.summary.trainingCost).transform(dense).select("id", "vector", "cluster")
+
+
+def _renumbered(members: DataFrame) -> DataFrame:
+    used = sorted(members.groupBy("cluster").agg(F.min("id")).collect(), key=lambda row: row[1])
+    number = F.array_position(id_array(row.cluster for row in used), F.col("cluster").cast("bigint")) - 1
+    return members.withColumn("cluster", number.cast("int"))
+
+
+def _means(members: DataFrame) -> DataFrame:
+    sizes = F.broadcast(members.groupBy("cluster").agg(F.count("*").alias("size")))
+    sums = members.select("cluster", F.inline("vector")).groupBy("cluster", "key").agg(F.sum("value").alias("sum"))
+    return sums.join(sizes, "cluster").select("cluster", "size", "key", (F.col("sum") / F.col("size")).alias("value"))
+
+
+def _with_zeros(means: DataFrame, n_clusters: int) -> DataFrame:
+    """The means with a row for every key, also where a cluster has nothing under it."""
+    clusters = F.explode(F.lit(list(range(n_clusters))).cast("array<int>"))
+    grid = means.select("key").distinct().withColumn("cluster", clusters)
+    sized = grid.join(F.broadcast(means.select("cluster", "size").distinct()), "cluster")
+    return sized.join(means, ["cluster", "size", "key"], "left").fillna({"value": 0.0})
+
+
+def _squared_distances(members: DataFrame, means: DataFrame, clusters: list[Row]) -> DataFrame:
+    """To each mean: the differences under a point's own keys, plus the mean's squares under the others."""
+    by_key = means.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("cluster", "value"))).alias("means"))
+    squares = []
+    for cluster, n_keys, whole in clusters:
+        mean = F.try_element_at("means", F.lit(cluster))
+        elsewhere = F.when(F.count(mean) < n_keys, whole - F.zeroifnull(F.sum(mean * mean)))
+        squares.append(F.sum((F.col("value") - F.zeroifnull(mean)) ** 2) + F.greatest(elsewhere, F.lit(0.0)))
+    entries = join_lookup(members.select("id", F.inline("vector")), by_key, ["key"], ["id"])
+    return entries.groupBy("id").agg(F.array(squares).cast("array<double>").alias("squares"))

@@ -1,4 +1,4 @@
-"""Sums and cross products of a vector column, from which linear models and components follow.
+"""Sums and cross products of a vector column, from which linear models follow.
 
 One pass reduces any number of rows to a matrix whose size depends on the vector's length alone.
 """
@@ -46,11 +46,6 @@ class Moments:
         return self.mean_products - np.outer(self.mean, self.mean)
 
 
-def moments(rows: DataFrame, vector: Column, weight: Column | None = None) -> Moments | None:
-    """The moments of all rows, or None if there are none."""
-    return moments_by(rows, F.lit(0), vector, weight).get(0)
-
-
 def moments_by(rows: DataFrame, label: Column, vector: Column, weight: Column | None = None) -> dict[int, Moments]:
     """The moments under each value of ``label``, an integer with a few values, such as a fold."""
     weight = F.lit(1.0) if weight is None else weight.cast("double")

@@ -1,6 +1,6 @@
 """Nearest neighbours and chains of near points, within groups of any size.
 
-Points have a unique ``id``, a ``vector`` and the name of their group in ``cell``. Distances are
+Points have a unique ``id``, a sparse ``vector`` and the name of their group in ``cell``. Distances are
 Euclidean and are compared after rounding, so that equal ones tie whatever the order of summation.
 Pairs exist only as blocks of a matrix inside a task; a task emits a few rows per point.
 """
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotmill.functions.vectors import squared_distances, to_matrix
+from ballotmill.functions.sparse import Sparse
 from ballotmill.operators.cells import CELL_CAPACITY, Cells
 from ballotmill.operators.components import connected_components, merge_labels, relabel
 from ballotmill.operators.joins import join_skewed
@@ -26,7 +26,7 @@ DECIMALS = 9
 _MARGIN = 1e-7
 _NO_RADIUS = 1e100
 _FIRST_REACH = 0.05
-_BLOCK_ENTRIES = 1 << 18
+_BLOCK_ENTRIES = 1 << 22
 _PEERS = "id bigint, cell string, peer_id bigint, distance double, rounded double"
 
 
@@ -93,21 +93,21 @@ def _outside_the_largest(members: DataFrame) -> DataFrame:
     return join_skewed(members, largest.select("component"), ["component"], ["id"], "left_anti").drop("component")
 
 
-def _distance_blocks(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The squared distances in blocks that fit the processor's cache, each with its first row's number."""
+def _distance_blocks(points: Sparse, others: Sparse) -> Iterator[tuple[int, np.ndarray]]:
+    """The squared distances in blocks of bounded size, each with its first row's number."""
     step = max(64, _BLOCK_ENTRIES // len(others))
     for start in range(0, len(points), step):
-        yield start, squared_distances(points[start : start + step], others)
+        yield start, points.take(np.arange(start, min(start + step, len(points)))).squared_distances(others)
 
 
 def _nearest_in_cell(k: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """Each visitor's up to ``k`` nearest residents within its radius, decided by exact distances."""
     ids, peer_ids = visitors["id"].to_numpy(), residents["id"].to_numpy()
-    points, peers = to_matrix(visitors["vector"]), to_matrix(residents["vector"])
+    points, peers = Sparse.of(visitors["vector"]), Sparse.of(residents["vector"])
     pairs = np.hstack(list(_shortlists(points, visitors["radius"].to_numpy(), peers, k + 1)))
     point, peer = pairs[:, ids[pairs[0]] != peer_ids[pairs[1]]]
 
-    distance = np.linalg.norm(points[point] - peers[peer], axis=1)
+    distance = points.take(point).pair_distances(peers.take(peer))
     rounded = distance.round(DECIMALS)
     place_in_list = np.arange(len(point)) - np.searchsorted(point, point)
     best = np.lexsort([peer_ids[peer], rounded, point])[place_in_list < k]
@@ -115,7 +115,7 @@ def _nearest_in_cell(k: int, visitors: pa.Table, residents: pa.Table) -> pa.Tabl
     return pa.table(columns, ["id", "cell", "peer_id", "distance", "rounded"]).take(best)
 
 
-def _shortlists(points: np.ndarray, radii: np.ndarray, peers: np.ndarray, size: int) -> Iterator[list[np.ndarray]]:
+def _shortlists(points: Sparse, radii: np.ndarray, peers: Sparse, size: int) -> Iterator[list[np.ndarray]]:
     """Positions of each point and the peers that may be among its ``size`` nearest within its radius."""
     for start, squared in _distance_blocks(points, peers):
         is_near = squared <= np.square(radii[start : start + len(squared), None])
@@ -132,7 +132,7 @@ def _components_in_cell(limit: float, visitors: pa.Table, residents: pa.Table) -
     ids, nodes = np.unique(np.append(visitors["id"].to_numpy(), residents["id"].to_numpy()), return_inverse=True)
     visiting, resident = np.split(nodes, [len(visitors)])
     labels = np.arange(len(ids))
-    for start, squared in _distance_blocks(to_matrix(visitors["vector"]), to_matrix(residents["vector"])):
+    for start, squared in _distance_blocks(Sparse.of(visitors["vector"]), Sparse.of(residents["vector"])):
         block = visiting[start : start + len(squared)]
         is_new_link = (squared < max(limit, _MARGIN) ** 2) & (labels[block, None] != labels[resident])
         a, b = np.divmod(np.flatnonzero(is_new_link), len(resident))

@@ -1,77 +1,105 @@
-"""Vote profiles: a place's shares as a vector with one position per party."""
+"""Vote profiles: a place's shares as a sparse vector whose keys are party ids.
+
+Result rows may name any number of parties, so nothing here lists them all. Jobs with an exact result work on the
+sparse vectors. Models whose features are a matter of choice fold them into the fixed slots of a ``Ballot``.
+"""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.operators.votes import sum_votes, with_vote_counts
-
-Ballots = Mapping[int, list[int]]
+from ballotmill.functions.vectors import id_array, position_of_largest, vector_sum
+from ballotmill.operators.ranking import top_per_group
+from ballotmill.operators.votes import sum_votes
 
-# Models hold a party-by-party matrix, so they are for ballots of ordinary length.
-MAX_YEARLY_PARTIES = 1000
+OWN_SLOTS = 64
 
 _HALF_RELIABLE_VOTES = 100
 
 
-def ballots(results: DataFrame) -> Ballots:
-    """Per year, the sorted ids of the parties that won votes; empty for any other year."""
-    standing = sum_votes(results, ["year"]).where(F.col("hlasy") > 0).select("year", "strana_id")
-    rows = standing.orderBy("year", "strana_id").take(MAX_YEARLY_PARTIES + 1)
-    if len(rows) > MAX_YEARLY_PARTIES:
-        raise ValueError(f"the results name over {MAX_YEARLY_PARTIES} parties; check that strana_id is a party id")
-    parties = defaultdict(list)
-    for year, party in rows:
-        parties[year].append(party)
-    return parties
+@dataclass(frozen=True)
+class Ballot:
+    """The slots of a model's vectors: one for each ``named`` party, in id order, and a last one for any others."""
 
+    named: list[int]
+    has_others: bool
 
-def tallies(results: DataFrame, year: int, keys: Sequence[str], parties: Sequence[int]) -> DataFrame:
-    """Per key with any votes that year: their ``total``, and ``votes`` in the order of ``parties``."""
-    sums = ", ".join(f"sum(if(strana_id = {int(party)}L, hlasy, 0))" for party in parties)
-    return (
-        with_vote_counts(results)
-        .where(F.col("year") == year)
-        .withColumn("hlasy", F.zeroifnull("hlasy"))
-        .groupBy(*keys)
-        .agg(F.sum("hlasy").alias("total"), F.expr(f"array({sums})").cast("array<double>").alias("votes"))
-        .where(F.col("total") > 0)
-    )
+    def __len__(self) -> int:
+        return len(self.named) + self.has_others
+
+    def slot(self, party: Column) -> Column:
+        """The position of a party."""
+        own = F.nullifzero(F.array_position(id_array(self.named), party)) - 1
+        return F.coalesce(own, F.lit(len(self.named))).cast("int")
+
+    def others(self, profile: Column) -> Column:
+        """The entries of a profile that share the last slot."""
+        return F.filter(profile, lambda entry: ~F.array_contains(id_array(self.named), entry["key"]))
+
+    def fold(self, profile: Column) -> Column:
+        """A profile as a dense vector; null for null."""
+
+        def named_values(values: Column) -> Column:
+            return F.transform(id_array(self.named), lambda party: F.zeroifnull(F.try_element_at(values, party)))
+
+        # Passing the map through a list of one builds it once, and not once per party.
+        named = F.transform(F.array(F.map_from_entries(profile)), named_values)[0]
+        pooled = F.array_append(named, vector_sum(self.others(profile)["value"]))
+        return F.when(profile.isNotNull(), pooled if self.has_others else named)
 
 
-def tallied_shares() -> Column:
-    """The ``votes`` of a tally as shares of its ``total``."""
-    return F.transform("votes", lambda votes: votes / F.col("total"))
+def standing_parties(results: DataFrame) -> DataFrame:
+    """``year``, ``strana_id`` and ``hlasy`` of every party that won votes."""
+    return sum_votes(results, ["year"]).where(F.col("hlasy") > 0)
 
 
-def profiles(results: DataFrame, year: int, keys: Sequence[str], parties: Sequence[int]) -> DataFrame:
-    """Like ``tallies``, with ``shares`` in place of votes."""
-    return tallies(results, year, keys, parties).select(*keys, "total", tallied_shares().alias("shares"))
+def ballots(results: DataFrame, years: Sequence[int], own_slots: int = OWN_SLOTS) -> dict[int, Ballot]:
+    """Per year, a ballot that names the ``own_slots`` parties with the most votes."""
+    rows = top_per_group(standing_parties(results), ["year"], [F.desc("hlasy"), "strana_id"], own_slots + 1).collect()
+    rows.sort(key=lambda row: row.position)
+    largest = {year: [row.strana_id for row in rows if row.year == year] for year in years}
+    return {year: Ballot(sorted(ids[:own_slots]), len(ids) > own_slots) for year, ids in largest.items()}
 
 
-def profiles_by_year(
-    results: DataFrame, years: Sequence[int], keys: Sequence[str], parties: Ballots, how: str
-) -> DataFrame:
+def profiles(results: DataFrame, year: int, keys: Sequence[str]) -> DataFrame:
+    """Per key with any votes that year: their ``total``, and the parties' ``shares`` of it as a sparse vector."""
+
+    def share(votes: Column) -> Column:
+        return F.struct(votes["strana_id"].alias("key"), (votes["hlasy"] / F.col("total")).alias("value"))
+
+    return (
+        sum_votes(results.where(F.col("year") == year), keys)
+        .where(F.col("hlasy") > 0)
+        .groupBy(*keys)
+        .agg(F.sum("hlasy").alias("total"), F.sort_array(F.collect_list(F.struct("strana_id", "hlasy"))).alias("votes"))
+        .select(*keys, "total", F.transform("votes", share).alias("shares"))
+    )
+
+
+def profiles_by_year(results: DataFrame, years: Sequence[int], keys: Sequence[str], how: str) -> DataFrame:
     """``total_<year>`` and ``shares_<year>`` side by side: the first year joined ``how`` to the others.
 
-    Each year is grouped by ``keys`` alone, so the joins reuse that partitioning.
+    Each year is last grouped by ``keys`` alone, so the joins reuse that partitioning.
     """
-    first, *others = (
-        profiles(results, year, keys, parties[year]).toDF(*keys, f"total_{year}", f"shares_{year}") for year in years
-    )
+    first, *others = (profiles(results, year, keys).toDF(*keys, f"total_{year}", f"shares_{year}") for year in years)
     for other in others:
         first = first.join(other, list(keys), how)
     return first
 
 
-def history_features(years: Sequence[int], parties: Ballots) -> Column:
+def leading_party(profile: Column) -> Column:
+    """The party with the largest share in a profile; the smallest id if several tie."""
+    return F.get(profile["key"], position_of_largest(profile["value"]))
+
+
+def history_features(years: Sequence[int], parties: Mapping[int, Ballot]) -> Column:
     """The shares of ``years`` as one vector. A year without votes gives zeros and raises a flag."""
     parts = []
     for year in years:
         shares, zeros = F.col(f"shares_{year}"), F.array_repeat(F.lit(0.0), len(parties[year]))
-        parts += [F.coalesce(shares, zeros), F.array(shares.isNull().cast("double"))]
+        parts += [F.coalesce(parties[year].fold(shares), zeros), F.array(shares.isNull().cast("double"))]
     return F.concat(*parts)
 
 

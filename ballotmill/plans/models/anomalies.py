@@ -9,14 +9,14 @@ from ballotmill.operators.joins import join_skewed
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.places import municipality_places
 from ballotmill.operators.profiles import (
-    Ballots,
+    Ballot,
     ballots,
     history_features,
+    leading_party,
+    profiles,
     profiles_by_year,
     reliability,
     size_feature,
-    tallied_shares,
-    tallies,
 )
 from ballotmill.operators.regression import held_out_predictions
 from ballotmill.operators.reuse import materialize
@@ -38,28 +38,31 @@ def precinct_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     furthest from its expected share, and the first to check by hand.
     """
     results = in_precincts(read_results(spark, source))
-    parties = ballots(results)
+    parties = ballots(results, YEARS)
     districts = municipality_places(read_summaries(spark, source, [LATEST_YEAR])).select("obec_id", "okres_id")
     misfits = materialize(_misfits(_with_expected_shares(results, districts, parties), parties[LATEST_YEAR]))
     scored = misfits.withColumn("score", F.zeroifnull(F.try_divide("misfit", _usual_misfit(misfits)))).drop("misfit")
     return with_ordered(scored, [], [-F.col("score"), *_PRECINCT], position=position())
 
 
-def _with_expected_shares(results: DataFrame, districts: DataFrame, parties: Ballots) -> DataFrame:
+def _with_expected_shares(results: DataFrame, districts: DataFrame, parties: dict[int, Ballot]) -> DataFrame:
     """Each precinct's ``total``, its observed shares as ``targets``, and the ``expected`` ones."""
     latest, earlier_years, total = parties[LATEST_YEAR], YEARS[:-1], F.col("total")
-    precincts = _with_neighbours(materialize(tallies(results, LATEST_YEAR, _PRECINCT, latest)), districts, len(latest))
-    history = profiles_by_year(results, earlier_years, _PRECINCT, parties, "full")
+    shares = F.col("shares")
+    precincts = materialize(profiles(results, LATEST_YEAR, _PRECINCT).withColumn("targets", latest.fold(shares)))
+    votes = F.transform("targets", lambda share: F.rint(share * total))
+    precincts = _with_neighbours(precincts.withColumn("votes", votes), districts, len(latest))
+    history = profiles_by_year(results, earlier_years, _PRECINCT, "full")
     features = F.concat(history_features(earlier_years, parties), "neighbours", F.array(size_feature(total)))
     examples = precincts.join(history, _PRECINCT, "left").select(
-        *_PRECINCT, total, features.alias("features"), tallied_shares().alias("targets")
+        *_PRECINCT, total, features.alias("features"), "targets", leading_party(latest.others(shares)).alias("other")
     )
     predicted = held_out_predictions(materialize(examples), _PRECINCT, len(latest), reliability(total))
     return predicted.withColumn("expected", as_shares(F.col("prediction")))
 
 
-def _misfits(precincts: DataFrame, parties: list[int]) -> DataFrame:
-    """Each precinct's whole ``misfit``, and the party that adds most to it."""
+def _misfits(precincts: DataFrame, ballot: Ballot) -> DataFrame:
+    """Each precinct's whole ``misfit``, and the party that adds most to it. Its largest stands for the others."""
     gaps = F.zip_with("targets", "expected", lambda observed, expected: (F.sqrt(observed) - F.sqrt(expected)) ** 2)
     return (
         precincts.withColumn("gaps", gaps)
@@ -67,7 +70,7 @@ def _misfits(precincts: DataFrame, parties: list[int]) -> DataFrame:
         .select(
             *_PRECINCT,
             F.col("total").alias("hlasy"),
-            F.get(id_array(parties), "party_no").alias("strana_id"),
+            F.coalesce(F.get(id_array(ballot.named), "party_no"), "other").alias("strana_id"),
             F.get("targets", "party_no").alias("observed_share"),
             F.get("expected", "party_no").alias("expected_share"),
             vector_sum(F.col("gaps")).alias("misfit"),

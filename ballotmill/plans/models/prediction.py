@@ -5,15 +5,26 @@ these jobs write beside their baselines are honest held-out errors.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, PREVIOUS_YEAR, YEARS
-from ballotmill.functions.vectors import as_shares, id_array, position_of_largest
+from ballotmill.functions.vectors import as_shares, id_array
+from ballotmill.operators.joins import broadcast_if_short, join_few_keys
 from ballotmill.operators.places import municipality_turnout
-from ballotmill.operators.profiles import ballots, history_features, profiles_by_year, reliability, size_feature
+from ballotmill.operators.profiles import (
+    Ballot,
+    ballots,
+    history_features,
+    leading_party,
+    profiles_by_year,
+    reliability,
+    size_feature,
+    standing_parties,
+)
 from ballotmill.operators.regression import LinearModel, held_out_predictions
 from ballotmill.operators.reuse import materialize
 from ballotmill.sources.folders import output_folder
@@ -67,12 +78,15 @@ def winner_prediction(spark: SparkSession, source: Source, *, out: str | None =
     ``confidence`` is the probability that its lead survives the model's usual errors.
     ``winner_prediction_accuracy`` gets the accuracy, beside that of always naming the commonest winner.
     """
-    parties, rows = _predict_shares(spark, source, _leader_and_confidence)
+    results = read_results(spark, source)
+    parties = ballots(results, YEARS)
+    named = parties[LATEST_YEAR].named
+    rows = _predict_shares(results, parties, partial(_leader_and_confidence, len(named)))
     predictions = materialize(
         rows.dropna(subset="targets").select(
             "obec_id",
-            F.get(parties, position_of_largest(F.col("targets"))).alias("winner_id"),
-            F.get(parties, F.get("prediction", 0).cast("int")).alias("predicted_id"),
+            leading_party(F.col("observed")).alias("winner_id"),
+            F.get(id_array(named), F.get("prediction", 0).cast("int")).alias("predicted_id"),
             F.get("prediction", 1).alias("confidence"),
         )
     )
@@ -94,15 +108,25 @@ def missing_share_imputation(spark: SparkSession, source: Source, *, out: str |
 
     Where results are missing, ``observed_share`` is null and ``imputed_share`` is a better fill than
     zeros. ``imputation_error`` gets the mean squared error on the others, beside that of giving each
-    party its mean share.
+    party its mean share. The smallest parties of a very long ballot are predicted together and share alike.
     """
-    parties, rows = _predict_shares(spark, source, LinearModel.predict)
-    imputed = materialize(rows.select("obec_id", "targets", as_shares(F.col("prediction")).alias("imputed")))
-    shares = imputed.select("*", F.posexplode(parties).alias("party_no", "strana_id")).select(
+    results = read_results(spark, source)
+    parties = ballots(results, YEARS)
+    ballot, latest = parties[LATEST_YEAR], materialize(standing_parties(results.where(F.col("year") == LATEST_YEAR)))
+    n_sharing = F.when(F.col("slot") < len(ballot.named), 1).otherwise(latest.count() - len(ballot.named))
+    slots = broadcast_if_short(latest.withColumn("slot", ballot.slot(F.col("strana_id"))))
+    imputed = _predict_shares(results, parties, LinearModel.predict).select(
+        F.lit(LATEST_YEAR).alias("year"),
+        "obec_id",
+        F.map_from_entries("observed").alias("observed"),
+        as_shares(F.col("prediction")).alias("imputed"),
+    )
+    observed = F.when(F.col("observed").isNotNull(), F.zeroifnull(F.try_element_at("observed", "strana_id")))
+    shares = join_few_keys(materialize(imputed), slots, ["year"], ["obec_id"]).select(
         "obec_id",
         "strana_id",
-        F.get("targets", "party_no").alias("observed_share"),
-        F.get("imputed", "party_no").alias("imputed_share"),
+        observed.alias("observed_share"),
+        (F.get("imputed", "slot") / n_sharing).alias("imputed_share"),
     )
     errors = (
         shares.dropna(subset="observed_share")
@@ -123,26 +147,24 @@ def missing_share_imputation(spark: SparkSession, source: Source, *, out: str |
 
 
 def _predict_shares(
-    spark: SparkSession, source: Source, output: Callable[[LinearModel, np.ndarray], np.ndarray]
-) -> tuple[Column, DataFrame]:
-    """The latest ballot, and per municipality its shares there as ``targets`` with a ``prediction``."""
-    results = read_results(spark, source)
-    parties = ballots(results)
+    results: DataFrame, parties: dict[int, Ballot], output: Callable[[LinearModel, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Per municipality, its ``observed`` latest profile and a ``prediction`` for the slots of that ballot."""
+    latest, observed = parties[LATEST_YEAR], F.col(f"shares_{LATEST_YEAR}")
     years = [PREVIOUS_YEAR, *(year for year in YEARS if year != PREVIOUS_YEAR)]
     total = F.col(f"total_{PREVIOUS_YEAR}")
-    examples = profiles_by_year(results, years, ["obec_id"], parties, "left").select(
+    examples = profiles_by_year(results, years, ["obec_id"], "left").select(
         "obec_id",
         F.array_append(history_features(_EARLIER_YEARS, parties), size_feature(total)).alias("features"),
-        F.col(f"shares_{LATEST_YEAR}").alias("targets"),
+        observed.alias("observed"),
+        latest.fold(observed).alias("targets"),
         reliability(F.least(total, f"total_{LATEST_YEAR}")).alias("weight"),
     )
-    latest = parties[LATEST_YEAR]
-    predicted = held_out_predictions(materialize(examples), ["obec_id"], len(latest), F.col("weight"), output)
-    return id_array(latest), predicted
+    return held_out_predictions(materialize(examples), ["obec_id"], len(latest), F.col("weight"), output)
 
 
-def _leader_and_confidence(model: LinearModel, features: np.ndarray) -> np.ndarray:
-    shares, errors = model.predict(features), model.error_covariance
+def _leader_and_confidence(n_named: int, model: LinearModel, features: np.ndarray) -> np.ndarray:
+    shares, errors = model.predict(features)[:, :n_named], model.error_covariance[:n_named, :n_named]
     leader = shares.argmax(axis=1)
     lead_variances = errors.diagonal()[leader, None] + errors.diagonal() - 2 * errors[leader]
     leads = (shares.max(axis=1, keepdims=True) - shares) / np.sqrt(lead_variances.clip(min=1e-12))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ballotmill.elections import LATEST_YEAR, PREVIOUS_YEAR
 from ballotmill.functions.numbers import share_within
 from ballotmill.operators.moments import moments_by
-from ballotmill.operators.profiles import ballots, profiles_by_year
+from ballotmill.operators.profiles import Ballot, ballots, profiles_by_year
 from ballotmill.operators.regression import fit_ridge
 from ballotmill.operators.votes import counted_rows, in_precincts
 from ballotmill.sources.tables import Source, read_results, small_table
@@ -23,40 +23,43 @@ def count_night_projection(spark: SparkSession, source: Source, *, until: dateti
 
     Villages report first, so the early shares mislead. A regression learns from the reported
     precincts how their previous result turned into this one, and is applied to the previous result
-    of the whole country. Later rows only give ``final_share``, for comparison.
+    of the whole country. Later rows only give ``final_share``, for comparison. The smallest parties of a
+    very long ballot are projected together, and share that projection as they do their early votes.
     """
     results = in_precincts(read_results(spark, source, [PREVIOUS_YEAR, LATEST_YEAR]))
     is_latest, is_early = F.col("year") == LATEST_YEAR, F.col("reported_at") <= F.lit(until)
-    projected = _project_shares(results.where(~is_latest | is_early))
+    known = results.where(~is_latest | is_early)
+    parties = ballots(known, [PREVIOUS_YEAR, LATEST_YEAR])
+    projected = small_table(spark, enumerate(_project_shares(known, parties)), "slot int, projected double")
     return (
         counted_rows(results.where(is_latest))
         .groupBy("year", "strana_id")
         .agg(F.sum(F.when(is_early, F.col("hlasy"))).alias("early"), F.sum("hlasy").alias("final"))
         .withColumns({"early_share": share_within("early", "year"), "final_share": share_within("final", "year")})
         .where(F.col("early") > 0)
-        .join(small_table(spark, projected, "strana_id bigint, projected double"), "strana_id", "left")
-        .withColumn("projected_share", F.coalesce("projected", "early_share"))
+        .withColumn("slot", parties[LATEST_YEAR].slot(F.col("strana_id")))
+        .join(projected, "slot", "left")
+        .withColumn("projected_share", F.coalesce(F.col("projected") * share_within("early", "slot"), "early_share"))
         .select("strana_id", "early_share", "final_share", "projected_share")
     )
 
 
-def _project_shares(known: DataFrame) -> list[tuple[int, float]]:
-    """Each party's projected share; none if no reported precinct has a previous result."""
-    parties = ballots(known)
+def _project_shares(known: DataFrame, parties: dict[int, Ballot]) -> list[float]:
+    """The projected share of each slot of the latest ballot; none if no reported precinct has a previous result."""
     before, so_far = F.col(f"total_{PREVIOUS_YEAR}"), F.col(f"total_{LATEST_YEAR}")
-    shares_before, shares_now = F.col(f"shares_{PREVIOUS_YEAR}"), F.col(f"shares_{LATEST_YEAR}")
+    shares_before, shares_now = (ballot.fold(F.col(f"shares_{year}")) for year, ballot in sorted(parties.items()))
 
     # A total far from the previous one means a partial or doubled report, which teaches little.
     trust = F.least(before, so_far) * (F.least(before, so_far) / F.greatest(before, so_far)) ** 2
     roles = F.array(
         _role(_REPORTED, F.concat(shares_before, shares_now), trust), _role(_EVERYWHERE, shares_before, before)
     )
-    precincts = profiles_by_year(known, [PREVIOUS_YEAR, LATEST_YEAR], ["obec_id", "okrsek"], parties, "left")
+    precincts = profiles_by_year(known, [PREVIOUS_YEAR, LATEST_YEAR], ["obec_id", "okrsek"], "left")
     spreads = moments_by(precincts.select(F.inline(roles)).dropna(), F.col("role"), F.col("vector"), F.col("weight"))
     if _REPORTED not in spreads:
         return []
     shares = fit_ridge(spreads[_REPORTED], len(parties[LATEST_YEAR])).predict(spreads[_EVERYWHERE].mean).clip(min=0)
-    return list(zip(parties[LATEST_YEAR], shares / shares.sum()))
+    return list(shares / shares.sum())
 
 
 def _role(role: int, vector: Column, weight: Column) -> Column:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR
+from ballotmill.operators.cells import CELL_CAPACITY
 from ballotmill.operators.joins import count_copies, join_skewed
 from ballotmill.operators.neighbours import chains_within, nearest_neighbours
 from ballotmill.operators.places import PLACES_SQL, municipality_places
-from ballotmill.operators.profiles import ballots, profiles
+from ballotmill.operators.profiles import profiles
 from ballotmill.operators.reuse import materialize
 from ballotmill.operators.votes import MUNICIPALITY_SHARES_SQL
 from ballotmill.sources.tables import Source, read_results, read_summaries
@@ -25,15 +26,22 @@ def district_peer_municipalities(
 
 
 def approx_similar_municipalities(
-    spark: SparkSession, source: Source, *, year: int = LATEST_YEAR, n_peers: int = 5, reach: float = APPROXIMATE_REACH
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = LATEST_YEAR,
+    n_peers: int = 5,
+    reach: float = APPROXIMATE_REACH,
+    cell_capacity: int = CELL_CAPACITY,
 ) -> DataFrame:
     """Find, for each municipality, peers anywhere in the country that voted nearly alike.
 
-    Distances are true ones, but a few peers may not be the very nearest. ``reach`` trades work for
-    recall, and 1 makes the search exact.
+    The country is divided into cells of at most ``cell_capacity`` profiles, and a municipality searches its own
+    and the nearby ones. Distances are true ones, but once there are several cells a few peers may not be the very
+    nearest. ``reach`` trades work for recall, and 1 makes the search exact.
     """
     points = _points(spark, source, year).withColumn("cell", F.lit("country"))
-    return nearest_neighbours(points, n_peers, reach).withColumnRenamed("id", "obec_id")
+    return nearest_neighbours(points, n_peers, reach, cell_capacity).withColumnRenamed("id", "obec_id")
 
 
 def district_voting_blocs(
@@ -54,8 +62,7 @@ def district_voting_blocs(
 
 
 def _points(spark: SparkSession, source: Source, year: int) -> DataFrame:
-    results = read_results(spark, source, [year])
-    shares = profiles(results, year, ["obec_id"], ballots(results)[year])
+    shares = profiles(read_results(spark, source, [year]), year, ["obec_id"])
     return shares.select(F.col("obec_id").alias("id"), F.col("shares").alias("vector"))
 
 

@@ -1,33 +1,20 @@
 """The structure of the vote: types of municipalities, main axes and parties that go together."""
 
-import math
-from collections.abc import Iterator
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, YEARS
-from ballotmill.functions.vectors import to_matrix, to_vectors
+from ballotmill.operators.joins import broadcast_if_short, join_few_keys, join_lookup
 from ballotmill.operators.kmeans import k_means
-from ballotmill.operators.moments import Moments, moments, moments_by
+from ballotmill.operators.matrices import NO_VARIANCE, cross_products, principal_components
 from ballotmill.operators.profiles import ballots, profiles, profiles_by_year
 from ballotmill.operators.reuse import materialize
 from ballotmill.operators.votes import MUNICIPALITY_SHARES_SQL
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import overwrite
-from ballotmill.sources.tables import Source, read_results, small_table
-
-# A variance this small, next to the values' own size, is only the rounding error of its sums.
-_NO_VARIANCE = 1e-13
-
-_CLUSTER_PROFILES = "cluster int, n_municipalities bigint, strana_id bigint, mean_share double"
-_COMPONENT_WEIGHTS = "axis int, strana_id bigint, weight double, variance_share double"
-_CORRELATIONS = (
-    "year_a int, strana_id_a bigint, year_b int, strana_id_b bigint, n_municipalities bigint, correlation double"
-)
+from ballotmill.sources.tables import Source, read_results
 
 
 def municipality_clusters(
@@ -45,15 +32,11 @@ def municipality_clusters(
     cluster's mean. Each cluster's size and mean shares are written to ``cluster_profiles``.
     """
     path = f"{output_folder(spark, out, 'municipality_clusters')}/cluster_profiles"
-    parties, shares = _profiles(spark, source, year)
-    points = shares.select(F.col("obec_id").alias("id"), F.col("shares").alias("vector"))
-    members, clusters = k_means(points, n_clusters, seed)
-    described = [
-        (number, cluster.size, party, share)
-        for number, cluster in enumerate(clusters)
-        for party, share in zip(parties, cluster.mean)
-    ]
-    overwrite(small_table(spark, described, _CLUSTER_PROFILES), path)
+    results, shares = read_results(spark, source, [year]), F.col("shares")
+    features = ballots(results, [year])[year].fold(shares)
+    points = profiles(results, year, ["obec_id"]).select("obec_id", shares, features).toDF("id", "vector", "features")
+    members, means = k_means(materialize(points), n_clusters, seed)
+    overwrite(means.toDF("cluster", "n_municipalities", "strana_id", "mean_share"), path)
     return members.withColumnRenamed("id", "obec_id")
 
 
@@ -66,36 +49,19 @@ def vote_profile_components(
     written to ``component_weights``.
     """
     path = f"{output_folder(spark, out, 'vote_profile_components')}/component_weights"
-    parties, shares = _profiles(spark, source, year)
-    mean, axes, variance_shares = principal_axes(moments(shares, F.col("shares")), n_axes)
-    weights = [
-        (number + 1, party, weight, variance_shares[number])
-        for number in range(n_axes)
-        for party, weight in zip(parties, axes[:, number])
-    ]
-    overwrite(small_table(spark, weights, _COMPONENT_WEIGHTS), path)
+    shares = materialize(profiles(read_results(spark, source, [year]), year, ["obec_id"]))
+    axes, centre, variance_shares = principal_components(shares, "shares", n_axes)
+    axis = F.col("column").cast("int")
+    weights = axes.select(axis + 1, "row", "value", F.get(F.lit(variance_shares.tolist()), axis))
+    weights = overwrite(weights.toDF("axis", "strana_id", "weight", "variance_share"), path)
 
-    def project(vectors: pa.Array) -> pa.Array:
-        return to_vectors((to_matrix(vectors) - mean) @ axes)
+    def coordinate(number: int) -> Column:
+        along = F.sum(F.when(F.col("axis") == number, F.col("share") * F.col("weight")))
+        return (along - centre[number - 1]).alias(f"pc{number}")
 
-    placed = shares.select("obec_id", F.arrow_udf(project, "array<double>")("shares").alias("place"))
-    return placed.select("obec_id", *(F.get("place", number).alias(f"pc{number + 1}") for number in range(n_axes)))
-
-
-def principal_axes(spread: Moments | None, n_axes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mean, the main axes as columns, and each one's share of the variance.
-
-    An axis points where its largest weight is positive. One without variance is all zeros.
-    """
-    mean = spread.mean if spread else np.zeros(0)
-    axes, variance_shares = np.zeros((len(mean), n_axes)), np.zeros(n_axes)
-    if spread:
-        variances, directions = np.linalg.eigh(spread.covariance)
-        for number, variance, axis in zip(range(n_axes), variances[::-1], directions.T[::-1]):
-            if variance > _NO_VARIANCE * spread.mean_products.trace():
-                axes[:, number] = axis * np.sign(axis[np.abs(axis).round(9).argmax()])
-                variance_shares[number] = variance / variances.sum()
-    return mean, axes, variance_shares
+    entries = shares.select("obec_id", F.inline("shares").alias("strana_id", "share"))
+    weighted = join_lookup(entries, weights, ["strana_id"], ["obec_id"])
+    return weighted.groupBy("obec_id").agg(*map(coordinate, range(1, n_axes + 1)))
 
 
 def party_share_correlation(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,38 +70,49 @@ def party_share_correlation(spark: SparkSession, source: Source) -> DataFrame:
     A pair uses the municipalities with votes in both years, where an absent party has share 0. The
     correlation is null if either share is constant. All pairs come from one pass of matrix products.
     """
-    results = read_results(spark, source)
-    parties = ballots(results)
-    year_pairs = list(combinations_with_replacement(YEARS, 2))
-    both_years = F.array([F.concat(f"shares_{year_a}", f"shares_{year_b}") for year_a, year_b in year_pairs])
-    vectors = profiles_by_year(results, YEARS, ["obec_id"], parties, "full").select(F.posexplode(both_years)).dropna()
-    spreads = moments_by(vectors, F.col("pos"), F.col("col"))
-
-    rows = []
-    for number, (year_a, year_b) in enumerate(year_pairs):
-        first, second = ([(year, party) for party in parties[year]] for year in (year_a, year_b))
-        rows += _correlations(first, second, spreads.get(number))
-    return small_table(spark, rows, _CORRELATIONS)
-
-
-def _profiles(spark: SparkSession, source: Source, year: int) -> tuple[list[int], DataFrame]:
-    results = read_results(spark, source, [year])
-    parties = ballots(results)[year]
-    return parties, materialize(profiles(results, year, ["obec_id"], parties))
-
-
-def _correlations(first: list[tuple], second: list[tuple], spread: Moments | None) -> Iterator[tuple]:
-    """A row for each ordered pair of series, from the moments of ``first`` and ``second`` side by side."""
-    if spread:
-        covariance, variances = spread.covariance, spread.covariance.diagonal()
-        varies = variances > _NO_VARIANCE * spread.mean_products.diagonal()
-    for (a, series_a), (b, series_b) in product(enumerate(first), enumerate(second, len(first))):
-        if series_a >= series_b:
-            continue
-        correlation = None
-        if spread and varies[a] and varies[b]:
-            correlation = max(-1.0, min(1.0, covariance[a, b] / math.sqrt(variances[a] * variances[b])))
-        yield *series_a, *series_b, spread.count if spread else 0, correlation
+    year_pairs = [
+        F.struct(*(_side(year, side) for year, side in zip(years, "ab")))
+        for years in combinations_with_replacement(YEARS, 2)
+    ]
+    shares = materialize(profiles_by_year(read_results(spark, source), YEARS, ["obec_id"], "full"))
+    paired = shares.select(F.posexplode(F.array(year_pairs)).alias("label", "pair")).select("label", "pair.*")
+    paired = paired.withColumn("in_both", F.col("a.shares").isNotNull() & F.col("b.shares").isNotNull())
+    counts = paired.groupBy("label").agg(F.count_if("in_both").alias("n_municipalities"))
+    products = cross_products(paired.where("in_both"), "a.shares", "b.shares", F.col("label"))
+
+    first, second = (materialize(_series(paired, side)) for side in "ab")
+    names = ["year_a", "strana_id_a", "year_b", "strana_id_b"]
+    covariance = F.zeroifnull("product") - F.try_divide(F.col("sum_a") * F.col("sum_b"), "n_municipalities")
+    correlation = covariance / F.sqrt(_spread("a") * _spread("b"))
+    clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return (
+        join_few_keys(first.join(F.broadcast(counts), "label"), broadcast_if_short(second), ["label"], ["strana_id_a"])
+        .where((F.col("year_a") < F.col("year_b")) | (F.col("strana_id_a") < F.col("strana_id_b")))
+        .join(products.toDF("label", "strana_id_a", "strana_id_b", "product"), ["label", *names[1::2]], "left")
+        .select(*names, "n_municipalities", clipped.alias("correlation"))
+    )
+
+
+def _side(year: int, side: str) -> Column:
+    return F.struct(F.lit(year).alias("year"), F.col(f"shares_{year}").alias("shares")).alias(side)
+
+
+def _series(paired: DataFrame, side: str) -> DataFrame:
+    """Every party of one side's year, with its sums over the municipalities that voted in both years."""
+    share = F.when(F.col("in_both"), F.col("value")).otherwise(0.0)
+    return (
+        paired.select("label", "in_both", f"{side}.year", F.inline(f"{side}.shares"))
+        .groupBy("label", "year", "key")
+        .agg(F.sum(share), F.sum(share * share))
+        .toDF("label", *(f"{name}_{side}" for name in ("year", "strana_id", "sum", "squares")))
+    )
+
+
+def _spread(side: str) -> Column:
+    """A series' summed squared deviation from its mean; null if it is constant."""
+    squares = F.col(f"squares_{side}")
+    spread = squares - F.try_divide(F.col(f"sum_{side}") ** 2, "n_municipalities")
+    return F.when(spread > NO_VARIANCE * squares, spread)
 
 
 PARTY_SHARE_CORRELATION_SQL = f"""

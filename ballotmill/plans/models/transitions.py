@@ -1,57 +1,79 @@
 """Where each party's voters went, estimated from municipality results alone."""
 
-from itertools import product
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, PREVIOUS_YEAR
-from ballotmill.operators.moments import moments
-from ballotmill.operators.profiles import ballots, profiles_by_year
-from ballotmill.sources.tables import Source, read_results, small_table
+from ballotmill.operators.joins import broadcast_if_short, join_few_keys
+from ballotmill.operators.matrices import cross_products, product
+from ballotmill.operators.ordering import position, with_ordered
+from ballotmill.operators.profiles import profiles_by_year
+from ballotmill.operators.reuse import materialize
+from ballotmill.sources.tables import Source, read_results
+
+PARTIES_PER_TASK = 64
 
-_MAX_STEPS = 200_000
+_CELL = ["row", "column"]
+_MAX_ROUNDS = 500
+_STEPS_PER_ROUND = 20_000
 _RELATIVE_GAP, _ABSOLUTE_GAP = 1e-5, 1e-8
 
 
 def voter_transition_matrix(
-    spark: SparkSession, source: Source, *, from_year: int = PREVIOUS_YEAR, to_year: int = LATEST_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    from_year: int = PREVIOUS_YEAR,
+    to_year: int = LATEST_YEAR,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Estimate what fraction of each party's support went to each party of a later election.
 
-    The fractions are those that best predict every municipality's later shares from its earlier
-    ones, in least squares, while being non-negative and adding up to 1 per earlier party. Spark
-    reduces the municipalities to their cross products, which is all that the fit needs.
+    The fractions are those that best predict every municipality's later shares from its earlier ones, in least
+    squares, while being non-negative and adding up to 1 per earlier party. The fit needs only the cross products of
+    the shares. Each task fits a block of earlier parties against what the others leave unexplained, in rounds, until
+    the duality gap proves the error to be within ``tolerance`` of the least. An ordinary ballot takes one round.
     """
-    years = [from_year, to_year]
-    results = read_results(spark, source, years)
-    parties = ballots(results)
-    both = profiles_by_year(results, years, ["obec_id"], parties, "inner")
-    rows = []
-    if spread := moments(both, F.concat(f"shares_{from_year}", f"shares_{to_year}")):
-        ids, has_votes = np.array(parties[from_year] + parties[to_year]), spread.mean > 0
-        n_from = np.count_nonzero(has_votes[: len(parties[from_year])])
-        fractions = fit_fractions(spread.count * spread.mean_products[np.ix_(has_votes, has_votes)], n_from)
-        pairs = product(*np.split(ids[has_votes], [n_from]))
-        rows = [(*pair, fraction) for pair, fraction in zip(pairs, fractions.ravel())]
-    return small_table(spark, rows, "from_strana_id bigint, to_strana_id bigint, fraction double")
-
-
-def fit_fractions(products: np.ndarray, n_from: int) -> np.ndarray:
-    """The row-stochastic matrix that best maps the first ``n_from`` variables to the others.
-
-    ``products`` holds the summed cross products of all variables. This is projected gradient descent
-    with momentum, stopped when the duality gap proves that the error can hardly fall further.
+    years, before, after = [from_year, to_year], f"shares_{from_year}", f"shares_{to_year}"
+    both = materialize(profiles_by_year(read_results(spark, source, years), years, ["obec_id"], "inner"))
+    overlaps = materialize(cross_products(both, before, before))
+    blocks = materialize(_blocks(overlaps))
+    later = both.select(F.inline(after)).groupBy(F.col("key").alias("column"))
+    later = materialize(later.agg(F.sum(F.col("value") ** 2).alias("square")).withColumn("year", F.lit(to_year)))
+
+    # Per pair of parties, ``pull`` is the overlaps times the fractions, and ``wanted`` what a perfect fit makes it.
+    cells = (
+        join_few_keys(blocks.withColumn("year", F.lit(to_year)), broadcast_if_short(later), ["year"], ["row"])
+        .join(cross_products(both, before, after), _CELL, "left")
+        .select(*_CELL, "block", F.zeroifnull("value").alias("wanted"))
+        .withColumns({"fraction": F.lit(0.0), "pull": F.lit(0.0)})
+    )
+    within_blocks = overlaps.join(blocks, "row").join(blocks.withColumnRenamed("row", "column"), ["column", "block"])
+    within_blocks = materialize(within_blocks)
+    error = error_of_zeros = later.agg(F.zeroifnull(F.sum("square"))).first()[0]
+    for round_no in range(_MAX_ROUNDS):
+        cells = _improved(cells, within_blocks, overlaps, error, is_first=round_no == 0)
+        gain, gap = _gain_and_gap(cells)
+        error = error_of_zeros - gain
+        if gap <= tolerance * (error - gap) + 10 * _ABSOLUTE_GAP:
+            return cells.select(F.col("row").alias("from_strana_id"), F.col("column").alias("to_strana_id"), "fraction")
+    raise ArithmeticError(f"the fractions did not settle in {_MAX_ROUNDS} rounds")
+
+
+def fit_fractions(xx: np.ndarray, xy: np.ndarray, yy: float, start: np.ndarray) -> np.ndarray:
+    """Move ``start`` towards the row-stochastic matrix that best maps variables x to y, given their cross products.
+
+    This is projected gradient descent with momentum. It ends early when the error can hardly fall further.
     """
-    xx, xy, yy = products[:n_from, :n_from], products[:n_from, n_from:], products[n_from:, n_from:].trace()
     # Each row gets its own step size, or the smallest parties would barely move.
     sizes = np.sqrt(xx.diagonal())
     step = 1 / (np.linalg.eigvalsh(xx / np.outer(sizes, sizes))[-1] * xx.diagonal()[:, None])
 
-    fractions = ahead = np.full(xy.shape, 1 / xy.shape[1])
+    fractions = ahead = _onto_simplex(start)
     streak = 0
-    for _ in range(_MAX_STEPS):
+    for _ in range(_STEPS_PER_ROUND):
         before, fractions = fractions, _onto_simplex(ahead - step * (xx @ ahead - xy))
         slope = xx @ fractions - xy
         error = yy + (fractions * (slope - xy)).sum()
@@ -63,7 +85,53 @@ def fit_fractions(products: np.ndarray, n_from: int) -> np.ndarray:
     return fractions
 
 
+def _blocks(overlaps: DataFrame) -> DataFrame:
+    """The ``block`` of each earlier party. The largest, whose fits depend most on each other, share the first."""
+    parties = overlaps.where(F.col("row") == F.col("column"))
+    ranked = with_ordered(parties, [], [-F.col("value"), "row"], position=position())
+    return ranked.select("row", F.ceil(F.col("position") / PARTIES_PER_TASK).alias("block"))
+
+
+def _improved(
+    cells: DataFrame, within_blocks: DataFrame, overlaps: DataFrame, error: float, is_first: bool
+) -> DataFrame:
+    """Let every block propose its best fractions, and go as far towards all proposals as lowers the error most."""
+
+    def propose(block: pa.Table, products: pa.Table) -> pa.Table:
+        block, parties = block.sort_by([(name, "ascending") for name in _CELL]), np.unique(block["row"])
+        columns = (block[name].to_numpy() for name in ("wanted", "fraction", "pull"))
+        wanted, current, pull = (values.reshape(len(parties), -1) for values in columns)
+        xx = np.zeros((len(parties), len(parties)))
+        xx[tuple(np.searchsorted(parties, products[name]) for name in _CELL)] = products["value"].to_numpy()
+        xy = wanted - pull + xx @ current
+        yy = error - (current * (xx @ current - 2 * xy)).sum()
+        return block.append_column("proposal", pa.array(fit_fractions(xx, xy, yy, current).ravel()))
+
+    schema = cells.withColumn("proposal", F.col("fraction")).schema.toNullable()
+    grouped = cells.groupBy("block").cogroup(within_blocks.toDF(*within_blocks.columns).groupBy("block"))
+    proposed = materialize(grouped.applyInArrow(propose, schema))
+    pulls = product(overlaps, proposed.where(F.col("proposal") > 0).select(*_CELL, F.col("proposal").alias("value")))
+    proposed = materialize(proposed.join(pulls, _CELL, "left"))
+
+    change, pull_change, length = F.col("proposal") - F.col("fraction"), F.zeroifnull("value") - F.col("pull"), 1.0
+    if not is_first:
+        best = F.try_divide(F.sum(change * (F.col("wanted") - F.col("pull"))), F.sum(change * pull_change))
+        length = proposed.agg(F.greatest(F.least(best, F.lit(1.0)), F.lit(0.0))).first()[0]
+    fraction = (1 - length) * F.col("fraction") + length * F.col("proposal")
+    moved = proposed.withColumns({"fraction": fraction, "pull": F.col("pull") + length * pull_change})
+    return moved.select(cells.columns)
+
+
+def _gain_and_gap(cells: DataFrame) -> tuple[float, float]:
+    """How much less the error is than that of predicting zeros, and at most how much less it could still be."""
+    fraction, slope = F.col("fraction"), F.col("pull") - F.col("wanted")
+    gain, gap = F.sum(fraction * (F.col("wanted") - slope)), 2 * (F.sum(fraction * slope) - F.min(slope))
+    by_party = cells.groupBy("row").agg(gain.alias("gain"), gap.alias("gap"))
+    return by_party.agg(F.sum("gain"), F.sum("gap")).fillna(0).first()
+
+
 def _onto_simplex(rows: np.ndarray) -> np.ndarray:
     """The nearest rows that are non-negative and add up to 1."""
+    rows = rows - rows.max(axis=1, keepdims=True)
     excess = (np.sort(rows, axis=1)[:, ::-1].cumsum(axis=1) - 1) / np.arange(1, rows.shape[1] + 1)
     return (rows - excess.max(axis=1, keepdims=True)).clip(0, 1)

@@ -11,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from ballotmill.jobs import JOBS
-from ballotmill.operators.neighbours import nearest_neighbours
 from ballotmill.operators.places import MUNICIPALITY_TURNOUT_SQL
 from ballotmill.operators.votes import COUNTED_ROWS_SQL
 from ballotmill.plans.analytics import estimates
 from ballotmill.plans.models import anomalies, prediction, projection, similarity, structure, transitions
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
+from tests.statements import STATEMENTS
 
 PRECINCT = ["obec_id", "okrsek"]
 
@@ -54,6 +54,63 @@ def with_changed_column(folder, target, table, column, change) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="module")
+def strays(sample, tmp_path_factory) -> str:
+    """The sample with made-up damage: 1,200 rows of one vote, each under a party id of its own."""
+    folder = tmp_path_factory.mktemp("strays")
+    for name in made_up.TABLES:
+        rows = pq.read_table(f"{sample}/{name}.parquet")
+        if name.startswith("party_results"):
+            extra = rows.take(np.random.default_rng(5).choice(len(rows), 400)).to_pydict()
+            extra |= {"strana_id": range(10**6, 10**6 + 400), "hlasy": ["1"] * 400}
+            rows = pa.concat_tables([rows, pa.table(extra, rows.schema)])
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def on(*names):
+    return pytest.mark.parametrize("tables", names, indirect=True)
+
+
+@pytest.mark.parametrize("job", ["district_peer_municipalities", "district_voting_blocs"])
+def test_stray_party_ids_count_in_exact_distances(spark, strays, job):
+    assert_same_rows(JOBS[job](spark, strays), run_sql(strays, STATEMENTS[job]))
+
+
+def test_stray_party_ids_are_correlated_like_any_other(spark, strays):
+    shares = pd.concat({year: shares_by(strays, year) for year in (2013, 2017, 2021)}, axis=1)
+    rows = structure.party_share_correlation(spark, strays).toArrow().to_pandas()
+    rows = rows.sort_values(["year_a", "strana_id_a", "year_b", "strana_id_b"])
+    assert shares.shape[1] > 1200
+    expected = shares.corr().to_numpy()[np.triu_indices(shares.shape[1], 1)]
+    np.testing.assert_allclose(rows.correlation, expected, atol=1e-9)
+
+
+def test_stray_party_ids_keep_their_rows_in_predictions(spark, strays):
+    winners = by_id(prediction.winner_prediction(spark, strays))
+    assert winners.winner_id.equals(shares_by(strays, 2021).idxmax(axis=1)[winners.index])
+    baseline = winners.winner_id.value_counts(normalize=True).max()
+    assert (winners.predicted_id != winners.winner_id).mean() <= 0.85 * (1 - baseline)
+
+    projected = projection.count_night_projection(spark, strays).toPandas()
+    rows = counted(strays).dropna(subset="okrsek")
+    early = rows[(rows.year == 2021) & (rows.hlasy > 0) & (rows.reported_at <= projection.EARLY_UNTIL)]
+    assert sorted(projected.strana_id) == sorted(set(early.strana_id))
+    assert projected.projected_share.min() >= 0 and projected.projected_share.sum() == pytest.approx(1)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr(transitions, "_MAX_ROUNDS", 1)
+    monkeypatch.setattr(transitions, "_STEPS_PER_ROUND", 1)
+    with pytest.raises(ArithmeticError):
+        transitions.voter_transition_matrix(spark, sample)
+
+
 def test_party_reach_is_within_a_few_percent(spark, large_sample):
     exact = run_sql(
         large_sample,
@@ -92,16 +149,14 @@ def test_quick_count_draws_a_tenth_that_depends_on_the_seed_alone(spark, sample,
         assert draw("again", 1)[1] == drawn != draw("other", 2)[1]
 
 
-def test_similar_municipalities_keep_their_recall_when_split_into_cells(spark, large_sample):
-    shares = shares_by(large_sample, 2021)
+@on("large_sample", "strays")
+def test_similar_municipalities_keep_their_recall_when_split_into_cells(spark, tables):
+    shares = shares_by(tables, 2021)
     true = distances(shares, shares)
     fifth = np.sort(true, axis=1)[:, 5]
-    points = spark.createDataFrame(
-        pa.table({"id": shares.index, "cell": ["all"] * len(shares), "vector": list(shares.values)})
-    )
     for peers in (
-        similarity.approx_similar_municipalities(spark, large_sample),
-        nearest_neighbours(points, 5, similarity.APPROXIMATE_REACH, capacity=128),
+        similarity.approx_similar_municipalities(spark, tables),
+        similarity.approx_similar_municipalities(spark, tables, cell_capacity=128),
     ):
         own, _, peer, distance = (column.to_numpy() for column in peers.toArrow().columns)
         own, peer = shares.index.get_indexer(own), shares.index.get_indexer(peer)
@@ -110,9 +165,10 @@ def test_similar_municipalities_keep_their_recall_when_split_into_cells(spark, l
         assert (distance <= fifth[own] + 1e-12).mean() >= 0.97
 
 
-def test_clusters_are_stable_and_nearly_the_best(spark, large_sample, tmp_path):
-    shares = shares_by(large_sample, 2021)
-    members = by_id(structure.municipality_clusters(spark, large_sample, out=str(tmp_path)))
+@on("large_sample", "strays")
+def test_clusters_are_stable_and_nearly_the_best(spark, tables, tmp_path):
+    shares = shares_by(tables, 2021)
+    members = by_id(structure.municipality_clusters(spark, tables, out=str(tmp_path)))
     means = shares.groupby(members.cluster).mean()
     to_means = distances(means, shares).T
     assert members.index.equals(shares.index) and members.cluster.unique().tolist() == [0, 1, 2, 3, 4]
@@ -137,11 +193,12 @@ def test_a_mass_of_equal_profiles_does_not_hide_the_rare_ones(spark, tmp_path):
     assert members.cluster.tolist() == [0, 1, 2, 3] + [4] * 4995 and (members.distance == 0).all()
 
 
-def test_components_equal_a_singular_value_decomposition(spark, source, tmp_path):
-    centred = shares_by(source, 2021) - shares_by(source, 2021).mean()
+@on("sample", "awkward", "strays")
+def test_components_equal_a_singular_value_decomposition(spark, tables, tmp_path):
+    centred = shares_by(tables, 2021) - shares_by(tables, 2021).mean()
     _, lengths, axes = np.linalg.svd(centred, full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:3]])
-    places = by_id(structure.vote_profile_components(spark, source, out=str(tmp_path)))
+    places = by_id(structure.vote_profile_components(spark, tables, out=str(tmp_path)))
     np.testing.assert_allclose(places, centred @ axes.T, atol=1e-9)
     written = pd.read_parquet(tmp_path / "component_weights")
     np.testing.assert_allclose(written.pivot(index="axis", columns="strana_id", values="weight"), axes, atol=1e-9)
@@ -161,9 +218,11 @@ def test_constant_shares_have_no_axis_and_no_correlation(spark, tmp_path):
     )
 
 
-def test_transitions_are_provably_near_the_least_error(spark, source):
-    before, after = shares_by(source, 2017).align(shares_by(source, 2021), "inner", axis=0)
-    rows = transitions.voter_transition_matrix(spark, source).toArrow().to_pandas()
+@on("sample", "awkward", "strays")
+def test_transitions_are_provably_near_the_least_error(spark, tables):
+    before, after = shares_by(tables, 2017).align(shares_by(tables, 2021), "inner", axis=0)
+    before, after = (shares.loc[:, shares.any()] for shares in (before, after))
+    rows = transitions.voter_transition_matrix(spark, tables, tolerance=1e-3).toArrow().to_pandas()
     fractions = rows.pivot(index="from_strana_id", columns="to_strana_id", values="fraction")
     assert (fractions >= 0).all(axis=None)
     np.testing.assert_allclose(fractions.sum(axis=1), 1)
@@ -207,10 +266,11 @@ def test_winner_prediction_beats_the_commonest_winner_and_knows_how_sure_it_is(s
     np.testing.assert_allclose(written, [len(rows), is_right.mean(), baseline])
 
 
-def test_imputed_shares_beat_the_mean_share(spark, sample, tmp_path):
-    rows = by_id(prediction.missing_share_imputation(spark, sample, out=str(tmp_path))).pivot(columns="strana_id")
+@on("sample", "strays")
+def test_imputed_shares_beat_the_mean_share(spark, tables, tmp_path):
+    rows = by_id(prediction.missing_share_imputation(spark, tables, out=str(tmp_path))).pivot(columns="strana_id")
     observed, imputed = rows.observed_share, rows.imputed_share
-    np.testing.assert_allclose(observed, shares_by(sample, 2021).reindex(shares_by(sample, 2017).index))
+    np.testing.assert_allclose(observed, shares_by(tables, 2021).reindex(shares_by(tables, 2017).index))
     np.testing.assert_allclose(imputed.sum(axis=1), 1)
     model, baseline = (np.nanmean(np.square(observed - guess)) for guess in (imputed, observed.mean()))
     assert observed.isna().any(axis=None) and (imputed >= 0).all(axis=None) and model <= 0.7 * baseline
@@ -260,8 +320,9 @@ def test_projection_corrects_the_early_shares_without_seeing_later_rows(spark, l
     np.testing.assert_allclose(scrambled.projected_share, shares.projected_share, atol=1e-9)
 
 
-def test_anomaly_scores_find_precincts_whose_votes_went_to_the_wrong_parties(spark, sample, tmp_path):
-    votes = votes_by(sample, 2021, PRECINCT)
+@on("sample", "strays")
+def test_anomaly_scores_find_precincts_whose_votes_went_to_the_wrong_parties(spark, tables, tmp_path):
+    votes = votes_by(tables, 2021, PRECINCT)
     tampered = votes[votes.sum(axis=1) > 150].sample(5, random_state=0).index
     wrong_party = dict(zip(votes.columns, np.roll(votes.columns, 1)))
 
@@ -271,7 +332,7 @@ def test_anomaly_scores_find_precincts_whose_votes_went_to_the_wrong_parties(spa
         is_tampered = pd.MultiIndex.from_frame(rows[PRECINCT]).isin(tampered)
         return pa.array(rows.strana_id.mask(is_tampered, rows.strana_id.map(wrong_party)), pa.int64())
 
-    source = with_changed_column(sample, tmp_path, "party_results_2021", "strana_id", shift_parties)
+    source = with_changed_column(tables, tmp_path, "party_results_2021", "strana_id", shift_parties)
     ranking = anomalies.precinct_anomaly_scores(spark, source).orderBy("position").toArrow().to_pandas()
     assert ranking.position.tolist() == list(range(1, (votes.sum(axis=1) > 0).sum() + 1))
     assert ranking.score.is_monotonic_decreasing and 0.8 < ranking.score.median() < 1.2

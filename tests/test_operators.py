@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ballotmill.functions.sparse import SPARSE_TYPE
 from ballotmill.operators import ordering
 from ballotmill.operators.cells import Cells
 from ballotmill.operators.components import connected_components
@@ -28,8 +29,9 @@ def skewed(spark):
 
 
 def as_points(spark, vectors, groups):
-    rows = [(n, group, vector) for n, (group, vector) in enumerate(zip(groups, vectors.tolist()))]
-    return spark.createDataFrame(rows, "id bigint, cell string, vector array<double>")
+    sparse = [[(key, value) for key, value in enumerate(vector) if value] for vector in vectors.tolist()]
+    rows = list(zip(range(len(groups)), groups, sparse))
+    return spark.createDataFrame(rows, f"id bigint, cell string, vector {SPARSE_TYPE}")
 
 
 def awkward_points():
@@ -60,10 +62,11 @@ def test_ordered_columns_equal_plain_windows(skewed, group):
         size=ordering.group_size(),
         largest=ordering.running_max(value),
         smallest=ordering.running_min(-value),
+        total=ordering.running_sum(F.col("id")),
         before=ordering.previous(value),
         after=ordering.following(value),
     )
-    plain = [F.max(value), F.min(-value), F.lag(value), F.lead(value)]
+    plain = [F.max(value), F.min(-value), F.sum("id"), F.lag(value), F.lead(value)]
     counts = [F.row_number().over(window), F.count("*").over(Window.partitionBy(*group))]
     assert_same_rows(result, skewed.select("*", *counts, *(column.over(window) for column in plain)))
 
