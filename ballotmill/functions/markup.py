@@ -36,17 +36,32 @@ def cell_count(element: Column) -> Column:
     return element["end_cell"] - element["first_cell"]
 
 
-def cells_of(page: Column, element: Column, token: str | None = None) -> Column:
-    """The cell texts of a table or row, nested ones included; with ``token``, only of that class."""
+def cells_in(page: Column, element: Column, token: str | None = None) -> Column:
+    """The cells of a table or row, nested ones included; with ``token``, only of that class."""
     cells = F.slice(page["cells"], element["first_cell"] + 1, cell_count(element))
     if token is None:
         return cells
     return F.filter(cells, lambda _, at: _has_token(F.get(page["cell_classes"], element["first_cell"] + at), token))
 
 
+def text_of(page: Column, element: Column) -> Column:
+    """The text of a cell or heading with all its descendants, entities decoded and both ends stripped."""
+    return F.coalesce(element["text"], F.substr(page["text"], element["start"] + 1, element["length"]).cast("string"))
+
+
+def texts_of(page: Column, elements: Column, limit: int | None = None) -> Column:
+    """The texts of cells or headings. Nested ones repeat each other, so give a ``limit`` if the first few will do."""
+    return F.transform(F.slice(elements, 1, limit) if limit else elements, lambda element: text_of(page, element))
+
+
+def cells_of(page: Column, element: Column, token: str | None = None, limit: int | None = None) -> Column:
+    """The texts of ``cells_in`` a table or row."""
+    return texts_of(page, cells_in(page, element, token), limit)
+
+
 def cell_text(page: Column, row: Column, position: int) -> Column:
     """The text at a zero-based position of a row that is known to be long enough."""
-    return F.get(page["cells"], row["first_cell"] + position)
+    return text_of(page, F.get(page["cells"], row["first_cell"] + position))
 
 
 def _has_token(classes: Column, token: str) -> Column:

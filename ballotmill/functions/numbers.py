@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ballotmill.functions.text import blank_to_zero, delete_text, remove_nbsp
 
 _DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))? *\z"
-_COUNT_DIGITS = 9
+COUNT_DIGITS = 9
 _BIGINT_DIGITS = 19
 
 
@@ -29,17 +29,17 @@ def to_natural(text: Column, max_digits: int) -> Column:
 def to_count(text: Column) -> Column:
     """One to nine digits once spaces and no-break spaces are deleted; otherwise null."""
     # Nearly all texts are plain digits and never reach the second reading.
-    return F.coalesce(to_natural(text, _COUNT_DIGITS), to_natural(_without_separators(text), _COUNT_DIGITS))
+    return F.coalesce(to_natural(text, COUNT_DIGITS), to_natural(_without_separators(text), COUNT_DIGITS))
 
 
 def to_count_or_zero(text: Column) -> Column:
     """Like ``to_count``, except that a blank is 0, as it is on the result pages."""
-    return to_natural(blank_to_zero(_without_separators(text)), _COUNT_DIGITS)
+    return to_natural(blank_to_zero(_without_separators(text)), COUNT_DIGITS)
 
 
 def to_int_strict(text: Column) -> Column:
     """What a SQL database casts to a 32-bit integer: sign, digits, padding; otherwise null."""
-    return F.when(is_digits(text, _COUNT_DIGITS) | text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
+    return F.when(is_digits(text, COUNT_DIGITS) | text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
 
 
 def fails_strict(text: Column) -> Column:
@@ -58,7 +58,7 @@ def to_int_lenient(text: Column) -> Column:
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     n_whole = F.length(digits) - F.length(fraction) + shift
     truncated = F.concat(sign, F.rpad(digits, n_whole.cast("int"), "0")).try_cast("bigint")
-    return F.coalesce(to_natural(text, _COUNT_DIGITS), F.when(n_whole.between(1, _BIGINT_DIGITS), truncated), F.lit(0))
+    return F.coalesce(to_natural(text, COUNT_DIGITS), F.when(n_whole.between(1, _BIGINT_DIGITS), truncated), F.lit(0))
 
 
 def to_hundredths(percentage: Column) -> Column:

@@ -26,9 +26,11 @@ _ROW_RANGE = {"first_row": pa.int32(), "end_row": pa.int32()}
 _TABLES = pa.list_(pa.struct({"id": pa.string(), "classes": pa.string(), **_ROW_RANGE, **_CELL_RANGE}))
 _ROWS = pa.list_(pa.struct({"table_no": pa.int32(), **_CELL_RANGE}))
 _SPANS = pa.list_(pa.struct({"first_piece": pa.int32(), "end_piece": pa.int32()}))
-_TEXTS = pa.list_(pa.string())
-_LAYOUT = pa.struct({"tables": _TABLES, "rows": _ROWS, "cell_classes": _TEXTS, "cells": _SPANS, "headings": _SPANS})
-_OUTLINE = pa.struct({"tables": _TABLES, "rows": _ROWS, "cell_classes": _TEXTS, "cells": _TEXTS, "headings": _TEXTS})
+_CLASSES = pa.list_(pa.string())
+_TEXTS = pa.list_(pa.struct({"text": pa.string(), "start": pa.int64(), "length": pa.int64()}))
+_STRUCTURE = {"tables": _TABLES, "rows": _ROWS, "cell_classes": _CLASSES}
+_LAYOUT = pa.struct({**_STRUCTURE, "cells": _SPANS, "headings": _SPANS})
+_OUTLINE = pa.struct({**_STRUCTURE, "cells": _TEXTS, "headings": _TEXTS, "text": pa.binary(), "error": pa.string()})
 
 _TAG_BODY = r"""[a-zA-Z/!?][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _PIECE = re.compile(rf"({_TAG_BODY})(?:>|\Z)")
@@ -59,20 +61,72 @@ class _Tag(NamedTuple):
     classes: str = " "
 
 
+class _Text(NamedTuple):
+    """The texts of a batch's pieces, and the byte positions that they have when laid end to end."""
+
+    pieces: pa.Array
+    page_borders: np.ndarray
+    borders: np.ndarray
+    # Per border: where the next character that is no white space starts, and where the last one before it ends.
+    next_visible: np.ndarray
+    last_visible: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, codes: np.ndarray, page_borders: np.ndarray) -> "_Text":
+        forms = texts, pc.utf8_ltrim_whitespace(texts), pc.utf8_rtrim_whitespace(texts)
+        whole, from_first, to_last = (pc.binary_length(form).to_numpy()[codes] for form in forms)
+        borders = np.append(0, np.cumsum(whole))
+        firsts = np.append(np.where(from_first > 0, borders[1:] - from_first, borders[-1]), borders[-1])
+        lasts = np.append(0, np.where(to_last > 0, borders[:-1] + to_last, 0))
+        next_visible = np.minimum.accumulate(firsts[::-1])[::-1]
+        return cls(texts.take(codes), page_borders, borders, next_visible, np.maximum.accumulate(lasts))
+
+    def by_page(self) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(self.page_borders, self.pieces), "").cast(pa.binary())
+
+    def cut(self, spans: pa.ListArray) -> pa.ListArray:
+        """Per page, the stripped range of each span of its pieces, with the text of those that hold no other."""
+        page_starts = self.page_borders[spans.value_parent_indices()]
+        first, end = (bound.to_numpy() + page_starts for bound in spans.values.flatten())
+        n_copied = np.where(np.append(first[1:], end[-1:]) >= end, end - first, 0)
+        offsets = np.append(0, np.cumsum(n_copied))
+        inside = np.repeat(first - offsets[:-1], n_copied) + np.arange(offsets[-1])
+        parts = pa.ListArray.from_arrays(offsets, self.pieces.take(inside), mask=pa.array(n_copied == 0))
+        start = self.next_visible[first]
+        ranges = start - self.borders[page_starts], (self.last_visible[end] - start).clip(min=0)
+        fields = [pc.utf8_trim_whitespace(pc.binary_join(parts, "")), *ranges]
+        return pa.ListArray.from_arrays(spans.offsets, pa.StructArray.from_arrays(fields, type=_TEXTS.value_type))
+
+
 def page_outline(html: Column, heading_tag: str = "h3") -> Column:
-    """A struct of ``tables``, ``rows``, ``cell_classes``, ``cells`` and ``headings``; null for null.
+    """A struct of ``tables``, ``rows``, ``cell_classes``, ``cells``, ``headings``, ``text`` and ``error``.
+
+    A cell is a ``td``. Tables and rows name the ranges of rows and cells inside them, and classes have a space on
+    each side. Cells and headings name a range of the page's ``text``, which ``markup.text_of`` cuts out; only those
+    with no other inside carry a copy. So the outline grows in step with the page, however deeply that nests.
 
-    A cell is a ``td``. Texts include all descendants, with entities decoded and both ends stripped.
-    Tables and rows name the ranges of rows and cells inside them. Classes have a space on each side.
+    Null gives null. A page that cannot be read has no elements and an ``error``, and costs no other page.
     """
 
     def outline_pages(pages: pa.Array) -> pa.Array:
-        return _outlines(pages.cast(pa.string()), heading_tag)
+        return _isolated_outlines(pages, heading_tag)
 
     # The flag only stops Catalyst from copying the call into filters, which would parse pages twice.
     return F.arrow_udf(outline_pages, from_arrow_type(_OUTLINE)).asNondeterministic()(html)
 
 
+def _isolated_outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
+    """Read a batch at once, and halve it on any failure until the page at fault stands alone."""
+    try:
+        return _outlines(pages.cast(pa.string()), heading_tag)
+    except Exception as error:
+        failure = {name: [] for name in _LAYOUT.names} | {"error": type(error).__name__}
+    if len(pages) <= 1:
+        return pa.array([failure] * len(pages), _OUTLINE)
+    halves = pages[: len(pages) // 2], pages[len(pages) // 2 :]
+    return pa.concat_arrays([_isolated_outlines(half, heading_tag) for half in halves])
+
+
 def _outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
     # A piece is a tag and the text after it; the empty tag in front gives the first text one too.
     pieces = pc.split_pattern(pc.binary_join_element_wise("!>", _unhide(pages.fill_null("")), ""), "<")
@@ -84,9 +138,9 @@ def _outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
     sequences = np.split(tag_codes[distinct.indices.to_numpy()], page_starts[1:])
     *structure, cells, headings = _layouts(sequences, list(codes), heading_tag).flatten()
 
-    piece_texts = pa.DictionaryArray.from_arrays(distinct.indices, pa.array(texts))
-    filled = [_texts_of(spans, page_starts, piece_texts) for spans in (cells, headings)]
-    return pa.StructArray.from_arrays([*structure, *filled], type=_OUTLINE, mask=pages.is_null())
+    text = _Text.of(pa.array(texts, pa.string()), distinct.indices.to_numpy(), pieces.offsets.to_numpy())
+    fields = [*structure, text.cut(cells), text.cut(headings), text.by_page(), pa.nulls(len(pages), pa.string())]
+    return pa.StructArray.from_arrays(fields, type=_OUTLINE, mask=pages.is_null())
 
 
 def _layouts(sequences: list[np.ndarray], tags: list[_Tag], heading_tag: str) -> pa.StructArray:
@@ -99,15 +153,6 @@ def _layouts(sequences: list[np.ndarray], tags: list[_Tag], heading_tag: str) ->
     return pa.concat_arrays([pa.array([layout], _LAYOUT) for layout in layouts]).take(templates.indices)
 
 
-def _texts_of(spans: pa.ListArray, page_starts: np.ndarray, piece_texts: pa.DictionaryArray) -> pa.ListArray:
-    """Per page, the joined and stripped text of each span of its pieces."""
-    first, end = (bound.to_numpy() + page_starts[spans.value_parent_indices()] for bound in spans.values.flatten())
-    offsets = np.append(0, np.cumsum(end - first))
-    inside = np.repeat(first - offsets[:-1], end - first) + np.arange(offsets[-1])
-    parts = pa.ListArray.from_arrays(offsets, piece_texts.take(inside).dictionary_decode())
-    return pa.ListArray.from_arrays(spans.offsets, pc.utf8_trim_whitespace(pc.binary_join(parts, "")))
-
-
 def _unhide(pages: pa.Array) -> pa.Array:
     """Empty the comments and scripts, and escape each "<" that stands inside a tag."""
 
@@ -143,7 +188,12 @@ def _read_tag(markup: str) -> _Tag:
     attributes = _ATTRIBUTE.findall(markup, tag.end()) if name in ("table", "td") else []
     values = {key.lower(): _decode("".join(value)) for key, *value in attributes}
     classes = " ".join(["", *values.get("class", "").split(), ""])
-    return _Tag(name, not tag[1], bool(tag[1]) or markup.endswith("/"), values.get("id"), classes)
+    return _Tag(name, not tag[1], bool(tag[1]) or _closes_itself(markup, tag.end()), values.get("id"), classes)
+
+
+def _closes_itself(markup: str, name_end: int) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    return markup.endswith("/") and all(found.end() < len(markup) for found in _ATTRIBUTE.finditer(markup, name_end))
 
 
 def _nest(tags: list[_Tag], heading_tag: str) -> tuple:

@@ -24,6 +24,9 @@ HEADER_ROWS = 2
 PARTY_COLUMNS = ("strana_cislo", "party_name", "hlasy", "procenta")
 EXTRACTORS = ("turnout", "parties")
 
+# The columns of an extracted municipality page that say whether it could be read at all.
+PAGE_STATE = ("has_page", "parse_error")
+
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with its outline, ``page``."""
@@ -33,9 +36,10 @@ def with_outline(pages: DataFrame) -> DataFrame:
 def extract_municipality_pages(pages: DataFrame, scan_all_tables: bool = False) -> DataFrame:
     """Replace ``html`` with what a municipality page says.
 
-    ``numbers`` holds the texts of the turnout table's number cells, null without that table.
+    ``numbers`` holds the texts of the turnout table's first nine number cells, null without that table.
     ``parties`` holds name, votes and percentage of every long enough row outside it, or with
-    ``scan_all_tables`` inside it too. Spark does not compute a column that goes unused.
+    ``scan_all_tables`` inside it too. ``heading`` is the first of the ``headings``. Spark does not
+    compute a column that goes unused.
     """
     page = F.col("page")
 
@@ -52,8 +56,10 @@ def extract_municipality_pages(pages: DataFrame, scan_all_tables: bool = False)
         .withColumns(
             {
                 "has_page": page.isNotNull(),
-                "headings": page["headings"],
-                "numbers": markup.cells_of(page, F.col("turnout_table"), NUMBER_CELL_CLASS),
+                "parse_error": page["error"],
+                "heading": _first_heading(page),
+                "headings": markup.texts_of(page, page["headings"]),
+                "numbers": markup.cells_of(page, F.col("turnout_table"), NUMBER_CELL_CLASS, len(TURNOUT_COLUMNS)),
                 "parties": F.transform(F.filter(page["rows"], lists_party), party),
             }
         )
@@ -68,7 +74,7 @@ def with_blanks_as_zero(party_rows: DataFrame) -> DataFrame:
 
 def municipality_reject_reasons() -> dict[str, Column]:
     """Per extractor, why an extracted or absent municipality page gives no rows; null if it does."""
-    no_page = F.when(~F.col("has_page").eqNullSafe(True), "fetch_failed")
+    no_page = _unread_reason()
     return {
         "turnout": no_page.when(F.isnull("numbers"), "no_table").when(~has_turnout(), "too_few_cells"),
         "parties": no_page.when(F.size("parties") == 0, "no_rows"),
@@ -83,7 +89,7 @@ def extract_region_pages(pages: DataFrame) -> DataFrame:
     after the first, its party rows with their ``row_no``. Numbers lose their thousands separators.
     """
     page, turnout_table = F.col("page"), F.col("turnout_table")
-    numbers = F.transform(markup.cells_of(page, F.col("turnout_row")), remove_nbsp)
+    numbers = F.transform(markup.cells_of(page, F.col("turnout_row"), limit=len(TURNOUT_COLUMNS)), remove_nbsp)
     party_tables = F.filter(markup.tables_with_class(page, RESULT_TABLE_CLASS), lambda _, table_no: table_no > 0)
 
     def party(row: Column, row_no: Column) -> Column:
@@ -98,7 +104,9 @@ def extract_region_pages(pages: DataFrame) -> DataFrame:
         .withColumn("turnout_row", F.get(markup.rows_of(page, turnout_table), HEADER_ROWS))
         .withColumns(
             {
-                "headings": page["headings"],
+                "has_page": page.isNotNull(),
+                "parse_error": page["error"],
+                "heading": _first_heading(page),
                 "numbers": F.when(turnout_table.isNotNull(), F.coalesce(numbers, F.array())),
                 "party_tables": F.transform(
                     party_tables, lambda table: F.array_compact(F.transform(markup.rows_of(page, table), party))
@@ -111,7 +119,7 @@ def extract_region_pages(pages: DataFrame) -> DataFrame:
 
 def region_reject_reasons() -> dict[str, Column]:
     """Per extractor, why an extracted or absent region page gives no rows; null if it does."""
-    no_page = F.when(F.isnull("headings"), "fetch_failed").when(F.size("headings") == 0, "no_heading")
+    no_page = _unread_reason().when(F.isnull("heading"), "no_heading")
     parties = F.get("party_tables", 0)
     return {
         "turnout": no_page.when(F.isnull("numbers"), "no_table").when(~has_turnout(), "too_few_cells"),
@@ -144,7 +152,7 @@ def turnout_cells(names: Iterable[str]) -> list[Column]:
 
 def region_name() -> Column:
     """The region that an extracted page names in its first heading, or null."""
-    return delete_text(F.get("headings", 0), HEADING_LABELS["kraj_nazev"])
+    return delete_text(F.col("heading"), HEADING_LABELS["kraj_nazev"])
 
 
 def is_party_row(row: Column) -> Column:
@@ -152,5 +160,14 @@ def is_party_row(row: Column) -> Column:
     return markup.cell_count(row) >= len(PARTY_COLUMNS)
 
 
+def _unread_reason() -> Column:
+    is_absent = ~F.col("has_page").eqNullSafe(True)
+    return F.when(is_absent, "fetch_failed").when(F.col("parse_error").isNotNull(), "parse_failed")
+
+
+def _first_heading(page: Column) -> Column:
+    return markup.text_of(page, F.get(page["headings"], 0))
+
+
 def _party_cells(page: Column, row: Column) -> list[Column]:
     return [markup.cell_text(page, row, position) for position in range(len(PARTY_COLUMNS))]

@@ -53,8 +53,9 @@ def page_heading_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     compared = F.array([names(column, label) for column, label in extraction.HEADING_LABELS.items()])
+    links = yearly_links(read_links(spark, source))
     return (
-        attach_pages(yearly_links(read_links(spark, source)), read_current_pages(spark, source))
+        attach_pages(links, read_current_pages(spark, source, links))
         .select("year", "obec_id", "url", F.inline(compared))
         .where(squeeze_white_space(F.col("link_name")) != squeeze_white_space(F.col("page_name")))
         .distinct()

@@ -37,7 +37,8 @@ def load_scraped_results(
     Names must match the party list exactly, and a blank is no votes. Records with an unknown party
     or unreadable votes go to ``quarantine/results`` with their url. Missing parties are not filled.
     """
-    links, pages = read_links(spark, source, links_csv), read_current_pages(spark, source)
+    links = read_links(spark, source, links_csv)
+    pages = read_current_pages(spark, source, yearly_links(links))
     return load_results(links, pages, read_parties(spark, source), output_folder(spark, out, "load_scraped_results"))
 
 
@@ -50,7 +51,8 @@ def load_scraped_summaries(
     written to ``regions``. Skipped pages and counts that had to be left null are listed in
     ``quarantine/summaries``.
     """
-    links, pages = read_links(spark, source, links_csv), read_current_pages(spark, source)
+    links = read_links(spark, source, links_csv)
+    pages = read_current_pages(spark, source, yearly_links(links))
     return load_summaries(links, pages, output_folder(spark, out, "load_scraped_summaries"))
 
 
@@ -68,6 +70,11 @@ def linked_party_rows(links: DataFrame, pages: DataFrame) -> DataFrame:
     return attach_pages(yearly_links(distinct), pages.select("url", "parties"))
 
 
+def first_links(links: DataFrame) -> DataFrame:
+    """One link per known municipality: its first by url, and then by place."""
+    return first_per_key(links.dropna(subset=["obec_id", "url"]), ["obec_id"], ["url", *PLACE_COLUMNS])
+
+
 def load_results(links: DataFrame, pages: DataFrame, parties: DataFrame, folder: str) -> DataFrame:
     """Write the results table and its quarantine from extracted ``pages``."""
     linked = materialize(linked_party_rows(links, pages))
@@ -90,8 +97,7 @@ def load_results(links: DataFrame, pages: DataFrame, parties: DataFrame, folder:
 
 def load_summaries(links: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
     """Write the summary table, the region table and their quarantine from extracted ``pages``."""
-    first_links = first_per_key(links.dropna(subset=["obec_id", "url"]), ["obec_id"], ["url", *PLACE_COLUMNS])
-    linked = linked_pages(yearly_links(first_links), pages, "numbers")
+    linked = linked_pages(yearly_links(first_links(links)), pages, "numbers")
     texts = linked.where(extraction.has_turnout()).select(
         "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS), "url"
     )

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY_TURNOUT_COLUMNS, PLACE_COLUMNS, YEARS
 from ballotmill.functions import markup
+from ballotmill.functions.numbers import to_count
 from ballotmill.operators import extraction
 from ballotmill.operators.densify import missing_pairs, party_sets
 from ballotmill.operators.fetches import attach_pages, current_pages, yearly_links
 from ballotmill.operators.reuse import materialize
 from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
-from ballotmill.sources.link_lists import read_links
+from ballotmill.sources.link_lists import read_links, write_yearly_links
 from ballotmill.sources.sinks import CSV, overwrite, quarantine, replace_partitions
-from ballotmill.sources.tables import Source, read_table
+from ballotmill.sources.tables import Source, read_table, stack
 
 # What makes two links the same municipality in a year. Nulls are equal.
 LINKED_PLACE = ("year", "kraj_id", "okres_id", "obec_id")
@@ -32,6 +33,34 @@ def read_current_pages(
     return extraction.extract_municipality_pages(pages, scan_all_tables)
 
 
+def municipality_scrape_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    links_csv: str | None = None,
+    years: Sequence[int] = YEARS,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the link, turnout and party files of every election from one reading of the pages.
+
+    ``odkazy``, ``ucast`` and ``strany`` are those of the three separate jobs, and ``page_rejects`` lists the urls
+    that gave no rows. Only the outputs of ``years`` are replaced. Returns an account per election and municipality
+    that is counted from the written files.
+    """
+    folder = output_folder(spark, out, "municipality_scrape_run")
+    links = yearly_links(read_links(spark, source, links_csv), years)
+    linked = linked_pages(links, read_current_pages(spark, source, links), "numbers", "parties")
+    rejects = extraction.list_rejects(linked, ["year", "url"], extraction.municipality_reject_reasons()).distinct()
+    written = run_together(
+        spark,
+        partial(write_yearly_links, linked.select(links.columns), f"{folder}/odkazy", years),
+        partial(replace_partitions, _turnout_rows(linked), f"{folder}/ucast", "year", years, CSV),
+        partial(replace_partitions, _party_rows(linked), f"{folder}/strany", "year", years, CSV),
+        partial(replace_partitions, rejects, f"{folder}/page_rejects", "year", years),
+    )
+    return _account(*(rows.where(F.col("year").isin(*years)) for rows in written))
+
+
 def municipality_scrape_turnout(
     spark: SparkSession,
     source: Source,
@@ -48,11 +77,8 @@ def municipality_scrape_turnout(
     """
     links = yearly_links(read_links(spark, source, links_csv), years)
     linked = linked_pages(links, read_current_pages(spark, source, links), "numbers")
-    turnout = linked.where(extraction.has_turnout()).select(
-        "year", *PLACE_COLUMNS, *extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS)
-    )
     folder = output_folder(spark, out, "municipality_scrape_turnout")
-    return _publish(turnout, linked, "turnout", folder, "ucast", years)
+    return _publish(_turnout_rows(linked), linked, "turnout", folder, "ucast", years)
 
 
 def municipality_scrape_party_results(
@@ -74,22 +100,18 @@ def municipality_scrape_party_results(
     """
     links = yearly_links(read_links(spark, source, links_csv), years)
     linked = linked_pages(links, read_current_pages(spark, source, links, scan_all_tables), "parties")
-    observed = linked.select("year", *PLACE_COLUMNS, F.inline("parties"), F.lit(False).alias("is_filled"))
-    filled = missing_pairs(linked.select("year", *PLACE_COLUMNS), observed, LINKED_PLACE, "party_name").withColumns(
-        {"hlasy": F.lit("0"), "procenta": F.lit("0"), "is_filled": F.lit(True)}
-    )
     folder = output_folder(spark, out, "municipality_scrape_party_results")
-    rows = extraction.with_blanks_as_zero(observed).unionByName(filled)
-    return _publish(rows, linked, "parties", folder, "strany", years)
+    return _publish(_party_rows(linked), linked, "parties", folder, "strany", years)
 
 
 def municipality_page_rejects(spark: SparkSession, source: Source, *, out: str | None = None) -> DataFrame:
     """Store the linked urls that give no turnout or no party rows, and why.
 
-    The reasons are ``fetch_failed``, then ``no_table`` or ``too_few_cells`` for turnout and
-    ``no_rows`` for parties.
+    The reasons are ``fetch_failed`` and ``parse_failed``, then ``no_table`` or ``too_few_cells`` for
+    turnout and ``no_rows`` for parties.
     """
-    rejects = page_rejects(yearly_links(read_links(spark, source)), read_current_pages(spark, source))
+    links = yearly_links(read_links(spark, source))
+    rejects = page_rejects(links, read_current_pages(spark, source, links))
     return overwrite(rejects, f"{output_folder(spark, out, 'municipality_page_rejects')}/municipality_page_rejects")
 
 
@@ -132,16 +154,44 @@ def page_table_rows(spark: SparkSession, source: Source) -> DataFrame:
             row["table_no"].alias("table_no"),
             F.get(page["tables"], row["table_no"])["id"].alias("table_id"),
             markup.cells_of(page, row).alias("cells"),
-            F.size(markup.cells_of(page, row, extraction.NUMBER_CELL_CLASS)).alias("n_number_cells"),
+            F.size(markup.cells_in(page, row, extraction.NUMBER_CELL_CLASS)).alias("n_number_cells"),
         )
 
     pages = extraction.with_outline(current_pages(read_table(spark, source, "municipality_pages")))
     return pages.select("url", F.inline(F.transform(page["rows"], record))).where(F.size("cells") > 0)
 
 
-def linked_pages(links: DataFrame, pages: DataFrame, content: str) -> DataFrame:
-    """Every link with the ``content`` column of its page, if any, read once for all outputs."""
-    return materialize(attach_pages(links, pages.select("url", "has_page", content), "left"))
+def linked_pages(links: DataFrame, pages: DataFrame, *content: str) -> DataFrame:
+    """Every link with the ``content`` columns of its page, if any, read once for all outputs."""
+    return materialize(attach_pages(links, pages.select("url", *extraction.PAGE_STATE, *content), "left"))
+
+
+def _turnout_rows(linked: DataFrame) -> DataFrame:
+    cells = extraction.turnout_cells(MUNICIPALITY_TURNOUT_COLUMNS)
+    return linked.where(extraction.has_turnout()).select("year", *PLACE_COLUMNS, *cells)
+
+
+def _party_rows(linked: DataFrame) -> DataFrame:
+    observed = linked.select("year", *PLACE_COLUMNS, F.inline("parties"), F.lit(False).alias("is_filled"))
+    filled = missing_pairs(linked.select("year", *PLACE_COLUMNS), observed, LINKED_PLACE, "party_name").withColumns(
+        {"hlasy": F.lit("0"), "procenta": F.lit("0"), "is_filled": F.lit(True)}
+    )
+    return extraction.with_blanks_as_zero(observed).unionByName(filled)
+
+
+def _account(links: DataFrame, turnout: DataFrame, parties: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Each municipality's rows and votes in the four outputs."""
+    rejected = links.select(*LINKED_PLACE, "url").distinct().join(rejects, ["year", "url"], "left_semi")
+    one, n_filled = F.lit(1), F.col("is_filled").cast("int")
+    figures = [
+        (links, {"n_links": one}),
+        (turnout, {"n_turnout_rows": one, "platne_hlasy": to_count(F.col("platne_hlasy"))}),
+        (parties, {"n_party_rows": one - n_filled, "n_filled_rows": n_filled, "hlasy": to_count(F.col("hlasy"))}),
+        (rejected, {"n_rejected_urls": one}),
+    ]
+    names = ["n_links", "n_turnout_rows", "n_party_rows", "n_filled_rows", "n_rejected_urls", "hlasy", "platne_hlasy"]
+    entries = stack(rows.withColumns(columns).select(*LINKED_PLACE, *columns) for rows, columns in figures)
+    return entries.groupBy(*LINKED_PLACE).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
 
 
 def _publish(

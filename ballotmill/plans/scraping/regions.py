@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import TURNOUT_COLUMNS
-from ballotmill.functions.numbers import to_count
+from ballotmill.functions.numbers import COUNT_DIGITS, to_count, to_natural
 from ballotmill.functions.urls import REGION_URL_TEMPLATE, fill_template
 from ballotmill.operators import extraction
 from ballotmill.operators.fetches import FETCH_ORDER, current_pages, is_plain_success
@@ -18,6 +18,59 @@ from ballotmill.sources.sinks import CSV, overwrite, quarantine
 from ballotmill.sources.tables import Source, read_table
 
 FIRST_REGION, LAST_REGION = 1, 15
+REGION_PAGES_YEAR = 2017
+
+# The Czech headers under which dashboards know the two regional files.
+TURNOUT_HEADER = (
+    "Kraj ID",
+    "Kraj Název",
+    "Okrsky celkem",
+    "Okrsky zpr",
+    "Okrsky %",
+    "Voliči",
+    "Vydané obálky",
+    "Účast (%)",
+    "Odevzdané obálky",
+    "Platné hlasy",
+    "Platné hlasy (%)",
+)
+PARTY_HEADER = ("Kraj ID", "Město", "Číslo strany", "Název strany", "Hlasy celkem", "Hlasy v %")
+
+
+def region_scrape_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    url_template: str = REGION_URL_TEMPLATE,
+    first_region: int = FIRST_REGION,
+    last_region: int = LAST_REGION,
+    out: str | None = None,
+) -> DataFrame:
+    """Write both regional CSV files, under their Czech headers, from one reading of each region's latest page.
+
+    The files are ``general_info`` and ``party_results``, and ``region_rejects`` says why a region is missing from
+    either. Returns every region's outcomes, with figures that are counted from the written files.
+    """
+    folder, reasons = output_folder(spark, out, "region_scrape_run"), extraction.region_reject_reasons()
+    pages = current_region_pages(spark, source, url_template, first_region, last_region)
+
+    def write(rows: DataFrame, header: tuple[str, ...], name: str) -> DataFrame:
+        return overwrite(rows.toDF(*header), f"{folder}/{name}", CSV).toDF(*rows.columns)
+
+    turnout, parties, _ = run_together(
+        spark,
+        partial(write, _turnout_rows(pages), TURNOUT_HEADER, "general_info"),
+        partial(write, _party_rows(pages), PARTY_HEADER, "party_results"),
+        partial(quarantine, extraction.list_rejects(pages, ["kraj_id", "url"], reasons), f"{folder}/region_rejects"),
+    )
+    outcomes = [F.coalesce(reason, F.lit("ok")).alias(f"{extractor}_outcome") for extractor, reason in reasons.items()]
+    votes = F.sum(to_natural(F.col("hlasy"), COUNT_DIGITS)).alias("hlasy")
+    return (
+        pages.select("kraj_id", "fetch_id", *outcomes)
+        .join(turnout.select("kraj_id", "platne_hlasy"), "kraj_id", "left")
+        .join(parties.groupBy("kraj_id").agg(F.count("*").alias("n_party_rows"), votes), "kraj_id", "left")
+        .fillna({"n_party_rows": 0, "hlasy": 0})
+    )
 
 
 def region_scrape_turnout(
@@ -35,9 +88,8 @@ def region_scrape_turnout(
     listed in ``skipped_regions/turnout``; an older page never stands in for it.
     """
     folder = output_folder(spark, out, "region_scrape_turnout")
-    pages = _current_region_pages(spark, source, url_template, first_region, last_region)
-    turnout = _fit_for(pages, "turnout").select("kraj_id", "kraj_nazev", *extraction.turnout_cells(TURNOUT_COLUMNS))
-    return _publish(turnout, pages, "turnout", folder, "general_info")
+    pages = current_region_pages(spark, source, url_template, first_region, last_region)
+    return _publish(_turnout_rows(pages), pages, "turnout", folder, "general_info")
 
 
 def region_scrape_party_results(
@@ -55,9 +107,8 @@ def region_scrape_party_results(
     ``skipped_regions/parties``. ``region_results_all_tables`` also reads the later party tables.
     """
     folder = output_folder(spark, out, "region_scrape_party_results")
-    pages = _current_region_pages(spark, source, url_template, first_region, last_region)
-    parties = _fit_for(pages, "parties").select("kraj_id", "kraj_nazev", F.inline(F.get("party_tables", 0)))
-    return _publish(parties.drop("row_no"), pages, "parties", folder, "party_results")
+    pages = current_region_pages(spark, source, url_template, first_region, last_region)
+    return _publish(_party_rows(pages), pages, "parties", folder, "party_results")
 
 
 def region_results_all_tables(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +119,7 @@ def region_results_all_tables(spark: SparkSession, source: Source) -> DataFrame:
     """
     pages = (
         _every_region_page(spark, source)
-        .where(F.size("headings") > 0)
+        .dropna(subset="heading")
         .select("fetch_id", extraction.region_name().alias("kraj_nazev"), "party_tables")
         .dropDuplicates(["fetch_id"])
     )
@@ -80,7 +131,7 @@ def region_results_all_tables(spark: SparkSession, source: Source) -> DataFrame:
 def region_page_rejects(spark: SparkSession, source: Source, *, out: str | None = None) -> DataFrame:
     """Store every region fetch that gives no turnout or no party rows, with the first reason why.
 
-    The reasons are ``fetch_failed``, ``no_heading``, ``no_table`` and ``too_few_cells``.
+    The reasons are ``fetch_failed``, ``parse_failed``, ``no_heading``, ``no_table`` and ``too_few_cells``.
     """
     fetches = read_table(spark, source, "region_pages")
     pages = extraction.extract_region_pages(fetches.withColumn("html", F.when(is_plain_success(), F.col("html"))))
@@ -112,7 +163,13 @@ def _every_region_page(spark: SparkSession, source: Source) -> DataFrame:
     return extraction.extract_region_pages(read_table(spark, source, "region_pages").where(is_plain_success()))
 
 
-def _current_region_pages(spark: SparkSession, source: Source, url_template: str, first: int, last: int) -> DataFrame:
+def current_region_pages(
+    spark: SparkSession,
+    source: Source,
+    url_template: str = REGION_URL_TEMPLATE,
+    first: int = FIRST_REGION,
+    last: int = LAST_REGION,
+) -> DataFrame:
     """One row per region number, with nulls where it has no page."""
     number = F.col("id")
     regions = spark.range(first, last + 1, numPartitions=1).select(
@@ -123,6 +180,14 @@ def _current_region_pages(spark: SparkSession, source: Source, url_template: str
     return materialize(regions.join(pages, "url", "left").withColumn("kraj_nazev", extraction.region_name()))
 
 
+def _turnout_rows(pages: DataFrame) -> DataFrame:
+    return _fit_for(pages, "turnout").select("kraj_id", "kraj_nazev", *extraction.turnout_cells(TURNOUT_COLUMNS))
+
+
+def _party_rows(pages: DataFrame) -> DataFrame:
+    return _fit_for(pages, "parties").select("kraj_id", "kraj_nazev", F.inline(F.get("party_tables", 0))).drop("row_no")
+
+
 def _fit_for(pages: DataFrame, extractor: str) -> DataFrame:
     return pages.where(extraction.region_reject_reasons()[extractor].isNull())
 

@@ -20,9 +20,10 @@ from tests import by_hand
 
 TABLE_TAGS = ["<table>", "<TABLE id=a class='x  table'>", '<table title="a>b<td>" ID="&#97;">', "</table>"]
 CELL_TAGS = ["<td>", "<td\nclass = cislo>", '<td class="r cislo">', "<td class=Cislo>", "<td/>", "</td>"]
+SLASHES = ["<td data-u=a/b/>", "<td data-u=a/b />", "<td data-u='a'/>", "<td nowrap/>", "<b title=/>"]
 OTHER_TAGS = ["<tr>", "</TR >", "<th>", "</th>", "<h3>", "</h3>", "<b>", "</b>", "<br>", "</p>", "<!DOCTYPE html>"]
 HIDING_PLACES = ["<a href='?a=<tr>'>", "<!-- <td> -->", "<script>if (a<b) '<td>'</script>", "<STYLE>td>b{}</style >"]
-TEXTS = ["x", " ", "1 < 2 ", "a>b", "&nbsp;", "&lt;td&gt;"]
+TEXTS = ["x", "ž", " ", "1 < 2 ", "a>b", "&nbsp;", "&lt;td&gt;"]
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -85,7 +86,7 @@ def test_white_space_means_what_it_means_to_python(spark):
     spaces = "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
     padded = f"{spaces}a{spaces}\N{ZERO WIDTH SPACE}{spaces}"
     assert evaluate(spark, text.squeeze_white_space, [padded]) == [" ".join(padded.split())]
-    assert evaluate(spark, lambda html: page_outline(html)["cells"], [f"<td>{padded}"]) == [[padded.strip()]]
+    assert evaluate(spark, texts("cells"), [f"<td>{padded}"]) == [[padded.strip()]]
 
 
 def test_folding_ignores_accents_case_and_spacing(spark):
@@ -118,7 +119,7 @@ def test_a_very_long_csv_field_is_read_whole(spark):
     assert evaluate(spark, lambda file: F.transform(csv_records(file), csv_fields), [content]) == [[["x", value]]]
 
 
-@given(many_texts_of(*TABLE_TAGS, *CELL_TAGS, *OTHER_TAGS, *HIDING_PLACES, *TEXTS))
+@given(many_texts_of(*TABLE_TAGS, *CELL_TAGS, *SLASHES, *OTHER_TAGS, *HIDING_PLACES, *TEXTS))
 def test_outline_agrees_with_a_full_tree(spark, pages):
     def described(page):
         tables = F.transform(
@@ -128,7 +129,8 @@ def test_outline_agrees_with_a_full_tree(spark, pages):
             ),
         )
         rows = F.transform(page["rows"], lambda row: F.struct(row["table_no"], markup.cells_of(page, row)))
-        return F.struct(page["headings"], tables, rows, F.size(markup.tables_with_class(page, "table")))
+        headings = markup.texts_of(page, page["headings"])
+        return F.struct(headings, tables, rows, F.size(markup.tables_with_class(page, "table")))
 
     outlines = evaluate(spark, lambda html: F.transform(F.array(page_outline(html)), described)[0], pages)
     for html, outline in zip(pages, outlines):
@@ -142,16 +144,33 @@ def test_outline_agrees_with_a_full_tree(spark, pages):
         ), html
 
 
+def texts(part, heading_tag="h3"):
+    def select(html):
+        return F.transform(F.array(page_outline(html, heading_tag)), lambda page: markup.texts_of(page, page[part]))[0]
+
+    return select
+
+
+def test_a_slash_that_ends_an_unquoted_value_closes_nothing(spark):
+    assert evaluate(spark, texts("cells"), ["<td data-u=a/b/>12</td>", "<td data-u=a/b />12</td>"]) == [["12"], [""]]
+
+
+def test_the_outline_of_unclosed_cells_grows_in_step_with_the_page(spark):
+    page = "<h3><td>" * 5000 + "x" * 1_000_000
+    (size,) = evaluate(spark, lambda html: F.length(F.to_json(page_outline(html))), [page])
+    assert size < 4 * len(page)
+
+
 def test_a_page_that_breaks_off_keeps_what_came_before(spark):
     pages = ["<td>12</t", "<td>12<td cla", "<td>12<!-- <td>3", "<td>12<script><td>3", "", None]
-    assert evaluate(spark, lambda html: page_outline(html)["cells"], pages) == [["12"]] * 4 + [[], None]
+    assert evaluate(spark, texts("cells"), pages) == [["12"]] * 4 + [[], None]
 
 
 def test_an_impossible_entity_stays_as_it_is(spark):
     entity = f"&#{'9' * 5000};"
-    assert evaluate(spark, lambda html: page_outline(html)["cells"], [f"<td>{entity}"]) == [[entity]]
+    assert evaluate(spark, texts("cells"), [f"<td>{entity}"]) == [[entity]]
 
 
 def test_any_tag_can_be_the_heading(spark):
     page = "<h3>b</h3><H1> a <i>&amp;</i> c</H1>"
-    assert evaluate(spark, lambda html: page_outline(html, "h1")["headings"], [page]) == [["a & c"]]
+    assert evaluate(spark, texts("headings", "h1"), [page]) == [["a & c"]]
