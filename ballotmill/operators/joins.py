@@ -14,6 +14,7 @@ ROWS_PER_SALT = 10_000
 SALTS_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 MAX_SHORT_LIST_ROWS = 50_000
+FILTER_CELLS = 1 << 21
 
 
 def is_short(rows: DataFrame, max_rows: int = MAX_SHORT_LIST_ROWS) -> bool:
@@ -105,6 +106,19 @@ def join_few_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spr
     return dealt.join(copied, [*keys, SALT]).drop(SALT)
 
 
+def likely_matches(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that have a partner, and a few that do not, found where they lie. An exact join must follow.
+
+    The partners' keys are folded into a Bloom filter of at most ``FILTER_CELLS`` words, which bounds the broadcast
+    however many they are. Beyond some tens of millions, more and more rows get through.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    cell = F.expr(f"{hashed} & {FILTER_CELLS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in (46, 52, 58)))
+    cells = F.broadcast(partners.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(cells, (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """The distinct rows, with how often each occurs in column ``name``.
 

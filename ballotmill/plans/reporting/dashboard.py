@@ -10,6 +10,7 @@ from ballotmill.elections import MUNICIPALITY
 from ballotmill.operators.densify import complete_votes, parties_of_year
 from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.operators.places import PARTY_NAMES_SQL, municipality_places, party_names, region_names
+from ballotmill.operators.reuse import materialize
 from ballotmill.operators.votes import (
     MUNICIPALITY_VOTES_SQL,
     PLACED_VOTES_SQL,
@@ -80,10 +81,9 @@ def dense_vote_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
     A municipality that is in the summary but has no results gets only filled rows.
     """
-    results = read_results(spark, source)
+    sums = materialize(municipality_votes(read_results(spark, source)))
     listed = read_summaries(spark, source).select(*MUNICIPALITY).dropna()
-    sums = stack([municipality_votes(results), listed])
-    return complete_votes(sums, parties_of_year(counted_rows(results), "strana_id"), MUNICIPALITY)
+    return complete_votes(stack([sums, listed]), parties_of_year(sums, "strana_id"), MUNICIPALITY)
 
 
 def votes_wide_by_year(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,14 +6,18 @@ membership year, whatever region they were in before. A repeated dimension row m
 it does in any join; ``dimension_key_audit`` finds such rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmill.elections import LATEST_YEAR, MUNICIPALITY
+from ballotmill.elections import LATEST_YEAR, MUNICIPALITY, YEARS
 from ballotmill.functions.numbers import to_int_lenient
-from ballotmill.operators.joins import broadcast_if_short, count_copies, join_lookup, join_null_safe
+from ballotmill.operators.joins import broadcast_if_short, count_copies, join_lookup, join_null_safe, likely_matches
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.ranking import top_overall
+from ballotmill.operators.reuse import materialize
+from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import CSV, overwrite
 from ballotmill.sources.tables import (
@@ -24,9 +28,37 @@ from ballotmill.sources.tables import (
     read_regions,
     read_results,
     read_summaries,
+    stack,
 )
 
 REPORT_REGION = "CZ0311"
+TOP_PARTIES = 5
+
+
+def regional_report_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    region: str = REPORT_REGION,
+    membership_year: int = LATEST_YEAR,
+    out: str | None = None,
+) -> DataFrame:
+    """Give a region's whole report from one summing of the results: export, preview, top five and chart series.
+
+    The export is that of ``regional_report``. The returned rows are those of the other three jobs, told apart by
+    ``section``; each is null in the columns that its job does not have.
+    """
+    votes = materialize(region_report_votes(spark, source, region, membership_year))
+    _, preview, series = run_together(
+        spark,
+        partial(_export, votes, output_folder(spark, out, "regional_report_run")),
+        partial(regional_municipality_preview, spark, source, region=region, membership_year=membership_year),
+        partial(_series, votes),
+    )
+    series = series.withColumnRenamed("point_no", "position")
+    sections = {"preview": preview, "top": _top_parties(votes), "series": series}
+    report = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return report.select("section", "position", "party_name", *MUNICIPALITY, "obec_nazev", "hlasy")
 
 
 def regional_report(
@@ -42,8 +74,8 @@ def regional_report(
     The output is ``election_results_filtered``; its part files follow each other in name order.
     ``region`` may be padded and in any case. Party ids that share a name are added together.
     """
-    votes = region_report_votes(spark, source, region, membership_year).orderBy("year", "obec_id", "party_name")
-    return overwrite(votes, f"{output_folder(spark, out, 'regional_report')}/election_results_filtered", CSV)
+    votes = region_report_votes(spark, source, region, membership_year)
+    return _export(votes, output_folder(spark, out, "regional_report"))
 
 
 def regional_top_parties(
@@ -52,21 +84,17 @@ def regional_top_parties(
     *,
     region: str = REPORT_REGION,
     membership_year: int = LATEST_YEAR,
-    limit: int = 5,
+    limit: int = TOP_PARTIES,
 ) -> DataFrame:
     """Rank the parties with the most votes in a region over all elections; ties go by name."""
-    votes = region_report_votes(spark, source, region, membership_year)
-    totals = votes.groupBy("party_name").agg(F.sum("hlasy").alias("hlasy"))
-    return top_overall(totals, [F.desc("hlasy"), "party_name"], limit)
+    return _top_parties(region_report_votes(spark, source, region, membership_year), limit)
 
 
 def regional_party_series(
     spark: SparkSession, source: Source, *, region: str = REPORT_REGION, membership_year: int = LATEST_YEAR
 ) -> DataFrame:
     """Give the regional chart's data: each party's points, numbered by year and then municipality."""
-    votes = region_report_votes(spark, source, region, membership_year)
-    numbered = with_ordered(votes, ["party_name"], MUNICIPALITY, point_no=position())
-    return numbered.select("party_name", "point_no", *MUNICIPALITY, "hlasy")
+    return _series(region_report_votes(spark, source, region, membership_year))
 
 
 def regional_party_trend(
@@ -108,14 +136,20 @@ def votes_by_party_name(spark: SparkSession, source: Source) -> DataFrame:
 
     This is the table of which every regional report is a selection. Zero and negative sums stay.
     """
-    return _by_party_name(spark, source, _lenient_sums(spark, source))
+    sums = _lenient_sums(read_results(spark, source))
+    return _by_party_name(spark, source, sums.join(_place_weights(spark, source), list(MUNICIPALITY), "left"))
 
 
 def region_report_votes(spark: SparkSession, source: Source, region: str, membership_year: int) -> DataFrame:
-    """The rows of the report, in no order."""
+    """The rows of the report, in no order.
+
+    Other regions' results are dropped at the scan, and one join then both confirms a member and weighs its sums.
+    """
     members = _in_region(read_summaries(spark, source, [membership_year]), region).select("obec_id").distinct()
-    sums = _lenient_sums(spark, source).join(members, "obec_id", "left_semi")
-    return _by_party_name(spark, source, sums).where(F.col("hlasy") > 0)
+    yearly = members.withColumn("year", F.explode(F.lit(list(YEARS))))
+    weights = yearly.join(_place_weights(spark, source), list(MUNICIPALITY), "left")
+    sums = _lenient_sums(likely_matches(read_results(spark, source), members, "obec_id"))
+    return _by_party_name(spark, source, sums.join(weights, list(MUNICIPALITY))).where(F.col("hlasy") > 0)
 
 
 def with_region_names(summaries: DataFrame, regions: DataFrame) -> DataFrame:
@@ -129,17 +163,35 @@ def _in_region(places: DataFrame, region: str) -> DataFrame:
     return places.where(F.upper("kraj_id") == region.strip().upper())
 
 
-def _lenient_sums(spark: SparkSession, source: Source) -> DataFrame:
-    results = read_results(spark, source).where(F.col("obec_id").isNotNull())
-    return results.groupBy(*MUNICIPALITY, "strana_id").agg(F.sum(to_int_lenient(F.col("hlasy"))).alias("hlasy"))
+def _export(votes: DataFrame, folder: str) -> DataFrame:
+    return overwrite(votes.orderBy("year", "obec_id", "party_name"), f"{folder}/election_results_filtered", CSV)
+
+
+def _top_parties(votes: DataFrame, limit: int = TOP_PARTIES) -> DataFrame:
+    totals = votes.groupBy("party_name").agg(F.sum("hlasy").alias("hlasy"))
+    return top_overall(totals, [F.desc("hlasy"), "party_name"], limit)
+
+
+def _series(votes: DataFrame) -> DataFrame:
+    numbered = with_ordered(votes, ["party_name"], MUNICIPALITY, point_no=position())
+    return numbered.select("party_name", "point_no", *MUNICIPALITY, "hlasy")
+
 
+def _lenient_sums(results: DataFrame) -> DataFrame:
+    placed = results.where(F.col("obec_id").isNotNull())
+    return placed.groupBy(*MUNICIPALITY, "strana_id").agg(F.sum(to_int_lenient(F.col("hlasy"))).alias("hlasy"))
 
-def _by_party_name(spark: SparkSession, source: Source, sums: DataFrame) -> DataFrame:
-    """Name the parties of ``sums``, and weigh each sum by the dimension rows that it joins."""
+
+def _place_weights(spark: SparkSession, source: Source) -> DataFrame:
+    """``n_places``: how many summary and region rows a result row of each municipality and year joins."""
     places = with_region_names(read_summaries(spark, source), read_regions(spark, source))
+    return count_copies(places.select(*MUNICIPALITY), "n_places")
+
+
+def _by_party_name(spark: SparkSession, source: Source, placed: DataFrame) -> DataFrame:
+    """Name the parties of the ``placed`` sums, and weigh each sum by the dimension rows that it joins."""
     parties = count_copies(broadcast_if_short(read_parties(spark, source)).dropna(subset="party_name"), "n_parties")
     weighted = F.col("hlasy") * F.col("n_parties") * F.coalesce("n_places", F.lit(1))
-    placed = sums.join(count_copies(places.select(*MUNICIPALITY), "n_places"), list(MUNICIPALITY), "left")
     return (
         join_null_safe(placed, parties, ["strana_id"])
         .groupBy(*MUNICIPALITY, "party_name")
@@ -202,3 +254,11 @@ SELECT (row_number() OVER (ORDER BY obec_id NULLS LAST, obec_nazev NULLS LAST)):
 FROM ({_NAMED_PLACES_SQL}) WHERE year = 2021 AND kraj_id = '{REPORT_REGION}'
 QUALIFY position <= 10
 """
+
+WHOLE_REPORT_SQL = f"""
+SELECT section, position::BIGINT AS position, party_name, year, obec_id, obec_nazev, hlasy FROM (
+    SELECT 'preview' AS section, * FROM ({MUNICIPALITY_PREVIEW_SQL})
+    UNION ALL BY NAME SELECT 'top' AS section, * FROM ({REGIONAL_TOP_PARTIES_SQL})
+    UNION ALL BY NAME SELECT 'series' AS section, point_no AS position, * FROM ({REGIONAL_PARTY_SERIES_SQL})
+)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY
 from ballotmill.functions.numbers import fails_strict, to_int_strict
-from ballotmill.operators.joins import broadcast_if_short, count_copies
+from ballotmill.operators.joins import broadcast_if_short, count_copies, likely_matches
 from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import CSV, overwrite, quarantine, replace_partitions
@@ -59,7 +59,8 @@ def region_export(
     ``region`` must equal the stored code. Bad votes are treated as in ``votes_summary``.
     """
     folder = output_folder(spark, out, "region_export")
-    return _from_view(spark, source, fail_on_bad_votes, folder, partial(export_region, region=region, folder=folder))
+    export = partial(export_region, region=region, folder=folder)
+    return _from_view(spark, source, fail_on_bad_votes, folder, export, [region])
 
 
 def all_regions_export(
@@ -86,7 +87,7 @@ def all_regions_export(
         return replace_partitions(rows, path, "region", regions, CSV).where(F.col("region").isin(*regions))
 
     return (
-        _from_view(spark, source, fail_on_bad_votes, folder, export)
+        _from_view(spark, source, fail_on_bad_votes, folder, export, regions)
         .groupBy("kraj_id", F.col("year").cast("int").alias("year"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -96,20 +97,23 @@ def all_regions_export(
     )
 
 
-def view_rows(spark: SparkSession, source: Source) -> DataFrame:
+def view_rows(spark: SparkSession, source: Source, codes: Sequence[str] | None = None) -> DataFrame:
     """The rows of the view over a source's tables, without the results whose votes are no integer."""
-    votes = F.col("hlasy")
-    results = read_results(spark, source).where(~fails_strict(votes)).withColumn("hlasy", to_int_strict(votes))
-    return unify(results, read_summaries(spark, source), read_parties(spark, source), read_regions(spark, source))
+    return unify(_with_integer_votes(read_results(spark, source)), *_dimensions(spark, source), codes)
 
 
-def unify(results: DataFrame, summaries: DataFrame, parties: DataFrame, regions: DataFrame) -> DataFrame:
-    """The rows of the view, from results whose ``hlasy`` is a number.
+def unify(
+    results: DataFrame, summaries: DataFrame, parties: DataFrame, regions: DataFrame, codes: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of the view, from results whose ``hlasy`` is a number; with ``codes``, only those regions' rows.
 
     Results are summed and dimensions reduced to distinct rows before they meet. The joins then have
-    no hot key, and their output needs no second aggregation.
+    no hot key, and their output needs no second aggregation. The results of other regions than
+    ``codes`` are dropped at the scan. Pass ``parties`` and ``regions`` through ``broadcast_if_short``.
     """
-    parties, regions = broadcast_if_short(parties), broadcast_if_short(regions)
+    if codes is not None:
+        summaries = summaries.where(F.col("kraj_id").isin(*codes))
+        results = likely_matches(results, summaries, "obec_id")
     sums = results.groupBy(*MUNICIPALITY, "strana_id").agg(F.sum("hlasy").alias("hlasy"))
     places = count_copies(summaries.select(*MUNICIPALITY, "obec_nazev", "kraj_id"), "n_summaries").join(
         count_copies(regions, "n_regions"), "kraj_id"
@@ -137,18 +141,38 @@ def export_region(view: DataFrame, region: str, folder: str) -> DataFrame:
     return overwrite(region_rows(view, region), f"{folder}/region_export", CSV)
 
 
+def _with_integer_votes(results: DataFrame) -> DataFrame:
+    votes = F.col("hlasy")
+    return results.where(~fails_strict(votes)).withColumn("hlasy", to_int_strict(votes))
+
+
+def _dimensions(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return run_together(
+        spark,
+        partial(read_summaries, spark, source),
+        lambda: broadcast_if_short(read_parties(spark, source)),
+        lambda: broadcast_if_short(read_regions(spark, source)),
+    )
+
+
 def _from_view(
-    spark: SparkSession, source: Source, fail_on_bad_votes: bool, folder: str, publish: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    source: Source,
+    fail_on_bad_votes: bool,
+    folder: str,
+    publish: Callable[[DataFrame], DataFrame],
+    codes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Define the view over the source and ``publish`` from it while bad votes are set aside."""
-    bad_rows = read_results(spark, source).where(fails_strict(F.col("hlasy")))
+    """Define the whole view, and ``publish`` it or its regions ``codes`` while bad votes are set aside."""
+    results = read_results(spark, source)
+    bad_rows = results.where(fails_strict(F.col("hlasy")))
     if fail_on_bad_votes and (example := bad_rows.first()):
         raise BadVotesError(f"hlasy is no integer in {example.asDict()}")
-    view = view_rows(spark, source)
-    view.createOrReplaceTempView(VIEW_NAME)
+    tables = _with_integer_votes(results), *_dimensions(spark, source)
+    unify(*tables).createOrReplaceTempView(VIEW_NAME)
     published, _ = run_together(
         spark,
-        partial(publish, view),
+        lambda: publish(unify(*tables, codes)),
         partial(quarantine, bad_rows.withColumn("reason", F.lit("not_an_integer")), f"{folder}/bad_votes"),
     )
     return published

@@ -10,6 +10,8 @@ from ballotmill.functions.numbers import to_count
 from ballotmill.operators import ordering
 from ballotmill.operators.extraction import extract_municipality_pages
 from ballotmill.operators.fetches import FETCH_ORDER, USABLE_FETCHES_SQL, is_usable
+from ballotmill.operators.joins import likely_matches
+from ballotmill.operators.reuse import materialize
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import overwrite
 from ballotmill.sources.tables import Source, read_table
@@ -30,7 +32,7 @@ def page_store_compaction(spark: SparkSession, source: Source, *, out: str | Non
         version_no=ordering.position(),
         next=ordering.following(F.struct("fetched_at", "fetch_no")),
     )
-    stored = versions.join(_html_by_fetch(fetches), "fetch_id").select(
+    stored = _with_html(versions, fetches).select(
         "url",
         "version_no",
         "fetch_id",
@@ -57,7 +59,7 @@ def page_revision_changes(spark: SparkSession, source: Source) -> DataFrame:
     sides = revisions.select("url", F.col("fetch_id").alias("revision"), either_side.alias("fetch_id"))
     needed = sides.groupBy("fetch_id").agg(F.collect_list(F.struct("url", "revision")).alias("revisions"))
     records = (
-        extract_municipality_pages(needed.join(_html_by_fetch(fetches), "fetch_id"))
+        extract_municipality_pages(_with_html(needed, fetches))
         .select("fetch_id", "parties", F.inline("revisions"))
         .select("url", "revision", (F.col("fetch_id") == F.col("revision")).alias("is_new"), F.inline("parties"))
     )
@@ -77,8 +79,11 @@ def _first_fetches_of_versions(fetches: DataFrame, **columns: ordering.Ordered)
     return compared.where(~digest.eqNullSafe(F.col("digest_before"))).drop("digest", "digest_before")
 
 
-def _html_by_fetch(fetches: DataFrame) -> DataFrame:
-    return fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"])
+def _with_html(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add each wanted fetch's ``html``. Other fetches are dropped at the scan, before copies are."""
+    wanted = materialize(wanted)
+    bodies = likely_matches(fetches.select("fetch_id", "html"), wanted, "fetch_id")
+    return wanted.join(bodies.dropDuplicates(["fetch_id"]), "fetch_id")
 
 
 PAGE_VERSIONS_SQL = f"""

@@ -8,7 +8,9 @@ import pytest
 
 from ballotmill.jobs import JOBS
 from ballotmill.operators import joins
-from ballotmill.plans.reporting.unified_view import region_rows, votes_summary
+from ballotmill.plans.reporting import dashboard
+from ballotmill.plans.reporting.regional import region_report_votes
+from ballotmill.plans.reporting.unified_view import region_rows, view_rows, votes_summary
 from tests.by_hand import expected_rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.statements import STATEMENTS
@@ -22,6 +24,41 @@ def plan_of(rows, mode="simple") -> str:
     return text.getvalue()
 
 
+def way_down_to(plan: str, scan: str) -> list[str]:
+    """The operators from a plan's root to its first scan that matches ``scan``."""
+    way = []
+    for line in plan.splitlines()[1:]:
+        operator = line.lstrip(" :+-")
+        way = [step for step in way if step[0] < len(line) - len(operator)] + [(len(line) - len(operator), operator)]
+        if operator.startswith("FileScan") and re.search(scan, operator):
+            return [re.match(r"\w+", operator)[0] for _, operator in way]
+    raise LookupError(scan)
+
+
+@pytest.mark.parametrize(
+    "rows_of_region",
+    [lambda *source: view_rows(*source, ["CZ0201"]), lambda *source: region_report_votes(*source, "CZ0201", 2021)],
+    ids=["export", "report"],
+)
+def test_other_regions_results_are_dropped_before_the_sums(spark, awkward, rows_of_region):
+    way = way_down_to(plan_of(rows_of_region(spark, awkward)), "hlasy#")
+    assert way.count("Exchange") == 2
+    assert way[::-1].index("BroadcastHashJoin") < way[::-1].index("HashAggregate")
+
+
+def test_only_the_html_at_a_change_is_shuffled(spark, awkward):
+    way = way_down_to(plan_of(JOBS["page_revision_changes"](spark, awkward)), "html#")
+    way = way[way.index("ArrowEvalPython") :]
+    assert way.count("Exchange") == 1 and way.index("Exchange") < way.index("BroadcastHashJoin")
+
+
+def test_the_dense_matrix_reads_each_result_table_once(spark, awkward, monkeypatch):
+    plans, materialize = [], dashboard.materialize
+    monkeypatch.setattr(dashboard, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(dashboard.dense_vote_matrix(spark, awkward)))
+    assert len(re.findall("FileScan .*hlasy#", "".join(plans))) == 3
+
+
 def test_the_region_filter_reaches_the_scan_and_unused_columns_are_not_read(spark, awkward):
     plan = plan_of(region_rows(votes_summary(spark, awkward), "CZ0201"), "formatted")
     assert plan.count("EqualTo(kraj_id,CZ0201)") == 4

@@ -92,6 +92,23 @@ def test_the_report_takes_the_code_in_any_case_and_members_of_one_year(spark, ca
     )
 
 
+def test_one_run_exports_the_points_of_its_series_and_nothing_for_an_unknown_region(spark, case, tmp_path):
+    def exported():
+        return csv_rows(tmp_path / "election_results_filtered", ["obec_id", "party_name", "hlasy", "year"])
+
+    report = regional.regional_report_run(spark, case, region=" cz0311 ", out=str(tmp_path))
+    assert_same_rows(
+        report,
+        [
+            ("preview", 1, None, None, 20, "Brod", None),
+            ("top", 1, "Modří", None, None, None, 30),
+            ("series", 1, "Modří", 2021, 20, None, 30),
+        ],
+    )
+    assert exported() == [["20", "Modří", "30", "2021"]]
+    assert regional.regional_report_run(spark, case, region="nowhere", out=str(tmp_path)).isEmpty() and not exported()
+
+
 def test_the_two_routes_differ_where_membership_does(spark, case):
     assert_same_rows(
         report_route_differences(spark, case).select("year", "obec_id", "difference"),
