@@ -21,6 +21,7 @@ _OPTION_HELP = {
     "files_per_batch": "how many new files make one batch; default: all",
     "links_csv": "a CSV link list to use instead of the source's table",
     "out": "the folder for the job's outputs; default: a new one under spark.checkpoint.dir",
+    "party_source": "a folder with a parties table, to which misspelled names are matched",
     "regions": "the region codes to export; default: all",
 }
 

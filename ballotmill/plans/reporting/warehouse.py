@@ -12,6 +12,7 @@ from ballotmill.operators.places import PLACES_SQL, municipality_places
 from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import quarantine, replace_partitions
+from ballotmill.sources.stages import Stages, rows_fingerprint
 from ballotmill.sources.tables import RESULTS_SQL, Source, read_results, read_summaries, stack
 
 
@@ -32,16 +33,19 @@ def precinct_results_upsert(
     """Merge the source's reports into ``precinct_results``: one current count per precinct and party.
 
     Each run is one batch. Run it with the same ``out`` for every new delivery, in any order or
-    twice: the latest valid report wins. Invalid rows are added to ``invalid_reports``.
+    twice: the latest valid report wins. Invalid rows are added to ``invalid_reports``. A delivery is
+    known by its rows, so resuming or repeating it doubles nothing.
     """
     folder = output_folder(spark, out, "precinct_results_upsert")
 
     def merge_year(year: int) -> DataFrame:
         table = precinct_table(spark, f"{folder}/precinct_results/{year}")
         results = read_results(spark, source, [year]).drop("year")
-        # The quarantine is numbered like the batch, so a resumed run replaces its own earlier attempt.
-        quarantine(invalid_reports(results), f"{folder}/invalid_reports/year={year}/batch={table.next_batch_id()}")
-        table.merge(valid_reports(results))
+        fingerprint = rows_fingerprint(results)
+        delivery = f"year={year}/delivery={fingerprint}"
+        stages = Stages(spark, f"{folder}/_finished_reports/{delivery}", fingerprint)
+        stages.run("quarantine", quarantine, invalid_reports(results), f"{folder}/invalid_reports/{delivery}")
+        stages.run("merge", table.merge, valid_reports(results))
         return table.read().select(F.lit(year).alias("year"), "*")
 
     return stack(run_together(spark, *(partial(merge_year, year) for year in sorted(set(years)))))

@@ -1,26 +1,20 @@
 """The whole way from the link list and stored pages to one region's export."""
 
-import hashlib
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.elections import YEARS
 from ballotmill.operators.fetches import yearly_links
+from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.plans.reporting.unified_view import EXPORT_REGION, VIEW_NAME, export_region, unify
 from ballotmill.plans.scraping.loading import load_results, load_summaries, read_loaded_tables
 from ballotmill.plans.scraping.municipalities import page_rejects, read_current_pages
 from ballotmill.session import run_together
-from ballotmill.sources.folders import SharedPath, output_folder
+from ballotmill.sources.folders import output_folder
 from ballotmill.sources.link_lists import read_links, write_yearly_links
 from ballotmill.sources.sinks import overwrite, quarantine, read_back
+from ballotmill.sources.stages import Stages, files_fingerprint
 from ballotmill.sources.tables import read_parties, read_regions, table_path
 
-log = logging.getLogger(__name__)
-
 
 def pages_to_region_export(
     spark: SparkSession,
@@ -38,9 +32,12 @@ def pages_to_region_export(
     """
     folder = output_folder(spark, out, "pages_to_region_export")
     links, parties = read_links(spark, source, links_csv), read_parties(spark, source)
-    stage = _Stages(spark, f"{folder}/_finished", _fingerprint(spark, source, links_csv)).once
+    links_path = links_csv or table_path(source, "links")
+    inputs = [table_path(source, "municipality_pages"), table_path(source, "parties"), links_path]
+    stage = Stages(spark, f"{folder}/_finished", files_fingerprint(spark, *inputs)).once
 
-    extracted, pages_path = read_current_pages(spark, source).drop("headings"), f"{folder}/extracted_pages"
+    extracted = read_current_pages(spark, source, yearly_links(links)).drop("heading", "headings")
+    pages_path = f"{folder}/extracted_pages"
     run_together(
         spark,
         stage("links", write_yearly_links, yearly_links(links), f"{folder}/odkazy", YEARS),
@@ -53,35 +50,6 @@ def pages_to_region_export(
         stage("summaries", load_summaries, links, pages, folder),
         stage("rejects", quarantine, page_rejects(yearly_links(links), pages), f"{folder}/quarantine/pages"),
     )
-    view = unify(*read_loaded_tables(spark, folder), parties, read_regions(spark, source))
-    view.createOrReplaceTempView(VIEW_NAME)
-    return export_region(view, region, folder)
-
-
-@dataclass(frozen=True)
-class _Stages:
-    """Marker files in ``folder`` that hold the ``fingerprint`` for which each stage is finished."""
-
-    spark: SparkSession
-    folder: str
-    fingerprint: str
-
-    def once(self, name: str, work: Callable, *arguments) -> Callable[[], None]:
-        """An action that calls ``work`` unless its stage is already finished."""
-        return partial(self._run, name, partial(work, *arguments))
-
-    def _run(self, name: str, work: Callable[[], object]) -> None:
-        marker = SharedPath(self.spark, f"{self.folder}/{name}")
-        if marker.read_text() == self.fingerprint:
-            log.info("stage %s is already finished", name)
-            return
-        marker.write_text("")
-        work()
-        marker.write_text(self.fingerprint)
-
-
-def _fingerprint(spark: SparkSession, source: str, links_csv: str | None) -> str:
-    """A digest that changes when any input of the stages is replaced or extended."""
-    pages, parties, links = (table_path(source, name) for name in ("municipality_pages", "parties", "links"))
-    signatures = [(path, SharedPath(spark, path).signature()) for path in (pages, parties, links_csv or links)]
-    return hashlib.sha256(repr(signatures).encode()).hexdigest()
+    tables = *read_loaded_tables(spark, folder), *map(broadcast_if_short, [parties, read_regions(spark, source)])
+    unify(*tables).createOrReplaceTempView(VIEW_NAME)
+    return export_region(unify(*tables, [region]), region, folder)

@@ -20,6 +20,7 @@ from ballotmill.sources.link_lists import (
 )
 from ballotmill.sources.merge_table import MergeTable
 from ballotmill.sources.sinks import quarantine
+from ballotmill.sources.stages import Stages, rows_fingerprint
 from ballotmill.sources.tables import Source, read_table, stack
 
 _DELIVERY_ORDER = ("delivered_at", "file_name", "record_no")
@@ -60,19 +61,22 @@ def link_list_upsert(spark: SparkSession, source: Source, *, out: str | None = N
     A municipality's newest valid record replaces all of its rows. ``action`` compares with the list
     that the copy started from: ``kept``, ``updated`` or ``inserted``. Deliveries may be applied in
     any order, over several runs with the same ``out``, or twice. Records without a url or a
-    numeric id are added to ``invalid_link_records``.
+    numeric id are added to ``invalid_link_records``. A delivery is known by its files, so resuming or
+    repeating it doubles nothing.
     """
     folder = output_folder(spark, out, "link_list_upsert")
     table = MergeTable(spark, f"{folder}/link_list", _STORED_LINKS, _newest_links)
-    records = with_numeric_ids(delivered_records(read_table(spark, source, "link_files")))
+    files = read_table(spark, source, "link_files")
+    records = with_numeric_ids(delivered_records(files))
     unusable = F.when(F.isnull("url"), "no_url").when(F.isnull("obec_id"), "bad_obec_id")
     records = materialize(records.withColumn("reason", F.coalesce("reason", unusable)))
     batch = records.where(F.isnull("reason")).withColumn("was_listed", F.lit(False))
-    batch_id = table.next_batch_id()
-    if batch_id == 0:
+    if table.next_batch_id() == 0:
         batch = stack([read_links(spark, source).withColumn("was_listed", F.lit(True)), batch])
-    quarantine(_rejected(records), f"{folder}/invalid_link_records/batch={batch_id}")
-    table.merge(batch, batch_id)
+    delivery = rows_fingerprint(files)
+    stages = Stages(spark, f"{folder}/_finished_links/{delivery}", delivery)
+    stages.run("quarantine", quarantine, _rejected(records), f"{folder}/invalid_link_records/delivery={delivery}")
+    stages.run("merge", table.merge, batch)
     action = F.when(F.isnull("file_name"), "kept").when(F.col("was_listed"), "updated").otherwise("inserted")
     return table.read().select(*LINK_HEADERS, "file_name", action.alias("action"))
 

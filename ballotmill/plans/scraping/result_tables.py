@@ -1,59 +1,95 @@
 """Building a whole source of result tables from the pages alone."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import YEARS
 from ballotmill.functions.numbers import to_count_or_zero
+from ballotmill.operators.fetches import yearly_links
 from ballotmill.operators.ordering import position, with_ordered
 from ballotmill.operators.places import region_names
 from ballotmill.operators.reuse import materialize
-from ballotmill.plans.scraping.loading import linked_party_rows, load_results, load_summaries
+from ballotmill.plans.scraping.loading import linked_party_rows, load_results, load_summaries, read_loaded_tables
 from ballotmill.plans.scraping.municipalities import read_current_pages
+from ballotmill.plans.scraping.names import match_names
 from ballotmill.session import run_together
+from ballotmill.sources.database import Database
 from ballotmill.sources.folders import SharedPath, output_folder
 from ballotmill.sources.link_lists import read_links
-from ballotmill.sources.sinks import overwrite
-from ballotmill.sources.tables import DATABASE_TABLES, Source, as_declared, table_path
+from ballotmill.sources.sinks import overwrite, read_back
+from ballotmill.sources.stages import Stages, files_fingerprint, rows_fingerprint
+from ballotmill.sources.tables import DATABASE_TABLES, Source, as_declared, read_parties, read_table, table_path
 
 
 def pages_to_result_tables(
-    spark: SparkSession, source: Source, *, links_csv: str | None = None, out: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    links_csv: str | None = None,
+    party_source: str | None = None,
+    max_distance: int = 3,
+    out: str | None = None,
 ) -> DataFrame:
-    """Write the eight result tables from the link list and the pages, with no party list to go by.
+    """Write the eight result tables from the link list and the pages.
+
+    ``out`` then serves as the source of any report or of ``database_table_transfer``. It must not hold tables from
+    elsewhere; a run of this job that stopped there is taken up. Pages have no precincts, so ``okrsek`` is null.
 
-    ``out``, which must not hold such tables yet, then serves as the source of any report or of
-    ``database_table_transfer``. Party ids number the distinct names in sorted order, so a misspelling
-    is a party of its own. Pages have no precincts, so ``okrsek`` is null. Returns the parties with
-    their votes over all elections.
+    With ``party_source``, a folder with a ``parties`` table, each name goes to the nearest party within
+    ``max_distance`` edits, and the rows of other names to ``loaded/quarantine``. Without it, ids number the distinct
+    names in sorted order, so a misspelling is a party of its own. Returns the parties with all their votes.
     """
     folder = output_folder(spark, out, "pages_to_result_tables")
-    if any(SharedPath(spark, table_path(folder, table)).exists() for table in DATABASE_TABLES):
-        raise FileExistsError(f"{folder} already holds result tables; choose a new folder")
+    markers, loaded = f"{folder}/_finished_tables", f"{folder}/loaded"
+    has_tables = any(SharedPath(spark, table_path(folder, table)).exists() for table in DATABASE_TABLES)
+    if has_tables and not SharedPath(spark, markers).exists():
+        raise FileExistsError(f"{folder} holds result tables that this job did not write; choose a new folder")
+    stages = Stages(spark, markers, f"{_fingerprint(spark, source, links_csv, party_source)} {max_distance}")
+
     links = read_links(spark, source, links_csv)
-    pages = materialize(read_current_pages(spark, source).select("url", "has_page", "numbers", "parties"))
+    extracted = read_current_pages(spark, source, yearly_links(links)).drop("heading", "headings")
+    stages.run("pages", overwrite, extracted, f"{loaded}/pages")
+    pages = read_back(extracted, f"{loaded}/pages")
+    names = _party_names(links, pages)
 
-    def write(table: str, rows: DataFrame) -> DataFrame:
-        return overwrite(as_declared(rows, table).drop("název_strany"), table_path(folder, table))
+    def write(table: str, rows: DataFrame) -> None:
+        overwrite(as_declared(rows, table).drop("název_strany"), table_path(folder, table))
 
-    parties = write("parties", _numbered_parties(links, pages))
-    results, summaries = run_together(
+    def write_parties_and_results() -> None:
+        if party_source:
+            parties = read_parties(spark, party_source)
+            spellings = match_names(names.toDF("scraped_name"), parties, max_distance)
+            spellings = materialize(spellings.withColumnRenamed("scraped_name", "party_name"))
+        else:
+            parties = spellings = materialize(with_ordered(names, [], ["party_name"], strana_id=position()))
+        write("parties", parties)
+        load_results(links, pages, spellings.select("strana_id", "party_name"), loaded)
+
+    run_together(
         spark,
-        partial(load_results, links, pages, parties, f"{folder}/loaded"),
-        partial(load_summaries, links, pages, f"{folder}/loaded"),
+        stages.once("results", write_parties_and_results),
+        stages.once("summaries", load_summaries, links, pages, loaded),
     )
+    results, summaries = read_loaded_tables(spark, loaded)
     tables = {"kraj_summary": region_names(summaries)}
     for year in YEARS:
         tables[f"party_results_{year}"] = results.where(F.col("year") == year)
         tables[f"election_summary_{year}"] = summaries.where(F.col("year") == year)
-    run_together(spark, *(partial(write, table, rows) for table, rows in tables.items()))
-    return parties.join(results.groupBy("strana_id").agg(F.sum("hlasy").alias("hlasy")), "strana_id")
+    run_together(spark, *(stages.once(table, write, table, rows) for table, rows in tables.items()))
+    votes = results.groupBy("strana_id").agg(F.sum("hlasy").alias("hlasy"))
+    return read_parties(spark, folder).join(votes, "strana_id")
 
 
-def _numbered_parties(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """An id from 1 for each name that has readable votes on a linked page."""
+def _party_names(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each name that has readable votes on a linked page."""
     records = linked_party_rows(links, pages).select(F.inline("parties"))
-    names = records.where(to_count_or_zero(F.col("hlasy")).isNotNull()).select("party_name").distinct()
-    return with_ordered(names, [], ["party_name"], strana_id=position())
+    return records.where(to_count_or_zero(F.col("hlasy")).isNotNull()).select("party_name").distinct()
+
+
+def _fingerprint(spark: SparkSession, source: Source, links_csv: str | None, party_source: str | None) -> str:
+    tables = ["municipality_pages"] if links_csv else ["municipality_pages", "links"]
+    paths = filter(None, [links_csv, party_source and table_path(party_source, "parties")])
+    if isinstance(source, Database):
+        stored = rows_fingerprint(*(read_table(spark, source, table) for table in tables))
+        return stored + files_fingerprint(spark, *paths)
+    return files_fingerprint(spark, *paths, *(table_path(source, table) for table in tables))

@@ -1,10 +1,16 @@
 """What the scraping jobs write and set aside, and how they rerun. The pages are made up."""
 
+from contextlib import suppress
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ballotmill.functions import outline
 from ballotmill.plans.reporting.regional import regional_report
+from ballotmill.plans.reporting.warehouse import precinct_results_upsert
 from ballotmill.plans.scraping import chain, links, loading, municipalities, names, regions, result_tables, versions
 from ballotmill.sources.link_lists import LINK_HEADERS
+from ballotmill.sources.tables import DATABASE_TABLES
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, csv_rows, rows_of
 from tests.made_up import TURNOUT, at, page, url_of
@@ -58,6 +64,101 @@ def test_region_files_and_skipped_regions(spark, case, tmp_path, stored):
         assert_same_rows(skipped, [("2", "fetch_failed"), ("3", "no_heading"), ("4", "fetch_failed")])
 
 
+def test_one_run_writes_both_region_files_under_czech_headers(spark, case, tmp_path, stored):
+    for _ in range(2):
+        account = regions.region_scrape_run(spark, case, url_template="r/{}", last_region=3, out=str(tmp_path))
+    assert_same_rows(
+        account,
+        [
+            ("1", 1, "ok", "ok", "1590", 2, 1200),
+            ("2", None, "fetch_failed", "fetch_failed", None, 0, 0),
+            ("3", 3, "no_heading", "no_heading", None, 0, 0),
+        ],
+    )
+    assert csv_rows(tmp_path / "general_info", list(regions.TURNOUT_HEADER))[0][:6] == "1 Alfa 4 4 100,00 2500".split()
+    assert [row[3] for row in csv_rows(tmp_path / "party_results", list(regions.PARTY_HEADER))] == ["Modří", "Žlutí"]
+    assert_same_rows(stored("region_rejects", "kraj_id", "reason"), [("2", "fetch_failed"), ("3", "no_heading")] * 2)
+
+
+def test_one_run_writes_the_files_of_the_separate_municipality_jobs(spark, awkward, tmp_path, stored):
+    municipalities.municipality_scrape_run(spark, awkward, out=str(tmp_path))
+    for job, name in [
+        (links.yearly_link_export, "odkazy"),
+        (municipalities.municipality_scrape_turnout, "ucast"),
+        (municipalities.municipality_scrape_party_results, "strany"),
+    ]:
+        job(spark, awkward, out=str(tmp_path / "separate"))
+        paths = [str(folder / name) for folder in (tmp_path, tmp_path / "separate")]
+        together, separate = (spark.read.csv(path, header=True, escape='"', multiLine=True) for path in paths)
+        assert together.columns == separate.columns
+        assert_same_rows(together, separate)
+    rejects = stored("page_rejects", "url", "extractor", "reason")
+    assert set(rows_of(rejects)) == set(by_hand.expected_rows("municipality_page_rejects", awkward))
+
+
+def test_a_page_that_fails_to_parse_is_reported_and_a_deeply_nested_one_is_read(spark, tmp_path, monkeypatch, stored):
+    split_piece = outline._split_piece
+    monkeypatch.setattr(outline, "_split_piece", lambda piece: 1 / 0 if "poison" in piece else split_piece(piece))
+    pages = [page() + "<td>" * 9000 + "x" * 250_000, PAGE + "<p>poison"]
+    tables = {
+        "municipality_pages": [(n, url_of(10 + n), at(0), 200, html) for n, html in enumerate(pages)],
+        "region_pages": [(n, f"r/{1 + n}", at(0), 200, html) for n, html in enumerate(pages)],
+    }
+    source = made_up.write_source(tmp_path, **CASE | tables)
+    turnout = municipalities.municipality_scrape_turnout(spark, source, years=[2017], out=str(tmp_path))
+    assert_same_rows(turnout.select("obec_id", "volici"), [(10, "2\xa0500")])
+    assert_same_rows(stored("skipped_pages/turnout", "url", "reason"), [(url_of(11), "parse_failed")])
+    account = regions.region_scrape_run(spark, source, url_template="r/{}", last_region=2)
+    assert_same_rows(account.select("turnout_outcome", "platne_hlasy"), [("ok", "1590"), ("parse_failed", None)])
+
+
+@pytest.mark.parametrize(
+    "job, outputs",
+    [
+        (precinct_results_upsert, ["invalid_reports"]),
+        (links.link_list_upsert, ["invalid_link_records"]),
+        (
+            result_tables.pages_to_result_tables,
+            [
+                *(f"loaded/quarantine/{table}" for table in ("results", "summaries")),
+                *(f"{table}.parquet" for table in DATABASE_TABLES),
+            ],
+        ),
+    ],
+)
+def test_a_stop_after_each_write_changes_no_table_and_no_quarantine(
+    spark, awkward, tmp_path, monkeypatch, stored, job, outputs
+):
+    unbroken, stopped_at = job(spark, awkward, out=str(tmp_path / "unbroken")), set()
+
+    def stopping_once(write):
+        def write_and_stop(writer, path, *arguments, **options):
+            write(writer, path, *arguments, **options)
+            if path not in stopped_at:
+                stopped_at.add(path)
+                raise InterruptedError
+
+        return write_and_stop
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, stopping_once(getattr(DataFrameWriter, method)))
+    finished = []
+    while len(finished) < 2:
+        assert len(stopped_at) < 20
+        with suppress(InterruptedError):
+            finished.append(job(spark, awkward, out=str(tmp_path / "resumed")))
+    assert len(stopped_at) > len(outputs)
+    assert_same_rows(finished[-1], unbroken)
+    for name in outputs:
+        assert_same_rows(stored(f"resumed/{name}", "*"), stored(f"unbroken/{name}", "*"))
+
+
+def test_a_party_list_gathers_the_misspellings_of_a_name(spark, tmp_path):
+    rows = [["1", "Modří", "5", ""], ["1", "Modři", "2", ""], ["1", "Mdří", "1", ""], ["2", "Úplně jiní", "9", ""]]
+    source = made_up.write_source(tmp_path, **CASE | {"municipality_pages": [(1, url_of(10), at(0), 200, page(rows))]})
+    assert_same_rows(result_tables.pages_to_result_tables(spark, source, party_source=source), [(1, "Modří", 8)])
+
+
 def test_an_exported_link_list_serves_as_input(spark, sample, tmp_path):
     from_table = links.yearly_link_export(spark, sample, out=str(tmp_path))
     assert len(csv_rows(tmp_path / "odkazy/year=2013", HEADER.split(","))) * 3 == from_table.count()
@@ -70,6 +171,7 @@ def test_an_exported_link_list_serves_as_input(spark, sample, tmp_path):
     "job",
     [
         links.yearly_link_export,
+        municipalities.municipality_scrape_run,
         municipalities.municipality_scrape_turnout,
         municipalities.municipality_scrape_party_results,
     ],
@@ -158,7 +260,7 @@ def test_link_deliveries_merge_alike_in_any_order_or_twice(spark, tmp_path, stor
         assert_same_rows(
             merged.select("obec_id", "url", "action"), [(10, "first", "updated"), (12, "third", "inserted"), *kept]
         )
-        rejected = stored(f"{name}/invalid_link_records", "record_no", "reason").distinct()
+        rejected = stored(f"{name}/invalid_link_records", "record_no", "reason")
         assert_same_rows(rejected, [(3, "bad_obec_id"), (4, "no_url"), (5, "too_many_fields")])
 
 
