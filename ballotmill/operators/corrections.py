@@ -31,7 +31,7 @@ def current_reports(reports: DataFrame) -> DataFrame:
 
 def precinct_table(spark: SparkSession, path: str) -> MergeTable:
     """The stored current reports of one election."""
-    return MergeTable(spark, path, _REPORTS, current_reports)
+    return MergeTable(spark, path, _REPORTS, current_reports, bucket_by=["obec_id", "okrsek"])
 
 
 CURRENT_REPORTS_SQL = f"""

@@ -1,17 +1,30 @@
 """Upserts into plain Parquet folders."""
 
+import json
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotmill.sources.folders import SharedPath
 
 MAX_CHANGES = 8
 
-_BATCH_FOLDER = re.compile(r"(\d{10})-(snapshot|changes)")
+_BATCH_FOLDER = re.compile(r"\d{10}-(snapshot|changes)")
+_MANIFEST = "_manifest.json"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The table after a batch: for each bucket, the batch folders that hold its current rows."""
+
+    next_batch_id: int
+    n_buckets: int
+    folders: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -21,10 +34,14 @@ class MergeTable:
     ``combine`` reduces rows of ``schema`` to the table's current rows, for instance to the newest
     per key. It must give the same result when parts of its input were combined beforehand.
 
-    Every batch writes one new folder, which counts once Spark has marked it complete, so a stop at
-    any moment leaves the table as it was. Usually that folder holds only the batch's changes. After
-    ``max_changes`` of those, it is a snapshot of the whole table without the superseded rows. The
-    folders before the newest snapshot are never read again and can be left to expire.
+    With ``bucket_by``, in which rows that combine must agree, the table is hashed into as many buckets
+    as the session that starts it has shuffle partitions. A batch then reads and compacts only the
+    buckets that it touches. Without, the table is one bucket.
+
+    Every batch writes one new folder, which counts once its manifest is there, so a stop at any
+    moment leaves the table as it was. The folder holds the batch's changes, and in full each bucket
+    that has gathered ``max_changes``. Folders that the newest manifest does not name are never read
+    again and can be left to expire.
     """
 
     spark: SparkSession
@@ -32,49 +49,67 @@ class MergeTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     max_changes: int = MAX_CHANGES
+    bucket_by: Sequence[str | Column] = ()
 
     def next_batch_id(self) -> int:
         """The number after that of the last merged batch; 0 for a new table."""
-        return _next_batch_id(self._current_folders())
+        return self._manifest().next_batch_id
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``rows`` as batch ``batch_id``, by default the next. A replayed batch is skipped.
 
         Columns are taken by name, and one that ``rows`` lacks is null.
         """
-        folders = self._current_folders()
-        next_id = _next_batch_id(folders)
-        batch_id = next_id if batch_id is None else batch_id
-        if batch_id < next_id:
+        before = self._manifest()
+        batch_id = before.next_batch_id if batch_id is None else batch_id
+        if batch_id < before.next_batch_id:
             return
         rows = rows.to(StructType.fromDDL(self.schema))
-        kind = "changes" if 0 < len(folders) <= self.max_changes else "snapshot"
-        if folders and kind == "snapshot":
-            rows = self._scan(folders).unionByName(rows)
-        self.combine(rows).write.parquet(f"{self.path}/{batch_id:010d}-{kind}", mode="overwrite")
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks whole keys first, so that only those are combined."""
-        folders = self._current_folders()
-        rows = self._scan(folders)
-        if narrow:
-            rows = narrow(rows)
-        return self.combine(rows) if len(folders) > 1 else rows
-
-    def _current_folders(self) -> list[str]:
-        """Complete folders from the newest back to the last snapshot."""
-        folders = []
-        for name in reversed(SharedPath(self.spark, self.path).children()):
-            batch = _BATCH_FOLDER.fullmatch(name)
-            if batch and SharedPath(self.spark, f"{self.path}/{name}/_SUCCESS").exists():
-                folders.append(name)
-                if batch[2] == "snapshot":
-                    break
-        return folders
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-
-def _next_batch_id(newest_first: list[str]) -> int:
-    return int(_BATCH_FOLDER.fullmatch(newest_first[0])[1]) + 1 if newest_first else 0
+        kept = {bucket: names for bucket, names in before.folders.items() if len(names) <= self.max_changes}
+        if due := before.folders.keys() - kept.keys():
+            rows = self._scan(before, due).unionByName(rows)
+
+        name = f"{batch_id:010d}-{'changes' if kept else 'snapshot'}"
+        written = self._write(self.combine(rows), f"{self.path}/{name}", before.n_buckets)
+        folders = kept | {bucket: [*kept.get(bucket, []), name] for bucket in written}
+        after = _Manifest(batch_id + 1, before.n_buckets, folders)
+        SharedPath(self.spark, f"{self.path}/{name}/{_MANIFEST}").write_text(json.dumps(asdict(after)))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        manifest = self._manifest()
+        rows = self._scan(manifest, manifest.folders)
+        return self.combine(rows) if any(len(names) > 1 for names in manifest.folders.values()) else rows
+
+    def look_up(self, wanted: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` picks, by whole keys, from the buckets of the materialised ``wanted``."""
+        manifest = self._manifest()
+        buckets = manifest.folders.keys()
+        if self.bucket_by:
+            touched = wanted.select(self._bucket(manifest.n_buckets)).distinct().collect()
+            buckets &= {f"bucket={number}" for (number,) in touched}
+        return self.combine(narrow(self._scan(manifest, buckets)))
+
+    def _write(self, rows: DataFrame, folder: str, n_buckets: int) -> list[str]:
+        """Write a batch folder and name the buckets in it. The only bucket of a plain table is the folder itself."""
+        if not self.bucket_by:
+            rows.write.parquet(folder, mode="overwrite")
+            return [""]
+        bucketed = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        bucketed.write.parquet(folder, mode="overwrite", partitionBy="bucket")
+        return [name for name in SharedPath(self.spark, folder).children() if name.startswith("bucket=")]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(n_buckets))
+
+    def _manifest(self) -> _Manifest:
+        """The newest manifest that was written in full."""
+        for name in filter(_BATCH_FOLDER.fullmatch, reversed(SharedPath(self.spark, self.path).children())):
+            with suppress(json.JSONDecodeError):
+                text = SharedPath(self.spark, f"{self.path}/{name}/{_MANIFEST}").read_text()
+                return _Manifest(**json.loads(text or ""))
+        return _Manifest(0, int(self.spark.conf.get("spark.sql.shuffle.partitions")), {})
+
+    def _scan(self, manifest: _Manifest, buckets: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{name}/{bucket}" for bucket in buckets for name in manifest.folders[bucket])
+        return self.spark.read.schema(self.schema).parquet(*paths)

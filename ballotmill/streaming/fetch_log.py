@@ -64,17 +64,19 @@ def stream_fetch_recovery(
 
     A failure that was not repaired ``within_seconds`` has nulls. A success may arrive before its
     failure, so all attempts are kept, without their HTML, and a batch revisits those near its own.
+    Both tables are bucketed by period, so it does not read the rest of the history.
     """
     path = f"{output_folder(spark, out, 'stream_fetch_recovery')}/fetch_recoveries"
-    attempts = MergeTable(spark, f"{path}/attempts", _ATTEMPTS, lambda rows: rows.distinct())
+    by_period = [_period(within_seconds)]
+    attempts = MergeTable(spark, f"{path}/attempts", _ATTEMPTS, lambda rows: rows.distinct(), bucket_by=by_period)
     earliest = partial(first_per_key, keys=["fetch_id"], order=["recovered_at", "recovered_fetch_id"])
-    recoveries = MergeTable(spark, path, _RECOVERIES, earliest)
+    recoveries = MergeTable(spark, path, _RECOVERIES, earliest, bucket_by=by_period)
 
     # A failure at the edge of the revisited periods may miss its success. That does no harm, as
     # the table keeps the earliest recovery that any batch has found.
     def store(batch: DataFrame, batch_id: int) -> None:
         attempts.merge(batch, batch_id)
-        revisited = attempts.read(partial(_near, batch, within_seconds) if batch_id else None)
+        revisited = _near(batch, within_seconds, attempts) if batch_id else attempts.read()
         recoveries.merge(first_recoveries(revisited, within_seconds), batch_id)
 
     run_stream(read_stream(spark, source, "municipality_pages", files_per_batch).drop("html"), path, store)
@@ -99,12 +101,20 @@ def first_recoveries(attempts: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
-def _near(batch: DataFrame, seconds: int, attempts: DataFrame) -> DataFrame:
+def _near(batch: DataFrame, seconds: int, attempts: MergeTable) -> DataFrame:
     """The attempts that share a url with one in ``batch`` and lie in its period or an adjacent one."""
-    period = F.floor(F.unix_seconds("fetched_at") / seconds)
-    wanted = batch.select("url", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
-    placed = attempts.withColumn("period", period)
-    return join_lookup(placed, materialize(wanted), wanted.columns, ["fetch_id"], "left_semi").drop("period")
+    period = _period(seconds)
+    wanted = materialize(batch.select("url", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct())
+
+    def of_wanted(stored: DataFrame) -> DataFrame:
+        placed = stored.withColumn("period", period)
+        return join_lookup(placed, wanted, wanted.columns, ["fetch_id"], "left_semi").drop("period")
+
+    return attempts.look_up(wanted.withColumn("fetched_at", F.timestamp_seconds(F.col("period") * seconds)), of_wanted)
+
+
+def _period(seconds: int) -> Column:
+    return F.floor(F.unix_seconds("fetched_at") / seconds)
 
 
 def _microseconds_until(later: Column) -> Column:

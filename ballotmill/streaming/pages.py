@@ -58,7 +58,8 @@ def stream_current_party_results(
     fewer or none, and an older page that arrives late changes nothing.
     """
     path = f"{output_folder(spark, out, 'stream_current_party_results')}/current_party_results"
-    table = MergeTable(spark, path, _CURRENT_PAGES, partial(last_per_key, keys=["url"], order=FETCH_ORDER))
+    latest = partial(last_per_key, keys=["url"], order=FETCH_ORDER)
+    table = MergeTable(spark, path, _CURRENT_PAGES, latest, bucket_by=["url"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.merge(extraction.extract_municipality_pages(current_pages(batch)), batch_id)

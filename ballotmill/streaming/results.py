@@ -1,11 +1,10 @@
 """Following the count as precinct reports arrive.
 
 What has to be remembered between batches lies in Parquet tables rather than in state per
-municipality, which would put all of the capital's precincts into one value in one task.
+municipality, which would put all of the capital's precincts into one value in one task. The tables
+are bucketed, and a batch reads only the buckets that it touches.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +73,7 @@ def stream_corrected_totals(
     """
     path = f"{output_folder(spark, out, 'stream_corrected_totals')}/corrected_totals/{year}"
     precincts = precinct_table(spark, f"{path}/current_reports")
-    totals = MergeTable(spark, path, _MUNICIPALITY_TOTALS, _net_totals)
+    totals = MergeTable(spark, path, _MUNICIPALITY_TOTALS, _net_totals, bucket_by=["obec_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
@@ -84,7 +83,7 @@ def stream_corrected_totals(
             return
         # The totals go first: until they are stored, a replayed batch must still find the old reports.
         arrived = materialize(current_reports(batch))
-        totals.merge(_differences(arrived, precincts.read(having_keys_of(arrived, REPORT_KEY))), batch_id)
+        totals.merge(_differences(arrived, precincts.look_up(arrived, having_keys_of(arrived, REPORT_KEY))), batch_id)
         precincts.merge(arrived, batch_id)
 
     run_stream(valid_reports(read_stream(spark, source, f"party_results_{year}", files_per_batch)), path, store)
@@ -105,14 +104,14 @@ def stream_municipality_completion(
     their votes. It can move earlier when a delayed report arrives.
     """
     path = f"{output_folder(spark, out, 'stream_municipality_completion')}/municipality_completion/{year}"
-    precincts = MergeTable(spark, f"{path}/first_reports", _FIRST_REPORTS, _first_reports)
+    precincts = MergeTable(spark, f"{path}/first_reports", _FIRST_REPORTS, _first_reports, bucket_by=["obec_id"])
     completion = PublishedTable(spark, path, _COMPLETION, ["obec_id"])
     listed = read_summaries(spark, source, [year]).where(F.col("okrsky_celkem") > 0)
     expected = listed.groupBy("obec_id").agg(F.max("okrsky_celkem").alias("n_expected"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         precincts.merge(batch, batch_id)
-        touched = precincts.read(partial(_in_municipalities_of, batch) if batch_id else None)
+        touched = _in_municipalities_of(batch, precincts) if batch_id else precincts.read()
         awaited = join_skewed(touched, expected, ["obec_id"], ["okrsek"], "left")
         in_turn = with_ordered(awaited, ["obec_id"], ["reported_at", "okrsek"], turn=position())
         states = in_turn.groupBy("obec_id", "n_expected").agg(
@@ -158,8 +157,9 @@ def _first_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("obec_id", "okrsek").agg(F.min("reported_at").alias("reported_at"))
 
 
-def _in_municipalities_of(batch: DataFrame, precincts: DataFrame) -> DataFrame:
-    return join_lookup(precincts, materialize(batch.select("obec_id").distinct()), ["obec_id"], ["okrsek"], "left_semi")
+def _in_municipalities_of(batch: DataFrame, precincts: MergeTable) -> DataFrame:
+    wanted = materialize(batch.select("obec_id").distinct())
+    return precincts.look_up(wanted, lambda stored: join_lookup(stored, wanted, ["obec_id"], ["okrsek"], "left_semi"))
 
 
 REGION_PARTY_TOTALS_SQL = f"""

@@ -14,17 +14,16 @@ from ballotmill.operators.joins import broadcast_if_short, join_null_safe
 from ballotmill.operators.ranking import last_per_key
 from ballotmill.operators.reuse import materialize
 from ballotmill.sources.merge_table import MAX_CHANGES, MergeTable
-from ballotmill.sources.schemas import schema_of
-from ballotmill.sources.tables import table_path
+from ballotmill.sources.tables import as_declared, stored_schema, table_path
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
     """A table of a source folder as a stream in its declared schema."""
-    reader = spark.readStream.schema(schema_of(table))
+    reader = spark.readStream.schema(stored_schema(spark, source, table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may match a single file; a plain path would have to be a folder.
-    return reader.parquet(table_path(source, f"{{{table}}}"))
+    return as_declared(reader.parquet(table_path(source, f"{{{table}}}")), table)
 
 
 def run_stream(
@@ -80,21 +79,25 @@ class AppendedTable:
 
 
 class PublishedTable:
-    """A stored table with one row per key, to which a batch writes only the rows that it changes."""
+    """A stored table with one row per key, to which a batch writes only the rows that it changes.
+
+    It is bucketed by its keys, unless ``max_changes`` is 0 and every batch rewrites it anyway.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = MAX_CHANGES
     ):
         self._keys = keys
         newest = partial(last_per_key, keys=keys, order=["batch_id"])
-        self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest, max_changes)
+        bucket_by = keys if max_changes else ()
+        self._table = MergeTable(spark, path, f"{schema}, batch_id bigint", newest, max_changes, bucket_by)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current ones of their keys."""
         # This also runs a replayed batch that is stored already, which a stateful stream needs to save its state.
         rows = materialize(rows)
         if batch_id:
-            stored = self._table.read(having_keys_of(rows, self._keys))
+            stored = self._table.look_up(rows, having_keys_of(rows, self._keys))
             rows = join_null_safe(rows, stored, rows.columns, "left_anti")
         self._table.merge(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 

@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -21,7 +22,8 @@ from ballotmill.sources.folders import output_folder, shared_folder
 from ballotmill.sources.link_lists import read_links
 from ballotmill.sources.merge_table import MergeTable
 from ballotmill.sources.sinks import CSV, PARQUET, overwrite, replace_partitions
-from ballotmill.sources.tables import read_parties, read_results
+from ballotmill.sources.tables import DATABASE_TABLES, read_parties, read_results
+from ballotmill.streaming.results import stream_region_party_totals
 from tests.comparing import assert_same_rows, csv_rows, run_sql
 
 FIELD_PARTS = [*"ař𝔸 ,#'\\\n\r\t\xa0", '"', '""', '\\"', "\r\n", "NA", "null"]
@@ -81,6 +83,37 @@ def test_merge_table_skips_replays_ignores_unfinished_batches_and_compacts(spark
     assert_same_rows(pq.read_table(unfinished), [(1, 3), (2, 5), (3, 1)])
 
 
+def test_merge_table_compacts_only_the_buckets_that_keep_changing(spark, tmp_path):
+    schema, newest = "key int, version int", partial(last_per_key, keys=["key"], order=["version"])
+    table = MergeTable(spark, str(tmp_path), schema, newest, max_changes=1, bucket_by=["key"])
+    table.merge(spark.createDataFrame([(key, 0) for key in range(800)], schema))
+    for version in (1, 2, 3):
+        table.merge(spark.createDataFrame([(7, version)], schema))
+    sizes = [len(pq.read_table(folder)) for folder in sorted(tmp_path.iterdir())]
+    assert sizes[:2] == [800, 1] and 50 < sizes[2] < 150 and sizes[3] == 1
+    assert_same_rows(table.read(), [(key, 3 * (key == 7)) for key in range(800)])
+
+
+def test_parquet_tables_may_hold_ids_as_text_and_votes_as_numbers(spark, sample, tmp_path):
+    usual, other = tmp_path / "usual", tmp_path / "other"
+    for table in DATABASE_TABLES:
+        rows = pq.read_table(f"{sample}/{table}.parquet")
+        if "hlasy" in rows.column_names:
+            rows = rows.filter(pc.match_substring_regex(rows["hlasy"], "^[0-9]{1,9}$"))
+        types = {"hlasy": pa.int64(), "obec_id": pa.string(), "strana_id": pa.string()}
+        retyped = rows.cast(pa.schema([(field.name, types.get(field.name, field.type)) for field in rows.schema]))
+        for folder, stored in [(usual, rows), (other, retyped)]:
+            folder.mkdir(exist_ok=True)
+            pq.write_table(stored, folder / f"{table}.parquet")
+    for job in (unified_view.region_export, regional.regional_report_run, stream_region_party_totals):
+        assert_same_rows(job(spark, str(other)), job(spark, str(usual)))
+
+
+def test_a_table_without_files_is_empty(spark, tmp_path):
+    (tmp_path / "parties.parquet").mkdir()
+    assert read_parties(spark, str(tmp_path)).isEmpty()
+
+
 def test_outputs_default_to_new_folders_in_the_shared_one(spark):
     first, second = (Path(output_folder(spark, None, "job")) for _ in range(2))
     assert first != second and first.parent == second.parent == Path(shared_folder(spark))

@@ -73,6 +73,36 @@ def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, mo
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize(
+    "job, table, row",
+    [
+        ("stream_corrected_totals", "party_results_2021", lambda n: (n // 3, n % 3, 1, "5", None, at(0))),
+        ("stream_municipality_completion", "party_results_2021", lambda n: (n // 3, n % 3, 1, "5", None, at(0))),
+        ("stream_fetch_recovery", "municipality_pages", lambda n: (n, f"u{n % 50}", at(n * 3), 200 + n % 2 * 300)),
+    ],
+)
+def test_a_small_batch_reads_and_writes_a_small_part_of_the_state(
+    spark, tmp_path, monkeypatch, configured, job, table, row
+):
+    out, scan, scanned = tmp_path / "out", MergeTable._scan, set()
+    deliver(tmp_path, "election_summary_2021", [])
+    deliver(tmp_path, table, list(map(row, range(6000))))
+    with configured({"spark.sql.shuffle.partitions": "32"}):
+        JOBS[job](spark, str(tmp_path), out=str(out))
+    state = set(out.rglob("part-*"))
+
+    def watched_scan(self, manifest, buckets):
+        rows = scan(self, manifest, buckets)
+        if spark.streams.active:
+            scanned.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(MergeTable, "_scan", watched_scan)
+    deliver(tmp_path, table, [row(3001), row(6001)])
+    JOBS[job](spark, str(tmp_path), out=str(out))
+    assert 0 < len(scanned) <= len(state) / 8 and 0 < len(set(out.rglob("part-*")) - state) <= len(state) / 6
+
+
 def test_each_fetch_lands_once_in_turnout_or_rejects(spark, tmp_path):
     fetches = [
         (1, "a", at(0), 200, page()),
@@ -118,7 +148,8 @@ def test_only_the_differences_in_totals_are_written(spark, tmp_path):
     stream_corrected_totals(spark, str(tmp_path), out=str(out))
     deliver(tmp_path, "party_results_2021", [*reports, (10, 1, 1, "3", None, at(1))])
     assert_same_rows(stream_corrected_totals(spark, str(tmp_path), out=str(out)), [(10, 1, 10, 2), (11, 1, 9, 1)])
-    assert_same_rows(pq.read_table(out / "corrected_totals/2021/0000000001-changes"), [(10, 1, -2, 0)])
+    changes = pq.read_table(out / "corrected_totals/2021/0000000001-changes", partitioning=None)
+    assert_same_rows(changes, [(10, 1, -2, 0)])
 
 
 def test_completion_is_published_only_when_it_changes(spark, tmp_path):
@@ -131,4 +162,4 @@ def test_completion_is_published_only_when_it_changes(spark, tmp_path):
     states = stream_municipality_completion(spark, str(tmp_path), out=str(out))
     assert_same_rows(states, [(10, 2, 2, at(4)), (11, 1, None, None)])
     changes = spark.read.parquet(str(out / "municipality_completion/2021/0000000001-changes"))
-    assert_same_rows(changes, [(10, 2, 2, at(4), 1)])
+    assert_same_rows(changes.drop("bucket"), [(10, 2, 2, at(4), 1)])
