@@ -23,11 +23,13 @@ JOBS = {
         links.yearly_link_export,
         links.link_csv_read,
         links.link_list_upsert,
+        regions.region_scrape_run,
         regions.region_scrape_turnout,
         regions.region_scrape_party_results,
         regions.region_results_all_tables,
         regions.region_page_rejects,
         regions.region_count_history,
+        municipalities.municipality_scrape_run,
         municipalities.municipality_scrape_turnout,
         municipalities.municipality_scrape_party_results,
         municipalities.municipality_page_rejects,
@@ -47,6 +49,7 @@ JOBS = {
         unified_view.votes_summary,
         unified_view.region_export,
         unified_view.all_regions_export,
+        regional.regional_report_run,
         regional.regional_report,
         regional.regional_top_parties,
         regional.regional_party_series,
@@ -70,6 +73,7 @@ JOBS = {
         page_audits.page_heading_audit,
         reconciliation.valid_votes_reconciliation,
         reconciliation.page_database_reconciliation,
+        reconciliation.region_totals_reconciliation,
         reconciliation.report_route_differences,
         areas.top_parties_per_region,
         areas.party_trend_by_year,

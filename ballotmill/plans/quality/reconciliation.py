@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import LATEST_YEAR, MUNICIPALITY
 from ballotmill.functions.numbers import to_count
+from ballotmill.operators.fetches import attach_pages, yearly_links
 from ballotmill.operators.joins import broadcast_if_short
 from ballotmill.operators.places import party_names
 from ballotmill.operators.votes import COUNTED_ROWS_SQL, counted_rows, municipality_votes
 from ballotmill.plans.reporting.regional import REPORTS_OF_ALL_REGIONS_SQL, region_report_votes
 from ballotmill.plans.reporting.unified_view import EXPORT_REGION, REGION_EXPORT_SQL, region_rows, view_rows
-from ballotmill.plans.scraping.loading import linked_party_rows
+from ballotmill.plans.scraping.loading import first_links, linked_party_rows
 from ballotmill.plans.scraping.municipalities import read_current_pages
+from ballotmill.plans.scraping.regions import REGION_PAGES_YEAR, current_region_pages
 from ballotmill.sources.link_lists import read_links
 from ballotmill.sources.tables import SUMMARIES_SQL, Source, read_parties, read_results, read_summaries, stack
 
@@ -70,6 +72,34 @@ def page_database_reconciliation(spark: SparkSession, source: Source) -> DataFra
     )
 
 
+def region_totals_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each party's votes on the region pages with the sum over that region's municipality pages.
+
+    Regions and parties are matched by their exact names, so a misspelling shows as a row with one side null.
+    A municipality is read from its first link, and only plain counts are added up.
+    """
+    region_pages = current_region_pages(spark, source).dropna(subset="heading")
+    regional = region_pages.select("kraj_nazev", F.inline(F.flatten("party_tables")))
+    links = yearly_links(first_links(read_links(spark, source)), [REGION_PAGES_YEAR])
+    local = (
+        attach_pages(links, read_current_pages(spark, source, links).select("url", "parties"))
+        .select("kraj_nazev", "obec_id", F.inline("parties"))
+        .groupBy("kraj_nazev", "party_name", "obec_id")
+        .agg(F.sum(to_count(F.col("hlasy"))).alias("local"))
+    )
+    return (
+        stack([regional.select("kraj_nazev", "party_name", to_count(F.col("hlasy")).alias("regional")), local])
+        .groupBy("kraj_nazev", "party_name")
+        .agg(
+            F.sum("regional").alias("region_hlasy"),
+            F.sum("local").alias("municipality_hlasy"),
+            (F.sum("regional") - F.sum("local")).alias("difference"),
+            F.count("local").alias("n_municipalities"),
+        )
+        .dropna("all", subset=["region_hlasy", "municipality_hlasy"])
+    )
+
+
 def report_route_differences(spark: SparkSession, source: Source, *, region: str = EXPORT_REGION) -> DataFrame:
     """Show where the regional report and the view's export disagree about one region.
 
@@ -77,7 +107,7 @@ def report_route_differences(spark: SparkSession, source: Source, *, region: str
     votes. ``difference`` is ``report_only``, ``view_only`` or ``votes_differ``.
     """
     report = region_report_votes(spark, source, region, LATEST_YEAR).withColumnRenamed("hlasy", "report_hlasy")
-    exported = region_rows(view_rows(spark, source), region).select(
+    exported = region_rows(view_rows(spark, source, [region]), region).select(
         F.col("year").cast("int"), F.col("obec_id").cast("bigint"), "party_name", F.col("hlasy").alias("view_hlasy")
     )
     difference = (

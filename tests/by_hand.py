@@ -185,6 +185,11 @@ class Tables:
             if heading(html) is not None:
                 yield str(number), html
 
+    def first_links(self):
+        links = [link for link in self.table("links") if link.obec_id is not None and link.url is not None]
+        links.sort(key=lambda link: [(value is None, value) for value in (link.url, *place(link))], reverse=True)
+        return {link.obec_id: link for link in links}.values()
+
     def names_found(self):
         by_place, by_year = defaultdict(set), defaultdict(set)
         for year, link, url in self.yearly:
@@ -253,6 +258,45 @@ class Expected(Tables):
                 failed = [reason for reason, ok in zip(REGION_REASONS, passed) if not ok]
                 yield from ((fetch.fetch_id, fetch.url, extractor, reason) for reason in failed[:1])
 
+    def region_scrape_run(self):
+        latest = {fetch.url: fetch.fetch_id for fetch in self.fetches("region_pages") if is_ok(fetch)}
+        reasons = {(fetch_id, extractor): reason for fetch_id, _, extractor, reason in self.region_page_rejects()}
+        reasons |= {(None, extractor): "fetch_failed" for extractor in ("turnout", "parties")}
+        valid = {row[0]: row[9] for row in self.region_scrape_turnout()}
+        parties = list(self.region_scrape_party_results())
+        for number in map(str, range(1, 16)):
+            fetch_id = latest.get(f"https://vysledky.example/pls/ps2017nss/ps311?xjazyk=CZ&xkraj={number}")
+            outcomes = [reasons.get((fetch_id, extractor), "ok") for extractor in ("turnout", "parties")]
+            votes = [row[4] for row in parties if row[0] == number]
+            total = sum(int(text) for text in votes if re.fullmatch("[0-9]{1,9}", text))
+            yield number, fetch_id, *outcomes, valid.get(number), len(votes), total
+
+    def municipality_scrape_run(self):
+        by_place, by_year = self.names_found()
+        rejected, urls = {url for url, *_ in self.municipality_page_rejects()}, defaultdict(list)
+        for year, link, url in self.yearly:
+            urls[year, link.kraj_id, link.okres_id, link.obec_id].append(url)
+        for key, own in urls.items():
+            valid = [cells[7] for url in own if len(cells := number_cells(self.html(url))) >= 9]
+            votes = [row[1] for url in own for row in party_rows(self.html(url))]
+            n_filled = len(own) * len(by_year[key[0]] - by_place[key])
+            sums = [sum(count(text) or 0 for text in texts) for texts in (votes, valid)]
+            yield *key, len(own), len(valid), len(votes), n_filled, len(rejected & set(own)), *sums
+
+    def region_totals_reconciliation(self):
+        regional, local = Counter(), defaultdict(Counter)
+        for _, html in self.region_pages():
+            for _, _, name, votes, _ in sum(region_party_tables(html), []):
+                if count(votes) is not None:
+                    regional[heading(html), name] += count(votes)
+        for link in self.first_links():
+            for name, votes, _ in party_rows(self.html(link.url), blank=""):
+                if count(votes) is not None:
+                    local[link.kraj_nazev, name][link.obec_id] += count(votes)
+        for key in {*regional, *local}:
+            sides = regional.get(key), local[key].total() if local[key] else None
+            yield *key, *sides, None if None in sides else sides[0] - sides[1], len(local[key])
+
     def region_count_history(self):
         best = Counter()
         for fetch in filter(is_ok, self.fetches("region_pages")):
@@ -315,9 +359,7 @@ class Expected(Tables):
         return [(*key, votes) for key, votes in sums.items()]
 
     def load_scraped_summaries(self):
-        links = [link for link in self.table("links") if link.obec_id is not None and link.url is not None]
-        links.sort(key=lambda link: [(value is None, value) for value in (link.url, *place(link))], reverse=True)
-        for year, link, url in in_every_year({link.obec_id: link for link in links}.values()):
+        for year, link, url in in_every_year(self.first_links()):
             if len(cells := number_cells(self.html(url))) >= 9:
                 yield year, *place(link), *(text if i in (2, 5) else count(text) for i, text in enumerate(cells[:8]))
 
