@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotmill.llm.blocks import blocks, list_array
@@ -49,7 +49,8 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             digests = pa.array(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1])), pa.binary())
             yield pa.record_batch({"key": block["key"], "size": np.diff(offsets), "digest": digests, "shared": shared})
 
-    return texts.mapInArrow(describe, f"key {KEY_TYPE}, size bigint, digest binary, shared array<struct<{_SUBSET_TYPES}>>")
+    schema = f"key {KEY_TYPE}, size bigint, digest binary, shared array<struct<{_SUBSET_TYPES}>>"
+    return texts.mapInArrow(describe, schema)
 
 
 def candidate_lists(texts: DataFrame, distinct: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
@@ -72,9 +73,9 @@ def candidate_lists(texts: DataFrame, distinct: DataFrame, shared: DataFrame, si
     double = _allocate(units, units_per_segment=2).select("set_id", F.explode("signature").alias("signature"))
 
     probes = materialize(single.join(crowded, _CUT, "left_anti").select("set_id", "signature").union(double))
-    entries = listed.select("set_id", "signature").union(neighbours)
+    entries = listed.select("set_id", "signature").union(neighbours).withColumn("is_probe", F.lit(False))
     entries = entries.join(probes.select("signature").distinct(), "signature", "left_semi").distinct()
-    return materialize(probes.withColumn("is_probe", F.lit(True)).unionByName(entries.withColumn("is_probe", F.lit(False))))
+    return materialize(probes.withColumn("is_probe", F.lit(True)).unionByName(entries))
 
 
 def _allocate(units: DataFrame, units_per_segment: int) -> DataFrame:
@@ -89,7 +90,7 @@ def _both_units(equal: DataFrame, near: DataFrame) -> DataFrame:
     """Each subset's two units with their signatures. The second needs the first, so it is priced no lower."""
     lists = equal.withColumn("is_near", F.lit(False)).unionByName(near.withColumn("is_near", F.lit(True)))
 
-    def unit(number: int, is_own, least_price):
+    def unit(number: int, is_own: Column, least_price: Column) -> Column:
         price = F.greatest(F.sum(F.when(is_own, F.col("price"))), least_price)
         signatures = F.collect_list(F.when(is_own, F.col("signature")))
         return F.struct(F.lit(number).alias("unit"), price.alias("price"), signatures.alias("signature"))

@@ -70,14 +70,14 @@ def _concentrated(
     shell = F.floor(SHELLS_PER_LOG_UNIT * F.log1p(squared_distance(len(floors))))
     whole = Window.partitionBy(*keys)
     room = F.ceil(support * F.sum("n").over(whole)) - F.sum("n").over(whole.orderBy("shell")) + F.col("n")
-    weight = F.col("weight")
+    means = [(F.sum(F.col("weight") * F.col(name)) / F.sum("weight")).alias(name) for name in products]
     return (
         join_lookup(points, models, group, ["x"])
         .groupBy(*keys, shell.alias("shell"))
         .agg(F.count("*").alias("n"), *(F.avg(product).alias(name) for name, product in products.items()))
         .withColumn("weight", F.greatest(F.lit(0), F.least("n", room)))
         .groupBy(*keys)
-        .agg(F.sum("n").alias("n_rows"), *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in products))
+        .agg(F.sum("n").alias("n_rows"), *means)
         .select(*keys, "n_rows", _model_of_moments(floors, _consistency(support, len(floors))).alias("model"))
     )
 

@@ -34,7 +34,8 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each component of ``similar_groups``, one row with the smallest id, with all its columns."""
-    verdicts = _grouped(docs, n, threshold).groupBy("key").agg(F.count("*").alias("n_rows"), F.count_if("is_first").alias("n_kept"))
+    counts = F.count("*").alias("n_rows"), F.count_if("is_first").alias("n_kept")
+    verdicts = _grouped(docs, n, threshold).groupBy("key").agg(*counts)
     unwanted = materialize(verdicts.where(F.col("n_kept") < F.col("n_rows")))
     kept, repeated = without(docs, unwanted), unwanted.where(F.col("n_kept") > 0)
     if repeated.isEmpty():
@@ -55,7 +56,8 @@ def _grouped(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     distinct = materialize(equal).withColumns({"set_id": F.col("rank.row_no"), "key": F.col("rank.key")})
 
     standing = sets.select(F.col("row_no").alias("set_id"), "shared").join(distinct, "set_id", "left_semi")
-    lists = candidate_lists(texts, distinct.select("set_id", "key"), standing.select("set_id", F.inline("shared")), similarity)
+    shared = standing.select("set_id", F.inline("shared"))
+    lists = candidate_lists(texts, distinct.select("set_id", "key"), shared, similarity)
     links = verified_links(lists, distinct.select("set_id", "key", "size", "n_copies"), texts, similarity)
 
     rows = join_skewed(sets.drop("shared"), _components(distinct, links), ["digest"], ["row_no"], "left")

@@ -43,7 +43,9 @@ def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = N
     return count_tokens(read_as_stored(spark, source, "documents"), vocabulary)
 
 
-def token_files(spark: SparkSession, source: str, out: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_files(
+    spark: SparkSession, source: str, out: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the documents as token files, and give each one's place and checksum as read back from them."""
     return publish_tokens(read_as_stored(spark, source, "documents"), out, tokenizer_dir)
 

@@ -4,7 +4,7 @@ Two strings are alike to the extent that they share subsequences of ``order`` sy
 by ``decay`` for every symbol that it skips. An inserted character therefore weakens a match but does not end it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,7 +120,7 @@ class KernelMachine:
         weights = _squared_hinge_weights(np.column_stack([gram @ whitening, np.ones(len(terms))]), signs, costs)
         return cls(kernel, terms[:n_landmarks], whitening @ weights[:-1], weights[-1])
 
-    def scorer(self):
+    def scorer(self) -> Callable[[Sequence[bytes]], np.ndarray]:
         """A function from terms to their margins."""
         table = self.kernel.weight_table(self.landmarks, self.coefficients)
         return lambda terms: self.kernel.project(terms, table) + self.bias

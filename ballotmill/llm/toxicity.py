@@ -189,7 +189,8 @@ def _sort_words(vocabulary: list[bytes], bags: list[np.ndarray], is_toxic: np.nd
     is_insult[[bag[evidence[bag].argmax()] for bag, toxic in zip(bags, is_toxic) if toxic]] = True
     is_insult &= own > 0
     insults = Counter({vocabulary[code]: n_toxic[code] for code in np.flatnonzero(is_insult)})
-    return insults, Counter({vocabulary[code]: int(n_clean[code]) for code in np.flatnonzero(~is_insult & (n_clean > 0))})
+    clean = Counter({vocabulary[code]: int(n_clean[code]) for code in np.flatnonzero(~is_insult & (n_clean > 0))})
+    return insults, clean
 
 
 def _label_counts(codes: np.ndarray, is_toxic: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,8 @@ def _packed(lists: DataFrame, distinct: DataFrame) -> DataFrame:
     room = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
     sizes = members.groupBy("family").agg(F.ceil(F.sum(room)).alias("n_parts"))
     part = F.pmod(F.xxhash64("set_id"), "n_parts").alias("part")
-    return join_skewed(members, sizes, ["family"], ["set_id"]).select("set_id", "key", "n_copies", "family", "n_parts", part)
+    sized = join_skewed(members, sizes, ["family"], ["set_id"])
+    return sized.select("set_id", "key", "n_copies", "family", "n_parts", part)
 
 
 def _core(large: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,7 +129,10 @@ def _numbered_shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(offsets))
 
 
-def _intersections(shingles: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray, n_rows: int) -> np.ndarray:
+def _intersections(
+    shingles: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray, n_rows: int
+) -> np.ndarray:
+    """How many shingles each left row shares with each right one. Those of a single row need no column."""
     is_repeated = np.bincount(shingles) > 1
     columns, rows = (np.cumsum(is_repeated) - 1)[shingles[is_repeated[shingles]]], rows[is_repeated[shingles]]
     common, n_columns = np.zeros((len(left), len(right)), np.int64), np.count_nonzero(is_repeated)

@@ -13,14 +13,15 @@ from tests.comparing import rows_of, run_sql
 
 # Names that the operators use for their own columns, inside or in their results.
 CLASHING = (
-    "key size lines line_hash n_lines dropped counts n_words n_tokens ids start end position row taken target host path "
-    "rule verdict score label kept set_id component_id digest item_id contaminated lang_pred _salt _range"
+    "key size lines line_hash n_lines dropped counts n_words n_tokens ids start end position row taken target host "
+    "path rule verdict score label kept set_id component_id digest item_id contaminated lang_pred _salt _range"
 ).split()
 
 
 def documents(spark, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows in several partitions, with extra columns under all the clashing names."""
-    return small_table(spark, rows, schema).repartition(3).withColumns({name: F.lit("extra") for name in CLASHING})
+    table = small_table(spark, rows, schema).repartition(3)
+    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
 
 
 def invented_words(rng: random.Random, n: int, letters: str = "abdefghiklmnoprstu") -> list[str]:

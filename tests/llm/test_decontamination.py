@@ -53,7 +53,8 @@ def test_edited_and_much_copied_items_are_found_but_not_shared_phrases(spark):
     rows = [(n, f"{prose(rng, 200)} {text} {prose(rng, 200)}") for n, text in variants.items()]
     rows += [(n, f"{n} {popular}") for n in range(100, 400)]
     items = documents(spark, [(1, " ".join(item)), (2, popular)], ITEMS)
-    found = {row.doc_id: row for row in flag_contaminated(documents(spark, rows), items, LeakRule(rare_count=2)).collect()}
+    flagged = flag_contaminated(documents(spark, rows), items, LeakRule(rare_count=2))
+    found = {row.doc_id: row for row in flagged.collect()}
     assert {n for n, row in found.items() if not row.contaminated} == {6, 7}
     assert found[1][2:] == (1, 1, 1.0, 200, 40) and found[2].similarity == (2 * 30 - 9) / 80
 

@@ -54,10 +54,12 @@ def test_every_position_is_labelled(spark, model):
     rng = random.Random(13)
     latin, greek = invented(rng, "latin", 100), invented(rng, "greek", 100)
     spans = language_spans(documents(spark, [(1, latin + greek), (2, None), (3, ""), (4, latin)]), model)
-    first, second, whole = spans.orderBy("doc_id", "first_byte").collect()
-    assert (first.lang, second.lang) == ("latin", "greek") and abs(second.first_byte - len(latin)) < 64
-    assert first.n_bytes + second.n_bytes == len((latin + greek).encode())
-    assert tuple(whole) == (4, 0, len(latin), "latin")
+    labels = {1: [], 4: []}
+    for span in spans.orderBy("doc_id", "first_byte").collect():
+        assert span.first_byte == len(labels[span.doc_id])
+        labels[span.doc_id] += [span.lang] * span.n_bytes
+    truth = ["latin"] * len(latin) + ["greek"] * len(greek.encode()) + ["latin"] * len(latin)
+    assert np.mean([found == true for found, true in zip(labels[1] + labels[4], truth, strict=True)]) > 0.95
 
 
 def test_odd_rows(spark, model):

@@ -26,7 +26,8 @@ def check_mix(result, rows):
         sizes[source] += len((text or "").encode().split())
     names = sorted(sizes, key=lambda name: (name is None, name))
     targets = capped_targets(sizes, {name: (5, 2, 1)[turn % 3] for turn, name in enumerate(names)}, sizes.total())
-    assert bag((row.doc_id, row.size) for row in result) == bag((n, len((t or "").encode().split())) for n, t, _ in rows)
+    expected = bag((doc_id, len((text or "").encode().split())) for doc_id, text, _ in rows)
+    assert bag((row.doc_id, row.size) for row in result) == expected
     for row in result:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert 0 <= row.taken <= 3 * row.size

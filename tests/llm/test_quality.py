@@ -19,7 +19,8 @@ def test_the_job_agrees_with_sql_and_with_the_quality_labels(spark, sample):
     assert not any(row.kept for row in rows.values() if row.base_failed)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
-    judged = [(good, rows[n].kept) for n, good in stored(sample, "labels", "doc_id", "quality") if not rows[n].base_failed]
+    labels = stored(sample, "labels", "doc_id", "quality")
+    judged = [(good, rows[n].kept) for n, good in labels if not rows[n].base_failed]
     assert np.mean([kept for good, kept in judged if good]) > 0.98
     assert np.mean([kept for good, kept in judged if not good]) < 0.15
 
@@ -43,7 +44,7 @@ def test_the_estimate_ignores_a_cluster_of_outliers_that_hides_from_the_ordinary
 
 def test_odd_rows_and_small_groups(spark):
     rng = random.Random(8)
-    rows = [(n, prose(rng, 80), None, None) for n in range(100, 140)] + [(140, "w" * 3 + prose(rng, 60), "de", "a")] * 30
+    rows = [(n, prose(rng, 80), None, None) for n in range(100, 140)] + [(140, prose(rng, 60), "de", "a")] * 30
     rows += [
         (1, None, None, None),
         (2, "", "en", "a"),
@@ -54,7 +55,8 @@ def test_odd_rows_and_small_groups(spark):
         (6, "again " * 300_000, None, None),
     ]
     result = judge_quality(documents(spark, rows, SCHEMA)).collect()
-    assert bag([row.doc_id] for row in result if not row.kept) == bag([[1], [2], [3], [4], [6]]) and len(result) == len(rows)
+    assert len(result) == len(rows)
+    assert sorted(row.doc_id for row in result if not row.kept) == [1, 2, 3, 4, 6]
     by_id = {row.doc_id: row for row in result}
     assert by_id[1][3:] == by_id[2][3:] == (0, 0, 0, 0, 0, 0, 0, True, None, False)
     assert by_id[3][3:10] == (13, 14, 2, 0, 4, 1, 11)

@@ -11,7 +11,8 @@ from ballotmill.llm.token_counts import UNKNOWN, PieceAutomaton, count_tokens, r
 from tests.llm.corpus import bag, documents, plan_of, stored
 
 MARKS = re.escape(string.punctuation)
-PIECES = st.lists(st.tuples(st.sampled_from(["", "##"]), st.text("abé", min_size=1, max_size=4)).map("".join), max_size=40)
+PIECE = st.tuples(st.sampled_from(["", "##"]), st.text("abé", min_size=1, max_size=4)).map("".join)
+PIECES = st.lists(PIECE, max_size=40)
 
 
 def greedy_length(word, vocabulary):

@@ -76,7 +76,8 @@ def test_the_job_round_trips_in_id_order_with_frequent_ids_first(spark, sample,
 
 
 def test_odd_rows(spark, tmp_path, ids_of):
-    rows = [(3, None), (2, ""), (None, "no id"), (1, "twice"), (1, "twice"), (1, "same id"), (-9, "long text. " * 300_000)]
+    rows = [(3, None), (2, ""), (None, "no id"), (1, "twice"), (1, "twice"), (1, "same id")]
+    rows.append((-9, "long text. " * 300_000))
     index = jobs.publish_tokens(documents(spark, rows), str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in index] == [None, -9, 1, 1, 1, 2, 3]
     assert [row.start for row in index] == offsets_of([row.n_tokens for row in index])[:-1].tolist()

@@ -59,7 +59,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_sample):
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     rng = random.Random(17)
     hidden = ["BLOCKHEAD", "b l o c k h e a d", "b.l.o.c.k-head!", "blocxkhead", "nincoompooop", "dunder7pate"]
-    rows = [(n, f"{prose(rng, 4)} {word} {prose(rng, 4)}") for n, word in enumerate([*hidden, "header", "income", "under"])]
+    harmless = ["header", "income", "under"]
+    rows = [(n, f"{prose(rng, 4)} {word} {prose(rng, 4)}") for n, word in enumerate(hidden + harmless)]
     result = score_toxicity(documents(spark, rows), model).select("doc_id", "predicted")
     assert bag(result) == bag((n, int(n < len(hidden))) for n, _ in rows)
 

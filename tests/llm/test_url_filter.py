@@ -51,13 +51,15 @@ def test_colliding_prefixes_and_a_hot_host_give_the_brute_force_result(spark, mo
     rng = random.Random(1)
 
     def place():
-        return ".".join(rng.choices("abcdef", k=rng.randint(1, 3))), "/" + "".join(rng.choices("xyz/", k=rng.randint(0, 4)))
+        labels, path = rng.choices("abcdef", k=rng.randint(1, 3)), rng.choices("xyz/", k=rng.randint(0, 4))
+        return ".".join(labels), "/" + "".join(path)
 
     rules = [(*where, rng.choice(["allow", "block"])) for where in sorted({place() for _ in range(300)})]
     places = [place() for _ in range(400)] + [("a.b.c", "/xyz")] * 200
     expected = []
     for page_id, (host, path) in enumerate(places):
-        fitting = [(len(h + p), v, len(h), h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(len(h + p), v, len(h), h + p) for h, p, v in of_host if path.startswith(p)]
         _, verdict, _, rule = max(fitting, default=(0, "allow", 0, None))
         expected.append((page_id, host, path, rule, verdict))
     assert judged(spark, enumerate(f"https://{host}{path}" for host, path in places), rules) == bag(expected)
