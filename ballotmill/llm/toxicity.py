@@ -38,6 +38,9 @@ _STEM_BYTES = (4, 5, 6, 7)
 _COST = 10.0
 _MINING_ROUNDS = 3
 
+# The pooling weights' penalties. Words after a text's worst count only as far as the labels demand it.
+_RIDGE = (0.1, *[10.0] * (N_TOP_WORDS - 1), 0.1, 0.1)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -227,9 +230,9 @@ def _worst_first(score_terms: Callable[[list[bytes]], np.ndarray], words: list[b
     return [words[place] for place in np.argsort(-_word_margins(score_terms, words), kind="stable")]
 
 
-def _logistic_weights(features: np.ndarray, is_toxic: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+def _logistic_weights(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps of bounded length, which converge from any start."""
-    weights, penalty = np.zeros(features.shape[1]), ridge * np.eye(features.shape[1])
+    weights, penalty = np.zeros(features.shape[1]), np.diag(_RIDGE)
     while True:
         chances = _sigmoid(features @ weights)
         curvature = features.T * (chances * (1 - chances)) @ features + penalty
