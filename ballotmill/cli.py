@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from types import NoneType, UnionType
@@ -26,24 +26,24 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save, n_shown = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = JOBS[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(n_shown, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose help texts and options come from the jobs' docstrings and signatures."""
-    parser = argparse.ArgumentParser("ballotmill", description="Run a job over election result pages or tables.")
+    parser = argparse.ArgumentParser("ballotmill", description="Run one job over the tables of a source.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
