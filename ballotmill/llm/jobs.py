@@ -100,6 +100,23 @@ def toxicity(spark: SparkSession, source: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        line_dedup,
+        token_counts,
+        token_files,
+        jaccard_join,
+        language_id,
+        url_filter,
+        quality_rules,
+        decontamination,
+        source_mix,
+        toxicity,
+    )
+}
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
