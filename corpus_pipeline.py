@@ -44,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
     """Write every row's ids in id order, null first, and return the files' index. No text is just the end id."""
-    return publish_tokens(docs)
+    return publish_tokens(docs, out)
 
 
 STAGES = [
@@ -59,9 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Take the table ``documents`` through all stages, and return the index of the token files."""
+    """Take the table ``documents`` through all stages, and return the index of the token files in ``tokens``."""
     folder = output_folder(spark, out, "corpus_pipeline")
+    *selections, (last_name, publish) = STAGES
     docs = read_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = overwrite(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    for name, select in selections:
+        docs = overwrite(select(spark, docs, sf_dir), f"{folder}/{name}")
+    return overwrite(publish(spark, docs, sf_dir, f"{folder}/tokens"), f"{folder}/{last_name}")
