@@ -33,6 +33,7 @@ from ballotmill.llm.texts import WHITESPACE, text_or_empty
 THRESHOLD = 0.7
 N_TOP_WORDS = 3
 
+_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 _CLEAN = -1.0
 _STEM_BYTES = (4, 5, 6, 7)
 _COST = 10.0
@@ -92,6 +93,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def score_sentences(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id``, ``sentence_no`` from 0, ``sentence`` and its ``score``, to show what in a text offends.
+
+    A sentence ends at a line break, or at white space after a stop. A null or empty text is one empty sentence.
+    """
+    use_small_batches(docs.sparkSession)
+    sentences = F.posexplode(F.split(text_or_empty(), _SENTENCE_BREAK)).alias("sentence_no", "sentence")
+    return docs.select("doc_id", sentences).withColumn("score", model.score(F.col("sentence")))
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score under ``threshold``."""
     use_small_batches(docs.sparkSession)

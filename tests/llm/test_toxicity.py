@@ -8,7 +8,7 @@ import pytest
 
 from ballotmill.llm import jobs
 from ballotmill.llm.subsequences import SubsequenceKernel
-from ballotmill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from ballotmill.llm.toxicity import drop_toxic, score_sentences, score_toxicity, train_toxicity_model
 from tests.llm.corpus import bag, documents, plan_of, prose, stored
 
 LABELS = "doc_id bigint, toxic int"
@@ -65,6 +65,13 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert bag(result) == bag((n, int(n < len(hidden))) for n, _ in rows)
 
 
+def test_sentences_are_scored_one_by_one(spark, model):
+    scored = score_sentences(documents(spark, [(1, "All is well. You blockhead!\nWell"), (2, None)]), model)
+    assert bag(scored.withColumn("score", scored.score >= 0.7)) == bag(
+        [(1, 0, "All is well.", False), (1, 1, "You blockhead!", True), (1, 2, "Well", False), (2, 0, "", False)]
+    )
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "?!"), (None, "fine"), (4, "blockhead"), (4, "blockhead"), (5, "ab" * 100_000)]
     docs = documents(spark, [*rows, (6, "well " * 500_000 + " ".join(INSULTS))])
