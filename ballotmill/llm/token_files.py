@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ballotmill.llm import varbyte
-from ballotmill.llm.blocks import binary_array, blocks, flat_bytes, offsets_of
+from ballotmill.llm.blocks import binary_array, blocks, flat_bytes, offsets_of, use_small_batches
 from ballotmill.llm.texts import KEY_TYPE, keyed_texts
 from ballotmill.llm.tokenizing import TextEncoder
 from ballotmill.operators.ordering import running_sum, with_ordered
@@ -42,6 +42,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
     in the order of their texts' hashes. Texts are tokenised once, and only the coded bytes are shuffled.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
@@ -64,6 +65,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``place`` in the files, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers."""
+    use_small_batches(spark)
     manifest = json.loads(SharedPath(spark, f"{folder}/manifest.json").read_text() or "{}")
     if manifest.get("format") != FORMAT:
         raise FileNotFoundError(f"{folder} holds no finished token files")

@@ -2,15 +2,14 @@
 
 import string
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ballotmill.llm.blocks import Memo, Words, after, binary_array, flat_bytes, is_among, offsets_of
+from ballotmill.llm.blocks import Memo, Words, after, binary_array, flat_bytes, is_among
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
 
 
 class TextEncoder:
@@ -35,9 +34,9 @@ class TextEncoder:
 def _packed_ids(tokenizer: Tokenizer, words: list[bytes], id_type: np.dtype) -> Iterator[bytes]:
     for start in range(0, len(words), _WORDS_PER_CALL):
         texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = binary_array(np.fromiter(chain.from_iterable(ids), id_type), offsets_of(list(map(len, ids))))
-        yield from packed.to_numpy(zero_copy_only=False)
+        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
+        yield from binary_array(np.array(encoding.ids, id_type), offsets).to_numpy(zero_copy_only=False)
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
