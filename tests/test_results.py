@@ -53,5 +53,7 @@ def test_job_runs_on_empty_tables(result_of, job, tables):
     rows = rows_of(result_of(job, tables))
     if job == "database_table_transfer":
         assert {row[2:] for row in rows} == {(0, 0, 0)}
+    elif job == "region_scrape_run":
+        assert [row[1:] for row in rows] == [(None, "fetch_failed", "fetch_failed", None, 0, 0)] * 15
     else:
         assert rows == []
