@@ -30,6 +30,21 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 9 // 10)
 
 
+def once_per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments) -> Callable[[], T]:
+    """A function that gives tasks ``make(*arguments)``, which each worker process builds once and then keeps.
+
+    Only the plain ``arguments`` are broadcast, so executors need no copy of this package.
+    """
+    shipped = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def made() -> T:
+        if "made" not in shipped.value:
+            shipped.value["made"] = make(*shipped.value["arguments"])
+        return shipped.value["made"]
+
+    return made
+
+
 def blocks[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], column: str | None = None) -> Iterator[T]:
     """Cut arrays, or record batches by their ``column``, into about ``BLOCK_BYTES``. No value is split."""
     for batch in filter(len, batches):

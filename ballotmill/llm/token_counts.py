@@ -15,7 +15,17 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import Memo, Words, after, blocks, flat_bytes, is_among, totals, use_small_batches
+from ballotmill.llm.blocks import (
+    Memo,
+    Words,
+    after,
+    blocks,
+    flat_bytes,
+    is_among,
+    once_per_worker,
+    totals,
+    use_small_batches,
+)
 from ballotmill.llm.texts import WHITESPACE, text_or_empty
 
 CONTINUATION_MARK = "##"
@@ -30,15 +40,15 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     Words are separated by ASCII white space, and each ASCII punctuation mark is a word of its own. A word
     that the pieces cannot cover is one unknown token. Words may be of any length. A null or empty text counts
-    0; repeated rows and null ids are counted like any other. Nothing is shuffled, and only the automaton,
-    whose size follows the vocabulary, is broadcast.
+    0; repeated rows and null ids are counted like any other. Nothing is shuffled, and only the vocabulary
+    is broadcast.
     """
     use_small_batches(docs.sparkSession)
-    automaton = docs.sparkSession.sparkContext.broadcast(PieceAutomaton(vocabulary))
+    automaton = once_per_worker(docs.sparkSession, PieceAutomaton, list(vocabulary))
 
     @F.arrow_udf("n_words bigint, n_tokens bigint, n_unknown bigint")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces_of = Memo(lambda new: map(automaton.value.count, new))
+        pieces_of = Memo(lambda new: map(automaton().count, new))
         for texts in blocks(batches):
             words = _words_and_marks(texts)
             n_pieces = np.array(pieces_of(words.distinct), np.int64)[words.codes]
