@@ -37,31 +37,36 @@ def cell_count(element: Column) -> Column:
 
 
 def cells_in(page: Column, element: Column, token: str | None = None) -> Column:
-    """The cells of a table or row, nested ones included; with ``token``, only of that class."""
-    cells = F.slice(page["cells"], element["first_cell"] + 1, cell_count(element))
-    if token is None:
-        return cells
-    return F.filter(cells, lambda _, at: _has_token(F.get(page["cell_classes"], element["first_cell"] + at), token))
+    """The positions of a table's or row's cells, nested ones included; with ``token``, only of that class."""
 
+    def is_wanted(position: Column) -> Column:
+        is_inside = position < element["end_cell"]
+        return is_inside & _has_token(F.get(page["cell_classes"], position), token) if token else is_inside
 
-def text_of(page: Column, element: Column) -> Column:
-    """The text of a cell or heading with all its descendants, entities decoded and both ends stripped."""
-    return F.coalesce(element["text"], F.substr(page["text"], element["start"] + 1, element["length"]).cast("string"))
+    return F.filter(F.sequence(element["first_cell"], element["end_cell"]), is_wanted)
 
 
-def texts_of(page: Column, elements: Column, limit: int | None = None) -> Column:
-    """The texts of cells or headings. Nested ones repeat each other, so give a ``limit`` if the first few will do."""
-    return F.transform(F.slice(elements, 1, limit) if limit else elements, lambda element: text_of(page, element))
+def text_of(page: Column, part: str, position: Column | int) -> Column:
+    """The text of one of the ``cells`` or ``headings``, with all its descendants, decoded and stripped."""
+    place = F.get(page["nested"][part], position)
+    cut_out = F.substr(page["nested"]["text"], place["start"] + 1, place["length"])
+    return F.coalesce(F.get(page[part], position), cut_out.cast("string"))
+
+
+def texts_of(page: Column, part: str) -> Column:
+    """The texts of all of a page's ``cells`` or ``headings``."""
+    return F.transform(page[part], lambda _, position: text_of(page, part, position))
 
 
 def cells_of(page: Column, element: Column, token: str | None = None, limit: int | None = None) -> Column:
-    """The texts of ``cells_in`` a table or row."""
-    return texts_of(page, cells_in(page, element, token), limit)
+    """The texts of ``cells_in`` a table or row. Nested ones repeat each other, so ``limit`` them where possible."""
+    positions = cells_in(page, element, token)
+    return F.transform(F.slice(positions, 1, limit) if limit else positions, lambda at: text_of(page, "cells", at))
 
 
 def cell_text(page: Column, row: Column, position: int) -> Column:
     """The text at a zero-based position of a row that is known to be long enough."""
-    return text_of(page, F.get(page["cells"], row["first_cell"] + position))
+    return text_of(page, "cells", row["first_cell"] + position)
 
 
 def _has_token(classes: Column, token: str) -> Column:

@@ -26,11 +26,12 @@ _ROW_RANGE = {"first_row": pa.int32(), "end_row": pa.int32()}
 _TABLES = pa.list_(pa.struct({"id": pa.string(), "classes": pa.string(), **_ROW_RANGE, **_CELL_RANGE}))
 _ROWS = pa.list_(pa.struct({"table_no": pa.int32(), **_CELL_RANGE}))
 _SPANS = pa.list_(pa.struct({"first_piece": pa.int32(), "end_piece": pa.int32()}))
-_CLASSES = pa.list_(pa.string())
-_TEXTS = pa.list_(pa.struct({"text": pa.string(), "start": pa.int64(), "length": pa.int64()}))
-_STRUCTURE = {"tables": _TABLES, "rows": _ROWS, "cell_classes": _CLASSES}
+_TEXTS = pa.list_(pa.string())
+_RANGES = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))
+_NESTED = pa.struct({"text": pa.binary(), "cells": _RANGES, "headings": _RANGES})
+_STRUCTURE = {"tables": _TABLES, "rows": _ROWS, "cell_classes": _TEXTS}
 _LAYOUT = pa.struct({**_STRUCTURE, "cells": _SPANS, "headings": _SPANS})
-_OUTLINE = pa.struct({**_STRUCTURE, "cells": _TEXTS, "headings": _TEXTS, "text": pa.binary(), "error": pa.string()})
+_OUTLINE = pa.struct({**_STRUCTURE, "cells": _TEXTS, "headings": _TEXTS, "nested": _NESTED, "error": pa.string()})
 
 _TAG_BODY = r"""[a-zA-Z/!?][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _PIECE = re.compile(rf"({_TAG_BODY})(?:>|\Z)")
@@ -61,49 +62,12 @@ class _Tag(NamedTuple):
     classes: str = " "
 
 
-class _Text(NamedTuple):
-    """The texts of a batch's pieces, and the byte positions that they have when laid end to end."""
-
-    pieces: pa.Array
-    page_borders: np.ndarray
-    borders: np.ndarray
-    # Per border: where the next character that is no white space starts, and where the last one before it ends.
-    next_visible: np.ndarray
-    last_visible: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, codes: np.ndarray, page_borders: np.ndarray) -> "_Text":
-        forms = texts, pc.utf8_ltrim_whitespace(texts), pc.utf8_rtrim_whitespace(texts)
-        whole, from_first, to_last = (pc.binary_length(form).to_numpy()[codes] for form in forms)
-        borders = np.append(0, np.cumsum(whole))
-        firsts = np.append(np.where(from_first > 0, borders[1:] - from_first, borders[-1]), borders[-1])
-        lasts = np.append(0, np.where(to_last > 0, borders[:-1] + to_last, 0))
-        next_visible = np.minimum.accumulate(firsts[::-1])[::-1]
-        return cls(texts.take(codes), page_borders, borders, next_visible, np.maximum.accumulate(lasts))
-
-    def by_page(self) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(self.page_borders, self.pieces), "").cast(pa.binary())
-
-    def cut(self, spans: pa.ListArray) -> pa.ListArray:
-        """Per page, the stripped range of each span of its pieces, with the text of those that hold no other."""
-        page_starts = self.page_borders[spans.value_parent_indices()]
-        first, end = (bound.to_numpy() + page_starts for bound in spans.values.flatten())
-        n_copied = np.where(np.append(first[1:], end[-1:]) >= end, end - first, 0)
-        offsets = np.append(0, np.cumsum(n_copied))
-        inside = np.repeat(first - offsets[:-1], n_copied) + np.arange(offsets[-1])
-        parts = pa.ListArray.from_arrays(offsets, self.pieces.take(inside), mask=pa.array(n_copied == 0))
-        start = self.next_visible[first]
-        ranges = start - self.borders[page_starts], (self.last_visible[end] - start).clip(min=0)
-        fields = [pc.utf8_trim_whitespace(pc.binary_join(parts, "")), *ranges]
-        return pa.ListArray.from_arrays(spans.offsets, pa.StructArray.from_arrays(fields, type=_TEXTS.value_type))
-
-
 def page_outline(html: Column, heading_tag: str = "h3") -> Column:
-    """A struct of ``tables``, ``rows``, ``cell_classes``, ``cells``, ``headings``, ``text`` and ``error``.
+    """A struct of ``tables``, ``rows``, ``cell_classes``, ``cells``, ``headings``, ``nested`` and ``error``.
 
     A cell is a ``td``. Tables and rows name the ranges of rows and cells inside them, and classes have a space on
-    each side. Cells and headings name a range of the page's ``text``, which ``markup.text_of`` cuts out; only those
-    with no other inside carry a copy. So the outline grows in step with the page, however deeply that nests.
+    each side. A cell or heading with another inside is null; ``nested`` then has the page's text once, with the
+    ranges from which ``markup.text_of`` cuts it. So the outline grows in step with the page, however that nests.
 
     Null gives null. A page that cannot be read has no elements and an ``error``, and costs no other page.
     """
@@ -138,8 +102,13 @@ def _outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
     sequences = np.split(tag_codes[distinct.indices.to_numpy()], page_starts[1:])
     *structure, cells, headings = _layouts(sequences, list(codes), heading_tag).flatten()
 
-    text = _Text.of(pa.array(texts, pa.string()), distinct.indices.to_numpy(), pieces.offsets.to_numpy())
-    fields = [*structure, text.cut(cells), text.cut(headings), text.by_page(), pa.nulls(len(pages), pa.string())]
+    piece_texts = pa.DictionaryArray.from_arrays(distinct.indices, pa.array(texts))
+    filled = [_innermost_texts(spans, page_starts, piece_texts) for spans in (cells, headings)]
+    nesting = np.union1d(*(own.value_parent_indices().filter(own.values.is_null()) for own in filled))
+    by_page = pa.ListArray.from_arrays(pieces.offsets, piece_texts)
+    nested = _nested_texts(*(column.take(nesting) for column in (by_page, cells, headings)))
+    place_among_nested = pc.index_in(np.arange(len(pages)), pa.array(nesting))
+    fields = [*structure, *filled, nested.take(place_among_nested), pa.nulls(len(pages), pa.string())]
     return pa.StructArray.from_arrays(fields, type=_OUTLINE, mask=pages.is_null())
 
 
@@ -153,6 +122,44 @@ def _layouts(sequences: list[np.ndarray], tags: list[_Tag], heading_tag: str) ->
     return pa.concat_arrays([pa.array([layout], _LAYOUT) for layout in layouts]).take(templates.indices)
 
 
+def _pieces_of(spans: pa.ListArray, page_starts: np.ndarray) -> list[np.ndarray]:
+    """Where each span starts and ends among the pieces of all pages."""
+    return [bound.to_numpy() + page_starts[spans.value_parent_indices()] for bound in spans.values.flatten()]
+
+
+def _innermost_texts(spans: pa.ListArray, page_starts: np.ndarray, piece_texts: pa.DictionaryArray) -> pa.ListArray:
+    """Per page, the joined and stripped text of each span of its pieces; null for one that holds another."""
+    first, end = _pieces_of(spans, page_starts)
+    holds_another = np.append(first[1:], end[-1:]) < end
+    n_pieces = np.where(holds_another, 0, end - first)
+    offsets = np.append(0, np.cumsum(n_pieces))
+    inside = piece_texts.take(np.repeat(first - offsets[:-1], n_pieces) + np.arange(offsets[-1]))
+    parts = pa.ListArray.from_arrays(offsets, inside.dictionary_decode(), mask=pa.array(holds_another))
+    return pa.ListArray.from_arrays(spans.offsets, pc.utf8_trim_whitespace(pc.binary_join(parts, "")))
+
+
+def _nested_texts(pieces: pa.ListArray, *parts: pa.ListArray) -> pa.StructArray:
+    """Per page, its whole text and the stripped byte range of each span in ``parts``."""
+    texts, page_starts = pieces.values.dictionary_decode(), pieces.offsets.to_numpy()
+    forms = texts, pc.utf8_ltrim_whitespace(texts), pc.utf8_rtrim_whitespace(texts)
+    whole, from_first, to_last = (pc.binary_length(form).to_numpy() for form in forms)
+    borders = np.append(0, np.cumsum(whole))
+
+    # At each border of pieces: where the next visible character starts, and where the one before ends.
+    firsts = np.append(np.where(from_first > 0, borders[1:] - from_first, borders[-1]), borders[-1])
+    next_visible = np.minimum.accumulate(firsts[::-1])[::-1]
+    last_visible = np.maximum.accumulate(np.append(0, np.where(to_last > 0, borders[:-1] + to_last, 0)))
+
+    def ranges(spans: pa.ListArray) -> pa.ListArray:
+        first, end = _pieces_of(spans, page_starts)
+        start = next_visible[first] - borders[page_starts[spans.value_parent_indices()]]
+        fields = [start, (last_visible[end] - next_visible[first]).clip(min=0)]
+        return pa.ListArray.from_arrays(spans.offsets, pa.StructArray.from_arrays(fields, type=_RANGES.value_type))
+
+    text = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, texts), "").cast(pa.binary())
+    return pa.StructArray.from_arrays([text, *map(ranges, parts)], type=_NESTED)
+
+
 def _unhide(pages: pa.Array) -> pa.Array:
     """Empty the comments and scripts, and escape each "<" that stands inside a tag."""
 

@@ -57,8 +57,8 @@ def extract_municipality_pages(pages: DataFrame, scan_all_tables: bool = False)
             {
                 "has_page": page.isNotNull(),
                 "parse_error": page["error"],
-                "heading": _first_heading(page),
-                "headings": markup.texts_of(page, page["headings"]),
+                "heading": markup.text_of(page, "headings", 0),
+                "headings": markup.texts_of(page, "headings"),
                 "numbers": markup.cells_of(page, F.col("turnout_table"), NUMBER_CELL_CLASS, len(TURNOUT_COLUMNS)),
                 "parties": F.transform(F.filter(page["rows"], lists_party), party),
             }
@@ -106,7 +106,7 @@ def extract_region_pages(pages: DataFrame) -> DataFrame:
             {
                 "has_page": page.isNotNull(),
                 "parse_error": page["error"],
-                "heading": _first_heading(page),
+                "heading": markup.text_of(page, "headings", 0),
                 "numbers": F.when(turnout_table.isNotNull(), F.coalesce(numbers, F.array())),
                 "party_tables": F.transform(
                     party_tables, lambda table: F.array_compact(F.transform(markup.rows_of(page, table), party))
@@ -165,9 +165,5 @@ def _unread_reason() -> Column:
     return F.when(is_absent, "fetch_failed").when(F.col("parse_error").isNotNull(), "parse_failed")
 
 
-def _first_heading(page: Column) -> Column:
-    return markup.text_of(page, F.get(page["headings"], 0))
-
-
 def _party_cells(page: Column, row: Column) -> list[Column]:
     return [markup.cell_text(page, row, position) for position in range(len(PARTY_COLUMNS))]

@@ -129,7 +129,7 @@ def test_outline_agrees_with_a_full_tree(spark, pages):
             ),
         )
         rows = F.transform(page["rows"], lambda row: F.struct(row["table_no"], markup.cells_of(page, row)))
-        headings = markup.texts_of(page, page["headings"])
+        headings = markup.texts_of(page, "headings")
         return F.struct(headings, tables, rows, F.size(markup.tables_with_class(page, "table")))
 
     outlines = evaluate(spark, lambda html: F.transform(F.array(page_outline(html)), described)[0], pages)
@@ -146,7 +146,7 @@ def test_outline_agrees_with_a_full_tree(spark, pages):
 
 def texts(part, heading_tag="h3"):
     def select(html):
-        return F.transform(F.array(page_outline(html, heading_tag)), lambda page: markup.texts_of(page, page[part]))[0]
+        return F.transform(F.array(page_outline(html, heading_tag)), lambda page: markup.texts_of(page, part))[0]
 
     return select
 
