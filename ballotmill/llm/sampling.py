@@ -14,17 +14,18 @@ _DRAWS = 1 << 53
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
     """``text`` and ``label`` of at most ``max_rows`` whole documents, of at most ``max_bytes`` together.
 
-    ``labels`` has ``doc_id`` and ``label``. The labels take turns to give their next document in a seeded
+    ``labels`` has ``doc_id`` and ``label``. All labels give documents at the same pace, in a seeded
     order, so a rare label is not crowded out. Rows with a null or an empty text are never drawn, nor is
     a text that would use over a tenth of the bytes. The sample does not depend on partitioning.
     """
     labels = labels.select(F.col("doc_id").cast("bigint"), "label").dropna().distinct()
     sizes = materialize(labels.groupBy("label").count())
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_DRAWS)) / _DRAWS
+    # About how many documents of its label come before a document, which takes no sorting to know.
+    turn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_DRAWS)) / _DRAWS * F.col("count")
     drawn = (
         join_lookup(labels, sizes, ["label"], ["doc_id"])
-        .where(draw * F.col("count") < 2 * max_rows)
-        .select("doc_id", "label", F.row_number().over(Window.partitionBy("label").orderBy(draw)).alias("turn"))
+        .select("doc_id", "label", turn.alias("turn"))
+        .where(F.col("turn") < 2 * max_rows)
         .orderBy("turn", "label")
         .limit(max_rows)
     )
