@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ballotmill.llm import varbyte
-from ballotmill.llm.blocks import binary_array, blocks, flat_bytes, offsets_of, use_small_batches
+from ballotmill.llm.blocks import binary_array, blocks, flat_bytes, offsets_of, once_per_worker, use_small_batches
 from ballotmill.llm.texts import KEY_TYPE, keyed_texts
 from ballotmill.llm.tokenizing import TextEncoder
 from ballotmill.operators.ordering import running_sum, with_ordered
@@ -94,17 +94,16 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenized(docs: DataFrame, definition: str, id_type: np.dtype, end_id: int) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = once_per_worker(docs.sparkSession, TextEncoder, definition, id_type)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for block in blocks(batches, "text"):
-            encoder = encoder or TextEncoder(shipped.value, id_type)
-            ids, offsets = encoder.encode(block["text"])
+            ids, offsets = encoder().encode(block["text"])
             ended = binary_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield pa.record_batch({"key": block["key"], "ids": ended})
 
-    return keyed_texts(docs).mapInArrow(tokenize, f"key {KEY_TYPE}, ids binary")
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(tokenize, f"key {KEY_TYPE}, ids binary")
 
 
 def _frequencies(tokenized: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:

@@ -1,42 +1,61 @@
 """Inside a task: token ids from the ``tokenizers`` library, which is asked once per distinct word."""
 
 import string
-from collections.abc import Iterator
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ballotmill.llm.blocks import Memo, Words, after, binary_array, flat_bytes, is_among
+from ballotmill.llm.blocks import Memo, Words, after, binary_array, flat_bytes, is_among, offsets_of
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special tokens added."""
 
     def __init__(self, definition: str, id_type: np.dtype):
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(self._tokenizer)
-        self._ids_of = Memo(lambda words, tokenizer=self._tokenizer: _packed_ids(tokenizer, words, id_type))
+        self._id_type = id_type
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ids_of = None
+        if _encodes_words_apart(tokenizer):
+            self._ids_of = Memo(partial(_ids_of_words, tokenizer, _bytes_per_id(tokenizer), id_type))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's offsets among them."""
+        if not self._ids_of:
+            return _ids_of_texts(self._tokenizer, self._id_type, texts.to_pylist())
         data, offsets = flat_bytes(texts)
-        is_break = _word_breaks(data) if self._by_word else np.zeros(len(data), bool)
-        words = Words.cut(data, offsets, np.ones(len(data), bool), is_break)
+        words = Words.cut(data, offsets, np.ones(len(data), bool), _word_breaks(data))
         ids, word_offsets = flat_bytes(pa.array(self._ids_of(words.distinct), pa.large_binary()).take(words.codes))
         return ids.view(self._id_type), word_offsets[words.offsets] // self._id_type.itemsize
 
 
-def _packed_ids(tokenizer: Tokenizer, words: list[bytes], id_type: np.dtype) -> Iterator[bytes]:
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        texts = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        yield from binary_array(np.array(encoding.ids, id_type), offsets).to_numpy(zero_copy_only=False)
+def _ids_of_texts(tokenizer: Tokenizer, id_type: np.dtype, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    # One text per call keeps the library to the one core that a task has.
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain.from_iterable(ids), id_type), offsets_of(list(map(len, ids)))
+
+
+def _ids_of_words(tokenizer: Tokenizer, bytes_per_id: np.ndarray, id_type: np.dtype, words: list[bytes]) -> np.ndarray:
+    """Each word's packed ids. Words that stay apart when joined are encoded together, and told apart by length."""
+    data, offsets = b"".join(words), offsets_of(list(map(len, words)))
+    is_joined = _word_breaks(np.frombuffer(data, np.uint8))[offsets[:-1]]
+    is_joined[::_WORDS_PER_CALL] = False
+    texts = [data[start:end].decode() for start, end in pairwise([*offsets[:-1][~is_joined], len(data)])]
+    ids, _ = _ids_of_texts(tokenizer, id_type, texts)
+    return binary_array(ids, np.searchsorted(offsets_of(bytes_per_id[ids]), offsets)).to_numpy(zero_copy_only=False)
+
+
+def _bytes_per_id(tokenizer: Tokenizer) -> np.ndarray:
+    """A byte-level token is spelled with one character per byte; an added token is spelled as it stands."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
@@ -50,12 +69,14 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text at ``_word_breaks`` leaves its ids as they are."""
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel):
+    """Whether the tokens spell out a text's bytes, and cutting it at ``_word_breaks`` leaves them as they are."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel) or not isinstance(model, models.BPE):
         return False
-    crosses_breaks = any(
-        token.rstrip or token.single_word or _word_breaks(np.frombuffer(token.content.encode(), np.uint8)).any()
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return splitter.use_regex and not splitter.add_prefix_space and not crosses_breaks
+    obstacles = [not splitter.use_regex, splitter.add_prefix_space]
+    obstacles += [model.dropout, model.continuing_subword_prefix, model.end_of_word_suffix]
+    obstacles += [model.token_to_id(byte) is None for byte in splitter.alphabet()]
+    for token in tokenizer.get_added_tokens_decoder().values():
+        breaks = _word_breaks(np.frombuffer(token.content.encode(), np.uint8))
+        obstacles += [token.lstrip, token.rstrip, token.single_word, breaks.any()]
+    return not any(obstacles)
