@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ballotmill.llm.blocks import blocks, list_array
 from ballotmill.llm.key_filter import KeyFilter
 from ballotmill.llm.segments import DELETED, Similarity
-from ballotmill.llm.texts import KEY_TYPE, with_texts
-from ballotmill.operators.joins import join_skewed
+from ballotmill.llm.texts import KEY_TYPE, MAX_BROADCAST_KEYS, with_texts
+from ballotmill.operators.joins import broadcast_if_short, join_skewed
 from ballotmill.operators.reuse import materialize
 
 # What a second unit costs at least, in list entries: it takes a lookup for every shingle of its subset.
@@ -30,7 +30,10 @@ _SUBSET_TYPES = ", ".join(f"{name} bigint" for name in _SUBSET)
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text: ``key``, the set's ``size`` and 128-bit ``digest``, and the subsets that may be ``shared``."""
+    """Per text: ``key``, the set's ``size`` and 128-bit ``digest``, and the subsets that may be ``shared``.
+
+    Most sets have enough subsets of their own to spend all units on. Only the others ``must_probe`` any list.
+    """
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -44,12 +47,12 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, offsets = similarity.sets(block["text"])
             cut = similarity.segmented(shingles, offsets)
             found = repeated.passing(cut.subset)
-            subsets = pa.record_batch(cut.describe(found)).to_struct_array()
+            subsets = pa.record_batch(cut.describe(found) | {"must_probe": cut.cannot_spare(found)}).to_struct_array()
             shared = list_array(subsets, np.searchsorted(cut.row[found], np.arange(len(offsets))))
             digests = pa.array(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1])), pa.binary())
             yield pa.record_batch({"key": block["key"], "size": np.diff(offsets), "digest": digests, "shared": shared})
 
-    schema = f"key {KEY_TYPE}, size bigint, digest binary, shared array<struct<{_SUBSET_TYPES}>>"
+    schema = f"key {KEY_TYPE}, size bigint, digest binary, shared array<struct<{_SUBSET_TYPES}, must_probe boolean>>"
     return texts.mapInArrow(describe, schema)
 
 
@@ -59,21 +62,25 @@ def candidate_lists(texts: DataFrame, distinct: DataFrame, shared: DataFrame, si
     ``distinct`` has the ``set_id`` and ``key`` of each distinct set, and ``shared`` its subsets from ``describe_sets``.
     Neighbourhoods are priced only for the sets that cannot do with single units on lists cheaper than those.
     """
-    listed = materialize(shared)
+    listed = materialize(shared).withColumn("signature", F.col("subset"))
     others = listed.groupBy("subset").agg((F.count("*") - 1).alias("price")).where(F.col("price") > 0)
-    listed = materialize(join_skewed(listed, others, ["subset"], ["set_id"])).withColumn("signature", F.col("subset"))
-    single = materialize(_allocate(listed.withColumn("unit", F.lit(1)), units_per_segment=1))
+    priced = join_skewed(listed.where("must_probe").select("set_id", *_SUBSET), others, ["subset"], ["set_id"])
+    priced = materialize(priced).withColumn("signature", F.col("subset"))
+    single = materialize(_allocate(priced.withColumn("unit", F.lit(1)), units_per_segment=1))
     crowded = materialize(single.where(F.col("price") > SECOND_UNIT_PRICE).select(*_CUT).distinct())
+    crowded = broadcast_if_short(crowded, MAX_BROADCAST_KEYS)
 
     wanted = materialize(crowded.groupBy("set_id").agg(F.collect_set("band").alias("bands")).join(distinct, "set_id"))
     lookups = materialize(_neighbour_lookups(with_texts(wanted, texts), similarity))
     neighbours = materialize(_neighbour_index(texts, distinct, KeyFilter.of(lookups, "signature"), similarity))
-    lengths = neighbours.groupBy("signature").agg(F.count("*").alias("price"))
-    units = _both_units(listed.join(crowded, _CUT, "left_semi"), join_skewed(lookups, lengths, ["signature"], _CUT))
+    lengths = materialize(neighbours.groupBy("signature").agg(F.count("*").alias("price")))
+    answered = join_skewed(KeyFilter.of(lengths, "signature").keep(lookups, "signature"), lengths, ["signature"], _CUT)
+    units = _both_units(priced.join(crowded, _CUT, "left_semi"), answered)
     double = _allocate(units, units_per_segment=2).select("set_id", F.explode("signature").alias("signature"))
 
     probes = materialize(single.join(crowded, _CUT, "left_anti").select("set_id", "signature").union(double))
-    entries = listed.select("set_id", "signature").union(neighbours).withColumn("is_probe", F.lit(False))
+    entries = listed.select("set_id", "signature").union(neighbours)
+    entries = KeyFilter.of(probes, "signature").keep(entries, "signature").withColumn("is_probe", F.lit(False))
     entries = entries.join(probes.select("signature").distinct(), "signature", "left_semi").distinct()
     return materialize(probes.withColumn("is_probe", F.lit(True)).unionByName(entries))
 

@@ -4,9 +4,11 @@ It never rejects a key that it holds, and an exact join always follows. Its size
 keys than fit, it lets more rows through to that join and the result stays the same.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ class KeyFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(rows.sparkSession.sparkContext.broadcast(cells))
 
+    def keep(self, rows: DataFrame, column: str) -> DataFrame:
+        """The ``rows`` whose ``column`` may be among the summarised keys."""
+
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.take(self.passing(batch[column].to_numpy())) for batch in batches)
+
+        return rows.mapInArrow(kept, rows.schema)
+
     def passing(self, keys: np.ndarray) -> np.ndarray:
         """Inside a task: the positions of the keys that may be among the summarised ones."""
         keys = keys.view(np.int64)

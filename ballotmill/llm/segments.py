@@ -41,6 +41,11 @@ class Segmented:
         """The columns of the subsets at these positions."""
         return {name: getattr(self, name)[chosen] for name in ("band", "n_segments", "n_needed", "subset")}
 
+    def cannot_spare(self, chosen: np.ndarray) -> np.ndarray:
+        """For the subsets at these positions: whether their set has more of them in its band than it can leave out."""
+        _, cut, n_chosen = np.unique(self.row[chosen] << 8 | self.band[chosen], return_inverse=True, return_counts=True)
+        return n_chosen[cut] > self.n_segments[chosen] - self.n_needed[chosen]
+
 
 @dataclass(frozen=True)
 class Similarity:
