@@ -4,9 +4,11 @@ Equal sets are first reduced to one. ``candidates`` then finds, by the pigeonhol
 sets that can be similar, ``verification`` tests those exactly, and the links are closed into components.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.llm.blocks import use_small_batches
@@ -18,6 +20,8 @@ from ballotmill.operators.components import connected_components
 from ballotmill.operators.joins import join_skewed
 from ballotmill.operators.reuse import materialize
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of other rows similar to it.
@@ -48,7 +52,22 @@ def _grouped(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
     use_small_batches(docs.sparkSession)
-    similarity, texts = Similarity(n, Fraction(threshold).limit_denominator(10_000)), keyed_texts(docs)
+    with _releasing_shuffles(docs.sparkSession):
+        return _joined(keyed_texts(docs), Similarity(n, Fraction(threshold).limit_denominator(10_000)))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when it ends. Steps end in checkpoints, so none is read again."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _joined(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(describe_sets(texts, similarity).withColumn("row_no", F.monotonically_increasing_id()))
     rank = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key", "row_no")
     equal = sets.where(F.col("size") > 0).groupBy("digest", "size")
