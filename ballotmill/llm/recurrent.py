@@ -79,7 +79,7 @@ class ByteNetwork(NamedTuple):
             gates += mixed[:_PROPOSAL]
             _sigmoid_in_place(gates)
             proposal += gates[_RESET] * mixed[_PROPOSAL]
-            np.tanh(proposal, out=proposal)
+            _tanh_in_place(proposal)
             state = state - proposal
             state *= gates[_UPDATE]
             state += proposal
@@ -108,8 +108,15 @@ def _symbols(windows: np.ndarray) -> np.ndarray:
     return np.stack([forward, forward[::-1] + 256], axis=1)
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+def _sigmoid_in_place(values: np.ndarray, scale: int = 1) -> None:
+    values *= -scale
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)
+
+
+def _tanh_in_place(values: np.ndarray) -> None:
+    """Through the exponential, which numpy computes in half the time of its own tanh."""
+    _sigmoid_in_place(values, 2)
+    values -= 1
