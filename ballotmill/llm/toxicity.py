@@ -3,7 +3,7 @@
 The machine gives every word a margin, and a text's score is a logistic function of its highest margins. No list of
 insults is needed: labelled sentences or longer texts are bags of words, in which all words of a clean one are clean
 and some word of a toxic one is not. Signs inside a word and spaces between single letters are dropped first, and the
-kernel itself bridges inserted letters.
+kernel itself bridges inserted letters. A doubtful word is also read joined to each neighbour, as half of an insult.
 """
 
 from collections import Counter
@@ -35,6 +35,7 @@ N_TOP_WORDS = 3
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 _CLEAN = -1.0
+_CLEAR_INSULT = 0.75
 _STEM_BYTES = (4, 5, 6, 7)
 _COST = 10.0
 _MINING_ROUNDS = 3
@@ -153,16 +154,28 @@ def _word_margins(score_terms: Callable[[list[bytes]], np.ndarray], words: list[
 def _text_features(machine: KernelMachine, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
     """Per text: its highest margins, a constant, and the logarithm of its length."""
     score_terms = machine.scorer()
-    margins_of = Memo(lambda new: _word_margins(score_terms, new).tolist())
+    margins_of = Memo(lambda new: _word_margins(score_terms, new).clip(_CLEAN, -_CLEAN).tolist())
     for texts in blocks(batches):
         words = _words(texts)
-        margins = np.array(margins_of(words.distinct)).clip(_CLEAN, -_CLEAN)[words.codes]
+        margins = _margins_in_context(words, margins_of)
         highest = np.full((len(texts), N_TOP_WORDS), _CLEAN)
         for row, own in zip(highest, np.split(margins, words.offsets[1:-1])):
             row[: len(own)] = np.sort(own)[: -N_TOP_WORDS - 1 : -1]
         yield np.column_stack([highest, np.ones(len(texts)), np.log1p(np.diff(words.offsets)) / 10])
 
 
+def _margins_in_context(words: Words, margins_of: Memo) -> np.ndarray:
+    """The margin of every word in turn. Where two make a clear insult together, the worse one has that of the whole."""
+    margins = np.array(margins_of(words.distinct))[words.codes]
+    is_doubtful = np.maximum(margins[:-1], margins[1:]) > _CLEAN
+    firsts = np.setdiff1d(np.flatnonzero(is_doubtful), words.offsets - 1)
+    pairs = zip(words.codes[firsts].tolist(), words.codes[firsts + 1].tolist())
+    joined = np.array(margins_of([words.distinct[first] + words.distinct[second] for first, second in pairs]))
+    worse = firsts + (margins[firsts + 1] > margins[firsts])
+    np.maximum.at(margins, worse, np.where(joined >= _CLEAR_INSULT, joined, _CLEAN))
+    return margins
+
+
 def _bags_of_words(texts: pa.Array, is_toxic: np.ndarray) -> tuple[list[bytes], dict[int, np.ndarray]]:
     """The vocabulary, and the numbers of the distinct words of each text by its row.
 

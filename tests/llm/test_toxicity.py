@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ballotmill.llm import jobs
@@ -65,6 +66,19 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert bag(result) == bag((n, int(n < len(hidden))) for n, _ in rows)
 
 
+def test_an_insult_cut_in_two_is_found_within_a_text_but_not_across_texts(model):
+    cut = [f"well {insult[:place]} {insult[place:]} well" for insult in INSULTS for place in range(1, len(insult))]
+    apart = ["well dunde", "rpate well", "dunde", "", None, "rpate", "dunde well rpate"]
+    (scores,) = model.scores([pa.array(cut + apart)])
+    assert [score >= 0.7 for score in scores.to_pylist()] == [True] * len(cut) + [False] * len(apart)
+
+
+@pytest.mark.parametrize("texts", [[None], ["", "?"], ["well"], ["", "well", ""]])
+def test_a_batch_without_neighbouring_words(model, texts):
+    (scores,) = model.scores([pa.array(texts, pa.string())])
+    assert [score < 0.7 for score in scores.to_pylist()] == [True] * len(texts)
+
+
 def test_sentences_are_scored_one_by_one(spark, model):
     scored = score_sentences(documents(spark, [(1, "All is well. You blockhead!\nWell"), (2, None)]), model)
     assert bag(scored.withColumn("score", scored.score >= 0.7)) == bag(
