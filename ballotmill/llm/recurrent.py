@@ -2,6 +2,9 @@
 
 Inputs are windows of bytes laid out as (step, window). Both directions advance together: arrays have an axis of
 two, on which the backward direction sees the steps reversed.
+
+Gates and proposals are squashed by the softsign ``x / (1 + |x|)`` (Bergstra et al., 2009), moved to between 0 and 1
+for the gates. It takes plain arithmetic, which numpy vectorises well on every processor, unlike ``tanh`` and ``exp``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,7 +31,7 @@ class ByteNetwork(NamedTuple):
         """Random weights, with update gates that at first remember over a range of distances."""
         embedding = rng.normal(0, 0.3, (3, 2 * 256, n_hidden))
         embedding[_UPDATE] += np.linspace(-1, 3, n_hidden)
-        embedding[_UPDATE, PADDING::256] = 1e4
+        embedding[_UPDATE, PADDING::256] = 1e30
         recurrent = rng.normal(0, 0.5 / n_hidden**0.5, (3, 2, n_hidden, n_hidden))
         weights = embedding, recurrent, rng.normal(0, 0.1, (2, n_classes, n_hidden)), np.zeros((n_classes, 1))
         return cls(*(array.astype(np.float32) for array in weights))
@@ -48,8 +51,9 @@ class ByteNetwork(NamedTuple):
 
         # How a new state changes with each gate's input from the byte, and with its input from the old state.
         reset, update = gates[:, _RESET], gates[:, _UPDATE]
-        by_proposal = (1 - update) * (1 - proposals**2)
-        by_reset, by_update = by_proposal * recalled * reset * (1 - reset), (before - proposals) * update * (1 - update)
+        by_proposal = (1 - update) * _softsign_slope(proposals)
+        by_reset = by_proposal * recalled * _softsign_slope(2 * reset - 1) / 2
+        by_update = (before - proposals) * _softsign_slope(2 * update - 1) / 2
         d_inputs = np.stack([by_reset, by_update, by_proposal], axis=1)
         d_mixed = np.stack([by_reset, by_update, by_proposal * reset], axis=1)
 
@@ -77,9 +81,11 @@ class ByteNetwork(NamedTuple):
             inputs, mixed = self.embedding.take(symbols, axis=1), state @ self.recurrent
             gates, proposal = inputs[:_PROPOSAL], inputs[_PROPOSAL]
             gates += mixed[:_PROPOSAL]
-            _sigmoid_in_place(gates)
+            _softsign_in_place(gates)
+            gates += 1
+            gates *= 0.5
             proposal += gates[_RESET] * mixed[_PROPOSAL]
-            _tanh_in_place(proposal)
+            _softsign_in_place(proposal)
             state = state - proposal
             state *= gates[_UPDATE]
             state += proposal
@@ -108,15 +114,12 @@ def _symbols(windows: np.ndarray) -> np.ndarray:
     return np.stack([forward, forward[::-1] + 256], axis=1)
 
 
-def _sigmoid_in_place(values: np.ndarray, scale: int = 1) -> None:
-    values *= -scale
-    with np.errstate(over="ignore"):
-        np.exp(values, out=values)
-    values += 1
-    np.divide(scale, values, out=values)
+def _softsign_in_place(values: np.ndarray) -> None:
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
 
 
-def _tanh_in_place(values: np.ndarray) -> None:
-    """Through the exponential, which numpy computes in half the time of its own tanh."""
-    _sigmoid_in_place(values, 2)
-    values -= 1
+def _softsign_slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the softsign, from its value."""
+    return (1 - np.abs(squashed)) ** 2
