@@ -5,6 +5,8 @@ losing an executor never repeats a finished stage. All stages but the last retur
 whatever those are called. An empty table passes through every stage as an empty table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotmill.llm.decontamination import drop_contaminated
@@ -14,7 +16,10 @@ from ballotmill.llm.mixing import mixed_documents, plan_mix
 from ballotmill.llm.toxicity import drop_toxic, train_toxicity_model
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import overwrite
-from ballotmill.sources.tables import read_as_stored
+from ballotmill.sources.stages import Stages, files_fingerprint
+from ballotmill.sources.tables import read_as_stored, table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +64,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Take the table ``documents`` through all stages, and return the index of the token files in ``tokens``."""
+    """Take the table ``documents`` through all stages, and return the index of the token files in ``tokens``.
+
+    A run with the same ``out`` skips the selecting stages that are finished, unless one of the ``INPUT_TABLES`` has
+    changed since. The token files are always written anew.
+    """
     folder = output_folder(spark, out, "corpus_pipeline")
+    inputs = files_fingerprint(spark, *(table_path(sf_dir, table) for table in INPUT_TABLES))
+    progress = Stages(spark, f"{folder}/_finished", inputs)
+
+    def store(select: Callable, docs: DataFrame, path: str) -> None:
+        overwrite(select(spark, docs, sf_dir), path)
+
     *selections, (last_name, publish) = STAGES
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, select in selections:
-        docs = overwrite(select(spark, docs, sf_dir), f"{folder}/{name}")
+        progress.run(name, store, select, docs, f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return overwrite(publish(spark, docs, sf_dir, f"{folder}/tokens"), f"{folder}/{last_name}")
