@@ -42,6 +42,35 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows_on(spark, sample,
     assert index["start"].to_pylist() == [0, *accumulate(index["n_tokens"].to_pylist())][:-1]
 
 
+def test_a_stopped_run_goes_on_and_changed_inputs_start_it_again(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, *folders):
+            calls.append(doc_id)
+            if len(calls) == 2:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def deliver(table, doc_ids):
+        rows = documents(spark, zip(doc_ids), "doc_id bigint")
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"), mode="overwrite")
+
+    def run():
+        return bag(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).select("doc_id"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    for table in corpus_pipeline.INPUT_TABLES:
+        deliver(table, range(4))
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == bag([[3]]) and calls == [0, 1, 1, 2]
+    deliver("documents", [])
+    assert not run() and calls[4:] == [0, 1, 2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, sample, name, stage):
     assert stage(spark, documents(spark, [], SCHEMA), sample).isEmpty()
