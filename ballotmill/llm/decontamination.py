@@ -1,26 +1,35 @@
 """Finding benchmark items in training texts, also where words were changed, added or left out.
 
-Short n-grams of each item are counted in the whole corpus. The rare ones are seeds, which join the item to the
-passages that hold them, and a Smith-Waterman alignment of words then scores each such passage. Case, punctuation
-and spacing are ignored throughout.
+An alignment scores ``MATCH`` for its first word. It gains more only by a *pair*: two matched words with at most one
+other between them on either side. The pairs of each item are counted in the whole corpus, and the commonest are set
+aside as long as they cannot make a leak by themselves. The others are seeds, which join the item to the passages that
+hold them. A Smith-Waterman alignment of words then scores each passage whose seeds could supply the rest, so the leaks
+are those that aligning every item with every text would find. Case, punctuation and spacing are ignored throughout.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import Words, binary_array, blocks, folded_letters, list_array, use_small_batches
+from ballotmill.llm.blocks import Words, binary_array, blocks, folded_letters, owners, scramble, use_small_batches
 from ballotmill.llm.key_filter import KeyFilter
-from ballotmill.llm.texts import KEY_TYPE, keyed_texts, text_or_empty, with_texts, without
+from ballotmill.llm.texts import keyed_texts, text_or_empty, with_texts, without
 from ballotmill.operators.joins import join_lookup, join_skewed
 from ballotmill.operators.reuse import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# The most that a matched word adds to a score, by its distance from the matched word before it.
+_GAINS = {1: MATCH, 2: MATCH + max(MISMATCH, GAP)}
+# An alignment with a positive score spans fewer words of a text than this many times the item's.
+_REACH = 1 - MATCH // GAP
+_REMEMBERED_PASSAGES = 1024
+
 _ALIGNMENT = pa.struct([(name, pa.int64()) for name in ("item_id", "item_words", "score", "first_word", "n_words")])
 
 
@@ -28,10 +37,9 @@ _ALIGNMENT = pa.struct([(name, pa.int64()) for name in ("item_id", "item_words",
 class LeakRule:
     """What counts as a leak. Scores are stated in words: an exact copy of ``n`` words scores ``n``."""
 
-    # The length of seeds. Items with fewer words cannot be told from chance and are never found.
-    seed_words: int = 3
-    # An n-gram is rare if it occurs at most this often, or at most twice as often as its item's median one.
-    # So every item keeps half of its seeds or more, however many copies of it there are.
+    # Items with fewer words cannot be told from chance and are no leak.
+    min_item_words: int = 3
+    # A pair that occurs at most this often is always a seed. This changes the work, never the result.
     rare_count: int = 100
     # A leak scores this share of the item's words, but no fewer than ``min_words`` unless it is the whole item.
     min_similarity: float = 0.5
@@ -39,10 +47,18 @@ class LeakRule:
     # So many words are a leak however long the item is.
     sure_words: int = 13
 
+    def __post_init__(self) -> None:
+        if min(self.min_item_words, self.min_words, self.sure_words) < 2:
+            raise ValueError("a leak takes at least two words")
+
+    def least_score(self, item_words: Column) -> Column:
+        """The lowest score that makes a leak."""
+        needed = F.greatest(self.min_similarity * item_words, F.lit(self.min_words))
+        return F.ceil(MATCH * F.least(needed, item_words, F.lit(self.sure_words)))
+
     def is_met(self, score: Column, item_words: Column) -> Column:
         """Whether an alignment's score makes a leak."""
-        needed = F.greatest(self.min_similarity * item_words, F.lit(self.min_words))
-        return score >= MATCH * F.least(needed, item_words, F.lit(self.sure_words))
+        return score >= self.least_score(item_words)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -54,14 +70,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """
     use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
-    prepared = materialize(_prepared_items(items, rule.seed_words))
-    grams = prepared.select("item_no", F.explode(F.array_distinct("grams")).alias("gram"))
-    hits = materialize(_occurrences(texts, KeyFilter.of(grams, "gram"), rule.seed_words))
-    seeds = materialize(_rare(grams, hits, rule.rare_count))
-
-    seeded = join_lookup(hits, seeds, ["gram"], ["key"]).groupBy("key", "item_no")
-    seeded = materialize(seeded.agg(F.sort_array(F.collect_set("word_no")).alias("word_nos")))
-    paired = join_skewed(seeded, prepared.drop("grams"), ["item_no"], ["key"])
+    prepared = materialize(_prepared_items(items, rule.min_item_words))
+    pairs = materialize(_item_pairs(prepared))
+    seeds = materialize(_seeds(pairs, _pair_counts(texts, KeyFilter.of(pairs, "pair")), rule))
+    hits = materialize(_occurrences(texts, KeyFilter.of(seeds, "pair")))
+
+    seeded = materialize(_promising(join_lookup(hits, seeds, ["pair"], ["key"])))
+    paired = join_skewed(seeded, prepared.drop("text"), ["item_no"], ["key"])
     candidates = paired.groupBy("key").agg(F.collect_list(F.struct("item_id", "words", "word_nos")).alias("items"))
 
     align = F.arrow_udf(_alignments, f"array<struct<{', '.join(f'{name}: bigint' for name in _ALIGNMENT.names)}>>")
@@ -104,57 +119,124 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
-def _prepared_items(items: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct item with a number of its own, and the hashes of its ``words`` and ``grams``."""
+def _words(texts: pa.Array) -> Words:
+    return Words.runs(*folded_letters(texts))
+
+
+def _pairs(texts: pa.Array, wanted: KeyFilter | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per distance, the row, hash, first word's number and gain of each pair that may be ``wanted``."""
+    words = _words(texts)
+    hashes, rows = words.hashes(), owners(words.offsets)
+    firsts = scramble(hashes)
+    for distance, gain in _GAINS.items():
+        pairs = (firsts[:-distance] + hashes[distance:]).view(np.int64)
+        found = wanted.passing(pairs) if wanted else np.arange(len(pairs))
+        found = found[rows[found] == rows[found + distance]]
+        yield rows[found], pairs[found], found - words.offsets[rows[found]], np.full(len(found), gain)
+
+
+def _prepared_items(items: DataFrame, min_item_words: int) -> DataFrame:
+    """Each distinct item with a number of its own, and the hashes of its ``words``."""
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            words = Words.runs(*folded_letters(block["text"]))
-            grams, offsets = words.shingle_hashes(seed_words)
-            hashed = [binary_array(words.hashes(), words.offsets), list_array(grams.view(np.int64), offsets)]
-            prepared = pa.record_batch([block["item_id"], *hashed], ["item_id", "words", "grams"])
-            yield prepared.filter(np.diff(words.offsets) >= seed_words)
+            words = _words(block["text"])
+            prepared = block.append_column("words", binary_array(words.hashes(), words.offsets))
+            yield prepared.filter(np.diff(words.offsets) >= min_item_words)
 
     distinct = items.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()
-    prepared = distinct.mapInArrow(prepare, "item_id bigint, words binary, grams array<bigint>")
+    prepared = distinct.mapInArrow(prepare, "item_id bigint, text string, words binary")
     return prepared.withColumn("item_no", F.monotonically_increasing_id())
 
 
-def _occurrences(texts: DataFrame, wanted: KeyFilter, seed_words: int) -> DataFrame:
-    """Where in each text there is an n-gram that may be an item's."""
+def _item_pairs(prepared: DataFrame) -> DataFrame:
+    """Each item's distinct pairs, with the most that one gains in one place and in all its places together."""
+    key = F.struct("item_no", (F.length("words") / 8).cast("bigint").alias("item_words"))
+    pairs = _occurrences(prepared.select(key.alias("key"), "text")).groupBy("key.item_no", "key.item_words", "pair")
+    return pairs.agg(F.max("gain").alias("best_gain"), F.sum("gain").alias("whole_gain"))
+
+
+def _occurrences(texts: DataFrame, wanted: KeyFilter | None = None) -> DataFrame:
+    """Where in each text there is a pair that may be ``wanted``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            grams, offsets = Words.runs(*folded_letters(block["text"])).shingle_hashes(seed_words)
-            found = wanted.passing(grams)
-            rows = np.searchsorted(offsets, found, "right") - 1
-            columns = [block["key"].take(rows), grams[found].view(np.int64), found - offsets[rows]]
-            yield pa.record_batch(columns, ["key", "gram", "word_no"])
+            for rows, *columns in _pairs(block["text"], wanted):
+                yield pa.record_batch([block["key"].take(rows), *columns], ["key", "pair", "word_no", "gain"])
+
+    key_type = texts.schema["key"].dataType.simpleString()
+    return texts.mapInArrow(search, f"key {key_type}, pair bigint, word_no bigint, gain bigint")
+
+
+def _pair_counts(texts: DataFrame, wanted: KeyFilter) -> DataFrame:
+    """How often each pair that may be ``wanted`` occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            for _, pairs, *_ in _pairs(block["text"], wanted):
+                yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
+
+    counts = texts.select("text").mapInArrow(count, "pair bigint, count bigint")
+    return counts.groupBy("pair").agg(F.sum("count").alias("count"))
 
-    return texts.mapInArrow(search, f"key {KEY_TYPE}, gram bigint, word_no bigint")
 
+def _seeds(pairs: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
+    """The pairs to look for, and the gain that is ``needed`` from them if a passage holds all the item's others.
 
-def _rare(grams: DataFrame, hits: DataFrame, rare_count: int) -> DataFrame:
-    counted = grams.join(hits.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
-    limit = F.greatest(F.lit(rare_count), 2 * F.median("count").over(Window.partitionBy("item_no")))
-    return counted.withColumn("limit", limit).where(F.col("count") <= F.col("limit")).select("gram", "item_no")
+    Those others make up at most half of a leak's gain, so that a few chance hits do not call for an alignment.
+    """
+    item, to_gain = Window.partitionBy("item_no"), rule.least_score(F.col("item_words")) - MATCH
+    with_commoner = F.sum("whole_gain").over(item.orderBy(F.desc("count"), "pair"))
+    is_spared = (F.col("count") > rule.rare_count) & (2 * with_commoner <= to_gain)
+    return (
+        pairs.join(counts, "pair")
+        .withColumn("spared", F.when(is_spared, F.col("whole_gain")).otherwise(0))
+        .withColumn("needed", (to_gain - F.sum("spared").over(item)).cast("int"))
+        .where(F.col("spared") == 0)
+        .select("pair", "item_no", "item_words", "best_gain", "needed")
+    )
+
+
+def _promising(hits: DataFrame) -> DataFrame:
+    """Per text and item, the ``word_nos`` of the seeds from which on the needed gain lies within reach."""
+    # Each word has MATCH numbered points, of which a hit takes as many as it can gain.
+    first = MATCH * F.col("word_no")
+    points = hits.withColumn("point", F.explode(F.sequence(first, first + F.least("gain", "best_gain") - 1)))
+
+    def has_enough(point: Column, place: Column) -> Column:
+        return F.get("points", place + F.col("needed") - 1) - point < MATCH * _REACH * F.col("item_words")
+
+    word_nos = F.transform(F.filter("points", has_enough), lambda point: F.floor(point / MATCH))
+    return (
+        points.groupBy("key", "item_no", "item_words", "needed")
+        .agg(F.sort_array(F.collect_set("point")).alias("points"))
+        .select("key", "item_no", F.array_distinct(word_nos).alias("word_nos"))
+        .where(F.size("word_nos") > 0)
+    )
 
 
 def _alignments(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-    """For each text, the best alignment of each of its candidate items."""
-    hashed = (Words.runs(*folded_letters(block)) for block in blocks([texts]))
+    """For each text, the best alignment of each of its candidate items. Copies of a passage share the work."""
+
+    @lru_cache(_REMEMBERED_PASSAGES)
+    def align(item: bytes, passage: bytes) -> tuple[int, int, int]:
+        return smith_waterman(np.frombuffer(item, np.uint64), np.frombuffer(passage, np.uint64))
+
+    hashed = map(_words, blocks([texts]))
     documents = (document for words in hashed for document in np.split(words.hashes(), words.offsets[1:-1]))
-    found = [[_best_passage(words, **item) for item in items.as_py()] for words, items in zip(documents, candidates)]
+    found = [
+        [_best_passage(align, words, **item) for item in items.as_py()] for words, items in zip(documents, candidates)
+    ]
     return pa.array(found, pa.list_(_ALIGNMENT))
 
 
-def _best_passage(document: np.ndarray, item_id: int | None, words: bytes, word_nos: list[int]) -> tuple:
+def _best_passage(align: Callable, text: np.ndarray, item_id: int | None, words: bytes, word_nos: list[int]) -> tuple:
     """Align the item around its seeds, as far out as an alignment with a positive score can reach."""
     item = np.frombuffer(words, np.uint64)
-    reach, best = len(item) * (1 - MATCH // GAP), (0, 0, 0)
+    reach, best = len(item) * _REACH, (0, 0, 0)
     for seeds in np.split(word_nos, np.flatnonzero(np.diff(word_nos) > 2 * reach) + 1):
         first = max(int(seeds[0]) - reach, 0)
-        score, start, end = smith_waterman(item, document[first : seeds[-1] + reach])
+        score, start, end = align(words, text[first : seeds[-1] + reach].tobytes())
         if score > best[0]:
             best = (score, first + start, end - start)
     return item_id, len(item), *best

@@ -2,11 +2,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ballotmill.llm import jobs
-from ballotmill.llm.decontamination import LeakRule, drop_contaminated, flag_contaminated, smith_waterman
+from ballotmill.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated, smith_waterman
 from tests.llm.corpus import bag, documents, invented_words, prose, stored
 
 ITEMS = "item_id bigint, text string"
@@ -59,6 +60,43 @@ def test_edited_and_much_copied_items_are_found_but_not_shared_phrases(spark):
     assert found[1][2:] == (1, 1, 1.0, 200, 40) and found[2].similarity == (2 * 30 - 9) / 80
 
 
+@pytest.mark.parametrize("n_copies", [101, 2000])
+def test_partial_and_edited_leaks_are_found_however_many_documents_hold_them(spark, n_copies):
+    rng = random.Random(11)
+    items = [invented_words(rng, 40) for _ in range(3)]
+    # Made up for the test: an excerpt, a copy with every fourth word replaced, and a phrase too short to be a leak.
+    passages = [items[0][20:33], ["other" if n % 4 == 3 else word for n, word in enumerate(items[1])], items[2][20:27]]
+    texts = [f"{prose(rng, 5)} {' '.join(passage)} {prose(rng, 5)}" for passage in passages for _ in range(n_copies)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), documents(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert bag(leaks.select("key.doc_id", "item_id")) == bag((n, n // n_copies) for n in range(2 * n_copies))
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(rare_count=0)], ids=["default", "nothing rare"])
+def test_the_leaks_are_those_of_aligning_every_item_with_every_text(spark, rule):
+    rng = random.Random(12)
+    vocabulary, weights = sorted(set(invented_words(rng, 60))), [1 / rank for rank in range(1, 61)]
+
+    def drawn(n):
+        return rng.choices(vocabulary, weights[: len(vocabulary)], k=n)
+
+    # Made-up damage: words are left out, replaced or followed by another at random.
+    def edited(words, rate):
+        choices = ([[], drawn(1), [word, *drawn(1)]] if rng.random() < rate else [[word]] for word in words)
+        return [word for choice in choices for word in rng.choice(choice)]
+
+    items = [drawn(n) for n in (3, 5, 8, 12, 17, 25, 40, 59)]
+    texts = [drawn(n % 90) + edited(rng.choice(items), rng.random() * 0.8) + drawn(n % 70) for n in range(400)]
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := smith_waterman(np.array(item), np.array(text))[0]) >= min(max(len(item), 16), 2 * len(item), 26)
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, documents(spark, enumerate(map(" ".join, items)), ITEMS), rule)
+    assert len(expected) > 100 and bag(leaks.select("key.doc_id", "item_id", "score")) == bag(expected)
+
+
 def test_odd_rows(spark):
     rng = random.Random(10)
     item = prose(rng, 20)
