@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,11 @@ _GAINS = {1: MATCH, 2: MATCH + max(MISMATCH, GAP)}
 _REACH = 1 - MATCH // GAP
 _REMEMBERED_PASSAGES = 1024
 
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_PUNCTUATION = (
+    r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+
 _ALIGNMENT = pa.struct([(name, pa.int64()) for name in ("item_id", "item_words", "score", "first_word", "n_words")])
 
 
@@ -120,7 +126,9 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.runs(*folded_letters(texts))
+    """Runs of letters and digits. In scripts without spaces, each character is a word."""
+    spaced = pc.replace_substring_regex(texts, f"({_UNSPACED_LETTER})|{_WIDE_PUNCTUATION}", r" \1 ")
+    return Words.runs(*folded_letters(spaced))
 
 
 def _pairs(texts: pa.Array, wanted: KeyFilter | None = None) -> Iterator[tuple[np.ndarray, ...]]:

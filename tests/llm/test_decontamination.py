@@ -97,6 +97,22 @@ def test_the_leaks_are_those_of_aligning_every_item_with_every_text(spark, rule)
     assert len(expected) > 100 and bag(leaks.select("key.doc_id", "item_id", "score")) == bag(expected)
 
 
+def test_leaks_need_neither_three_words_in_a_row_nor_spaces(spark):
+    rng = random.Random(13)
+    short, long = invented_words(rng, 37), invented_words(rng, 49)
+    # Made up for the test: random Chinese characters, and copies with every third or second word replaced.
+    unspaced = "".join(map(chr, rng.sample(range(0x4E00, 0x9F00), 40)))
+    texts = [
+        " ".join("other" if place % 3 == 2 else word for place, word in enumerate(short)),
+        " ".join("other" if place % 2 else word for place, word in enumerate(long)),
+        f"{unspaced[:20]}\N{FULLWIDTH COMMA}{unspaced[20:]}",
+        unspaced[:15],
+    ]
+    items = documents(spark, enumerate([" ".join(short), " ".join(long), unspaced[10:30]]), ITEMS)
+    leaks = find_leaks(documents(spark, enumerate(texts)), items)
+    assert bag(leaks.select("key.doc_id", "item_id", "score")) == bag([(0, 0, 38), (1, 1, 26), (2, 2, 40)])
+
+
 def test_odd_rows(spark):
     rng = random.Random(10)
     item = prose(rng, 20)
