@@ -1,7 +1,7 @@
 """Vote profiles: a place's shares as a sparse vector whose keys are party ids.
 
-Result rows may name any number of parties, so nothing here lists them all. Jobs with an exact result work on the
-sparse vectors. Models whose features are a matter of choice fold them into the fixed slots of a ``Ballot``.
+Result rows may name any number of parties. Jobs with an exact result work on the sparse vectors. Models, whose features
+are a matter of choice, fold those into the fixed slots of a ``Ballot``; only ``whole_ballot`` lists every party.
 """
 
 from collections.abc import Mapping, Sequence
@@ -63,6 +63,12 @@ def ballots(results: DataFrame, years: Sequence[int], own_slots: int = OWN_SLOTS
     return {year: Ballot(sorted(ids[:own_slots]), len(ids) > own_slots) for year, ids in largest.items()}
 
 
+def whole_ballot(results: DataFrame, year: int) -> Ballot:
+    """A ballot that names every party with votes in ``year``."""
+    parties = standing_parties(results.where(F.col("year") == year)).select("strana_id").toArrow()
+    return Ballot(sorted(parties["strana_id"].to_pylist()), has_others=False)
+
+
 def profiles(results: DataFrame, year: int, keys: Sequence[str]) -> DataFrame:
     """Per key with any votes that year: their ``total``, and the parties' ``shares`` of it as a sparse vector."""
 

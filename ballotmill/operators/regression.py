@@ -1,11 +1,11 @@
 """Ridge regression from moments, and predictions for rows that the model has not seen.
 
-All folds and all targets are fitted from one pass over the data, where an iterative solver would
-need many passes for each.
+All folds and all targets are fitted from the same sums of products, where an iterative solver would
+need many passes over the data for each.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,14 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotmill.functions.sparse import Sparse
 from ballotmill.functions.vectors import to_matrix, to_vectors
+from ballotmill.operators.matrices import cross_products
 from ballotmill.operators.moments import Moments, moments_by
+from ballotmill.session import run_together
 
 FOLDS = 10
 
 # Penalties to try, as multiples of the largest variance among the features.
 _PENALTIES = np.logspace(-7, 1, 33)
 
+_EXAMPLES_PER_TASK = 2_000
+_PREDICTIONS_PER_BLOCK = 1 << 20
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -29,41 +35,43 @@ class LinearModel:
 
     intercept: np.ndarray
     slopes: np.ndarray
-    error_covariance: np.ndarray
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The expected targets for each row of ``features``."""
         return self.intercept + features @ self.slopes
 
 
-def fit_ridge(examples: Moments, n_targets: int) -> LinearModel:
-    """Regress the last ``n_targets`` elements on the others.
+@dataclass(frozen=True)
+class SparseTargetModel(LinearModel):
+    """A model of many targets, whose errors' covariance is kept in parts and never as a dense square.
 
-    The penalty is chosen by generalised cross-validation (Golub, Heath and Wahba, 1979).
+    It is the targets' sparse ``mean_products``, less ``left.T @ right`` and less the transpose of that.
     """
-    x, y = slice(None, -n_targets), slice(-n_targets, None)
-    covariance = examples.covariance
-    variances, axes = np.linalg.eigh(covariance[x, x])
-    variances = variances.clip(min=0)
-    along_axes = axes.T @ covariance[x, y]
 
-    def expected_error(penalty: float) -> float:
-        explained = np.square(along_axes).sum(axis=1) @ ((variances + 2 * penalty) / (variances + penalty) ** 2)
-        freedom = examples.count - 1 - (variances / (variances + penalty)).sum()
-        return (covariance[y, y].trace() - explained) / freedom**2 if freedom >= 1 else np.inf
+    mean_products: Sparse
+    left: np.ndarray
+    right: np.ndarray
 
-    penalty = min(max(variances.max(), 1e-9) * _PENALTIES[::-1], key=expected_error)
-    slopes = axes @ (along_axes / (variances + penalty)[:, None])
-    to_errors = np.vstack([-slopes, np.eye(n_targets)])
-    return LinearModel(examples.mean[y] - examples.mean[x] @ slopes, slopes, to_errors.T @ covariance @ to_errors)
+    def difference_variances(self, targets: np.ndarray) -> np.ndarray:
+        """For each of these targets and every other, the variance of the difference between their errors."""
+        products, chosen = self.mean_products, self.mean_products.take(targets)
+        squares = np.bincount(products.rows, products.values * (products.rows == products.keys), len(products))
+        variances = squares - 2 * (self.left * self.right).sum(axis=0)
+        covariances = -self.left[:, targets].T @ self.right - self.right[:, targets].T @ self.left
+        np.add.at(covariances, (chosen.rows, chosen.keys), chosen.values)
+        return variances[targets, None] + variances - 2 * covariances
+
+
+def fit_ridge(examples: Moments, n_targets: int) -> LinearModel:
+    """Regress the last ``n_targets`` elements on the others."""
+    x, y = slice(None, -n_targets), slice(-n_targets, None)
+    covariance = examples.covariance
+    slopes = _ridge_slopes(examples.count, covariance[x, x], covariance[x, y], covariance[y, y].trace())
+    return LinearModel(examples.mean[y] - examples.mean[x] @ slopes, slopes)
 
 
 def held_out_predictions(
-    examples: DataFrame,
-    keys: Sequence[str],
-    n_targets: int,
-    weight: Column | None = None,
-    output: Callable[[LinearModel, np.ndarray], np.ndarray] = LinearModel.predict,
+    examples: DataFrame, keys: Sequence[str], n_targets: int, weight: Column | None = None
 ) -> DataFrame:
     """Add a ``prediction`` of each row's ``targets`` from its ``features``, by cross-fitting.
 
@@ -71,15 +79,114 @@ def held_out_predictions(
     folds alone; with no such rows, the model predicts zeros. Rows with null targets are predicted
     but teach nothing. ``examples`` is read twice, so it should be materialised.
     """
-    fold = F.pmod(F.xxhash64(*keys), F.lit(FOLDS))
-    by_fold = moments_by(examples.dropna(subset="targets"), fold, F.concat("features", "targets"), weight)
-    training = {held: [part for number, part in by_fold.items() if number != held] for held in range(FOLDS)}
-    models = {held: fit_ridge(reduce(operator.add, parts), n_targets) for held, parts in training.items() if parts}
+    by_fold = moments_by(examples.dropna(subset="targets"), _fold(keys), F.concat("features", "targets"), weight)
+    models = {held: fit_ridge(moments, n_targets) for held, moments in _of_other_folds(by_fold).items()}
 
     def predict(folds: pa.Array, vectors: pa.Array) -> pa.Array:
-        folds, features = folds.to_numpy(), to_matrix(vectors)
-        untrained = LinearModel(np.zeros(n_targets), np.zeros((features.shape[1], n_targets)), np.eye(n_targets))
-        parts = [output(models.get(held, untrained), features[folds == held]) for held in np.unique(folds)]
-        return to_vectors(np.vstack(parts)[folds.argsort(kind="stable").argsort()])
+        features = to_matrix(vectors)
+        untrained = LinearModel(np.zeros(n_targets), np.zeros((features.shape[1], n_targets)))
+        return _per_fold(folds, features, lambda held, rows: models.get(held, untrained).predict(rows))
+
+    return examples.withColumn("prediction", F.arrow_udf(predict, "array<double>")(_fold(keys), "features"))
+
+
+def held_out_sparse_predictions(
+    examples: DataFrame,
+    keys: Sequence[str],
+    target_keys: Sequence[int],
+    weight: Column,
+    output: Callable[[SparseTargetModel, np.ndarray], np.ndarray] = LinearModel.predict,
+) -> DataFrame:
+    """Like ``held_out_predictions`` for sparse ``targets``, with ``prediction`` in place of ``features``.
+
+    Each of the sorted ``target_keys``, which must list all keys in use, is fitted from its products with the features.
+    """
+    n_targets, taught = len(target_keys), examples.dropna(subset="targets").withColumn("weight", weight)
+    # Every task gives a matrix of sums per fold, which would outweigh its rows if it had only a few.
+    taught = taught.coalesce(taught.count() // _EXAMPLES_PER_TASK + 1)
+
+    def weighted(value: Column, key: Column) -> Column:
+        return F.struct(key.cast("bigint").alias("key"), (value * F.col("weight")).alias("value"))
+
+    def with_targets(vector: Column) -> list[np.ndarray]:
+        sums = cross_products(taught.withColumn("vector", vector), "vector", "targets", _fold(keys)).toArrow()
+        folds, rows, columns, values = (column.to_numpy() for column in sums.sort_by("row").columns)
+        return [folds, rows, np.searchsorted(target_keys, columns), values]
+
+    by_fold, *products = run_together(
+        examples.sparkSession,
+        lambda: moments_by(taught, _fold(keys), F.col("features"), F.col("weight")),
+        lambda: with_targets(F.transform(F.array_prepend("features", 1.0), weighted)),
+        lambda: with_targets(F.transform("targets", lambda entry: weighted(entry["value"], entry["key"]))),
+    )
+    models = {
+        held: _fit_sparse(moments, target_keys, *([part[folds != held] for part in rest] for folds, *rest in products))
+        for held, moments in _of_other_folds(by_fold).items()
+    }
+    block_rows = _PREDICTIONS_PER_BLOCK // (n_targets + 1) + 1
+
+    def model_of(held: int, n_features: int) -> SparseTargetModel:
+        if held in models:
+            return models[held]
+        zeros = np.zeros((n_features, n_targets))
+        no_products = Sparse(np.zeros(n_targets + 1, int), np.zeros(0, int), np.zeros(0))
+        return SparseTargetModel(np.zeros(n_targets), zeros, no_products, zeros, zeros)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, block_rows) for batch in batches for row in range(0, len(batch), block_rows)):
+            features = to_matrix(block["features"])
+            values = _per_fold(block["fold"], features, lambda held, rows: output(model_of(held, rows.shape[1]), rows))
+            yield block.drop_columns(["features", "fold"]).append_column("prediction", values)
+
+    schema = examples.drop("features").withColumn("prediction", F.lit(None).cast("array<double>")).schema
+    return examples.withColumn("fold", _fold(keys)).mapInArrow(predict, schema)
+
+
+def _fold(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(FOLDS))
+
+
+def _of_other_folds(by_fold: dict[int, Moments]) -> dict[int, Moments]:
+    training = {held: [part for number, part in by_fold.items() if number != held] for held in range(FOLDS)}
+    return {held: reduce(operator.add, parts) for held, parts in training.items() if parts}
+
+
+def _per_fold(folds: pa.Array, features: np.ndarray, output: Callable[[int, np.ndarray], np.ndarray]) -> pa.Array:
+    folds = folds.to_numpy()
+    parts = [output(held, features[folds == held]) for held in np.unique(folds)]
+    return to_vectors(np.vstack(parts)[folds.argsort(kind="stable").argsort()])
+
+
+def _fit_sparse(
+    features: Moments, target_keys: Sequence[int], with_features: list[np.ndarray], with_targets: list[np.ndarray]
+) -> SparseTargetModel:
+    """Fit from the rows, columns and values of the targets' products with 1 and the features, and with each other."""
+    rows, columns, values = with_features
+    sums = np.zeros((len(features.augmented), len(target_keys)))
+    np.add.at(sums, (rows, columns), values / features.weight)
+    mean, shared = sums[0], sums[1:] - np.outer(features.mean, sums[0])
+
+    rows, columns, values = with_targets
+    products = Sparse(np.append(np.searchsorted(rows, target_keys), len(rows)), columns, values / features.weight)
+    variance = products.values[products.rows == products.keys].sum() - mean @ mean
+    slopes = _ridge_slopes(features.count, features.covariance, shared, variance)
+    left, right = np.vstack([mean, slopes]), np.vstack([mean / 2, shared - features.covariance @ slopes / 2])
+    return SparseTargetModel(mean - features.mean @ slopes, slopes, products, left, right)
 
-    return examples.withColumn("prediction", F.arrow_udf(predict, "array<double>")(fold, "features"))
+
+def _ridge_slopes(count: int, among_features: np.ndarray, with_targets: np.ndarray, variance: float) -> np.ndarray:
+    """The slopes that follow from two covariances and the targets' summed ``variance``.
+
+    The penalty is chosen by generalised cross-validation (Golub, Heath and Wahba, 1979).
+    """
+    variances, axes = np.linalg.eigh(among_features)
+    variances = variances.clip(min=0)
+    along_axes = axes.T @ with_targets
+
+    def expected_error(penalty: float) -> float:
+        explained = np.square(along_axes).sum(axis=1) @ ((variances + 2 * penalty) / (variances + penalty) ** 2)
+        freedom = count - 1 - (variances / (variances + penalty)).sum()
+        return (variance - explained) / freedom**2 if freedom >= 1 else np.inf
+
+    penalty = min(max(variances.max(), 1e-9) * _PENALTIES[::-1], key=expected_error)
+    return axes @ (along_axes / (variances + penalty)[:, None])

@@ -12,13 +12,13 @@ from ballotmill.operators.profiles import (
     Ballot,
     ballots,
     history_features,
-    leading_party,
     profiles,
     profiles_by_year,
     reliability,
     size_feature,
+    whole_ballot,
 )
-from ballotmill.operators.regression import held_out_predictions
+from ballotmill.operators.regression import held_out_sparse_predictions
 from ballotmill.operators.reuse import materialize
 from ballotmill.operators.votes import in_precincts
 from ballotmill.sources.tables import Source, read_results, read_summaries
@@ -38,31 +38,32 @@ def precinct_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     furthest from its expected share, and the first to check by hand.
     """
     results = in_precincts(read_results(spark, source))
-    parties = ballots(results, YEARS)
+    ballot = whole_ballot(results, LATEST_YEAR)
     districts = municipality_places(read_summaries(spark, source, [LATEST_YEAR])).select("obec_id", "okres_id")
-    misfits = materialize(_misfits(_with_expected_shares(results, districts, parties), parties[LATEST_YEAR]))
+    misfits = materialize(_misfits(_with_expected_shares(results, districts, ballot), ballot))
     scored = misfits.withColumn("score", F.zeroifnull(F.try_divide("misfit", _usual_misfit(misfits)))).drop("misfit")
     return with_ordered(scored, [], [-F.col("score"), *_PRECINCT], position=position())
 
 
-def _with_expected_shares(results: DataFrame, districts: DataFrame, parties: dict[int, Ballot]) -> DataFrame:
-    """Each precinct's ``total``, its observed shares as ``targets``, and the ``expected`` ones."""
+def _with_expected_shares(results: DataFrame, districts: DataFrame, ballot: Ballot) -> DataFrame:
+    """Each precinct's ``total``, its observed shares on ``ballot`` as ``targets``, and the ``expected`` ones."""
+    parties = ballots(results, YEARS)
     latest, earlier_years, total = parties[LATEST_YEAR], YEARS[:-1], F.col("total")
-    shares = F.col("shares")
-    precincts = materialize(profiles(results, LATEST_YEAR, _PRECINCT).withColumn("targets", latest.fold(shares)))
-    votes = F.transform("targets", lambda share: F.rint(share * total))
+    precincts = profiles(results, LATEST_YEAR, _PRECINCT).withColumnRenamed("shares", "targets")
+    precincts = materialize(precincts.withColumn("folded", latest.fold(F.col("targets"))))
+    votes = F.transform("folded", lambda share: F.rint(share * total))
     precincts = _with_neighbours(precincts.withColumn("votes", votes), districts, len(latest))
     history = profiles_by_year(results, earlier_years, _PRECINCT, "full")
     features = F.concat(history_features(earlier_years, parties), "neighbours", F.array(size_feature(total)))
     examples = precincts.join(history, _PRECINCT, "left").select(
-        *_PRECINCT, total, features.alias("features"), "targets", leading_party(latest.others(shares)).alias("other")
+        *_PRECINCT, total, features.alias("features"), "targets"
     )
-    predicted = held_out_predictions(materialize(examples), _PRECINCT, len(latest), reliability(total))
-    return predicted.withColumn("expected", as_shares(F.col("prediction")))
+    predicted = held_out_sparse_predictions(materialize(examples), _PRECINCT, ballot.named, reliability(total))
+    return predicted.withColumns({"targets": ballot.fold(F.col("targets")), "expected": as_shares(F.col("prediction"))})
 
 
 def _misfits(precincts: DataFrame, ballot: Ballot) -> DataFrame:
-    """Each precinct's whole ``misfit``, and the party that adds most to it. Its largest stands for the others."""
+    """Each precinct's whole ``misfit``, and the party that adds most to it."""
     gaps = F.zip_with("targets", "expected", lambda observed, expected: (F.sqrt(observed) - F.sqrt(expected)) ** 2)
     return (
         precincts.withColumn("gaps", gaps)
@@ -70,7 +71,7 @@ def _misfits(precincts: DataFrame, ballot: Ballot) -> DataFrame:
         .select(
             *_PRECINCT,
             F.col("total").alias("hlasy"),
-            F.coalesce(F.get(id_array(ballot.named), "party_no"), "other").alias("strana_id"),
+            F.get(id_array(ballot.named), "party_no").alias("strana_id"),
             F.get("targets", "party_no").alias("observed_share"),
             F.get("expected", "party_no").alias("expected_share"),
             vector_sum(F.col("gaps")).alias("misfit"),

@@ -4,9 +4,6 @@ Every prediction comes from a model that never saw that municipality's outcome,
 these jobs write beside their baselines are honest held-out errors.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +13,19 @@ from ballotmill.functions.vectors import as_shares, id_array
 from ballotmill.operators.joins import broadcast_if_short, join_few_keys
 from ballotmill.operators.places import municipality_turnout
 from ballotmill.operators.profiles import (
-    Ballot,
     ballots,
     history_features,
     leading_party,
     profiles_by_year,
     reliability,
     size_feature,
-    standing_parties,
+    whole_ballot,
 )
-from ballotmill.operators.regression import LinearModel, held_out_predictions
+from ballotmill.operators.regression import SparseTargetModel, held_out_predictions, held_out_sparse_predictions
 from ballotmill.operators.reuse import materialize
 from ballotmill.sources.folders import output_folder
 from ballotmill.sources.sinks import overwrite
-from ballotmill.sources.tables import Source, read_results, read_summaries
+from ballotmill.sources.tables import Source, read_results, read_summaries, small_table
 
 _EARLIER_YEARS = YEARS[:-1]
 
@@ -79,13 +75,11 @@ def winner_prediction(spark: SparkSession, source: Source, *, out: str | None =
     ``winner_prediction_accuracy`` gets the accuracy, beside that of always naming the commonest winner.
     """
     results = read_results(spark, source)
-    parties = ballots(results, YEARS)
-    named = parties[LATEST_YEAR].named
-    rows = _predict_shares(results, parties, partial(_leader_and_confidence, len(named)))
+    named, examples = whole_ballot(results, LATEST_YEAR).named, _share_examples(results).dropna(subset="targets")
     predictions = materialize(
-        rows.dropna(subset="targets").select(
+        held_out_sparse_predictions(examples, ["obec_id"], named, F.col("weight"), _leader_and_confidence).select(
             "obec_id",
-            leading_party(F.col("observed")).alias("winner_id"),
+            leading_party(F.col("targets")).alias("winner_id"),
             F.get(id_array(named), F.get("prediction", 0).cast("int")).alias("predicted_id"),
             F.get("prediction", 1).alias("confidence"),
         )
@@ -108,17 +102,16 @@ def missing_share_imputation(spark: SparkSession, source: Source, *, out: str |
 
     Where results are missing, ``observed_share`` is null and ``imputed_share`` is a better fill than
     zeros. ``imputation_error`` gets the mean squared error on the others, beside that of giving each
-    party its mean share. The smallest parties of a very long ballot are predicted together and share alike.
+    party its mean share.
     """
     results = read_results(spark, source)
-    parties = ballots(results, YEARS)
-    ballot, latest = parties[LATEST_YEAR], materialize(standing_parties(results.where(F.col("year") == LATEST_YEAR)))
-    n_sharing = F.when(F.col("slot") < len(ballot.named), 1).otherwise(latest.count() - len(ballot.named))
-    slots = broadcast_if_short(latest.withColumn("slot", ballot.slot(F.col("strana_id"))))
-    imputed = _predict_shares(results, parties, LinearModel.predict).select(
+    named = whole_ballot(results, LATEST_YEAR).named
+    slots = [(LATEST_YEAR, party, slot) for slot, party in enumerate(named)]
+    slots = broadcast_if_short(small_table(spark, slots, "year int, strana_id bigint, slot int"))
+    imputed = held_out_sparse_predictions(_share_examples(results), ["obec_id"], named, F.col("weight")).select(
         F.lit(LATEST_YEAR).alias("year"),
         "obec_id",
-        F.map_from_entries("observed").alias("observed"),
+        F.map_from_entries("targets").alias("observed"),
         as_shares(F.col("prediction")).alias("imputed"),
     )
     observed = F.when(F.col("observed").isNotNull(), F.zeroifnull(F.try_element_at("observed", "strana_id")))
@@ -126,7 +119,7 @@ def missing_share_imputation(spark: SparkSession, source: Source, *, out: str |
         "obec_id",
         "strana_id",
         observed.alias("observed_share"),
-        (F.get("imputed", "slot") / n_sharing).alias("imputed_share"),
+        F.get("imputed", "slot").alias("imputed_share"),
     )
     errors = (
         shares.dropna(subset="observed_share")
@@ -146,26 +139,22 @@ def missing_share_imputation(spark: SparkSession, source: Source, *, out: str |
     return shares
 
 
-def _predict_shares(
-    results: DataFrame, parties: dict[int, Ballot], output: Callable[[LinearModel, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Per municipality, its ``observed`` latest profile and a ``prediction`` for the slots of that ballot."""
-    latest, observed = parties[LATEST_YEAR], F.col(f"shares_{LATEST_YEAR}")
+def _share_examples(results: DataFrame) -> DataFrame:
+    """Per municipality, the ``features`` of its history, its latest profile as ``targets``, and their ``weight``."""
+    parties = ballots(results.where(F.col("year") != LATEST_YEAR), _EARLIER_YEARS)
     years = [PREVIOUS_YEAR, *(year for year in YEARS if year != PREVIOUS_YEAR)]
     total = F.col(f"total_{PREVIOUS_YEAR}")
     examples = profiles_by_year(results, years, ["obec_id"], "left").select(
         "obec_id",
         F.array_append(history_features(_EARLIER_YEARS, parties), size_feature(total)).alias("features"),
-        observed.alias("observed"),
-        latest.fold(observed).alias("targets"),
+        F.col(f"shares_{LATEST_YEAR}").alias("targets"),
         reliability(F.least(total, f"total_{LATEST_YEAR}")).alias("weight"),
     )
-    return held_out_predictions(materialize(examples), ["obec_id"], len(latest), F.col("weight"), output)
+    return materialize(examples)
 
 
-def _leader_and_confidence(n_named: int, model: LinearModel, features: np.ndarray) -> np.ndarray:
-    shares, errors = model.predict(features)[:, :n_named], model.error_covariance[:n_named, :n_named]
+def _leader_and_confidence(model: SparseTargetModel, features: np.ndarray) -> np.ndarray:
+    shares = model.predict(features)
     leader = shares.argmax(axis=1)
-    lead_variances = errors.diagonal()[leader, None] + errors.diagonal() - 2 * errors[leader]
-    leads = (shares.max(axis=1, keepdims=True) - shares) / np.sqrt(lead_variances.clip(min=1e-12))
+    leads = (shares.max(axis=1, keepdims=True) - shares) / np.sqrt(model.difference_variances(leader).clip(min=1e-12))
     return np.column_stack([leader, 1 / np.exp(-_LOGISTIC_SLOPE * leads).sum(axis=1)])

@@ -68,6 +68,23 @@ def strays(sample, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_ballot(tmp_path_factory) -> str:
+    """Made-up results of 64 large parties and two small ones, of which 100 wins every twentieth municipality.
+
+    In the latest election, the first precinct has the votes of the two small parties swapped.
+    """
+    rng, tables = np.random.default_rng(6), {}
+    for year in (2017, 2021):
+        rows = tables[f"party_results_{year}"] = []
+        for obec_id, okrsek in np.ndindex(300, 3):
+            votes = dict(enumerate(rng.integers(45, 56, 64)))
+            if obec_id % 20 == 0:
+                votes |= {100: 30, 101: 400} if (year, obec_id, okrsek) == (2021, 0, 0) else {100: 400, 101: 30}
+            rows += [(obec_id, okrsek, party, str(n)) for party, n in votes.items()]
+    return made_up.write_source(tmp_path_factory.mktemp("long_ballot"), **tables)
+
+
 @pytest.fixture
 def tables(request) -> str:
     return request.getfixturevalue(request.param)
@@ -104,6 +121,22 @@ def test_stray_party_ids_keep_their_rows_in_predictions(spark, strays):
     assert projected.projected_share.min() >= 0 and projected.projected_share.sum() == pytest.approx(1)
 
 
+def test_a_small_party_is_predicted_to_win_its_strongholds(spark, long_ballot):
+    winners = by_id(prediction.winner_prediction(spark, long_ballot))
+    assert winners.index[winners.predicted_id == 100].tolist() == list(range(0, 300, 20))
+
+
+def test_small_parties_are_imputed_shares_of_their_own(spark, long_ballot):
+    rows = by_id(prediction.missing_share_imputation(spark, long_ballot).where("obec_id = 20 AND strana_id >= 100"))
+    assert len(rows) == 2
+    np.testing.assert_allclose(rows.imputed_share, rows.observed_share, atol=0.01)
+
+
+def test_votes_moved_between_small_parties_are_an_anomaly(spark, long_ballot):
+    first, second = anomalies.precinct_anomaly_scores(spark, long_ballot).orderBy("position").take(2)
+    assert (first.obec_id, first.okrsek) == (0, 0) and first.strana_id in (100, 101) and first.score > 3 * second.score
+
+
 def test_a_fit_that_does_not_settle_is_an_error(spark, sample, monkeypatch):
     monkeypatch.setattr(transitions, "_MAX_ROUNDS", 1)
     monkeypatch.setattr(transitions, "_STEPS_PER_ROUND", 1)
