@@ -1,7 +1,7 @@
 """The outline of an HTML page: its headings, tables, rows and cells in document order.
 
 Nesting cannot be followed with Spark's own functions, so this one step runs in Python. Result pages
-come from a few templates, and Arrow takes advantage of that: it cuts a batch of pages at their tags,
+come from a few templates, and Arrow takes advantage of that: it cuts a block of pages at their tags,
 and Python sees only each distinct piece and each distinct sequence of tags.
 
 Markup is read leniently: names ignore case, comments and scripts hold no elements, an end tag
@@ -10,6 +10,7 @@ closes everything opened since its start tag, and what stays open ends with the
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import cache
 from html import unescape
 from typing import NamedTuple
@@ -21,6 +22,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ballotmill.functions.batches import blocks
+
+# How much a task remembers between blocks, and about what an entry takes beside its content.
+_MEMO_BYTES = 1 << 24
+_PIECE_BYTES = 250
+_LAYOUT_BYTES = 8000
+
 _CELL_RANGE = {"first_cell": pa.int32(), "end_cell": pa.int32()}
 _ROW_RANGE = {"first_row": pa.int32(), "end_row": pa.int32()}
 _TABLES = pa.list_(pa.struct({"id": pa.string(), "classes": pa.string(), **_ROW_RANGE, **_CELL_RANGE}))
@@ -62,6 +70,37 @@ class _Tag(NamedTuple):
     classes: str = " "
 
 
+class _Templates:
+    """The pieces and sequences of tags met so far, which recur from block to block, and about their ``n_bytes``."""
+
+    def __init__(self, heading_tag: str):
+        self.n_bytes = 0
+        self._heading_tag = heading_tag
+        self._read_tag = cache(_read_tag)
+        self._codes: dict[_Tag, int] = {}
+        self._pieces: dict[str, tuple[int, str]] = {}
+        self._layouts: dict[bytes, pa.StructArray] = {}
+
+    def code_and_text(self, piece: str) -> tuple[int, str]:
+        """The number that stands for a piece's tag, and its text."""
+        if piece not in self._pieces:
+            markup, text = _split_piece(piece)
+            self._pieces[piece] = self._codes.setdefault(self._read_tag(markup), len(self._codes)), text
+            self.n_bytes += 3 * len(piece) + _PIECE_BYTES
+        return self._pieces[piece]
+
+    def layouts(self, sequences: list[np.ndarray]) -> pa.StructArray:
+        """The layout of each page, given as the codes of its tags. Equal sequences are nested only once."""
+        encoded = pa.array([sequence.tobytes() for sequence in sequences]).dictionary_encode()
+        templates, tags = encoded.dictionary.to_pylist(), list(self._codes)
+        for template in templates:
+            if template not in self._layouts:
+                layout = _nest([tags[code] for code in np.frombuffer(template, np.int32)], self._heading_tag)
+                self._layouts[template] = pa.array([layout], _LAYOUT)
+                self.n_bytes += len(template) + self._layouts[template].get_total_buffer_size() + _LAYOUT_BYTES
+        return pa.concat_arrays([self._layouts[template] for template in templates]).take(encoded.indices)
+
+
 def page_outline(html: Column, heading_tag: str = "h3") -> Column:
     """A struct of ``tables``, ``rows``, ``cell_classes``, ``cells``, ``headings``, ``nested`` and ``error``.
 
@@ -70,37 +109,40 @@ def page_outline(html: Column, heading_tag: str = "h3") -> Column:
     ranges from which ``markup.text_of`` cuts it. So the outline grows in step with the page, however that nests.
 
     Null gives null. A page that cannot be read has no elements and an ``error``, and costs no other page.
+    Reading takes many times the memory of the HTML, so it is done in small blocks whatever the size of a batch.
     """
 
-    def outline_pages(pages: pa.Array) -> pa.Array:
-        return _isolated_outlines(pages, heading_tag)
+    def outline_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        templates = _Templates(heading_tag)
+        for pages in blocks(batches):
+            if templates.n_bytes > _MEMO_BYTES:
+                templates = _Templates(heading_tag)
+            yield _isolated_outlines(pages, templates)
 
     # The flag only stops Catalyst from copying the call into filters, which would parse pages twice.
     return F.arrow_udf(outline_pages, from_arrow_type(_OUTLINE)).asNondeterministic()(html)
 
 
-def _isolated_outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
-    """Read a batch at once, and halve it on any failure until the page at fault stands alone."""
+def _isolated_outlines(pages: pa.Array, templates: _Templates) -> pa.Array:
+    """Read a block at once, and halve it on any failure until the page at fault stands alone."""
     try:
-        return _outlines(pages.cast(pa.string()), heading_tag)
+        return _outlines(pages.cast(pa.string()), templates)
     except Exception as error:
         failure = {name: [] for name in _LAYOUT.names} | {"error": type(error).__name__}
     if len(pages) <= 1:
         return pa.array([failure] * len(pages), _OUTLINE)
     halves = pages[: len(pages) // 2], pages[len(pages) // 2 :]
-    return pa.concat_arrays([_isolated_outlines(half, heading_tag) for half in halves])
+    return pa.concat_arrays([_isolated_outlines(half, templates) for half in halves])
 
 
-def _outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
+def _outlines(pages: pa.Array, templates: _Templates) -> pa.Array:
     # A piece is a tag and the text after it; the empty tag in front gives the first text one too.
     pieces = pc.split_pattern(pc.binary_join_element_wise("!>", _unhide(pages.fill_null("")), ""), "<")
     page_starts, distinct = pieces.offsets.to_numpy()[:-1], pieces.values.dictionary_encode()
-    markups, texts = zip(*map(_split_piece, distinct.dictionary.to_pylist()))
+    codes, texts = zip(*map(templates.code_and_text, distinct.dictionary.to_pylist()))
 
-    codes: dict[_Tag, int] = {}
-    tag_codes = np.array([codes.setdefault(tag, len(codes)) for tag in map(cache(_read_tag), markups)], np.int32)
-    sequences = np.split(tag_codes[distinct.indices.to_numpy()], page_starts[1:])
-    *structure, cells, headings = _layouts(sequences, list(codes), heading_tag).flatten()
+    sequences = np.split(np.array(codes, np.int32)[distinct.indices.to_numpy()], page_starts[1:])
+    *structure, cells, headings = templates.layouts(sequences).flatten()
 
     piece_texts = pa.DictionaryArray.from_arrays(distinct.indices, pa.array(texts))
     filled = [_innermost_texts(spans, page_starts, piece_texts) for spans in (cells, headings)]
@@ -112,16 +154,6 @@ def _outlines(pages: pa.Array, heading_tag: str) -> pa.Array:
     return pa.StructArray.from_arrays(fields, type=_OUTLINE, mask=pages.is_null())
 
 
-def _layouts(sequences: list[np.ndarray], tags: list[_Tag], heading_tag: str) -> pa.StructArray:
-    """The layout of each page, given as positions in ``tags``. Equal sequences are nested only once."""
-    templates = pa.array([sequence.tobytes() for sequence in sequences]).dictionary_encode()
-    layouts = (
-        _nest([tags[code] for code in np.frombuffer(template, np.int32)], heading_tag)
-        for template in templates.dictionary.to_pylist()
-    )
-    return pa.concat_arrays([pa.array([layout], _LAYOUT) for layout in layouts]).take(templates.indices)
-
-
 def _pieces_of(spans: pa.ListArray, page_starts: np.ndarray) -> list[np.ndarray]:
     """Where each span starts and ends among the pieces of all pages."""
     return [bound.to_numpy() + page_starts[spans.value_parent_indices()] for bound in spans.values.flatten()]

@@ -5,7 +5,6 @@ A ragged list is a flat array with ``offsets``; item ``i`` is the slice ``offset
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,22 +12,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 21
-ROW_BYTES = 64
 MEMO_BYTES = 1 << 27
 MEMO_ENTRY_BYTES = 140
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a block at a time, unless the session sets a size of its own.
-
-    The default of 64 MB is held several times over outside the heap, where executors have least room.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 9 // 10)
-
 
 def once_per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments) -> Callable[[], T]:
     """A function that gives tasks ``make(*arguments)``, which each worker process builds once and then keeps.
@@ -45,15 +31,6 @@ def once_per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments)
     return made
 
 
-def blocks[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], column: str | None = None) -> Iterator[T]:
-    """Cut arrays, or record batches by their ``column``, into about ``BLOCK_BYTES``. No value is split."""
-    for batch in filter(len, batches):
-        sizes = pc.binary_length(batch[column] if column else batch).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(offsets_of(sizes + ROW_BYTES)[:-1] // BLOCK_BYTES)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, end - start)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of items of these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

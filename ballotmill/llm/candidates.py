@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import blocks, list_array
+from ballotmill.functions.batches import blocks
+from ballotmill.llm.blocks import list_array
 from ballotmill.llm.key_filter import KeyFilter
 from ballotmill.llm.segments import DELETED, Similarity
 from ballotmill.llm.texts import KEY_TYPE, MAX_BROADCAST_KEYS, with_texts

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import Words, binary_array, blocks, folded_letters, owners, scramble, use_small_batches
+from ballotmill.functions.batches import blocks, use_small_batches
+from ballotmill.llm.blocks import Words, binary_array, folded_letters, owners, scramble
 from ballotmill.llm.key_filter import KeyFilter
 from ballotmill.llm.texts import keyed_texts, text_or_empty, with_texts, without
 from ballotmill.operators.joins import join_lookup, join_skewed

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import use_small_batches
+from ballotmill.functions.batches import use_small_batches
 from ballotmill.llm.candidates import candidate_lists, describe_sets
 from ballotmill.llm.segments import Similarity
 from ballotmill.llm.texts import document_key, keyed_texts, without

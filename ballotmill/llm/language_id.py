@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import blocks, flat_bytes, list_array, offsets_of, owners, places, use_small_batches
+from ballotmill.functions.batches import blocks, use_small_batches
+from ballotmill.llm.blocks import flat_bytes, list_array, offsets_of, owners, places
 from ballotmill.llm.recurrent import PADDING, ByteNetwork, train
 from ballotmill.llm.sampling import labelled_sample
 from ballotmill.llm.texts import text_or_empty

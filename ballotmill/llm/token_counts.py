@@ -15,17 +15,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import (
-    Memo,
-    Words,
-    after,
-    blocks,
-    flat_bytes,
-    is_among,
-    once_per_worker,
-    totals,
-    use_small_batches,
-)
+from ballotmill.functions.batches import blocks, use_small_batches
+from ballotmill.llm.blocks import Memo, Words, after, flat_bytes, is_among, once_per_worker, totals
 from ballotmill.llm.texts import WHITESPACE, text_or_empty
 
 CONTINUATION_MARK = "##"

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ballotmill.functions.batches import blocks, use_small_batches
 from ballotmill.llm import varbyte
-from ballotmill.llm.blocks import binary_array, blocks, flat_bytes, offsets_of, once_per_worker, use_small_batches
+from ballotmill.llm.blocks import binary_array, flat_bytes, offsets_of, once_per_worker
 from ballotmill.llm.texts import KEY_TYPE, keyed_texts
 from ballotmill.llm.tokenizing import TextEncoder
 from ballotmill.operators.ordering import running_sum, with_ordered

@@ -15,17 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotmill.llm.blocks import (
-    Memo,
-    Words,
-    after,
-    blocks,
-    folded_letters,
-    is_among,
-    offsets_of,
-    owners,
-    use_small_batches,
-)
+from ballotmill.functions.batches import blocks, use_small_batches
+from ballotmill.llm.blocks import Memo, Words, after, folded_letters, is_among, offsets_of, owners
 from ballotmill.llm.sampling import labelled_sample
 from ballotmill.llm.subsequences import MAX_TERM_BYTES, KernelMachine, SubsequenceKernel
 from ballotmill.llm.texts import WHITESPACE, text_or_empty

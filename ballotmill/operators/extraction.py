@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import TURNOUT_COLUMNS
 from ballotmill.functions import markup
+from ballotmill.functions.batches import use_small_batches
 from ballotmill.functions.outline import page_outline
 from ballotmill.functions.text import blank_to_zero, delete_text, remove_nbsp
 
@@ -30,6 +31,7 @@ PAGE_STATE = ("has_page", "parse_error")
 
 def with_outline(pages: DataFrame) -> DataFrame:
     """Replace ``html`` with its outline, ``page``."""
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("page", page_outline(F.col("html"))).drop("html")
 
 
