@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmill.elections import YEARS
 from ballotmill.functions.urls import url_for_year
-from ballotmill.operators.joins import join_skewed
+from ballotmill.operators.joins import is_short, join_skewed
 from ballotmill.operators.ranking import last_per_key
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -42,9 +42,21 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return last_per_key(fetches.where(is_usable()).select("url", *FETCH_ORDER, "html"), ["url"], FETCH_ORDER)
 
 
+def current_pages_of(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ``current_pages`` of the urls in ``links``. A short list drops all other fetches at the scan."""
+    urls = links.select("url")
+    if is_short(urls):
+        return current_pages(fetches.join(F.broadcast(urls), "url", "left_semi"))
+    # Spark may run a semi join before the latest fetches are chosen, and so send all HTML of a url to one task.
+    return current_pages(fetches).join(urls.distinct().hint("merge"), "url")
+
+
 def attach_pages(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of ``pages``, which has one row per url, to links, which may share urls."""
-    return join_skewed(links, pages, ["url"], links.columns, how)
+    """Add the columns of ``pages``, which has one row per url, to links, which may share urls.
+
+    Links are never broadcast: Spark judges them by their compressed file, and they take far more in memory.
+    """
+    return join_skewed(links, pages, ["url"], links.columns, how, may_broadcast=False)
 
 
 def attempts_per_url(fetches: DataFrame) -> DataFrame:

@@ -71,11 +71,19 @@ def salt_hot_keys(
 
 
 def join_skewed(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """A null-safe inner, left, semi or anti join in which some keys may hold most of ``rows``."""
+    """A null-safe inner, left, semi or anti join in which some keys may hold most of ``rows``.
+
+    Without ``may_broadcast``, both sides are shuffled however small Spark expects one to be.
+    """
     dealt, copied = salt_hot_keys(rows, partners, keys, _telling_copies_apart(spread_by))
-    return join_null_safe(dealt, copied, [*keys, SALT], how).drop(SALT)
+    return join_null_safe(dealt, copied if may_broadcast else copied.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def join_lookup(

@@ -11,7 +11,7 @@ from ballotmill.functions import markup
 from ballotmill.functions.numbers import to_count
 from ballotmill.operators import extraction
 from ballotmill.operators.densify import missing_pairs, party_sets
-from ballotmill.operators.fetches import attach_pages, current_pages, yearly_links
+from ballotmill.operators.fetches import attach_pages, current_pages, current_pages_of, yearly_links
 from ballotmill.operators.reuse import materialize
 from ballotmill.session import run_together
 from ballotmill.sources.folders import output_folder
@@ -27,9 +27,8 @@ def read_current_pages(
     spark: SparkSession, source: Source, links: DataFrame | None = None, scan_all_tables: bool = False
 ) -> DataFrame:
     """What the latest usable fetch of each municipality url says. With ``links``, only theirs are parsed."""
-    pages = current_pages(read_table(spark, source, "municipality_pages"))
-    if links is not None:
-        pages = pages.join(links.select("url").distinct(), "url", "left_semi")
+    fetches = read_table(spark, source, "municipality_pages")
+    pages = current_pages(fetches) if links is None else current_pages_of(links, fetches)
     return extraction.extract_municipality_pages(pages, scan_all_tables)
 
 

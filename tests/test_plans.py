@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from ballotmill.jobs import JOBS
-from ballotmill.operators import joins
+from ballotmill.operators import fetches, joins
 from ballotmill.plans.reporting import dashboard
 from ballotmill.plans.reporting.regional import region_report_votes
 from ballotmill.plans.reporting.unified_view import region_rows, view_rows, votes_summary
@@ -127,3 +127,16 @@ def test_results_hold_when_groups_span_partitions_and_keys_are_salted(spark, awk
     result = JOBS[job](spark, awkward)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan_of(result))
     assert_same_rows(result, run_sql(awkward, STATEMENTS[job]) if job in STATEMENTS else expected_rows(job, awkward))
+
+
+def test_a_long_link_list_that_looks_small_is_not_broadcast_and_shuffles_no_old_html(
+    spark, awkward, monkeypatch, configured
+):
+    monkeypatch.setattr(fetches, "is_short", lambda *_: False, raising=False)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        result = JOBS["page_heading_audit"](spark, awkward)
+        plan = plan_of(result)
+        assert_same_rows(result, expected_rows("page_heading_audit", awkward))
+    way_up = way_down_to(plan, "html#")[::-1]
+    assert way_up[way_up.index("Exchange") - 1] == "SortAggregate"
+    assert "BroadcastExchange" not in way_down_to(plan, "obec_nazev#")
