@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmill.elections import MUNICIPALITY_TURNOUT_COLUMNS
+from ballotmill.functions.batches import use_small_batches
 from ballotmill.operators import extraction
 from ballotmill.operators.fetches import FETCH_ORDER, current_pages, is_usable
 from ballotmill.operators.ranking import last_per_key
@@ -60,6 +61,8 @@ def stream_current_party_results(
     path = f"{output_folder(spark, out, 'stream_current_party_results')}/current_party_results"
     latest = partial(last_per_key, keys=["url"], order=FETCH_ORDER)
     table = MergeTable(spark, path, _CURRENT_PAGES, latest, bucket_by=["url"])
+    # A merge that compacts the table runs in this session, not in the stream's own copy of it.
+    use_small_batches(spark)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.merge(extraction.extract_municipality_pages(current_pages(batch)), batch_id)

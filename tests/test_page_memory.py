@@ -1,13 +1,17 @@
 """A task holds only a little HTML at a time. The pages and their padding are made up."""
 
+from functools import partial
+
 import pytest
 
 from ballotmill.functions import outline
 from ballotmill.jobs import JOBS
+from ballotmill.sources.merge_table import MergeTable
 from tests import made_up
 from tests.by_hand import expected_rows
 from tests.comparing import assert_same_rows
 from tests.made_up import at, page, url_of
+from tests.test_streaming import deliver
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_BYTES = 3_000_000
@@ -65,3 +69,12 @@ def test_a_large_batch_is_read_in_blocks(spark, long_pages, monkeypatch, forgetf
         monkeypatch.setattr(outline, "_MEMO_BYTES", 0)
     assert_same_rows(JOBS["page_table_rows"](spark, long_pages), expected_rows("page_table_rows", long_pages))
     assert spark.conf.get(BATCH_BYTES) == "64m"
+
+
+def test_a_stream_keeps_its_batches_small_when_it_compacts(spark, long_pages, tmp_path, monkeypatch):
+    job = "stream_current_party_results"
+    limit_reader(monkeypatch, lambda pages: pages.get_total_buffer_size())
+    monkeypatch.setattr("ballotmill.streaming.pages.MergeTable", partial(MergeTable, max_changes=0))
+    for fetches in (FETCHES[:20], FETCHES[20:]):
+        deliver(tmp_path, "municipality_pages", fetches)
+    assert_same_rows(JOBS[job](spark, str(tmp_path), files_per_batch=1), expected_rows(job, long_pages))
