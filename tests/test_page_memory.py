@@ -20,6 +20,7 @@ PAGE_JOBS = [
     "region_count_history",
     "page_database_reconciliation",
     "page_totals_audit",
+    "region_page_rejects",
 ]
 FETCHES = [
     (n, url_of(n), at(n), 200, f"<x{n}>" + page([["1", f"Strana {n % 5}", n, "1"]] * (n % 3)) + "x" * 250_000)
