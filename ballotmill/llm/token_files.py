@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ballotmill.functions.batches import blocks, use_small_batches
+from ballotmill.functions.memory import release_freed_memory
 from ballotmill.llm import varbyte
 from ballotmill.llm.blocks import binary_array, flat_bytes, offsets_of, once_per_worker
 from ballotmill.llm.texts import KEY_TYPE, keyed_texts
@@ -46,6 +47,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
     use_small_batches(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    release_freed_memory()
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
     manifest = SharedPath(spark, f"{folder}/manifest.json")
 

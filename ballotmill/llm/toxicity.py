@@ -7,7 +7,7 @@ kernel itself bridges inserted letters. A doubtful word is also read joined to e
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmill.functions.batches import blocks, use_small_batches
-from ballotmill.llm.blocks import Memo, Words, after, folded_letters, is_among, offsets_of, owners
+from ballotmill.functions.memory import release_freed_memory
+from ballotmill.llm.blocks import Memo, Words, after, folded_letters, is_among
 from ballotmill.llm.sampling import labelled_sample
 from ballotmill.llm.subsequences import MAX_TERM_BYTES, KernelMachine, SubsequenceKernel
 from ballotmill.llm.texts import WHITESPACE, text_or_empty
@@ -72,7 +73,12 @@ def train_toxicity_model(
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     sample = labelled_sample(docs, marked, max_rows, max_bytes, seed)
-    return fit_toxicity_model(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, n_landmarks)
+    texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
+    del sample
+    model = fit_toxicity_model(texts, is_toxic, n_landmarks)
+    del texts
+    release_freed_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,15 +110,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def fit_toxicity_model(
     texts: pa.Array, is_toxic: np.ndarray, n_landmarks: int = 600, order: int = 3, decay: float = 0.7
 ) -> ToxicityModel:
-    """Fit the model to labelled texts in memory."""
+    """Fit the model to labelled texts in memory. Each step's memory is given back before the next one takes its own."""
+    release_freed_memory()
     vocabulary, bags = _bags_of_words(texts, is_toxic)
-    texts, is_toxic = texts.take(pa.array(bags, pa.int64())), is_toxic[list(bags)]
+    rows, is_toxic = pa.array(bags, pa.int64()), is_toxic[list(bags)]
+    release_freed_memory()
     kernel = SubsequenceKernel.for_terms([b" ".join(vocabulary)], order, decay)
     insults, clean_counts = _sort_words(vocabulary, list(bags.values()), is_toxic)
     if not insults or not clean_counts:
         return ToxicityModel(KernelMachine(kernel, [], np.zeros(0), _CLEAN), np.array([0] * N_TOP_WORDS + [-20.0, 0]))
+    del vocabulary, bags
+    release_freed_memory()
     machine = _fit_machine(kernel, insults, clean_counts, n_landmarks)
-    return ToxicityModel(machine, _logistic_weights(np.vstack(list(_text_features(machine, [texts]))), is_toxic))
+    del insults, clean_counts
+    release_freed_memory()
+    features = np.vstack(list(_text_features(machine, [texts.take(rows)])))
+    return ToxicityModel(machine, _logistic_weights(features, is_toxic))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -137,9 +150,11 @@ def _terms(word: bytes) -> list[bytes]:
 
 
 def _word_margins(score_terms: Callable[[list[bytes]], np.ndarray], words: list[bytes]) -> np.ndarray:
-    pieces = list(map(_terms, words))
-    margins = score_terms([term for terms in pieces for term in terms])
-    return np.maximum.reduceat(margins, offsets_of(list(map(len, pieces)))[:-1])
+    terms, firsts = [], np.zeros(len(words), np.int64)
+    for place, word in enumerate(words):
+        firsts[place] = len(terms)
+        terms += _terms(word)
+    return np.maximum.reduceat(score_terms(terms), firsts)
 
 
 def _text_features(machine: KernelMachine, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
@@ -192,15 +207,11 @@ def _sort_words(vocabulary: list[bytes], bags: list[np.ndarray], is_toxic: np.nd
     """
     if is_toxic.all() or not is_toxic.any():
         return Counter(), Counter()
-    offsets = offsets_of(list(map(len, bags)))
-    codes, rows = np.concatenate(bags), owners(offsets)
-    n_toxic, n_clean = _label_counts(codes, is_toxic[rows], len(vocabulary))
+    n_toxic, n_clean = _label_counts(bags, is_toxic, len(vocabulary))
     evidence = own = _evidence(n_toxic, n_clean, is_toxic.mean())
     for length in _STEM_BYTES:
         stems = pa.array([word[:length] for word in vocabulary]).dictionary_encode().indices.to_numpy()
-        pairs = np.sort(stems[codes].astype(np.int64) * len(bags) + rows)
-        found, found_rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(bags))
-        counts = _label_counts(found, is_toxic[found_rows], len(vocabulary))
+        counts = _label_counts((stems[bag] for bag in bags), is_toxic, len(vocabulary))
         evidence = np.where(own > 0, np.maximum(evidence, _evidence(*counts, is_toxic.mean())[stems]), own)
 
     is_insult = evidence > np.log(len(vocabulary))
@@ -211,8 +222,12 @@ def _sort_words(vocabulary: list[bytes], bags: list[np.ndarray], is_toxic: np.nd
     return insults, clean
 
 
-def _label_counts(codes: np.ndarray, is_toxic: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.bincount(codes[is_toxic], minlength=n_codes), np.bincount(codes[~is_toxic], minlength=n_codes)
+def _label_counts(bags: Iterable[np.ndarray], is_toxic: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many toxic and how many clean bags each code occurs. One that a bag repeats counts once."""
+    n_toxic, n_clean = np.zeros((2, n_codes), np.int64)
+    for bag, toxic in zip(bags, is_toxic):
+        (n_toxic if toxic else n_clean)[bag] += 1
+    return n_toxic, n_clean
 
 
 def _evidence(n_toxic: np.ndarray, n_clean: np.ndarray, base_rate: float, odds_ratio: float = 100) -> np.ndarray:
